@@ -1,0 +1,96 @@
+"""Building blocks that keep work evenly spread, however the keys are skewed."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField
+
+from rigbooks.sources.folders import checkpoint
+
+BROADCAST_LIMIT_SETTING = "spark.rigbooks.broadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+
+_WORD_BYTES = 8
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of tasks for which the session is sized."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _bytes_beyond_slot(field: StructField) -> Column | None:
+    if isinstance(field.dataType, StringType):
+        return F.octet_length(field.name)
+    if isinstance(field.dataType, ArrayType):
+        return F.array_size(field.name) * _WORD_BYTES
+    return None
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Store and measure the smaller side of a join, and broadcast it only if it proves small.
+
+    A larger one is joined by sort-merge. Storing it matters then too: adaptive execution splits
+    a hot key only if both sides come straight from a shuffle, which an aggregate that is joined
+    back on its own grouping key does not.
+
+    The columns must be scalars, text or arrays of scalars.
+    """
+    stored = checkpoint(rows)
+    size = F.count("*") * (_WORD_BYTES * (len(stored.columns) + 1))
+    for extra in map(_bytes_beyond_slot, stored.schema):
+        if extra is not None:
+            size += F.zeroifnull(F.sum(extra))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return F.broadcast(stored) if stored.agg(size).first()[0] <= limit else stored.hint("merge")
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out over all tasks before each of them is expanded into many.
+
+    Adaptive execution sizes tasks by their input, and would leave the expansion to a few.
+    """
+    return rows.repartition(shuffle_width(rows), F.xxhash64(*keys)) if keys else rows
+
+
+def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of an aggregate to the rows from which it was computed."""
+    if keys:
+        return rows.join(as_lookup(per_key), list(keys))
+    only_row = per_key.select(F.struct("*")).scalar()
+    return rows.withColumn("only_row", only_row).select(*rows.columns, "only_row.*")
+
+
+def across_calendar(
+    rows: DataFrame, periods: DataFrame, keys: Sequence[str], on: str = "date"
+) -> DataFrame:
+    """Give each keyed row a time series: one row for every row of ``periods``.
+
+    Each row is expanded by the distinct days or months, of which the calendar has only so many,
+    and then looks its period up. The rows are dealt out in ranges of their keys beforehand, so
+    the far larger result can be sorted by key and period without ever being shuffled.
+    """
+    periods = as_lookup(periods)
+    calendar = periods.agg(F.sort_array(F.collect_set(on))).scalar()
+    if keys:
+        rows = rows.repartitionByRange(shuffle_width(rows), *keys)
+    return rows.withColumn(on, calendar).withColumn(on, F.explode(on)).join(periods, on)
+
+
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first ``count`` rows of each key, numbered from 1 in ``position``.
+
+    Spark applies the limit in every input partition before it shuffles, so a hot key sends no
+    more than a few rows from each.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= count)
+
+
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each key."""
+    return top_rows(rows, keys, order, 1).drop("position")

@@ -1,0 +1,91 @@
+"""Running totals over groups that are too large for one task to sort."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rigbooks.operators.distribution import as_lookup, shuffle_width
+from rigbooks.sources.folders import checkpoint
+
+_BEFORE = (Window.unboundedPreceding, -1)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def with_slice(rows: DataFrame, value: Column, cuts: Sequence[float], name: str) -> DataFrame:
+    """Add a column that counts how many of the ascending ``cuts`` are at most ``value``."""
+    if not cuts:
+        return rows.withColumn(name, F.lit(0))
+    splits = [-math.inf, *map(float, cuts), math.inf]
+    slicer = Bucketizer(splits=splits, inputCol="sliced_value", outputCol=name)
+    sliced = slicer.transform(rows.withColumn("sliced_value", value))
+    return sliced.withColumn(name, F.col(name).cast("int")).drop("sliced_value")
+
+
+def _balanced_slices(rows: DataFrame, order: str) -> DataFrame:
+    """Cut the range of ``order`` at its quantiles, and mark the rows that lie right on a cut.
+
+    A value that is too frequent for one slice is bound to be a quantile. Each quantile therefore
+    gets a slice to itself, whose rows all tie and need no sorting.
+    """
+    width = shuffle_width(rows)
+    quantiles = rows.approxQuantile(order, [(i + 0.5) / width for i in range(width)], 0.25 / width)
+    frequent = sorted({value for value in quantiles if math.isfinite(value)})
+    cuts = sorted({*frequent, *(math.nextafter(value, math.inf) for value in frequent)})
+    sliced = with_slice(rows, F.col(order), [cut for cut in cuts if cut < math.inf], "slice")
+    return sliced.withColumn("all_tied", F.col(order).isin(frequent))
+
+
+def _add(first: Column, second: Column) -> Column:
+    return F.coalesce(first + second, first, second)
+
+
+def running_totals(
+    rows: DataFrame,
+    order: str,
+    by: Sequence[str] = (),
+    sums: Sequence[str] = (),
+    minima: Sequence[str] = (),
+) -> DataFrame:
+    """Accumulate columns along a numeric, non-null ``order`` within each group of ``by``.
+
+    Each column in ``sums`` and ``minima`` gains three companions, null where they cover no value:
+    ``<name>_below`` over the rows of strictly lower order, ``<name>_through`` over those and the
+    row's ties, and ``<name>_overall`` over the whole group.
+
+    A window would sort each group in one task. Here every task sorts one slice of the value range
+    and adds what the lower slices hold. The result is exact; the quantiles only balance the load.
+    """
+    folds = {name: (F.sum, _add) for name in sums} | {name: (F.min, F.least) for name in minima}
+    sliced = _balanced_slices(checkpoint(rows), order)
+
+    slices = sliced.groupBy(*by, "slice").agg(
+        *(fold(name).alias(name) for name, (fold, _) in folds.items())
+    )
+    across = Window.partitionBy(*by).orderBy("slice")
+    salt = F.when(F.col("all_tied"), F.pmod(F.xxhash64(*rows.columns), shuffle_width(rows)))
+    within = Window.partitionBy(*by, "slice", "salt").orderBy(order)
+    offsets, steps, results = {}, {"is_new_value": F.col(order) > F.lag(order).over(within)}, {}
+    for name, (fold, combine) in folds.items():
+        offsets[f"{name}_offset"] = fold(name).over(across.rowsBetween(*_BEFORE))
+        offsets[f"{name}_slice"] = F.col(name)
+        offsets[f"{name}_overall"] = fold(name).over(across.rowsBetween(*_WHOLE))
+        steps[f"{name}_before"] = fold(name).over(within.rowsBetween(*_BEFORE))
+
+        offset = F.col(f"{name}_offset")
+        at_new_value = F.when(F.col("is_new_value"), F.col(f"{name}_before"))
+        with_ties = F.when(F.col("all_tied"), F.col(f"{name}_slice"))
+        results[f"{name}_below"] = combine(offset, F.last(at_new_value, True).over(within))
+        results[f"{name}_through"] = combine(offset, with_ties.otherwise(fold(name).over(within)))
+
+    return (
+        sliced.join(as_lookup(slices.withColumns(offsets).drop(*folds)), [*by, "slice"])
+        .withColumn("salt", salt)
+        .withColumns(steps)
+        .withColumns(results)
+        .select(*rows.columns, *results, *(f"{name}_overall" for name in folds))
+    )

@@ -1,0 +1,28 @@
+"""Starting a Spark session, and keeping it busy."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+
+def build_session(name: str = "rigbooks", master: str | None = None, **settings: str) -> SparkSession:
+    """Get a session. The library needs no particular settings, so the cluster's own apply."""
+    builder = SparkSession.builder.appName(name).config(map=settings)
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that the tail of one does not leave the cluster idle.
+
+    All steps are awaited. If any failed, the first failure is raised after that.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

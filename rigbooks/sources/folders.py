@@ -1,0 +1,99 @@
+"""Folders on whatever file system the cluster uses, and the shared place for interim results."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def child(folder: str, *names: str) -> str:
+    """The path of an entry in a folder. Works for URIs as well as local paths."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the job that wrote the folder ran to its end."""
+    return exists(spark, child(folder, SUCCESS_MARKER))
+
+
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when files under the path are added, removed or replaced."""
+    system, location = _locate(spark, path)
+    content = system.getContentSummary(location)
+    modified = system.getFileStatus(location).getModificationTime()
+    return f"{path}:{content.getFileCount()}:{content.getLength()}:{modified}"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out. It then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="rigbooks-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return child(shared_folder(spark), "rigbooks", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, safe from executor loss."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows as Parquet in the shared folder while the block runs, then remove them.
+
+    Unlike a checkpoint, the staged table lets each of its readers skip columns.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "stage")
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
