@@ -1,4 +1,4 @@
-"""Starting a Spark session, and keeping it busy."""
+"""Running independent Spark actions side by side."""
 
 from __future__ import annotations
 
@@ -12,12 +12,6 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def build_session(name: str = "rigbooks", master: str | None = None, **settings: str) -> SparkSession:
-    """Get a session. The library needs no particular settings, so the cluster's own apply."""
-    builder = SparkSession.builder.appName(name).config(map=settings)
-    return (builder.master(master) if master else builder).getOrCreate()
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that the tail of one does not leave the cluster idle.
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from rigbooks.sources.folders import checkpoint
+from rigbooks.cluster.folders import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.rigbooks.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -38,13 +38,14 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
     The columns must be scalars, text or arrays of scalars.
     """
-    stored = checkpoint(rows)
-    size = F.count("*") * (_WORD_BYTES * (len(stored.columns) + 1))
-    for extra in map(_bytes_beyond_slot, stored.schema):
+    size = F.count("*") * (_WORD_BYTES * (len(rows.columns) + 1))
+    for extra in map(_bytes_beyond_slot, rows.schema):
         if extra is not None:
             size += F.zeroifnull(F.sum(extra))
+    measured = Observation()
+    stored = checkpoint(rows.observe(measured, size.alias("bytes")))
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(stored) if stored.agg(size).first()[0] <= limit else stored.hint("merge")
+    return F.broadcast(stored) if measured.get["bytes"] <= limit else stored.hint("merge")
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,10 +56,10 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_width(rows), F.xxhash64(*keys)) if keys else rows
 
 
-def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of an aggregate to the rows from which it was computed."""
+def side_by_side(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join an aggregate on its keys. Without keys, its only row is added to every row."""
     if keys:
-        return rows.join(as_lookup(per_key), list(keys))
+        return rows.join(per_key, list(keys))
     only_row = per_key.select(F.struct("*")).scalar()
     return rows.withColumn("only_row", only_row).select(*rows.columns, "only_row.*")
 

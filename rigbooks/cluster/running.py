@@ -9,8 +9,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigbooks.operators.distribution import as_lookup, shuffle_width
-from rigbooks.sources.folders import checkpoint
+from rigbooks.cluster.distribution import as_lookup, shuffle_width
+from rigbooks.cluster.folders import checkpoint
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)

@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-DECIMAL_TEXT = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# A decimal number with an optional sign and exponent.
+DECIMAL_PATTERN = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def as_column(value: Column | str) -> Column:
@@ -69,13 +70,29 @@ def all_positive(*names: str) -> Column:
     return reduce(operator.and_, (F.col(name) > 0 for name in names))
 
 
+def finite(value: Column) -> Column:
+    """Null in place of NaN and the infinities, evaluating ``value`` only once.
+
+    Modulo infinity, a finite number stays as it is and any other becomes NaN.
+    """
+    return F.nanvl(value % math.inf, F.lit(None))
+
+
 def parse_number(text: Column) -> Column:
-    """Read decimal text as a double; null for anything else, NaN and overflows included."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(number) < math.inf), number)
+    """Read decimal text as a double. A bare cast would also take padding, hex and suffixes."""
+    return F.when(text.rlike(rf"\A{DECIMAL_PATTERN}\z"), finite(text.try_cast("double")))
+
+
+def _summands(name: str) -> tuple[str, str, str]:
+    """SQL for a value's whole units, its millionths and whatever is finer than those."""
+    value = f"`{name}`"
+    fraction = f"nanvl({value} - rint({value}), 0d)"
+    millionths = f"rint({fraction} * 1e6)"
+    finer = f"if({value} = rint({value} * 1e6) / 1e6, 0d, {fraction} - {millionths} / 1e6)"
+    return f"rint({value})", millionths, finer
 
 
-def exact_sum(name: str, window: WindowSpec | None = None) -> Column:
+def exact_sum(name: str) -> Column:
     """Sum a double column as the decimals it stands for; null if it has no values.
 
     A plain sum depends on the order of the rows in its last bit, which is enough to move a
@@ -83,19 +100,19 @@ def exact_sum(name: str, window: WindowSpec | None = None) -> Column:
     doubles hold exactly, and only digits beyond the sixth place are left to floating point. That
     is about ten times faster than casting to ``decimal`` and cannot overflow.
     """
-    value = f"`{name}`"
-    fraction = f"nanvl({value} - rint({value}), 0d)"
-    millionths = f"rint({fraction} * 1e6)"
-    finer = f"if({value} = rint({value} * 1e6) / 1e6, 0d, {fraction} - {millionths} / 1e6)"
-    sums = [F.expr(f"sum({part})") for part in (f"rint({value})", millionths, finer)]
-    if window is not None:
-        sums = [part.over(window) for part in sums]
-    return (sums[0] * 1e6 + sums[1]) / 1e6 + sums[2]
+    units, millionths, finer = _summands(name)
+    return F.expr(f"(sum({units}) * 1e6 + sum({millionths})) / 1e6 + sum({finer})")
+
+
+def exact_sum_over(name: str, window: WindowSpec) -> Column:
+    """The :func:`exact_sum` over a window."""
+    units, millionths, finer = (F.sum(F.expr(part)).over(window) for part in _summands(name))
+    return (units * 1e6 + millionths) / 1e6 + finer
 
 
 def exact_total(name: str) -> Column:
     """Like :func:`exact_sum`, but 0 if the column has no values."""
-    return F.coalesce(exact_sum(name), F.lit(0.0))
+    return F.zeroifnull(exact_sum(name))
 
 
 def exact_mean(name: str) -> Column:

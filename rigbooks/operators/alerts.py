@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigbooks.operators.distribution import first_rows
-from rigbooks.operators.ledger import FLEET_DAY
-from rigbooks.terms import FLEET
+from rigbooks.cluster.distribution import first_rows
+from rigbooks.terms import FLEET, FLEET_DAY
 
 GRACE_DAYS = 3
 
@@ -29,7 +28,8 @@ def with_alerts(days: DataFrame) -> DataFrame:
     """Compare each day with its fleet's previous one. ``alert`` is null if nothing changed."""
     by_date = Window.partitionBy(*FLEET).orderBy("date")
     earns = F.col("gross_profit_usd") > 0
-    alert = F.when(earns != F.lag(earns).over(by_date), F.when(earns, "recovered").otherwise("loss"))
+    has_turned = earns != F.lag(earns).over(by_date)
+    alert = F.when(has_turned & earns, "recovered").when(has_turned, "loss")
     return days.withColumns({"alert": alert, "previous_date": F.lag("date").over(by_date)})
 
 

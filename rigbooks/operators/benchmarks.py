@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.running import running_totals
 from rigbooks.functions import measures
 from rigbooks.functions.numeric import all_positive, rounded
 from rigbooks.functions.periods import month_number, quarter_label, year_and_month
-from rigbooks.operators.running import running_totals
 from rigbooks.terms import FLEET
 
 ALL_TIME = "All"
@@ -74,7 +74,7 @@ def monthly_fleet_sketches(ledger: DataFrame) -> DataFrame:
 
 
 def count_fleets(sketches: DataFrame, period: Column) -> DataFrame:
-    """Merge :func:`monthly_fleet_sketches` into any spans, named by a column over ``month_start``."""
+    """Merge :func:`monthly_fleet_sketches` into any periods, derived from ``month_start``."""
     return (
         sketches.withColumn("period", period)
         .groupBy("period")

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.distribution import across_calendar
 from rigbooks.functions.mining import WATTS_PER_MEGAWATT, block_reward, expected_blocks
 from rigbooks.functions.numeric import flag, percent, percent_above, rounded
 from rigbooks.functions.periods import calendar_labels
-from rigbooks.operators.distribution import across_calendar, as_lookup
 from rigbooks.operators.inventory import fleet_totals
 from rigbooks.sources.schemas import MASTER
 from rigbooks.terms import DAYS_PER_YEAR, FLEET, STANDARD, Terms
@@ -111,12 +111,12 @@ def daily_fact(
 
 def run_fact(
     runs: DataFrame,
-    miners: DataFrame,
+    totals: DataFrame,
     prices: DataFrame,
     network: DataFrame,
     terms: Terms = STANDARD,
 ) -> DataFrame:
-    """The master rows of every collection run: its fleet in the market that it downloaded."""
-    valued = runs.select("request_id", "fleet_id").join(as_lookup(fleet_totals(miners)), "fleet_id")
+    """The master rows of every collection run: its fleet's totals in the market it downloaded."""
+    valued = runs.select("request_id", "fleet_id").join(totals, "fleet_id")
     days = prices.join(network, ["request_id", "date"]).join(valued, "request_id")
     return book_days(days, ["request_id", "fleet_id"], terms)

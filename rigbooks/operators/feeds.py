@@ -52,7 +52,7 @@ def response_counts(runs: DataFrame, parsed: DataFrame) -> DataFrame:
     counts = {
         "responses": F.count("*"),
         "refusals": F.count_if((feed == MARKET_CHART) & F.col("status").isin(*ACCESS_REFUSED)),
-        "filled_candle_pages": F.count_if((feed == CANDLES) & (F.array_size("points") > 0)),
+        "filled_candle_pages": F.count_if("has_candles"),
     }
     for name in (MARKET_CHART, CANDLES, *NETWORK_FEEDS):
         counts[f"{name}_responses"] = F.count_if(feed == name)
@@ -193,10 +193,10 @@ def network_readings(runs: DataFrame, parsed: DataFrame) -> DataFrame:
 def network_gaps(runs: DataFrame, parsed: DataFrame) -> DataFrame:
     """The days that do not have exactly one value of each network metric, and what is wrong."""
     known = F.col("value").isNotNull()
-    days = (
-        points_in_range(parsed, runs, *NETWORK_FEEDS)
-        .groupBy(*RUN_DAY)
-        .agg(*(F.count_if(known & (F.col("feed") == f)).alias(f"{f}_points") for f in NETWORK_FEEDS))
+    points = points_in_range(parsed, runs, *NETWORK_FEEDS)
+    days = points.groupBy(*RUN_DAY).agg(
+        F.count_if(known & (F.col("feed") == HASHRATE)).alias("hashrate_points"),
+        F.count_if(known & (F.col("feed") == DIFFICULTY)).alias("difficulty_points"),
     )
     hashrates, difficulties = F.col("hashrate_points"), F.col("difficulty_points")
     problem = (

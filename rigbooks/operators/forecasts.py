@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.distribution import spread
 from rigbooks.functions import measures
+from rigbooks.functions.arrays import array_total
 from rigbooks.functions.mining import block_reward
-from rigbooks.operators.distribution import spread
 from rigbooks.operators.trends import MOVING_AVERAGE_DAYS
 from rigbooks.terms import FLEET, STANDARD, Terms
 
@@ -25,8 +26,11 @@ SMOOTHING_WEIGHTS = tuple(tenths / 10 for tenths in range(1, 10))
 # Sums of squared errors that differ by less than this fraction count as equal.
 _TIE_TOLERANCE = 1e-9
 
-# The standard normal quantile that leaves 2.5% on either side.
-_Z_95 = 1.96
+# Spikes are removed by a running median of this many values.
+_MEDIAN_SPAN = 3
+
+# The forecast band reaches this many standard deviations to either side.
+_BAND_DEVIATIONS = 2
 
 
 def daily_revenue(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
@@ -145,39 +149,55 @@ def revenue_smoothing(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFra
 
 
 def _despiked(values: str) -> Column:
-    """Replace each value by the median of three neighbours; at the ends, of the nearest three."""
-    last_start = F.size(values) - 2
+    """Replace each value by the median around it; at the ends, by that of the nearest values."""
+    last_start = F.size(values) - _MEDIAN_SPAN + 1
 
     def median_around(_: Column, index: Column) -> Column:
-        start = F.least(F.greatest(index, F.lit(1)), last_start)
-        return F.get(F.sort_array(F.slice(values, start, 3)), 1)
+        start = F.least(F.greatest(index + 1 - _MEDIAN_SPAN // 2, F.lit(1)), last_start)
+        return F.get(F.sort_array(F.slice(values, start, _MEDIAN_SPAN)), _MEDIAN_SPAN // 2)
 
     return F.when(last_start >= 1, F.transform(values, median_around)).otherwise(F.col(values))
 
 
+def _variance_per_step(values: str) -> Column:
+    """How fast a despiked series drifts on a log scale, between values that share no median."""
+    lag = F.least(F.size(values) - 1, F.lit(_MEDIAN_SPAN))
+    later = F.slice(values, lag + 1, F.size(values))
+    moves = F.array_compact(F.zip_with(values, later, lambda a, b: F.log(F.try_divide(b, a)) ** 2))
+    return F.try_divide(array_total(moves), F.size(moves) * lag)
+
+
 def forecast_curve(
     ledger: DataFrame,
     keys: Sequence[str] = FLEET,
     horizon_days: int = HORIZON_DAYS,
     terms: Terms = STANDARD,
 ) -> DataFrame:
-    """The forecast line for a chart, with a 95% band that widens with the horizon.
+    """The forecast line for a chart, with a band that widens with the horizon.
 
     Halvings are known in advance and need no forecast. Revenue is therefore smoothed per unit of
     block reward, rid of lone spikes such as a day booked twice, and multiplied by the reward that
-    each future day will pay. A series with a single date has no band.
+    each future day will pay.
+
+    The band takes revenue to drift on as it has so far. It cannot foresee new machines, and so
+    holds about nine days in ten. A series without two positive values has none.
     """
     reward = block_reward(terms=terms)
     per_reward = daily_revenue(ledger, keys).withColumn("revenue", F.try_divide("revenue", reward))
-    fits = _best_smoothing(_series(per_reward, keys).withColumn("values", _despiked("values")))
     steps_per_day = F.try_divide(F.col("observations") - 1, F.datediff("last_date", "first_date"))
-    growth = F.sqrt(1 + F.col("alpha") ** 2 * F.col("horizon") * steps_per_day)
-    level, margin = F.col("level"), _Z_95 * F.col("rmse") * growth
-    return _days_ahead(fits, horizon_days).select(
+    series = (
+        _series(per_reward, keys)
+        .withColumn("values", _despiked("values"))
+        .withColumn("daily_variance", _variance_per_step("values") * steps_per_day)
+    )
+    forecast = F.col("level") * reward
+    factor = F.exp(_BAND_DEVIATIONS * F.sqrt(F.col("daily_variance") * F.col("horizon")))
+    edges = (forecast / factor, forecast * factor)
+    return _days_ahead(_best_smoothing(series), horizon_days).select(
         *keys,
         "horizon",
         "date",
-        (level * reward).alias("forecast_revenue"),
-        (F.when(margin > level, 0.0).otherwise(level - margin) * reward).alias("lower_bound"),
-        ((level + margin) * reward).alias("upper_bound"),
+        forecast.alias("forecast_revenue"),
+        F.least(*edges).alias("lower_bound"),
+        F.greatest(*edges).alias("upper_bound"),
     )

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.distribution import as_lookup, first_rows, spread
 from rigbooks.functions.mining import WATTS_PER_MEGAWATT, daily_kwh
 from rigbooks.functions.numeric import all_positive, exact_mean, exact_total, percent, rounded
-from rigbooks.operators.distribution import as_lookup, first_rows, spread
 from rigbooks.terms import FLEET
 
 # The readings of a healthy machine, in percent of its model's rating.

@@ -7,13 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.distribution import as_lookup, top_rows
 from rigbooks.functions.numeric import flag
 from rigbooks.operators.daily_model import summed_costs
-from rigbooks.operators.distribution import as_lookup, top_rows
 from rigbooks.sources.schemas import BOOKED_DAY
-from rigbooks.terms import FLEET, STANDARD, Terms
-
-FLEET_DAY = ("fleet_id", "date")
+from rigbooks.terms import FLEET, FLEET_DAY, STANDARD, Terms
 
 # Of two versions of a day, the one that is higher in these columns stands. As text, the origin
 # "upload" is higher than "ledger".

@@ -46,7 +46,7 @@ def fleet_months(ledger: DataFrame, terms: Terms = STANDARD) -> DataFrame:
         .agg(
             exact_sum("gross_profit_usd").alias("month_profit"),
             F.avg("cushion").alias("cushion"),
-            (F.sum(F.col("cushion") * F.col("recency")) / F.sum("recency")).alias("closing_cushion"),
+            F.expr("sum(cushion * recency) / sum(recency)").alias("closing_cushion"),
             F.avg((F.col("gross_profit_usd") <= 0).cast("int")).alias("losing_share"),
         )
     )

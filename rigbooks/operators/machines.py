@@ -12,15 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.distribution import across_calendar, as_lookup, spread
+from rigbooks.cluster.folders import checkpoint
+from rigbooks.cluster.running import running_totals
 from rigbooks.functions.arrays import array_total, count_leading
 from rigbooks.functions.mining import WATTS_PER_MEGAWATT, block_reward, expected_blocks
 from rigbooks.functions.numeric import exact_mean, exact_sum, percent, rounded
 from rigbooks.functions.periods import year_and_month
-from rigbooks.operators.distribution import across_calendar, as_lookup, spread
 from rigbooks.operators.inventory import loosely, working_machines
 from rigbooks.operators.market import as_sorted_array, daily_difficulty, latest_net_yield, numbered
-from rigbooks.operators.running import running_totals
-from rigbooks.sources.folders import checkpoint
 from rigbooks.terms import FLEET, STANDARD, Terms
 
 
@@ -211,11 +211,11 @@ def hashrate_cost_curve(
     )
     curve = running_totals(machines, "shutdown_price", ["date"], sums=["hashrate_ths", "machines"])
     is_last = F.col("machines_through") == F.col("machines_overall")
-    share = F.when(is_last, 100.0).otherwise(percent("hashrate_ths_through", "hashrate_ths_overall"))
+    share = percent("hashrate_ths_through", "hashrate_ths_overall")
     return curve.select(
         *FLEET,
         "miner_id",
         "shutdown_price",
         F.col("hashrate_ths_through").alias("cumulative_ths"),
-        share.alias("cumulative_pct"),
+        F.when(is_last, 100.0).otherwise(share).alias("cumulative_pct"),
     )

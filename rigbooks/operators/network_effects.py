@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.distribution import as_lookup, first_rows, side_by_side
+from rigbooks.cluster.running import with_slice
 from rigbooks.functions import measures
 from rigbooks.functions.numeric import (
     all_positive,
@@ -19,8 +21,6 @@ from rigbooks.functions.numeric import (
     rounded,
 )
 from rigbooks.functions.periods import month_number, year_and_month
-from rigbooks.operators.distribution import as_lookup, attach, first_rows
-from rigbooks.operators.running import with_slice
 from rigbooks.terms import FLEET, HALVING_2024
 
 # The names of the two sides of the 2024 halving. The second also covers any later halving.
@@ -58,7 +58,7 @@ def difficulty_impact(
     )
     indexes = {name: rounded(percent(of, f"base_{of}")) for name, of in _INDEXES.items()}
     return (
-        attach(ledger, bases, keys)
+        side_by_side(ledger, as_lookup(bases) if keys else bases, keys)
         .withColumns(indexes)
         .select(
             *row_id,

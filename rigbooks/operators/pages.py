@@ -130,7 +130,8 @@ def operator_slicer_totals(ledger: DataFrame) -> DataFrame:
         )
         .withColumns({"year": F.year("start").cast("string"), "quarter": quarter_label("start")})
     )
-    levels = [[*who, *when] for who in (["operator_id"], []) for when in (["quarter"], ["year"], [])]
+    periods = [["quarter"], ["year"], []]
+    levels = periods + [["operator_id", *period] for period in periods]
     figures = [
         F.count_distinct("fleet_id").alias("fleets"),
         *measures.named(

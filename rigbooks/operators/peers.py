@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.folders import checkpoint
 from rigbooks.operators.inventory import fleet_totals, working_machines
-from rigbooks.sources.folders import checkpoint
 from rigbooks.terms import FLEET
 
 PEER_GROUPS = 5

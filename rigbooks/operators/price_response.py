@@ -8,10 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.distribution import as_lookup
+from rigbooks.cluster.folders import checkpoint
 from rigbooks.functions.median_line import median_line
 from rigbooks.functions.mining import reward_era
-from rigbooks.operators.distribution import as_lookup
-from rigbooks.sources.folders import checkpoint
 from rigbooks.terms import FLEET, STANDARD, Terms
 
 # Groups with up to this many rows are fitted within one task.
@@ -71,10 +71,11 @@ def _fit_large(points: DataFrame, groups: DataFrame, group: Sequence[str]) -> li
     below, while its true error bounds it from above. Each pass splits the cells along the newest
     line, until the bounds meet. Every row counts in every pass.
     """
+    if groups.isEmpty():
+        return []
+    points = checkpoint(points.join(groups, group, "left_semi"))
     finished = []
     for _ in range(_MAX_PASSES):
-        if groups.isEmpty():
-            return finished
         lines = as_lookup(_fit(_cell_means(points.join(groups, group), group), group))
         error = F.sum(F.abs(_residual(F.col("line.intercept"), F.col("line.slope"))))
         errors = points.join(lines, group).groupBy(*group).agg(error.alias("abs_error"))
@@ -87,6 +88,8 @@ def _fit_large(points: DataFrame, groups: DataFrame, group: Sequence[str]) -> li
             "slopes": F.array_append("slopes", F.col("line.slope")),
         }
         groups = scored.where(is_open).withColumns(tried).select(*groups.columns)
+        if groups.isEmpty():
+            return finished
     raise RuntimeError(f"The fit did not converge in {_MAX_PASSES} passes.")
 
 
@@ -121,7 +124,8 @@ def robust_price_sensitivity(
     )
     is_small = F.col("observations") <= direct_fit_rows
     small_points = points.join(groups.where(is_small), group).withColumn("weight", F.lit(1.0))
-    small = _fit(small_points, [*group, "observations"]).withColumn("abs_error", F.col("line.error"))
+    small = _fit(small_points, [*group, "observations"])
+    small = small.withColumn("abs_error", F.col("line.error"))
     large = _fit_large(points, groups.where(~is_small), group)
     return reduce(DataFrame.unionByName, large, small).select(
         *group, "observations", "line.intercept", "line.slope", "abs_error"

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigbooks.functions.numeric import exact_sum, exact_total
+from rigbooks.cluster.distribution import first_rows
+from rigbooks.functions.numeric import exact_sum, exact_sum_over, exact_total
 from rigbooks.functions.periods import month_number, year_and_month
 from rigbooks.operators.summaries import date_of_lowest
-from rigbooks.terms import FLEET
+from rigbooks.terms import FLEET, FLEET_DAY
 
 FLEET_MONTH = (*FLEET, "year", "month")
 
@@ -19,11 +20,32 @@ AMOUNTS = {
     "gross_profit": "gross_profit_usd",
 }
 
-DAILY_FIGURES = (*AMOUNTS.values(), "is_profitable", "breakeven_btc_price")
+# Of a fleet's rows with one date, the one that is highest in these columns stands.
+ARRIVAL_ORDER = ("received_at", "entry_id")
+
+# The ledger columns that the totals need, and the columns of the totals.
+DAY_COLUMNS = (
+    *FLEET_DAY,
+    *ARRIVAL_ORDER,
+    *AMOUNTS.values(),
+    "is_profitable",
+    "breakeven_btc_price",
+)
+MONTH_SCHEMA = """
+    fleet_id bigint, year int, month int, days bigint, total_revenue double, total_cost double,
+    gross_profit double, profitable_days bigint, breakeven_sum double, breakeven_days bigint,
+    best_profit double, best_day date, worst_profit double, worst_day date, last_date date,
+    last_received_at timestamp_ntz, cumulative_profit double
+"""
+
+
+def standing_days(ledger: DataFrame) -> DataFrame:
+    """The latest version of each fleet's day."""
+    return first_rows(ledger, FLEET_DAY, [F.desc(name) for name in ARRIVAL_ORDER])
 
 
 def month_totals(days: DataFrame) -> DataFrame:
-    """Sum the standing version of each day by month, keeping all that headline figures need."""
+    """Sum :func:`standing_days` by month, keeping all that headline figures need."""
     profit = F.col("gross_profit_usd")
     return days.groupBy(*FLEET, *year_and_month()).agg(
         F.count("*").alias("days"),
@@ -40,22 +62,31 @@ def month_totals(days: DataFrame) -> DataFrame:
     )
 
 
-def corrected_months(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The ``fresh`` month totals and all later stored ones, with their new running profit."""
+def changed_months(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Put ``fresh`` :func:`month_totals` among the stored ones, and return what must be written.
+
+    That is each fleet's first month that is new or differs, and all its later ones, whose running
+    profit moves with it.
+    """
     versions = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
         stored.select(*fresh.columns, F.lit(False).alias("is_fresh"))
     )
     in_order = Window.partitionBy(*FLEET).orderBy("year", "month", "is_fresh")
+    month, figures = month_number(), F.struct(*fresh.columns)
+    neighbours = {
+        "is_replaced": month.eqNullSafe(F.lead(month).over(in_order)),
+        "differs": F.col("is_fresh") & ~figures.eqNullSafe(F.lag(figures).over(in_order)),
+    }
     running = {
-        "cumulative_profit": exact_sum("gross_profit", in_order),
-        "is_affected": F.bool_or("is_fresh").over(in_order),
+        "cumulative_profit": exact_sum_over("gross_profit", in_order),
+        "is_affected": F.bool_or("differs").over(in_order),
     }
     return (
-        versions.withColumn("next_month", F.lead(month_number()).over(in_order))
-        .where(~month_number().eqNullSafe(F.col("next_month")))
+        versions.withColumns(neighbours)
+        .where("NOT is_replaced")
         .withColumns(running)
         .where("is_affected")
-        .select(*fresh.columns, "cumulative_profit")
+        .select(*stored.columns)
     )
 
 

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.distribution import as_lookup, spread
 from rigbooks.functions import measures
 from rigbooks.functions.numeric import (
     commercial_cents,
@@ -22,7 +23,6 @@ from rigbooks.functions.numeric import (
     rounded,
 )
 from rigbooks.functions.periods import year_and_month
-from rigbooks.operators.distribution import as_lookup, spread
 from rigbooks.operators.pages import evaluate
 from rigbooks.terms import DAYS_PER_YEAR, FLEET, STANDARD, Terms
 

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.distribution import side_by_side, top_rows
 from rigbooks.functions.numeric import (
     exact_mean,
-    exact_sum,
+    exact_sum_over,
     exact_total,
     percent,
     percent_above,
@@ -21,7 +22,6 @@ from rigbooks.functions.numeric import (
     rounded,
 )
 from rigbooks.functions.periods import month_label, month_start, year_and_month
-from rigbooks.operators.distribution import top_rows
 from rigbooks.terms import FLEET
 
 BAND_WIDTH_USD = 5_000
@@ -55,25 +55,38 @@ def date_of_lowest(value: Column, day: Column | str = "date") -> Column:
     return F.min_by(day, F.when(value.isNotNull(), F.struct(value, day)))
 
 
-def _profitability_rate(days: str = "days") -> Column:
-    return rounded(percent("profitable_days", days), 1)
+def _profitability_rate() -> Column:
+    return rounded(percent("profitable_days", "days"), 1)
 
 
-def kpi_summary(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
-    """Totals, ratios and extreme days over the whole period. The margin is a ratio of sums."""
-    profit, price = F.col("gross_profit_usd"), F.col("btc_price_usd")
-    totals = ledger.groupBy(*keys).agg(
+def period_totals(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
+    """Totals, means and ratios over the whole period. The margin is a ratio of sums."""
+    days, profitable = F.count("*"), F.sum("is_profitable")
+    revenue, profit = exact_total("daily_revenue_usd"), exact_total("gross_profit_usd")
+    price, breakeven = exact_mean("btc_price_usd"), exact_mean("breakeven_btc_price")
+    return ledger.groupBy(*keys).agg(
         F.concat_ws(" to ", F.min("date"), F.max("date")).alias("period"),
-        F.count("*").alias("total_days"),
-        F.sum("is_profitable").alias("profitable_days"),
-        exact_total("daily_revenue_usd").alias("revenue"),
-        exact_total("total_cost_usd").alias("cost"),
-        exact_total("gross_profit_usd").alias("profit"),
-        exact_total("btc_mined_daily").alias("coins"),
-        exact_mean("btc_price_usd").alias("price"),
-        exact_mean("breakeven_btc_price").alias("breakeven"),
-        exact_mean("roi_annualized_pct").alias("roi"),
-        exact_mean("revenue_per_kwh").alias("revenue_per_kwh"),
+        days.alias("total_days"),
+        profitable.alias("profitable_days"),
+        (days - profitable).alias("unprofitable_days"),
+        rounded(percent(profitable, days), 1).alias("profitability_rate"),
+        rounded(revenue).alias("total_revenue_usd"),
+        rounded(exact_total("total_cost_usd")).alias("total_cost_usd"),
+        rounded(profit).alias("gross_profit_usd"),
+        rounded(exact_total("btc_mined_daily"), 6).alias("total_btc_mined"),
+        rounded(ratio_or_zero(profit, revenue) * 100).alias("avg_profit_margin_pct"),
+        rounded(price).alias("avg_btc_price_usd"),
+        rounded(breakeven).alias("avg_breakeven_price"),
+        rounded(percent_above(price, breakeven), 1).alias("breakeven_gap_pct"),
+        rounded(exact_mean("roi_annualized_pct"), 1).alias("avg_annualized_roi"),
+        rounded(exact_mean("revenue_per_kwh"), 4).alias("avg_revenue_per_kwh"),
+    )
+
+
+def extreme_days(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
+    """The days with the highest and the lowest profit and price. Ties go to the earlier one."""
+    profit, price = F.col("gross_profit_usd"), F.col("btc_price_usd")
+    return ledger.groupBy(*keys).agg(
         date_of_lowest(-profit).alias("best_day"),
         rounded(F.max(profit)).alias("best_day_profit"),
         date_of_lowest(profit).alias("worst_day"),
@@ -83,55 +96,43 @@ def kpi_summary(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
         rounded(F.min(price)).alias("lowest_btc_price"),
         date_of_lowest(price).alias("lowest_price_date"),
     )
-    return totals.where(F.col("total_days") > 0).select(
-        *keys,
-        "period",
-        "total_days",
-        "profitable_days",
-        (F.col("total_days") - F.col("profitable_days")).alias("unprofitable_days"),
-        _profitability_rate("total_days").alias("profitability_rate"),
-        rounded("revenue").alias("total_revenue_usd"),
-        rounded("cost").alias("total_cost_usd"),
-        rounded("profit").alias("gross_profit_usd"),
-        rounded("coins", 6).alias("total_btc_mined"),
-        rounded(ratio_or_zero("profit", "revenue") * 100).alias("avg_profit_margin_pct"),
-        rounded("price").alias("avg_btc_price_usd"),
-        rounded("breakeven").alias("avg_breakeven_price"),
-        rounded(percent_above("price", "breakeven"), 1).alias("breakeven_gap_pct"),
-        rounded("roi", 1).alias("avg_annualized_roi"),
-        rounded("revenue_per_kwh", 4).alias("avg_revenue_per_kwh"),
-        "best_day",
-        "best_day_profit",
-        "worst_day",
-        "worst_day_profit",
-        "peak_btc_price",
-        "peak_price_date",
-        "lowest_btc_price",
-        "lowest_price_date",
-    )
 
 
-def _monthly_aggregates() -> dict[str, Column]:
-    return {
-        "days": F.count("*"),
-        "profitable_days": F.sum("is_profitable"),
-        "total_revenue": exact_total("daily_revenue_usd"),
-        "total_cost": exact_total("total_cost_usd"),
-        "elec_cost": exact_total("daily_elec_cost_usd"),
-        "pool_fees": exact_total("pool_fee_usd"),
-        "other_opex": exact_total("opex_other_usd"),
-        "gross_profit": exact_total("gross_profit_usd"),
-        "btc_mined": exact_total("btc_mined_daily"),
-        "avg_btc_price": exact_mean("btc_price_usd"),
-        "max_btc_price": F.max("btc_price_usd"),
-        "min_btc_price": F.min("btc_price_usd"),
-        "avg_breakeven": exact_mean("breakeven_btc_price"),
-        "avg_hashrate": exact_mean("fleet_hashrate_ths"),
-        "avg_difficulty": exact_mean("network_hashrate_ths"),
-        "avg_roi": exact_mean("roi_annualized_pct"),
-        "total_kwh": exact_total("daily_power_kwh"),
-        "avg_rev_kwh": exact_mean("revenue_per_kwh"),
-    }
+def kpi_summary(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
+    """The headline figures: :func:`period_totals` and :func:`extreme_days` in one row.
+
+    Breaking ties makes Spark aggregate by sorting. Kept apart, that sorts three columns rather
+    than ten, which is twice as fast in spite of the second scan.
+    """
+    figures = side_by_side(period_totals(ledger, keys), extreme_days(ledger, keys), keys)
+    return figures.where(F.col("total_days") > 0)
+
+
+def monthly_aggregates(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
+    """Unrounded sums and means per month.
+
+    For the sake of existing dashboards, ``avg_difficulty`` holds the mean network hashrate.
+    """
+    return ledger.groupBy(*keys, *year_and_month()).agg(
+        F.count("*").alias("days"),
+        F.sum("is_profitable").alias("profitable_days"),
+        exact_total("daily_revenue_usd").alias("total_revenue"),
+        exact_total("total_cost_usd").alias("total_cost"),
+        exact_total("daily_elec_cost_usd").alias("elec_cost"),
+        exact_total("pool_fee_usd").alias("pool_fees"),
+        exact_total("opex_other_usd").alias("other_opex"),
+        exact_total("gross_profit_usd").alias("gross_profit"),
+        exact_total("btc_mined_daily").alias("btc_mined"),
+        exact_mean("btc_price_usd").alias("avg_btc_price"),
+        F.max("btc_price_usd").alias("max_btc_price"),
+        F.min("btc_price_usd").alias("min_btc_price"),
+        exact_mean("breakeven_btc_price").alias("avg_breakeven"),
+        exact_mean("fleet_hashrate_ths").alias("avg_hashrate"),
+        exact_mean("network_hashrate_ths").alias("avg_difficulty"),
+        exact_mean("roi_annualized_pct").alias("avg_roi"),
+        exact_total("daily_power_kwh").alias("total_kwh"),
+        exact_mean("revenue_per_kwh").alias("avg_rev_kwh"),
+    )
 
 
 def _monthly_ratios() -> dict[str, Column]:
@@ -159,8 +160,8 @@ def _monthly_trends(keys: Sequence[str]) -> dict[str, Column]:
         "revenue_mom_pct": change("total_revenue"),
         "profit_mom_pct": change("gross_profit"),
         "price_mom_pct": change("avg_btc_price"),
-        "cumulative_profit": rounded(exact_sum("gross_profit", so_far)),
-        "cumulative_revenue": rounded(exact_sum("total_revenue", so_far)),
+        "cumulative_profit": rounded(exact_sum_over("gross_profit", so_far)),
+        "cumulative_revenue": rounded(exact_sum_over("total_revenue", so_far)),
     }
 
 
@@ -168,17 +169,15 @@ def monthly_summary(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame
     """Totals, ratios, changes and running sums per month, all derived before any rounding.
 
     Changes compare with the previous month that has rows, however old, and are plain quotients:
-    a loss that halves reads as -50%. For the sake of existing dashboards, ``avg_difficulty``
-    holds the mean network hashrate.
+    a loss that halves reads as -50%.
     """
-    aggregates = _monthly_aggregates()
+    months = monthly_aggregates(ledger, keys)
+    month = [*keys, "year", "month"]
     derived = _monthly_ratios() | _monthly_trends(keys)
     return (
-        ledger.groupBy(*keys, *year_and_month())
-        .agg(*(value.alias(name) for name, value in aggregates.items()))
-        .withColumns(derived | {"month_name": month_label(month_start())})
+        months.withColumns(derived | {"month_name": month_label(month_start())})
         .withColumns({name: rounded(name, places) for name, places in _MONTHLY_PLACES.items()})
-        .select(*keys, "year", "month", "month_name", *aggregates, *derived)
+        .select(*month, "month_name", *months.columns[len(month) :], *derived)
     )
 
 
@@ -200,16 +199,19 @@ def extreme_months(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
     )
 
 
-def cost_breakdown(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
-    """Each month's costs by type, with their shares of the booked total.
+def cost_breakdown(months: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
+    """Costs by type and their shares, from :func:`monthly_aggregates` or a monthly summary.
 
     The shares need not add up to 100, because a day may have a power bill but no total.
     """
-    amounts = {**COST_TYPES, "total_cost": "total_cost_usd", "revenue": "daily_revenue_usd"}
-    months = ledger.groupBy(*keys, *year_and_month()).agg(
-        *(rounded(exact_total(daily)).alias(name) for name, daily in amounts.items())
-    )
-    return months.select(
+    amounts = {
+        "electricity": rounded("elec_cost"),
+        "pool_fees": rounded("pool_fees"),
+        "other_opex": rounded("other_opex"),
+        "total_cost": rounded("total_cost"),
+        "revenue": rounded("total_revenue"),
+    }
+    return months.withColumns(amounts).select(
         *keys,
         month_label(month_start()).alias("month_name"),
         *amounts,

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.distribution import as_lookup, first_rows
+from rigbooks.cluster.folders import checkpoint
+from rigbooks.cluster.running import running_totals
 from rigbooks.functions.numeric import rounded, whole_number
 from rigbooks.functions.periods import utc_date
-from rigbooks.operators.distribution import as_lookup, first_rows
-from rigbooks.operators.running import running_totals
-from rigbooks.sources.folders import checkpoint
 
 QUOTE_ORDER = ("timestamp_ms", "tick_id")
 
@@ -62,7 +62,7 @@ def _daily_medians(openings: DataFrame) -> DataFrame:
     quotes = openings.select("date", "first_price", F.lit(1).alias("quotes"))
     ranked = running_totals(quotes, "first_price", ["date"], sums=["quotes"])
     half = F.col("quotes_overall") / 2
-    middle = ranked.where((F.zeroifnull("quotes_below") <= half) & (F.col("quotes_through") >= half))
+    middle = ranked.where(half.between(F.zeroifnull("quotes_below"), F.col("quotes_through")))
     return middle.groupBy("date").agg(
         F.max("quotes_overall").alias("sources"),
         ((F.min("first_price") + F.max("first_price")) / 2).alias("median_price"),

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rigbooks.functions import measures
-from rigbooks.functions.numeric import difference, exact_sum, ratio_or_zero
+from rigbooks.functions.numeric import difference, exact_sum, exact_sum_over, ratio_or_zero
 from rigbooks.functions.periods import month_number
 from rigbooks.operators.pages import evaluate
 from rigbooks.terms import FLEET
@@ -33,16 +33,14 @@ def daily_totals(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
 
 def cumulative_profit(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
     """The profit up to each date: since the first day, and since the start of the date's year."""
-
-    def profit_so_far(*within: Column) -> Column:
-        window = Window.partitionBy(*keys, *within).orderBy("date")
-        return difference(exact_sum("total_revenue", window), exact_sum("total_cost", window))
-
+    lifelong = Window.partitionBy(*keys).orderBy("year", "date")
+    yearly = Window.partitionBy(*keys, "year").orderBy("date")
     return (
         daily_totals(ledger, keys)
-        .withColumn("cumulative_profit", profit_so_far())
-        .withColumn("year_cumulative_profit", profit_so_far(F.year("date")))
-        .drop("total_revenue", "total_cost")
+        .withColumn("year", F.year("date"))
+        .withColumn("cumulative_profit", exact_sum_over("gross_profit", lifelong))
+        .withColumn("year_cumulative_profit", exact_sum_over("gross_profit", yearly))
+        .drop("total_revenue", "total_cost", "year")
     )
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.distribution import across_calendar
 from rigbooks.functions.mining import daily_kwh
 from rigbooks.functions.numeric import flag
 from rigbooks.functions.periods import year_and_month
-from rigbooks.operators.distribution import across_calendar
 from rigbooks.operators.inventory import fleet_totals, planned_units
 from rigbooks.operators.market import (
     coins_per_ths,

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.concurrency import run_together
 from rigbooks.functions.numeric import exact_total
 from rigbooks.operators import network_effects, reports, scenarios, summaries
-from rigbooks.session import run_together
 from rigbooks.sources.files import Outputs
-from rigbooks.sources.tables import read_ledger
+from rigbooks.sources.tables import read_ledger, read_master_files
 from rigbooks.terms import FLEET
 
 # Each output, and the column whose sum a reader can reconcile with the ledger.
@@ -62,14 +62,14 @@ class Analyses:
         bands = summaries.profitability_bands(self.master, self.keys)
         return self.out.csv("profitability_bands", bands, [*self.keys, "price_band"])
 
-    def cost_breakdown(self) -> DataFrame:
-        """Publish the monthly costs as CSV, in month order."""
-        costs = summaries.cost_breakdown(self.master, self.keys)
+    def cost_breakdown(self, months: DataFrame) -> DataFrame:
+        """Publish the costs within monthly totals as CSV, in month order."""
+        costs = summaries.cost_breakdown(months, self.keys)
         return self.out.csv("cost_breakdown", costs, [*self.keys, "year", "month"])
 
-    def cost_breakdown_long(self) -> DataFrame:
-        """Publish the monthly costs in long form as CSV."""
-        costs = summaries.cost_breakdown(self.master, self.keys)
+    def cost_breakdown_long(self, months: DataFrame) -> DataFrame:
+        """Publish the costs within monthly totals as CSV, in long form."""
+        costs = summaries.cost_breakdown(months, self.keys)
         return self.out.csv("cost_breakdown_long", summaries.cost_breakdown_long(costs, self.keys))
 
     def difficulty_impact(self) -> DataFrame:
@@ -99,19 +99,40 @@ class Analyses:
         self.out.text("reports_text", stored.orderBy(*self.keys, "report").select("report"))
         return stored
 
-    def all_tables(self) -> DataFrame:
-        """Publish all eight tables, and measure each key's rows in the files that were written."""
-        steps = [getattr(self, name) for name in CONTROL_COLUMNS]
-        tables = run_together(self.master.sparkSession, *steps)
-        controls = (
-            table.select(*self.keys, F.lit(name).alias("output"), F.col(control).alias("control"))
-            for table, (name, control) in zip(tables, CONTROL_COLUMNS.items(), strict=True)
-        )
-        return (
-            reduce(DataFrame.unionByName, controls)
-            .groupBy(*self.keys, "output")
-            .agg(F.count("*").alias("row_count"), exact_total("control").alias("control_total"))
+    def _monthly_tables(self) -> dict[str, DataFrame]:
+        """The cost tables come from the monthly summary, which saves two scans of the ledger."""
+        months = self.monthly_summary()
+        return {
+            "monthly_summary": months,
+            "cost_breakdown": self.cost_breakdown(months),
+            "cost_breakdown_long": self.cost_breakdown_long(months),
+        }
+
+    def all_tables(self) -> dict[str, DataFrame]:
+        """Publish all eight tables side by side, and return them by name as they were written."""
+        published = run_together(
+            self.out.spark,
+            self._monthly_tables,
+            lambda: {"difficulty_impact": self.difficulty_impact()},
+            lambda: {"kpi_summary": self.kpi_summary()},
+            lambda: {"profitability_bands": self.profitability_bands()},
+            lambda: {"halving_comparison": self.halving_comparison()},
+            lambda: {"breakeven_sensitivity": self.breakeven_sensitivity()},
         )
+        return {name: table for tables in published for name, table in tables.items()}
+
+
+def control_totals(tables: Mapping[str, DataFrame], keys: Sequence[str] = FLEET) -> DataFrame:
+    """Each key's number of rows in each output, and its sum of the output's control column."""
+    controls = (
+        tables[name].select(*keys, F.lit(name).alias("output"), F.col(control).alias("control"))
+        for name, control in CONTROL_COLUMNS.items()
+    )
+    return (
+        reduce(DataFrame.unionByName, controls)
+        .groupBy(*keys, "output")
+        .agg(F.count("*").alias("row_count"), exact_total("control").alias("control_total"))
+    )
 
 
 def analyze_master_data(
@@ -121,7 +142,19 @@ def analyze_master_data(
 
     The ledger's files are listed once, so all outputs describe the same state of it.
     """
-    return Analyses(read_ledger(spark, data_dir), out_dir).all_tables()
+    return control_totals(Analyses(read_ledger(spark, data_dir), out_dir).all_tables())
+
+
+def analyze_master_file(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish all analyses and the report of a single fleet, straight from its master CSV.
+
+    Here ``data_dir`` is that file, or a folder of its parts, with just the 29 master columns.
+    """
+    analyses = Analyses(read_master_files(spark, data_dir), out_dir, keys=(), row_id=())
+    tables, _ = run_together(spark, analyses.all_tables, analyses.reports)
+    return control_totals(tables, keys=())
 
 
 def kpi_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -143,14 +176,16 @@ def profitability_bands(
 
 def cost_breakdown(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each fleet's monthly costs by type, with their shares."""
-    return Analyses(read_ledger(spark, data_dir), out_dir).cost_breakdown()
+    ledger = read_ledger(spark, data_dir)
+    return Analyses(ledger, out_dir).cost_breakdown(summaries.monthly_aggregates(ledger))
 
 
 def cost_breakdown_long(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish each fleet's monthly costs with one row per type, for stacked charts."""
-    return Analyses(read_ledger(spark, data_dir), out_dir).cost_breakdown_long()
+    ledger = read_ledger(spark, data_dir)
+    return Analyses(ledger, out_dir).cost_breakdown_long(summaries.monthly_aggregates(ledger))
 
 
 def difficulty_impact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rigbooks.cluster import folders
+from rigbooks.cluster.concurrency import run_together
+from rigbooks.cluster.distribution import as_lookup
 from rigbooks.operators import daily_model, feeds, inventory, summaries
 from rigbooks.operators.feeds import RUN_DAY
-from rigbooks.session import run_together
-from rigbooks.sources import folders, responses
+from rigbooks.sources import responses
 from rigbooks.sources.files import Outputs, read_csv
 from rigbooks.sources.schemas import MASTER, ddl
 from rigbooks.sources.tables import read_table, table_path
@@ -112,31 +114,41 @@ def collection_run_status(
 ) -> DataFrame:
     """Tell whether each run succeeds and on which price feed, and quarantine unsound responses."""
     runs = read_table(spark, data_dir, "collection_runs")
-    with _parsed_once(spark, data_dir) as parsed:
-        status = _publish_status(Outputs(spark, out_dir), runs, parsed)
+    with folders.staged(_parsed(spark, data_dir).drop("points")) as checked:
+        status = _publish_status(Outputs(spark, out_dir), runs, checked)
     return status.select(*RUN, "source", "outcome", "responses")
 
 
+def _publish_market(out: Outputs, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return the successful runs, and their prices and network readings as published."""
+    runs = read_table(out.spark, data_dir, "collection_runs")
+    with _parsed_once(out.spark, data_dir) as parsed:
+        successful = _publish_status(out, runs, parsed).where(F.col("outcome") == "ok")
+        prices, network = run_together(
+            out.spark,
+            lambda: out.csv("prices", feeds.prices_by_source(successful, parsed)),
+            lambda: out.csv("network", feeds.network_readings(successful, parsed), order=RUN_DAY),
+        )
+    return successful, prices, network
+
+
 def collect_master_data(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the price, network, fleet and master tables of all successful runs.
 
-    The master table is computed from the other three as they were published, so the four always
-    agree. ``run_status`` tells why any other run failed.
+    Machines enter with their published, rounded readings, so the four tables always agree.
+    ``run_status`` tells why any other run failed.
     """
     out = Outputs(spark, out_dir)
-    runs = read_table(spark, data_dir, "collection_runs")
-    miners = read_table(spark, data_dir, "miners")
-    with _parsed_once(spark, data_dir) as parsed:
-        successful = _publish_status(out, runs, parsed).where(F.col("outcome") == "ok")
-        prices, network, fleet = run_together(
-            spark,
-            lambda: out.csv("prices", feeds.prices_by_source(successful, parsed)),
-            lambda: out.csv("network", feeds.network_readings(successful, parsed), order=RUN_DAY),
-            lambda: out.csv("fleet", inventory.miner_inventory(miners)),
-        )
-    return out.csv("master", daily_model.run_fact(successful, fleet, prices, network), RUN_DAY)
+    fleet = inventory.miner_inventory(read_table(spark, data_dir, "miners"))
+    (successful, prices, network), totals, _ = run_together(
+        spark,
+        lambda: _publish_market(out, data_dir),
+        lambda: as_lookup(inventory.fleet_totals(fleet)),
+        lambda: out.csv("fleet", fleet),
+    )
+    return out.csv("master", daily_model.run_fact(successful, totals, prices, network), RUN_DAY)
 
 
 def read_collected_master(spark: SparkSession, out_dir: str) -> DataFrame:

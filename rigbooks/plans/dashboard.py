@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rigbooks.cluster.concurrency import run_together
 from rigbooks.functions.periods import calendar_labels, month_start
 from rigbooks.operators import inventory, pages, scenarios, summaries, trends
-from rigbooks.session import run_together
 from rigbooks.sources.files import Outputs, read_csv, replacing
 from rigbooks.sources.tables import read_ledger, read_table
 
@@ -20,7 +20,7 @@ def dashboard_tables(ledger: DataFrame, miners: DataFrame) -> dict[str, DataFram
     return {
         "MiningData": ledger.withColumns(calendar_labels()),
         "MonthlySummary": summaries.monthly_summary(ledger),
-        "CostBreakdown": summaries.cost_breakdown(ledger),
+        "CostBreakdown": summaries.cost_breakdown(summaries.monthly_aggregates(ledger)),
         "BreakevenScenarios": scenarios.breakeven_sensitivity(ledger),
         "MinerFleet": inventory.miner_inventory(miners),
     }

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rigbooks.operators import daily_model, inventory, machines, peers, valuation
-from rigbooks.operators.ledger import FLEET_DAY
 from rigbooks.operators.market import market_days
 from rigbooks.sources.files import Outputs
 from rigbooks.sources.tables import read_table
+from rigbooks.terms import FLEET_DAY
 
 
 def _miners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,9 @@ def master_rows(days: str, keys: str) -> str:
     return f"""
     WITH mined AS (
         SELECT *, {REWARD} AS reward,
-            {div("ths * 1e12 * 86400", "difficulty * 4294967296")} AS blocks, blocks * reward AS btc,
-            {rnd("btc * btc_price_usd")} AS revenue, {rnd("watts * 24 / 1000")} AS kwh
+            {div("ths * 1e12 * 86400", "difficulty * 4294967296")} AS blocks,
+            blocks * reward AS btc, {rnd("btc * btc_price_usd")} AS revenue,
+            {rnd("watts * 24 / 1000")} AS kwh
         FROM {days}
     ), charged AS (
         SELECT *, {rnd("kwh * tariff")} AS elec, {rnd("revenue * 2e-2")} AS pool,

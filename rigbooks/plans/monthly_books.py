@@ -2,53 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from rigbooks.functions.periods import month_start, year_and_month
-from rigbooks.operators.ledger import FLEET_DAY
-from rigbooks.operators.restatements import (
-    DAILY_FIGURES,
-    FLEET_MONTH,
-    corrected_months,
-    month_totals,
-)
+
+from rigbooks.operators import restatements
 from rigbooks.sources.files import Outputs
 from rigbooks.sources.keyed_table import KeyedTable
 
-_ARRIVAL_ORDER = ("received_at", "entry_id")
+
+def booked_months() -> Column:
+    """Aggregate ledger rows to the first days of their months, which the calendar keeps few."""
+    return F.collect_set(F.trunc("date", "month"))
 
 
 class MonthlyBooks:
-    """Two stored tables: the latest version of every fleet's day, and the months summed from it.
+    """Each fleet's monthly totals and running profit, over the latest version of each day.
 
     A restated day cannot be taken out of a maximum, so months are never patched. Those that a
     batch touches are summed again from their days, and the days of all others are not read.
     """
 
-    def __init__(self, out: Outputs, ledger: DataFrame) -> None:
-        """Open the books in an output folder. Of ``ledger``, only the schema is used."""
-        days = ledger.select(*FLEET_DAY, *_ARRIVAL_ORDER, *DAILY_FIGURES)
-        months = StructType([*month_totals(days).schema]).add("cumulative_profit", "double")
-        self.days = KeyedTable(out.spark, out.path("days"), days.schema, FLEET_DAY, _ARRIVAL_ORDER)
-        self.months = KeyedTable(out.spark, out.path("months"), months, FLEET_MONTH)
-
-    def months_of(self, fleets: DataFrame) -> DataFrame:
-        """The stored months of the fleets that occur in a DataFrame."""
-        wanted = fleets.select("fleet_id").distinct()
-        return self.months.read(lambda months: months.join(wanted, "fleet_id", "left_semi"))
-
-    def merge(self, batch: DataFrame, label: str) -> None:
-        """Book a batch of ledger rows. One that is done already is skipped."""
-        if self.months.has(label):
-            return
-        arrived = self.days.upsert(batch, label)
-        touched = arrived.select("fleet_id", *year_and_month())
-
-        def in_touched_months(days: DataFrame) -> DataFrame:
-            recent = days.where(F.col("date") >= touched.agg(F.min(month_start())).scalar())
-            return recent.select("*", *year_and_month()).join(touched, [*FLEET_MONTH], "left_semi")
-
-        fresh = month_totals(self.days.read(in_touched_months))
-        self.months.upsert(corrected_months(self.months_of(arrived), fresh), label)
+    def __init__(self, out: Outputs) -> None:
+        schema, key = restatements.MONTH_SCHEMA, restatements.FLEET_MONTH
+        self.table = KeyedTable(out.spark, out.path("monthly_totals"), schema, key)
+
+    def merge(self, label: str, months: Sequence[date], history: DataFrame) -> DataFrame:
+        """Book a batch, unless it is done already, and return the rows that it changed.
+
+        Args:
+            months: The :func:`booked_months` of the batch.
+            history: All ledger rows that have arrived, up to and including the batch.
+        """
+        if self.table.has(label):
+            return self.table.changes(label)
+        # The lower bound reaches the scan, which then skips the files that hold only older days.
+        recent = history.where(F.col("date") >= F.lit(min(months, default=None)))
+        touched = recent.where(F.trunc("date", "month").isin(list(months)))
+        fresh = restatements.month_totals(restatements.standing_days(touched))
+        return self.table.upsert(restatements.changed_months(self.table.read(), fresh), label)

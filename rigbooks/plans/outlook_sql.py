@@ -44,7 +44,8 @@ WITH days AS (
     SELECT fleet_id, count(*) AS train_days, regr_slope(revenue, day) AS slope,
         regr_intercept(revenue, day) AS intercept,
         avg(revenue) FILTER (day >= last_day - 29) AS flat
-    FROM (SELECT *, max(day) OVER (PARTITION BY fleet_id) AS last_day FROM days WHERE date <= cutoff)
+    FROM (
+        SELECT *, max(day) OVER (PARTITION BY fleet_id) AS last_day FROM days WHERE date <= cutoff)
     GROUP BY fleet_id HAVING count(*) >= 2
 )
 SELECT fleet_id, cutoff, train_days, count(*) AS test_days,

@@ -8,14 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigbooks.cluster import folders
+from rigbooks.cluster.concurrency import run_together
 from rigbooks.operators import ledger, ticks
 from rigbooks.operators.restatements import AMOUNTS, FLEET_MONTH
-from rigbooks.plans.monthly_books import MonthlyBooks
-from rigbooks.session import run_together
-from rigbooks.sources import folders, uploads
+from rigbooks.plans.monthly_books import MonthlyBooks, booked_months
+from rigbooks.sources import uploads
 from rigbooks.sources.files import Outputs
 from rigbooks.sources.keyed_table import KeyedTable
 from rigbooks.sources.tables import read_ledger, read_table
+from rigbooks.terms import FLEET_DAY
 
 
 def ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +56,7 @@ def ledger_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Merge uploads into a stored copy of the ledger, which holds each day's latest version."""
     out = Outputs(spark, out_dir)
     booked = ledger.booked_versions(read_ledger(spark, data_dir))
-    target = KeyedTable(
-        spark, out.path("ledger"), booked.schema, ledger.FLEET_DAY, ledger.VERSION_ORDER
-    )
+    target = KeyedTable(spark, out.path("ledger"), booked.schema, FLEET_DAY, ledger.VERSION_ORDER)
 
     def copy_ledger() -> None:
         if target.is_new():
@@ -86,31 +86,23 @@ def price_history_upsert(
     return target.read()
 
 
-def yearly_batches(entries: DataFrame) -> dict[str, DataFrame]:
-    """Cut the ledger into one batch per year of arrival, oldest first.
-
-    A batch's label includes its size, so a year that has grown since is merged once more.
-    """
-    years = entries.groupBy(F.year("received_at").alias("year")).agg(
-        F.count("*").alias("rows"),
-        F.min("received_at").cast("string").alias("first"),
-        F.max("received_at").cast("string").alias("last"),
-    )
-    return {
-        f"{year}-{rows}-rows": entries.where(F.col("received_at").between(first, last))
-        for year, rows, first, last in sorted(years.collect())
-    }
-
-
 def monthly_totals_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring stored monthly totals and running profit up to date, one batch of rows at a time."""
+    """Bring stored monthly totals and running profit up to date, one year of arrivals at a time.
+
+    A batch is recorded along with the number of rows up to its end. If a year has grown since it
+    was merged, it is therefore merged once more, and so are the years after it.
+    """
     entries = read_ledger(spark, data_dir)
-    books = MonthlyBooks(Outputs(spark, out_dir), entries)
-    for label, batch in yearly_batches(entries).items():
-        books.merge(batch, label)
+    books = MonthlyBooks(Outputs(spark, out_dir))
+    batches = entries.groupBy(F.year("received_at")).agg(F.count("*"), booked_months())
+    rows_so_far = 0
+    for year, rows, months in sorted(batches.collect()):
+        rows_so_far += rows
+        history = entries.where(F.col("received_at") < f"{year + 1:04d}-01-01")
+        books.merge(f"{year}-{rows_so_far}-rows", months, history)
     last_batch = F.year("last_received_at").alias("last_batch")
-    return books.months.read().select(
+    return books.table.read().select(
         *FLEET_MONTH, "days", *AMOUNTS, "cumulative_profit", last_batch
     )

@@ -8,7 +8,8 @@ from rigbooks.sources.schemas import BOOKED_DAY, MASTER
 LEDGER_PROFILE = """
 SELECT fleet_id, count(*) AS row_count, count(DISTINCT date) AS distinct_days,
     min(date) AS first_date, max(date) AS last_date, nullif(max(gap), 0)::INT AS longest_gap_days
-FROM (SELECT *, date - lag(date) OVER (PARTITION BY fleet_id ORDER BY date) AS gap FROM daily_ledger)
+FROM (
+    SELECT *, date - lag(date) OVER (PARTITION BY fleet_id ORDER BY date) AS gap FROM daily_ledger)
 GROUP BY fleet_id"""
 
 LATEST_DAYS = f"""

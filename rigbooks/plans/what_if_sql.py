@@ -14,7 +14,8 @@ _PROFIT = minus(_REVENUE, _ELECTRICITY, f"{_REVENUE} * 2e-2", f"{_REVENUE} * 5e-
 _FIGURES = f"""
     {_REVENUE} AS daily_revenue, {_ELECTRICITY} AS elec_cost, {_PROFIT} AS daily_profit,
     {div0(_PROFIT, _REVENUE)} * 100 AS margin_pct,
-    {div0(_ELECTRICITY + " * 107e-2", "btc")} AS breakeven_price, {_PROFIT} * 365 AS annual_profit"""
+    {div0(_ELECTRICITY + " * 107e-2", "btc")} AS breakeven_price,
+    {_PROFIT} * 365 AS annual_profit"""
 
 
 def _cents(value: str) -> str:

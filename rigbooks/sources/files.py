@@ -11,20 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from rigbooks.sources import folders
+from rigbooks.cluster import folders
 from rigbooks.sources.tables import MissingInputError
 
-# Quotes are doubled as spreadsheets expect, and spaces belong to the value.
+# Quotes are doubled as spreadsheets expect, spaces belong to the value, and times stay whole.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 # With a null marker that no text holds, an empty field reads as null and "" as the empty string.
-_UNUSED_TEXT = "￿￾"
+_UNUSED_TEXT = "\uffff\ufffe"
 
 # Text columns that this library fills itself, and that therefore hold no line breaks.
 _LABELS = frozenset({"cost_type", "month_name", "period", "price_band_label", "quarter", "source"})
@@ -50,14 +51,13 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """
     require_finished(spark, folder)
     texts = {field.name for field in schema if isinstance(field.dataType, StringType)}
-    return spark.read.csv(
+    return spark.read.options(**_CSV_DIALECT).csv(
         folder,
         schema=schema,
         mode="FAILFAST",
         enforceSchema=False,
         nullValue=_UNUSED_TEXT,
         multiLine=not texts <= _LABELS,
-        **_CSV_DIALECT,
     )
 
 
@@ -77,7 +77,8 @@ class Outputs:
 
     def csv(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Write headed CSV. Taken by name, the parts hold the rows sorted by ``order``."""
-        replacing(rows.orderBy(*order) if order else rows).csv(self.path(name), **_CSV_DIALECT)
+        writer = replacing(rows.orderBy(*order) if order else rows)
+        writer.options(**_CSV_DIALECT).csv(self.path(name))
         return read_csv(self.spark, self.path(name), rows.schema)
 
     def json(self, name: str, rows: DataFrame) -> DataFrame:

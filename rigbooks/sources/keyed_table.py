@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from rigbooks.operators.distribution import first_rows
-from rigbooks.sources import folders
+from rigbooks.cluster import folders
+from rigbooks.cluster.distribution import first_rows
 from rigbooks.sources.files import replacing
 
 _FOLDER_NAME = re.compile(r"(\d{8})-(full|changes)-(.+)")
@@ -64,32 +65,44 @@ class KeyedTable:
         """Whether the batch of this name has been committed."""
         return any(commit.label == label for commit in self._commits)
 
-    def read(self, scope: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``scope`` narrows them by their keys before anything is shuffled."""
+    def read(self) -> DataFrame:
+        """The current rows. Those that no upsert has touched since compaction pass straight on."""
         live = self._live_commits()
-        if len(live) < 2 or scope or not live[0].is_full:
-            versions = self._versions(live).transform(scope or (lambda rows: rows))
-            return (versions if len(live) < 2 else self._standing(versions)).select(*self._columns)
-        base, changes = self._versions(live[:1]), self._versions(live[1:])
-        contested = base.join(changes, self.key, "left_semi").unionByName(changes)
-        untouched = base.join(changes, self.key, "left_anti")
-        return untouched.unionByName(self._standing(contested)).select(*self._columns)
+        if not live or (len(live) == 1 and (live[0].is_full or not self.precedence)):
+            rows = self._load(live)
+        elif live[0].is_full:
+            base, changes = self._load(live[:1]), self._load(live[1:])
+            contested = base.join(changes, self.key, "left_semi").unionByName(changes)
+            rows = base.join(changes, self.key, "left_anti").unionByName(self._standing(contested))
+        else:
+            rows = self._standing(self._load(live))
+        return rows.select(*self._columns)
+
+    def versions(self) -> DataFrame:
+        """The current rows among replaced ones, for a reader that narrows them before choosing."""
+        return self._load(self._live_commits()).drop(_NUMBER)
+
+    def changes(self, label: str) -> DataFrame:
+        """The rows that were committed under a label."""
+        return self._load([c for c in self._commits if c.label == label]).drop(_NUMBER)
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table. Keys may repeat only if there is a precedence."""
-        self._commit(self._one_per_key(rows), label, is_full=True)
+        if self.precedence:
+            rows = first_rows(rows, self.key, [F.desc(name) for name in self.precedence])
+        self._commit(rows, label, is_full=True)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Insert or update rows and return them as stored. Keys may repeat given a precedence.
+        """Insert or update rows, and return them as stored. Keys may repeat given a precedence.
 
         A batch whose ``label`` is committed already is skipped, so replaying it is harmless.
         """
-        written = next((commit for commit in self._commits if commit.label == label), None)
-        if written is None:
-            written = self._commit(self._one_per_key(rows), label or "upsert", is_full=False)
+        label = label or uuid.uuid4().hex
+        if not self.has(label):
+            self._commit(rows, label, is_full=False)
         if len(self._live_commits()) > self.compact_after:
             self._commit(self.read(), "compacted", is_full=True)
-        return self._versions([written]).select(*self._columns)
+        return self.changes(label)
 
     def superseding(self, rows: DataFrame) -> DataFrame:
         """The rows that are new to the table or take precedence over the stored version."""
@@ -115,7 +128,7 @@ class KeyedTable:
         start = max((at for at, commit in enumerate(self._commits) if commit.is_full), default=0)
         return self._commits[start:]
 
-    def _versions(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _load(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_NUMBER, IntegerType())])
         if not commits:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
@@ -125,15 +138,9 @@ class KeyedTable:
     def _standing(self, versions: DataFrame) -> DataFrame:
         return first_rows(versions, self.key, [*map(F.desc, self.precedence), F.desc(_NUMBER)])
 
-    def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        if not self.precedence:
-            return rows
-        return first_rows(rows, self.key, [F.desc(name) for name in self.precedence])
-
-    def _commit(self, rows: DataFrame, label: str, is_full: bool) -> _Commit:
+    def _commit(self, rows: DataFrame, label: str, is_full: bool) -> None:
         number = self._commits[-1].number + 1 if self._commits else 1
         kind = "full" if is_full else "changes"
         path = folders.child(self.folder, f"{number:08d}-{kind}-{label}")
         replacing(rows.select(*self._columns, F.lit(number).alias(_NUMBER))).parquet(path)
         self._commits.append(_Commit(number, is_full, label, path))
-        return self._commits[-1]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +19,28 @@ NETWORK_FEEDS = (HASHRATE, DIFFICULTY)
 
 HTTP_OK = 200
 
-# The shapes of the bodies. Numbers are read as text, because the feeds quote them at will.
-_TUPLES = "array<array<string>>"
-_CHART = f"struct<prices: {_TUPLES}, total_volumes: {_TUPLES}>"
-_METRIC_PAIRS = f"struct<values: {_TUPLES}>"
-_METRIC_OBJECTS = "struct<values: array<struct<x: string, y: string>>>"
+# Where the body lies in its envelope, and the types as which its parts are read.
+_BODY = "$[0][0].body"
+_LIST = "array<variant>"
+_OBJECT = "map<string, variant>"
+
+
+class _Series(NamedTuple):
+    """The schema of one list in a body: its path, and the paths of the fields in each item."""
+
+    feeds: tuple[str, ...]
+    path: str
+    time: tuple[str, ...]
+    value: tuple[str, ...] = ()
+    volume: tuple[str, ...] = ()
+    ms_per_unit: int = 1
+
 
-# Zero-based positions within a candle.
-_CLOSE = 4
-_CLOSE_TIME = 6
-_QUOTE_VOLUME = 7
+_PRICES = _Series((MARKET_CHART,), ".prices", time=("[0]",), value=("[1]",))
+_VOLUMES = _Series((MARKET_CHART,), ".total_volumes", time=("[0]",), volume=("[1]",))
+# Of a candle, the close time, the close and the quote volume are used.
+_CANDLES = _Series((CANDLES,), "", time=("[6]",), value=("[4]",), volume=("[7]",))
+_METRIC = _Series(NETWORK_FEEDS, ".values", (".x", "[0]"), (".y", "[1]"), ms_per_unit=1000)
 
 
 def of_feeds(rows: DataFrame, *feeds: str) -> DataFrame:
@@ -49,85 +63,83 @@ def _document() -> Column:
     return F.when(F.col("status") == HTTP_OK, F.try_parse_json(envelope))
 
 
-def _body_as(shape: str, *feeds: str) -> Column:
-    return F.when(F.col("feed").isin(*feeds), F.try_variant_get("document", "$[0][0].body", shape))
+def _part(path: str, kind: str = _LIST) -> Column:
+    return F.try_variant_get("document", _BODY + path, kind)
 
 
-def _point(time_ms: Column, value: Column | None = None, volume: Column | None = None) -> Column:
-    absent = F.lit(None).cast("double")
-    return F.struct(
-        time_ms.alias("time_ms"),
-        F.lit(value is None).alias("volume_only"),
-        (absent if value is None else value).alias("value"),
-        (absent if volume is None else volume).alias("volume"),
+def _reason() -> Column:
+    """Why a response is unsound. A metric body without its list is sound and has no points."""
+    feed = F.col("feed")
+    has_both_lists = F.isnotnull(_part(_PRICES.path)) & F.isnotnull(_part(_VOLUMES.path))
+    has_shape = (
+        F.when(feed == MARKET_CHART, has_both_lists)
+        .when(feed == CANDLES, F.isnotnull(_part(_CANDLES.path)))
+        .otherwise(F.isnotnull(_part("", _OBJECT)))
     )
-
-
-def _number_at(item: Column, position: int) -> Column:
-    return parse_number(F.get(item, position))
-
-
-def _chart_points() -> Column:
-    return F.concat(
-        F.transform("chart.prices", lambda p: _point(_number_at(p, 0), value=_number_at(p, 1))),
-        F.transform(
-            "chart.total_volumes", lambda p: _point(_number_at(p, 0), volume=_number_at(p, 1))
-        ),
+    return (
+        F.when(~feed.isin(*PRICE_FEEDS, *NETWORK_FEEDS), "unknown_feed")
+        .when(F.col("status") != HTTP_OK, F.format_string("http_%d", "status"))
+        .when(F.isnull("body"), "no_body")
+        .when(F.isnull("document"), "invalid_json")
+        .when(~has_shape, "wrong_shape")
     )
 
 
-def _candle_point(candle: Column) -> Column:
-    return _point(*(_number_at(candle, at) for at in (_CLOSE_TIME, _CLOSE, _QUOTE_VOLUME)))
+def _raw_points(series: _Series) -> Column:
+    """A list's items with their fields as text, because the feeds quote numbers at will."""
 
+    def fields(item: Column) -> Column:
+        def text(paths: tuple[str, ...]) -> Column:
+            found = (F.try_variant_get(item, f"${path}", "string") for path in paths)
+            return F.coalesce(*found, F.expr("string(NULL)"))
 
-def _metric_point(as_pair: Column, as_object: Column) -> Column:
-    seconds = parse_number(F.coalesce(F.get(as_pair, 0), as_object["x"]))
-    return _point(seconds * 1000, parse_number(F.coalesce(F.get(as_pair, 1), as_object["y"])))
+        return F.struct(
+            text(series.time).alias("time"),
+            text(series.value).alias("value"),
+            text(series.volume).alias("volume"),
+            F.lit(series.ms_per_unit).alias("ms_per_unit"),
+            F.lit(series is _VOLUMES).alias("volume_only"),
+        )
 
+    items = F.when(F.col("feed").isin(*series.feeds), _part(series.path))
+    return F.coalesce(F.transform(items, fields), F.array())
 
-def _metric_points() -> Column:
-    """Any object is a sound metric body, so one without a list simply has no points."""
-    points = F.zip_with("pairs.values", "objects.values", _metric_point)
-    return F.when(F.col("pairs").isNotNull(), F.coalesce(points, F.array()))
+
+def _typed_point(raw: Column) -> Column:
+    return F.struct(
+        (parse_number(raw["time"]) * raw["ms_per_unit"]).alias("time_ms"),
+        parse_number(raw["value"]).alias("value"),
+        parse_number(raw["volume"]).alias("volume"),
+        raw["volume_only"].alias("volume_only"),
+    )
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Check and decode every response, parsing each body once. Works on streams too.
 
     A sound response gets its ``points``. An unsound one gets a ``reason`` instead, and only it
-    keeps its ``body``. A malformed point spoils no other point: its numbers are just null.
+    keeps its ``body``. A malformed point spoils no other point: its numbers are just null. To
+    check responses without the cost of decoding them, drop ``points`` from the result.
     """
-    shaped = responses.withColumn("document", _document()).withColumns(
-        {
-            "chart": _body_as(_CHART, MARKET_CHART),
-            "candles": _body_as(_TUPLES, CANDLES),
-            "pairs": _body_as(_METRIC_PAIRS, *NETWORK_FEEDS),
-            "objects": _body_as(_METRIC_OBJECTS, *NETWORK_FEEDS),
-        }
-    )
-    points = F.coalesce(_chart_points(), F.transform("candles", _candle_point), _metric_points())
-    unsound = F.col("points").isNull()
-    reason = (
-        F.when(~F.col("feed").isin(*PRICE_FEEDS, *NETWORK_FEEDS), "unknown_feed")
-        .when(F.col("status") != HTTP_OK, F.format_string("http_%d", "status"))
-        .when(F.col("body").isNull(), "no_body")
-        .when(F.col("document").isNull(), "invalid_json")
-        .when(unsound, "wrong_shape")
-    )
-    return shaped.withColumn("points", points).select(
+    checked = responses.withColumn("document", _document()).withColumn("reason", _reason())
+    sound = F.isnull("reason")
+    raw_points = F.concat(*map(_raw_points, (_PRICES, _VOLUMES, _CANDLES, _METRIC)))
+    has_candles = (F.col("feed") == CANDLES) & F.isnotnull(_part("[0]", "variant"))
+    return checked.select(
         "request_id",
         "feed",
         "page",
         "status",
-        "points",
-        reason.alias("reason"),
-        F.when(unsound, F.col("body")).alias("body"),
+        "reason",
+        F.when(~sound, F.col("body")).alias("body"),
+        has_candles.alias("has_candles"),
+        F.when(sound, F.transform(raw_points, _typed_point)).alias("points"),
     )
 
 
 def unsound_responses(parsed: DataFrame) -> DataFrame:
     """The parsed responses that belong in quarantine, with their reason and body."""
-    return parsed.where(F.col("reason").isNotNull()).drop("points")
+    return parsed.where(F.col("reason").isNotNull()).drop("has_candles", "points")
 
 
 def feed_points(parsed: DataFrame) -> DataFrame:
@@ -144,6 +156,6 @@ def feed_points(parsed: DataFrame) -> DataFrame:
             utc_date("point.time_ms").alias("date"),
             "point.*",
         )
-        .drop("page", "status", "points", "reason", "body", "position", "point")
+        .drop("page", "status", "points", "reason", "body", "has_candles", "position", "point")
         .where(F.col("date").isNotNull())
     )

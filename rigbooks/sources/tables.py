@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rigbooks.sources import folders
-from rigbooks.sources.schemas import TABLES, ddl
+from rigbooks.cluster import folders
+from rigbooks.functions.numeric import finite
+from rigbooks.sources.schemas import MASTER, TABLES, ddl
 
 
 class MissingInputError(FileNotFoundError):
@@ -45,6 +46,19 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_ledger")
 
 
+def read_master_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read one fleet's master CSV file, or a folder of them. A line that does not fit is an error.
+
+    Infinities, which other tools write for a division by zero, are read as missing values.
+    """
+    if not folders.exists(spark, path):
+        raise MissingInputError(f"The master file is absent: there is nothing at {path}.")
+    options = {"positiveInf": "inf", "negativeInf": "-inf", "mode": "FAILFAST"}
+    rows = spark.read.csv(path, ddl(MASTER), header=True, enforceSchema=False, **options)
+    doubles = (name for name, kind in MASTER.items() if kind == "double")
+    return rows.withColumns({name: finite(rows[name]) for name in doubles})
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

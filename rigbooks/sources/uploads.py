@@ -5,24 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigbooks.functions.numeric import parse_number
+from rigbooks.functions.numeric import DECIMAL_PATTERN, finite
 from rigbooks.sources.schemas import MASTER
 
 HEADER = ",".join(MASTER)
 
 _UPLOAD = ("upload_id", "fleet_id", "received_at")
 _HEADER_LINE = rf"\A\x{{FEFF}}?{HEADER}(?:\r?\n|\z)"
-_DATE_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_INTEGER_TEXT = r"\A-?[0-9]+\z"
 
+# How a field of each type must be written. Only the date may not be empty.
+_FIELD_PATTERNS = {
+    "date": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "double": f"(?:{DECIMAL_PATTERN})?",
+    "bigint": "(?:-?[0-9]++)?",
+    "int": "(?:-?[0-9]++)?",
+    "string": "[^,]*+",
+}
+_DATA_LINE = r"\A" + ",".join(_FIELD_PATTERNS[kind] for kind in MASTER.values()) + r"\z"
 
-def _typed(text: Column, kind: str) -> Column:
-    """A field as its declared type; null if it is empty or not written as that type must be."""
-    if kind == "string":
-        return F.when(text != "", text)
-    if kind == "double":
-        return parse_number(text)
-    return F.when(text.rlike(_DATE_TEXT if kind == "date" else _INTEGER_TEXT), text.try_cast(kind))
+
+def _typed(position: int, kind: str) -> Column:
+    """A well-formed field as its type; null if it is empty or beyond the range of the type."""
+    value = F.expr(f"try_cast(fields[{position}] AS {kind})")
+    return finite(value) if kind == "double" else value
 
 
 def _lines(uploads: DataFrame) -> DataFrame:
@@ -41,20 +46,37 @@ def _lines(uploads: DataFrame) -> DataFrame:
     )
 
 
+def _malformed_field(texts: Column) -> Column:
+    """Why a line does not have the form of a data line."""
+    patterns = F.lit([rf"\A{_FIELD_PATTERNS[kind]}\z" for kind in MASTER.values()])
+    first_bad = F.array_position(F.zip_with(texts, patterns, F.rlike), False)
+    reason = F.get(F.lit([f"bad_{name}" for name in MASTER]), first_bad - 1)
+    return F.when(F.size(texts) != len(MASTER), "wrong_field_count").otherwise(reason)
+
+
+def _unfit_field() -> Column:
+    """The first field that is well formed but no value, like a 30th of February; else null."""
+    return F.coalesce(
+        *(
+            F.expr(f"if(`{name}` IS NULL AND fields[{position}] IS NOT NULL, 'bad_{name}', NULL)")
+            for position, name in enumerate(MASTER)
+        )
+    )
+
+
 def check_uploads(uploads: DataFrame) -> DataFrame:
     """Split the files into lines and give each its typed fields or the reason for refusing it.
 
     A file without the exact header is refused whole and has no ``line_no``. Fields are neither
     quoted nor trimmed, and all but the date may be empty. A redelivered file counts once.
     """
-    lines = _lines(uploads).withColumn("fields", F.split("text", ","))
-    texts = {name: F.get("fields", position) for position, name in enumerate(MASTER)}
-    typed = lines.withColumns({name: _typed(texts[name], kind) for name, kind in MASTER.items()})
+    texts = F.split("text", ",")
+    fields = F.transform(texts, lambda text: F.when(text != "", text))
+    lines = _lines(uploads).withColumn("fields", F.when(F.col("text").rlike(_DATA_LINE), fields))
+    typed = lines.withColumns({name: _typed(at, MASTER[name]) for at, name in enumerate(MASTER)})
     reason = F.coalesce(
         "file_reason",
-        F.when(F.size("fields") != len(MASTER), "wrong_field_count"),
-        F.when(F.isnull("date"), "bad_date"),
-        *(F.when(F.isnull(name) & (text != ""), f"bad_{name}") for name, text in texts.items()),
+        F.when(F.isnull("fields"), _malformed_field(texts)).otherwise(_unfit_field()),
     )
     return typed.withColumn("reason", reason).select(
         *_UPLOAD,

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigbooks.operators import alerts, restatements, trends
-from rigbooks.operators.ledger import FLEET_DAY
-from rigbooks.plans.monthly_books import MonthlyBooks
-from rigbooks.session import run_together
+from rigbooks.cluster.concurrency import run_together
+from rigbooks.cluster.folders import staged
+from rigbooks.operators import alerts, trends
+from rigbooks.operators.restatements import ARRIVAL_ORDER, DAY_COLUMNS, headline_figures
+from rigbooks.plans.monthly_books import MonthlyBooks, booked_months
 from rigbooks.sources.files import Outputs
-from rigbooks.sources.folders import staged
 from rigbooks.sources.keyed_table import KeyedTable
 from rigbooks.sources.tables import stream_table
-from rigbooks.streaming.runner import appending, catch_up, each_batch
-from rigbooks.terms import FLEET
+from rigbooks.streaming.runner import appending, catch_up, each_batch, upserting
+from rigbooks.terms import FLEET, FLEET_DAY
 
 _OPERATOR = ("operator_id",)
 _OPERATOR_DAY = ("operator_id", "date")
@@ -36,28 +36,32 @@ def stream_fleet_kpis(
 ) -> DataFrame:
     """Keep each fleet's headline figures current while restated days replace earlier ones."""
     out = Outputs(spark, out_dir)
-    entries = stream_table(spark, data_dir, "daily_ledger", files_per_batch)
-    books = MonthlyBooks(out, entries)
-    schema = restatements.headline_figures(books.months.read()).schema
+    entries = stream_table(spark, data_dir, "daily_ledger", files_per_batch).select(*DAY_COLUMNS)
+    days = KeyedTable(spark, out.path("days"), entries.schema, FLEET_DAY, ARRIVAL_ORDER)
+    books = MonthlyBooks(out)
+    schema = headline_figures(books.table.read()).schema
     kpis = KeyedTable(spark, out.path("fleet_kpis"), schema, FLEET)
 
     def refresh(batch: DataFrame, label: str) -> None:
-        books.merge(batch, label)
-        kpis.upsert(restatements.headline_figures(books.months_of(batch)), label)
+        touched = days.upsert(batch, label).agg(booked_months()).first()[0]
+        changed = books.merge(label, touched, days.versions())
+        months = books.table.read().join(changed, list(FLEET), "left_semi")
+        kpis.upsert(headline_figures(months), label)
 
     catch_up(out, fleet_kpis=each_batch(entries, refresh))
     return kpis.read()
 
 
-def _averages_around(changed: DataFrame, totals: KeyedTable) -> DataFrame:
+def _averages_around(changed: DataFrame, totals: DataFrame) -> DataFrame:
     """Recompute the averages from each operator's first changed day to a window past its last."""
     reach = trends.MOVING_AVERAGE_DAYS - 1
     spans = changed.groupBy(*_OPERATOR).agg(
-        F.min("date").alias("first_affected"), F.date_add(F.max("date"), reach).alias("last_affected")
+        F.min("date").alias("first_affected"),
+        F.date_add(F.max("date"), reach).alias("last_affected"),
     )
     needed = F.col("date").between(F.date_sub("first_affected", reach), F.col("last_affected"))
     earliest = changed.agg(F.date_sub(F.min("date"), reach)).scalar()
-    days = totals.read(lambda stored: stored.where(F.col("date") >= earliest))
+    days = totals.where(F.col("date") >= earliest)
     averages = trends.with_moving_averages(days.join(spans, *_OPERATOR).where(needed), _OPERATOR)
     return averages.where(F.col("date") >= F.col("first_affected"))
 
@@ -76,9 +80,9 @@ def stream_moving_averages(
     averages = KeyedTable(spark, out.path("operator_averages"), _AVERAGES, _OPERATOR_DAY)
 
     def refresh(changed: DataFrame, label: str) -> None:
-        averages.upsert(_averages_around(totals.upsert(changed, label), totals), label)
+        averages.upsert(_averages_around(changed, totals.read()), label)
 
-    catch_up(out, operator_averages=each_batch(days, refresh))
+    catch_up(out, operator_averages=upserting(days, totals, then=refresh))
     return averages.read()
 
 

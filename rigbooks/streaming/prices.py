@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rigbooks.cluster.folders import staged
 from rigbooks.operators import inventory, market, ticks, valuation
-from rigbooks.operators.ledger import FLEET_DAY
 from rigbooks.sources.files import Outputs
-from rigbooks.sources.folders import staged
 from rigbooks.sources.keyed_table import KeyedTable
 from rigbooks.sources.tables import read_table, stream_table
-from rigbooks.streaming.runner import catch_up, each_batch
+from rigbooks.streaming.runner import catch_up, upserting
+from rigbooks.terms import FLEET_DAY
 
 _FLEET_PROFIT = """
     fleet_id bigint, date date, btc_price_usd double, difficulty double,
@@ -28,7 +28,7 @@ def stream_daily_prices(
     out = Outputs(spark, out_dir)
     days = ticks.source_days(stream_table(spark, data_dir, "price_ticks", files_per_batch))
     table = KeyedTable(spark, out.path("source_days"), days.schema, ["source_id", "date"])
-    catch_up(out, source_days=each_batch(days, table.upsert))
+    catch_up(out, source_days=upserting(days, table))
     return table.read()
 
 
@@ -42,6 +42,7 @@ def stream_fleet_profit(
     out = Outputs(spark, out_dir)
     prices = ticks.latest_prices(stream_table(spark, data_dir, "price_ticks", files_per_batch))
     difficulties = market.daily_difficulty(read_table(spark, data_dir, "network_history"))
+    quotes = KeyedTable(spark, out.path("latest_prices"), prices.schema, ["date"])
     table = KeyedTable(spark, out.path("fleet_profit"), _FLEET_PROFIT, FLEET_DAY)
     with staged(inventory.fleet_totals(read_table(spark, data_dir, "miners"))) as fleets:
 
@@ -49,5 +50,5 @@ def stream_fleet_profit(
             days = market.with_known_difficulty(changed, difficulties)
             table.upsert(valuation.value_fleets(fleets, days), label)
 
-        catch_up(out, fleet_profit=each_batch(prices, revalue))
+        catch_up(out, fleet_profit=upserting(prices, quotes, then=revalue))
     return table.read()

@@ -9,7 +9,7 @@ from rigbooks.sources import responses
 from rigbooks.sources.files import Outputs
 from rigbooks.sources.keyed_table import KeyedTable
 from rigbooks.sources.tables import stream_table
-from rigbooks.streaming.runner import appending, catch_up, each_batch
+from rigbooks.streaming.runner import appending, catch_up, upserting
 
 
 def _parsed(landing: DataFrame, *only_feeds: str) -> DataFrame:
@@ -31,7 +31,7 @@ def stream_candle_days(
     table = KeyedTable(spark, out.path("candle_days"), days.schema, feeds.RUN_DAY)
     catch_up(
         out,
-        candle_days=each_batch(days, table.upsert),
+        candle_days=upserting(days, table),
         bad_pages=appending(responses.unsound_responses(pages), out.path("quarantined_pages")),
     )
     return table.read()

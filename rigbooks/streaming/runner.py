@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rigbooks.sources.files import Outputs
+from rigbooks.sources.keyed_table import KeyedTable
+
+BatchHandler = Callable[[DataFrame, str], None]
 
 # Results must be exact however late a row comes, so state is never dropped. RocksDB keeps it on
 # disk instead of on the heap, and checkpoints only what a batch changed.
@@ -18,22 +22,24 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Fill in state settings that the session leaves open. A stream copies them as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], object]) -> DataStreamWriter:
+def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     """Pass the new or changed rows of each batch to ``handle``, along with the batch's label.
 
     After a crash the last batch comes again under the same label, by which stored tables know it.
@@ -45,6 +51,22 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], object]) ->
     return stream.writeStream.outputMode("update").foreachBatch(labelled)
 
 
+def upserting(
+    stream: DataFrame, table: KeyedTable, then: BatchHandler | None = None
+) -> DataStreamWriter:
+    """Upsert the rows that each batch changed, and pass them on to ``then`` as they were stored."""
+
+    def store(rows: DataFrame, label: str) -> None:
+        if table.has(label):
+            # The stream saves its state only once its batch has been computed, even on a replay.
+            rows.write.format("noop").mode("overwrite").save()
+        stored = table.upsert(rows, label)
+        if then is not None:
+            then(stored, label)
+
+    return each_batch(stream, store)
+
+
 def appending(stream: DataFrame, folder: str) -> DataStreamWriter:
     """Append each row to a Parquet table exactly once."""
     return stream.writeStream.format("parquet").option("path", folder)

@@ -22,7 +22,7 @@ DAYS = sorted(
 )
 MISSING = (None, math.nan)
 MODELS = ("Rig 2", "rig 2", " RIG 2 ", "Größe X", "GRÖẞE X", "Dud", "Unlisted", "", None)
-PLACES = ("Fjord", " fjord ", "FJORD", "Fjörd", 'Hall "B", east', "two\r\nlines", "雾", "", " ", None)
+PLACES = ("Fjord", " fjord ", "FJORD", "Fjörd", 'Hall "B", east', "a\r\nb", "雾", "", " ", None)
 NUMBERS = (0, 1, 2.5, 3.5, 41000.125, 41000.135, "52000.75", "6.1e4", "+7", ".5", -3)
 NON_NUMBERS = (None, "", "n/a", "NaN", "Infinity", "1e999", " 1", "1d", "0x10", True, [1], {"a": 1})
 
@@ -170,7 +170,7 @@ def _uploads(rng):
     header = ",".join(MASTER)
     rows = []
     for upload_id in range(1, 40):
-        first = rng.choice([header] * 6 + ["﻿" + header, header + ",x", header.upper(), ""])
+        first = rng.choice([header] * 6 + ["\ufeff" + header, header + ",x", header.upper(), ""])
         ending = rng.choice(["\n", "\r\n"])
         lines = [first, *(_upload_line(rng) for _ in range(rng.choice([0, 12, 30])))]
         content = ending.join(lines) + rng.choice(["", ending])

@@ -1,16 +1,21 @@
 """Building small tables, and comparing results."""
 
+import itertools
 import math
 import os
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
-from rigbooks.sources.schemas import TABLES
+from rigbooks.sources.keyed_table import KeyedTable
+from rigbooks.sources.schemas import MASTER, TABLES
 from rigbooks.sources.tables import nan_as_null
 
 ARROW_TYPES = {
@@ -128,3 +133,34 @@ def settings(spark, values):
 def lines_in(folder):
     """The lines of each part file in an output folder, in the order of the files' names."""
     return [path.read_text("utf-8").splitlines() for path in sorted(Path(folder).glob("part-*"))]
+
+
+def master_line(**fields):
+    """A line of a master file, empty but for its date and the given fields."""
+    return ",".join(str({"date": "2024-01-01", **fields}.get(name, "")) for name in MASTER)
+
+
+def in_parts(rows, count):
+    """Cut a list into consecutive parts of about equal length."""
+    return [rows[len(rows) * at // count : len(rows) * (at + 1) // count] for at in range(count)]
+
+
+@contextmanager
+def crashing(table, commit=1):
+    """Expect the block to die right after the named stored table has made that many commits."""
+    original, commits = KeyedTable._commit, itertools.count(1)
+
+    def commit_and_die(self, *arguments, **options):
+        original(self, *arguments, **options)
+        if Path(self.folder).name == table and next(commits) == commit:
+            raise RuntimeError("simulated crash")
+
+    with mock.patch.object(KeyedTable, "_commit", commit_and_die):
+        with pytest.raises((RuntimeError, StreamingQueryException), match="simulated crash"):
+            yield
+
+
+def final_plan(rows):
+    """Run a DataFrame and return its physical plan as adaptive execution left it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

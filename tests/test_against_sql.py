@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rigbooks.plans import (
@@ -103,8 +105,21 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons_under_way(request, spark):
+    """Small jobs mostly wait on Spark's scheduling, so the selected ones are run side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = (item.callspec.params for item in request.session.items if item.path == request.path)
+    selected = [case["job"] for case in cases if request.param in case.values()]
+
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
+
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(compare, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_returns_what_its_sql_states(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
+def test_job_returns_what_its_sql_states(comparisons_under_way, job):
+    comparisons_under_way[job].result()
