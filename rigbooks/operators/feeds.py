@@ -181,7 +181,8 @@ def align_network(points: DataFrame) -> DataFrame:
         known = of_feeds(points, feed).where(F.col("value").isNotNull())
         return known.select(*RUN_DAY, rounded("value", 0).alias(name))
 
-    hashrate = readings(HASHRATE, "network_hashrate_ths")
+    # Spark sizes exploded points as if they were still one row each, and might broadcast them.
+    hashrate = readings(HASHRATE, "network_hashrate_ths").hint("merge")
     return hashrate.join(readings(DIFFICULTY, "difficulty"), list(RUN_DAY))
 
 

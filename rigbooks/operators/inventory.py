@@ -109,13 +109,18 @@ def expand_fleet(plans: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def inventory_audit(miners: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Hold every machine against its model's rating and name the first thing that is wrong."""
+def with_rating(miners: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add the ``listed_model`` that a machine's model :func:`loosely` matches, and its rating."""
     spellings = catalogue.withColumn("loose_model", loosely("model"))
     ratings = first_rows(spellings, ["loose_model"], ["model"])
-    compared = miners.withColumn("loose_model", loosely("model")).join(
+    return miners.withColumn("loose_model", loosely("model")).join(
         as_lookup(ratings.withColumnRenamed("model", "listed_model")), "loose_model", "left"
     )
+
+
+def inventory_audit(miners: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Hold every machine against its model's rating and name the first thing that is wrong."""
+    compared = with_rating(miners, catalogue)
     shares = {
         "hashrate_pct": rounded(percent("hashrate_ths", "hashrate_th")),
         "power_pct": rounded(percent("power_watts", "power_w")),

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigbooks.cluster.distribution import as_lookup, top_rows
-from rigbooks.functions.numeric import flag
+from rigbooks.cluster.distribution import as_lookup, first_rows, top_rows
+from rigbooks.functions.numeric import exact_total, flag, rounded
+from rigbooks.functions.periods import year_and_month
 from rigbooks.operators.daily_model import summed_costs
 from rigbooks.sources.schemas import BOOKED_DAY
 from rigbooks.terms import FLEET, FLEET_DAY, STANDARD, Terms
@@ -49,6 +50,28 @@ def ledger_profile(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
     )
 
 
+def arrival_delays(ledger: DataFrame, keys: Sequence[str] = ("operator_id",)) -> DataFrame:
+    """How many days after their date rows arrive, as a guide to how long a day should stay open.
+
+    Rows are counted per whole day of delay, so the exact quantiles come from a short histogram.
+    """
+    delay = F.datediff(F.to_date("received_at"), "date").alias("delay")
+    rows_so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("delay"))
+    all_rows = F.sum("count").over(Window.partitionBy(*keys))
+    histogram = ledger.groupBy(*keys, delay).count().withColumn("share", rows_so_far / all_rows)
+
+    def quantile(share: float) -> Column:
+        return F.min(F.when(F.col("share") >= share, F.col("delay")))
+
+    return histogram.groupBy(*keys).agg(
+        F.sum("count").alias("row_count"),
+        quantile(0.5).alias("median_delay_days"),
+        quantile(0.95).alias("p95_delay_days"),
+        quantile(0.99).alias("p99_delay_days"),
+        F.max("delay").alias("max_delay_days"),
+    )
+
+
 def latest_days(ledger: DataFrame, keys: Sequence[str] = FLEET, count: int = 5) -> DataFrame:
     """The last rows by date, newest first. Within a date, the later entry comes first."""
     return top_rows(ledger, keys, [F.desc("date"), F.desc("entry_id")], count).select(
@@ -129,3 +152,27 @@ def booked_versions(ledger: DataFrame) -> DataFrame:
 def uploaded_versions(lines: DataFrame) -> DataFrame:
     """Accepted upload lines as versions of their days."""
     return _versions(lines, "upload", "upload_id")
+
+
+def upload_restatements(ledger: DataFrame, lines: DataFrame) -> DataFrame:
+    """What merging uploaded lines would do to each month: the days won and the change in profit."""
+    newest_first = [F.desc(name) for name in VERSION_ORDER]
+    rank = F.struct(*VERSION_ORDER)
+    uploaded = first_rows(uploaded_versions(lines), FLEET_DAY, newest_first)
+    booked = first_rows(booked_versions(ledger), FLEET_DAY, newest_first).select(
+        *FLEET_DAY, rank.alias("booked_rank"), F.col("gross_profit_usd").alias("booked_profit")
+    )
+    is_new = F.col("booked_rank").isNull()
+    before, after = exact_total("booked_profit"), exact_total("gross_profit_usd")
+    return (
+        uploaded.join(booked, list(FLEET_DAY), "left")
+        .where(is_new | (rank > F.col("booked_rank")))
+        .groupBy(*FLEET, *year_and_month())
+        .agg(
+            F.count_if(is_new).alias("added_days"),
+            F.count_if(~is_new).alias("restated_days"),
+            before.alias("booked_profit"),
+            after.alias("uploaded_profit"),
+            rounded(after - before).alias("profit_change"),
+        )
+    )

@@ -19,13 +19,20 @@ from rigbooks.functions.arrays import array_total, count_leading
 from rigbooks.functions.mining import WATTS_PER_MEGAWATT, block_reward, expected_blocks
 from rigbooks.functions.numeric import exact_mean, exact_sum, percent, rounded
 from rigbooks.functions.periods import year_and_month
-from rigbooks.operators.inventory import loosely, working_machines
-from rigbooks.operators.market import as_sorted_array, daily_difficulty, latest_net_yield, numbered
+from rigbooks.operators.inventory import loosely, with_rating, working_machines
+from rigbooks.operators.market import (
+    as_sorted_array,
+    daily_difficulty,
+    in_one_row,
+    latest_net_yield,
+    numbered,
+)
 from rigbooks.terms import FLEET, STANDARD, Terms
 
 
-def _profit(net_yield: Column) -> Column:
-    return F.col("hashrate_ths") * net_yield - F.col("elec_cost")
+def _profit(net_yield: Column, days: Column | int = 1) -> Column:
+    """The profit of a row's ``hashrate_ths`` and ``elec_cost`` over days that yield this in all."""
+    return F.col("hashrate_ths") * net_yield - F.col("elec_cost") * days
 
 
 def _accumulate(machines: DataFrame, days: DataFrame, amounts: Sequence[str]) -> DataFrame:
@@ -45,78 +52,79 @@ def _accumulate(machines: DataFrame, days: DataFrame, amounts: Sequence[str]) ->
     return spread(spans, FLEET).withColumn("position", positions).join(days, "position")
 
 
+def _with_start(machines: DataFrame, days: DataFrame) -> DataFrame:
+    """Add all ``dates``, and in ``start`` the position of the first on which the machine runs."""
+    dated = machines.withColumn("dates", as_sorted_array(days, "date"))
+    return dated.withColumn("start", count_leading("dates", lambda d: d < F.col("install_date")))
+
+
 def installed_capacity_profit(miners: DataFrame, market: DataFrame) -> DataFrame:
     """Each fleet's capacity and profit per market day, counting machines once they are installed.
 
     A machine without an install date has always been there.
     """
-    days = as_lookup(numbered(market, "date"))
-    machines = (
-        working_machines(miners)
-        .withColumn("dates", as_sorted_array(days, "date"))
-        .withColumn("start", count_leading("dates", lambda day: day < F.col("install_date")))
-    )
+    days = as_lookup(numbered(market, F.col("date")))
+    machines = _with_start(working_machines(miners), days)
     amounts = ["hashrate_ths", "elec_cost"]
     return _accumulate(machines, days, amounts).select(
         *FLEET, "date", "machines", *amounts, _profit(F.col("net_yield")).alias("gross_profit")
     )
 
 
-def curtailment_gain(miners: DataFrame, market: DataFrame) -> DataFrame:
-    """What each fleet would save per month by switching machines off on days when they lose.
+def _idle_days(machines: DataFrame, days: DataFrame) -> DataFrame:
+    """What each fleet's losing machines would save per day, given the days from best to worst.
 
-    With the days ordered from best to worst, each machine idles from some position onwards.
+    In that order, each machine idles from some position onwards.
     """
-    days = as_lookup(numbered(market.withColumn("rank", -F.col("net_yield")), "rank"))
-    machines = working_machines(miners)
     placed = machines.withColumn("yields", F.reverse(as_sorted_array(days, "net_yield")))
     placed = placed.withColumn("start", count_leading("yields", lambda y: _profit(y) >= 0))
-    savings = (
-        _accumulate(placed, days, ["hashrate_ths", "elec_cost", "kwh"])
-        .groupBy(*FLEET, F.trunc("date", "month").alias("date"))
-        .agg(
-            F.sum("machines").alias("idle_machine_days"),
-            F.sum(-_profit(F.col("net_yield"))).alias("avoided_loss"),
-            F.sum("kwh").alias("saved_kwh"),
-        )
+    return _accumulate(placed, days, ["hashrate_ths", "elec_cost", "kwh"]).select(
+        *FLEET,
+        "date",
+        F.col("machines").alias("idle_machine_days"),
+        (-_profit(F.col("net_yield"))).alias("avoided_loss"),
+        F.col("kwh").alias("saved_kwh"),
     )
+
+
+def _always_on_months(machines: DataFrame, days: DataFrame) -> DataFrame:
     fleets = machines.groupBy(*FLEET).agg(
         F.count("*").alias("machines"),
         exact_sum("hashrate_ths").alias("hashrate_ths"),
         exact_sum("elec_cost").alias("elec_cost"),
     )
     months = days.groupBy(F.trunc("date", "month").alias("date")).agg(
-        F.count("*").alias("days"), F.sum("net_yield").alias("total_yield")
+        F.count("*").alias("days"), F.sum("net_yield").alias("net_yield")
     )
-    return (
-        across_calendar(fleets, months, FLEET)
-        .join(savings, [*FLEET, "date"], "left")
-        .fillna(0, ["idle_machine_days", "avoided_loss", "saved_kwh"])
-        .select(
-            *FLEET,
-            *year_and_month(),
-            (F.col("machines") * F.col("days")).alias("machine_days"),
-            "idle_machine_days",
-            _total_profit(F.col("total_yield"), F.col("days")).alias("always_on_profit"),
-            "avoided_loss",
-            "saved_kwh",
-        )
+    return across_calendar(fleets, months, FLEET).select(
+        *FLEET,
+        "date",
+        (F.col("machines") * F.col("days")).alias("machine_days"),
+        _profit(F.col("net_yield"), F.col("days")).alias("always_on_profit"),
     )
 
 
-def _total_profit(total_yield: Column, days: Column) -> Column:
-    return F.col("hashrate_ths") * total_yield - F.col("elec_cost") * days
+def curtailment_gain(miners: DataFrame, market: DataFrame) -> DataFrame:
+    """What each fleet would save per month by switching machines off on days when they lose."""
+    days = as_lookup(numbered(market, -F.col("net_yield")))
+    machines = working_machines(miners)
+    figures = ["machine_days", "idle_machine_days", "always_on_profit", "avoided_loss", "saved_kwh"]
+    return (
+        _always_on_months(machines, days)
+        .unionByName(_idle_days(machines, days), allowMissingColumns=True)
+        .groupBy(*FLEET, *year_and_month())
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
+    )
 
 
 def _outlook_by_month(market: DataFrame) -> DataFrame:
-    """For each month that the market spans: its own days, and the sorted yields of all later."""
-    days = market.agg(F.sort_array(F.collect_list(F.struct("date", "net_yield"))).alias("days"))
-    first, last = F.array_min("days.date"), F.array_max("days.date")
-    starts = F.sequence(F.trunc(first, "month"), last, F.expr("INTERVAL 1 MONTH"))
+    """For each month with market days: its own days, and the sorted yields of all later ones."""
+    starts = F.array_distinct(F.transform("days.date", lambda day: F.trunc(day, "month")))
     month_end = F.last_day("month_start")
     own = F.filter("days", lambda day: day["date"].between(F.col("month_start"), month_end))
     later = F.filter("days", lambda day: day["date"] > month_end)["net_yield"]
-    return days.withColumn("month_start", F.explode(starts)).select(
+    months = in_one_row(market, F.col("date")).withColumn("month_start", F.explode(starts))
+    return months.select(
         "month_start",
         own["date"].alias("own_dates"),
         own["net_yield"].alias("own_yields"),
@@ -126,13 +134,15 @@ def _outlook_by_month(market: DataFrame) -> DataFrame:
 
 
 def _last_chances(market: DataFrame) -> Column:
-    """The days whose yield no later day exceeds. In date order, their yields never rise."""
-    days = market.agg(F.sort_array(F.collect_list(F.struct("date", "net_yield"))).alias("days"))
+    """The days whose yield no later day exceeds, so that in date order their yields never rise.
+
+    The last day on which any machine paid is one of these.
+    """
 
     def is_unbeaten(day: Column, index: Column) -> Column:
         return day["net_yield"] >= F.array_max(F.slice("days.net_yield", index + 1, F.size("days")))
 
-    return days.select(F.filter("days", is_unbeaten)).scalar()
+    return in_one_row(market, F.col("date")).select(F.filter("days", is_unbeaten)).scalar()
 
 
 def miner_profitability(miners: DataFrame, market: DataFrame) -> DataFrame:
@@ -141,10 +151,9 @@ def miner_profitability(miners: DataFrame, market: DataFrame) -> DataFrame:
     A machine looks at the days of its first month one by one, and searches all later ones.
     """
     market = checkpoint(market)
-    opening = market.agg(F.min("date")).scalar()
     machines = (
-        working_machines(miners)
-        .withColumn("first_day", F.greatest("install_date", opening))
+        _with_start(working_machines(miners), market)
+        .withColumn("first_day", F.get("dates", "start"))
         .withColumn("month_start", F.trunc("first_day", "month"))
         .join(as_lookup(_outlook_by_month(market)), "month_start", "left")
     )
@@ -156,7 +165,7 @@ def miner_profitability(miners: DataFrame, market: DataFrame) -> DataFrame:
     days = F.array_size("own_yields") + F.array_size("later_yields")
     paying = F.array_size(F.filter("own_yields", pays)) + count_leading("later_yields", pays)
     last_chance = F.get("chances", count_leading("chances", lambda day: pays(day["net_yield"])) - 1)
-    total = _total_profit(array_total("own_yields") + F.col("later_total"), days)
+    total = _profit(array_total("own_yields") + F.col("later_total"), days)
     return (
         machines.withColumns({"own_yields": first_month, "chances": _last_chances(market)})
         .withColumn("profitable_days", F.zeroifnull(paying).cast("bigint"))
@@ -191,6 +200,25 @@ def location_economics(miners: DataFrame, market: DataFrame) -> DataFrame:
     return locations.withColumn("daily_profit", _profit(latest_net_yield(market))).drop("elec_cost")
 
 
+def model_economics(miners: DataFrame, catalogue: DataFrame, market: DataFrame) -> DataFrame:
+    """How each catalogued model performs in the field, and what it earns on the latest day.
+
+    Machines of unlisted models are pooled under a null model.
+    """
+    machines = with_rating(working_machines(miners), catalogue).withColumn(
+        "profit", _profit(latest_net_yield(market))
+    )
+    hashrate = exact_sum("hashrate_ths")
+    return machines.groupBy(F.col("listed_model").alias("model")).agg(
+        F.count("*").alias("machines"),
+        hashrate.alias("hashrate_ths"),
+        percent(hashrate, exact_sum("hashrate_th")).alias("pct_of_rated_hashrate"),
+        F.try_divide(exact_sum("power_watts"), hashrate).alias("efficiency_w_th"),
+        F.count_if(F.col("profit") < 0).alias("losing_machines"),
+        F.avg("profit").alias("daily_profit_per_machine"),
+    )
+
+
 def hashrate_cost_curve(
     miners: DataFrame, network: DataFrame, terms: Terms = STANDARD
 ) -> DataFrame:

@@ -30,11 +30,16 @@ def as_sorted_array(days: DataFrame, item: Column | str) -> Column:
     return days.agg(F.sort_array(F.collect_list(item))).scalar()
 
 
-def numbered(days: DataFrame, order: str) -> DataFrame:
+def in_one_row(days: DataFrame, order: Column) -> DataFrame:
+    """A single row whose array ``days`` holds all the days, by rising ``order``."""
+    ordered = F.sort_array(F.collect_list(F.struct(order, F.struct(*days.columns).alias("day"))))
+    return days.agg(ordered["day"].alias("days"))
+
+
+def numbered(days: DataFrame, order: Column) -> DataFrame:
     """Number the days from 0 in ``position``, by rising ``order``."""
-    others = (name for name in days.columns if name != order)
-    listed = days.agg(F.sort_array(F.collect_list(F.struct(order, *others))).alias("days"))
-    return listed.select(F.posexplode("days").alias("position", "day")).select("position", "day.*")
+    listed = in_one_row(days, order).select(F.posexplode("days").alias("position", "day"))
+    return listed.select("position", "day.*")
 
 
 def with_known_difficulty(days: DataFrame, difficulties: DataFrame) -> DataFrame:

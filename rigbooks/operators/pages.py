@@ -14,6 +14,45 @@ from rigbooks.functions.periods import calendar_labels, month_label, month_start
 from rigbooks.operators.summaries import COST_TYPES
 from rigbooks.terms import FLEET
 
+# The measures that are shown together.
+EXECUTIVE = (
+    measures.total_revenue,
+    measures.total_cost,
+    measures.gross_profit,
+    measures.overall_margin_pct,
+    measures.total_btc_mined,
+    measures.profitable_days,
+    measures.avg_btc_price,
+    measures.avg_breakeven_price,
+)
+PROFITABILITY = (
+    measures.avg_btc_price,
+    measures.avg_breakeven_price,
+    measures.breakeven_gap_pct,
+    measures.annualized_roi_pct,
+    measures.profit_margin_pct,
+)
+MATRIX = (
+    measures.total_revenue,
+    measures.total_cost,
+    measures.gross_profit,
+    measures.profit_margin_pct,
+)
+COSTS = (
+    measures.total_electricity_cost,
+    measures.total_pool_fees,
+    measures.total_other_opex,
+    measures.total_cost,
+    measures.electricity_pct_of_cost,
+    measures.cost_per_btc_mined,
+)
+ENERGY = (
+    measures.avg_daily_kwh,
+    measures.avg_daily_elec_cost,
+    measures.avg_electricity_rate,
+    measures.revenue_per_kwh,
+)
+
 
 def evaluate(
     ledger: DataFrame,
@@ -38,68 +77,37 @@ def evaluate(
     return groups.agg(*measures.named(*shown))
 
 
+def dashboard_cards(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
+    """Every measure of every page, as its card shows it while no slicer is set."""
+    shown = dict.fromkeys((*EXECUTIVE, *PROFITABILITY, *COSTS, *ENERGY))
+    return evaluate(ledger, list(shown), keys)
+
+
 def executive_by_year(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
     """The headline measures for each year, and with a null year for all years."""
-    shown = [
-        measures.total_revenue,
-        measures.total_cost,
-        measures.gross_profit,
-        measures.overall_margin_pct,
-        measures.total_btc_mined,
-        measures.profitable_days,
-        measures.avg_btc_price,
-        measures.avg_breakeven_price,
-    ]
-    return evaluate(ledger, shown, [*keys, "year"], totals_by=keys)
+    return evaluate(ledger, EXECUTIVE, [*keys, "year"], totals_by=keys)
 
 
 def profitability_by_quarter(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
     """Break-even cushion, return and mean daily margin for each quarter."""
-    shown = [
-        measures.avg_btc_price,
-        measures.avg_breakeven_price,
-        measures.breakeven_gap_pct,
-        measures.annualized_roi_pct,
-        measures.profit_margin_pct,
-    ]
-    return evaluate(ledger, shown, [*keys, "quarter"])
+    return evaluate(ledger, PROFITABILITY, [*keys, "quarter"])
 
 
 def monthly_matrix(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
     """Revenue, cost, profit and mean daily margin for each month, and in a row ``Total``."""
-    shown = [
-        measures.total_revenue,
-        measures.total_cost,
-        measures.gross_profit,
-        measures.profit_margin_pct,
-    ]
     label = F.coalesce(month_label(month_start()), F.lit("Total")).alias("month_name")
-    matrix = evaluate(ledger, shown, [*keys, "year", "month"], totals_by=keys)
+    matrix = evaluate(ledger, MATRIX, [*keys, "year", "month"], totals_by=keys)
     return matrix.select(*keys, label, *matrix.columns[len(keys) :])
 
 
 def cost_measures(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
     """Cost components and unit costs for each year, and with a null year for all years."""
-    shown = [
-        measures.total_electricity_cost,
-        measures.total_pool_fees,
-        measures.total_other_opex,
-        measures.total_cost,
-        measures.electricity_pct_of_cost,
-        measures.cost_per_btc_mined,
-    ]
-    return evaluate(ledger, shown, [*keys, "year"], totals_by=keys)
+    return evaluate(ledger, COSTS, [*keys, "year"], totals_by=keys)
 
 
 def energy_trend(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
     """Energy use, power bill, tariff and revenue per kWh of each month's average day."""
-    shown = [
-        measures.avg_daily_kwh,
-        measures.avg_daily_elec_cost,
-        measures.avg_electricity_rate,
-        measures.revenue_per_kwh,
-    ]
-    return evaluate(ledger, shown, [*keys, "year", "month"])
+    return evaluate(ledger, ENERGY, [*keys, "year", "month"])
 
 
 def cost_mix(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:

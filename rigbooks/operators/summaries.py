@@ -172,6 +172,9 @@ def monthly_summary(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame
     a loss that halves reads as -50%.
     """
     months = monthly_aggregates(ledger, keys)
+    if keys:
+        # Ranges of keys serve the windows and any later sort by key with a single shuffle.
+        months = months.repartitionByRange(*keys)
     month = [*keys, "year", "month"]
     derived = _monthly_ratios() | _monthly_trends(keys)
     return (

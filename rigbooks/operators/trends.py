@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.distribution import first_rows
 from rigbooks.functions import measures
-from rigbooks.functions.numeric import difference, exact_sum, exact_sum_over, ratio_or_zero
+from rigbooks.functions.numeric import difference, exact_sum, exact_sum_over, ratio_or_zero, rounded
 from rigbooks.functions.periods import month_number
 from rigbooks.operators.pages import evaluate
 from rigbooks.terms import FLEET
@@ -107,3 +108,29 @@ def loss_streaks(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
         )
         .select(*keys, "start_date", "end_date", "days", "total_profit", "recovery_date")
     )
+
+
+def profit_drawdowns(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
+    """The deepest fall of the running booked profit from an earlier high: the reserve it took.
+
+    The books open at 0, so a fleet that loses from its first day has a null ``peak_date``. One
+    that never fell has no row. ``recovery_date`` is the first day back at the high, if any.
+    """
+    days = ledger.groupBy(*keys, "date").agg(exact_sum("gross_profit_usd").alias("profit"))
+    so_far = Window.partitionBy(*keys).orderBy("date")
+    from_here_on = Window.partitionBy(*keys).orderBy(F.desc("date"))
+    high = F.greatest(F.max("balance").over(so_far), F.lit(0.0))
+    at_high = F.when(F.col("drawdown") == 0, F.col("date"))
+    dates = {
+        "peak_date": F.max(at_high).over(so_far),
+        "trough_date": F.col("date"),
+        "recovery_date": F.min(at_high).over(from_here_on),
+    }
+    falls = (
+        days.dropna(subset="profit")
+        .withColumn("balance", exact_sum_over("profit", so_far))
+        .withColumn("drawdown", rounded(high - F.col("balance")))
+        .withColumns(dates)
+        .where(F.col("drawdown") > 0)
+    )
+    return first_rows(falls, keys, [F.desc("drawdown"), "date"]).select(*keys, "drawdown", *dates)

@@ -87,14 +87,9 @@ class Analyses:
         grid = scenarios.breakeven_sensitivity(self.master, self.keys)
         return self.out.csv("breakeven_sensitivity", grid)
 
-    def reports(self) -> DataFrame:
+    def reports(self, kpis: DataFrame, comparison: DataFrame, bands: DataFrame) -> DataFrame:
         """Publish the reports as a table to look them up in, and as plain text in key order."""
-        rendered = reports.fleet_reports(
-            summaries.kpi_summary(self.master, self.keys),
-            network_effects.halving_comparison(self.master, self.keys),
-            summaries.profitability_bands(self.master, self.keys),
-            self.keys,
-        )
+        rendered = reports.fleet_reports(kpis, comparison, bands, self.keys)
         stored = self.out.parquet("reports", rendered)
         self.out.text("reports_text", stored.orderBy(*self.keys, "report").select("report"))
         return stored
@@ -121,6 +116,13 @@ class Analyses:
         )
         return {name: table for tables in published for name, table in tables.items()}
 
+    def tables_and_reports(self) -> DataFrame:
+        """Publish all tables and then the reports on them. Returns the :func:`control_totals`."""
+        tables = self.all_tables()
+        reported = ("kpi_summary", "halving_comparison", "profitability_bands")
+        self.reports(*(tables[name] for name in reported))
+        return control_totals(tables, self.keys)
+
 
 def control_totals(tables: Mapping[str, DataFrame], keys: Sequence[str] = FLEET) -> DataFrame:
     """Each key's number of rows in each output, and its sum of the output's control column."""
@@ -152,9 +154,8 @@ def analyze_master_file(
 
     Here ``data_dir`` is that file, or a folder of its parts, with just the 29 master columns.
     """
-    analyses = Analyses(read_master_files(spark, data_dir), out_dir, keys=(), row_id=())
-    tables, _ = run_together(spark, analyses.all_tables, analyses.reports)
-    return control_totals(tables, keys=())
+    master = read_master_files(spark, data_dir)
+    return Analyses(master, out_dir, keys=(), row_id=()).tables_and_reports()
 
 
 def kpi_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -207,7 +208,12 @@ def breakeven_sensitivity(
 
 def fleet_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish a plain-text report on every fleet."""
-    return Analyses(read_ledger(spark, data_dir), out_dir).reports()
+    ledger = read_ledger(spark, data_dir)
+    return Analyses(ledger, out_dir).reports(
+        summaries.kpi_summary(ledger),
+        network_effects.halving_comparison(ledger),
+        summaries.profitability_bands(ledger),
+    )
 
 
 def top_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:

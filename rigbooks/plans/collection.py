@@ -17,6 +17,7 @@ from rigbooks.cluster.concurrency import run_together
 from rigbooks.cluster.distribution import as_lookup
 from rigbooks.operators import daily_model, feeds, inventory, summaries
 from rigbooks.operators.feeds import RUN_DAY
+from rigbooks.plans.analysis import Analyses
 from rigbooks.sources import responses
 from rigbooks.sources.files import Outputs, read_csv
 from rigbooks.sources.schemas import MASTER, ddl
@@ -42,6 +43,13 @@ def _parsed_once(
     return folders.staged(_parsed(spark, data_dir, *only_feeds))
 
 
+def feed_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every dated point of every sound response, to trace a daily figure to its origin."""
+    points = responses.feed_points(_parsed(spark, data_dir))
+    time = F.floor("time_ms").alias("timestamp_ms")
+    return points.select("request_id", "feed", "page", "date", time, "value", "volume")
+
+
 def daily_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the first price and volume of each run and day from the primary feed."""
     # A repeated response cannot change which point comes first, so bodies need not be shuffled.
@@ -114,7 +122,9 @@ def collection_run_status(
 ) -> DataFrame:
     """Tell whether each run succeeds and on which price feed, and quarantine unsound responses."""
     runs = read_table(spark, data_dir, "collection_runs")
-    with folders.staged(_parsed(spark, data_dir).drop("points")) as checked:
+    # Checked first, sound responses shrink to a few bytes before their copies are sought.
+    parsed = responses.parse_responses(read_table(spark, data_dir, "feed_responses"))
+    with folders.staged(responses.distinct_responses(parsed.drop("points"))) as checked:
         status = _publish_status(Outputs(spark, out_dir), runs, checked)
     return status.select(*RUN, "source", "outcome", "responses")
 
@@ -183,3 +193,13 @@ def feeds_to_kpis(
     if phase == "collect":
         return master
     return out.json("kpi_summary", summaries.kpi_summary(master, RUN))
+
+
+def analyze_collected_runs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Go all the way from raw responses to every analysis and the report of each run."""
+    out = Outputs(spark, out_dir)
+    master = feeds_to_kpis(spark, data_dir, out.folder, phase="collect")
+    with folders.staged(master) as typed:
+        return Analyses(typed, out.path("analysis"), RUN, row_id=()).tables_and_reports()

@@ -123,3 +123,19 @@ RUN_MASTER_ROWS = master_rows(
 )
 
 RUN_KPIS = headline_figures(f"({RUN_MASTER_ROWS})", "request_id, fleet_id")
+
+FEED_POINTS = f"""
+SELECT request_id, feed, page, {utc_day("ms")} AS date,
+    TRY_CAST(floor(ms) AS BIGINT) AS timestamp_ms, value, volume
+FROM (
+    SELECT request_id, 'market_chart' AS feed, page, ms, amount AS value, NULL::DOUBLE AS volume
+    FROM {_chart_points("prices")}
+    UNION ALL
+    SELECT request_id, 'market_chart', page, ms, NULL, amount FROM {_chart_points("total_volumes")}
+    UNION ALL
+    SELECT request_id, feed, page, {_field("$[6]")}, {_field("$[4]")}, {_field("$[7]")}
+    FROM {_items("'candles'", "$")}
+    UNION ALL
+    SELECT request_id, feed, page, {_field("$.x", "$[0]")} * 1000, {_field("$.y", "$[1]")}, NULL
+    FROM {_items("'hashrate', 'difficulty'", "$.values")})
+WHERE date IS NOT NULL"""

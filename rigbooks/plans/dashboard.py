@@ -75,6 +75,11 @@ def dashboard_import(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return reduce(DataFrame.unionByName, (_profile(spark, name) for name in tables))
 
 
+def dashboard_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every measure of every page for each fleet, with no slicer set."""
+    return pages.dashboard_cards(read_ledger(spark, data_dir))
+
+
 def executive_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each fleet's headline measures by year and overall."""
     return pages.executive_by_year(read_ledger(spark, data_dir))
@@ -133,3 +138,8 @@ def revenue_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def loss_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every stretch in which a fleet failed to break even, and when it recovered."""
     return trends.loss_streaks(read_ledger(spark, data_dir))
+
+
+def profit_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each fleet's deepest fall in running profit, which is the cash reserve it needed."""
+    return trends.profit_drawdowns(read_ledger(spark, data_dir))

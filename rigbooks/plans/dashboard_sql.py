@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from rigbooks.plans.analysis_sql import BREAKEVEN_SENSITIVITY, COST_BREAKDOWN, MONTHLY_SUMMARY
-from rigbooks.plans.common_sql import LEDGER, div, div0, dsum, minus, total
+from rigbooks.plans.common_sql import LEDGER, div, div0, dsum, minus, rnd, total
 
 _REVENUE = dsum("daily_revenue_usd")
 _COST = dsum("total_cost_usd")
@@ -134,3 +134,36 @@ WITH days AS (
 SELECT fleet_id, min(date) AS start_date, max(date) AS end_date, count(*) AS days,
     sum(profit) AS total_profit, last(next_date ORDER BY date) AS recovery_date
 FROM marked WHERE profit <= 0 GROUP BY fleet_id, gains_so_far"""
+
+PROFIT_DRAWDOWNS = f"""
+WITH balances AS (
+    SELECT DISTINCT fleet_id, date,
+        {dsum("gross_profit_usd", "OVER (PARTITION BY fleet_id ORDER BY date)")} AS balance
+    FROM {LEDGER} WHERE gross_profit_usd IS NOT NULL
+), falls AS (
+    SELECT b.fleet_id, b.date, {rnd("greatest(max(e.balance), 0) - b.balance")} AS drawdown
+    FROM balances b JOIN balances e ON e.fleet_id = b.fleet_id AND e.date <= b.date
+    GROUP BY b.fleet_id, b.date, b.balance
+), deepest AS (
+    SELECT * FROM falls WHERE drawdown > 0
+    QUALIFY row_number() OVER (PARTITION BY fleet_id ORDER BY drawdown DESC, date) = 1
+)
+SELECT d.fleet_id, d.drawdown, max(h.date) FILTER (h.date < d.date) AS peak_date,
+    d.date AS trough_date, min(h.date) FILTER (h.date > d.date) AS recovery_date
+FROM deepest d LEFT JOIN falls h ON h.fleet_id = d.fleet_id AND h.drawdown = 0
+GROUP BY d.fleet_id, d.drawdown, d.date"""
+
+DASHBOARD_CARDS = f"""
+SELECT e.* EXCLUDE (year),
+    {div0(minus("avg_btc_price", "avg_breakeven_price"), "avg_breakeven_price")} * 100
+        AS breakeven_gap_pct,
+    annualized_roi_pct, profit_margin_pct, c.* EXCLUDE (fleet_id, year, total_cost), avg_daily_kwh,
+    avg_daily_elec_cost, avg_electricity_rate, revenue_per_kwh
+FROM ({EXECUTIVE_BY_YEAR}) e JOIN ({COST_MEASURES}) c USING (fleet_id) JOIN (
+    SELECT fleet_id, avg(roi_annualized_pct) AS annualized_roi_pct,
+        avg(profit_margin_pct) AS profit_margin_pct, avg(daily_power_kwh) AS avg_daily_kwh,
+        avg(daily_elec_cost_usd) AS avg_daily_elec_cost,
+        avg(avg_elec_cost_kwh) AS avg_electricity_rate, avg(revenue_per_kwh) AS revenue_per_kwh
+    FROM {LEDGER} GROUP BY fleet_id
+) USING (fleet_id)
+WHERE e.year IS NULL AND c.year IS NULL"""

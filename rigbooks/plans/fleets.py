@@ -88,6 +88,12 @@ def location_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     return machines.location_economics(_miners(spark, data_dir), _market(spark, data_dir))
 
 
+def model_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each hardware model performs against its rating, and what it earns today."""
+    catalogue = read_table(spark, data_dir, "hardware_models")
+    return machines.model_economics(_miners(spark, data_dir), catalogue, _market(spark, data_dir))
+
+
 def hashrate_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each machine's shutdown price, and how much of all hashrate still runs at it."""
     network = read_table(spark, data_dir, "network_history")

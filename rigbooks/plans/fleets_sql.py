@@ -161,3 +161,14 @@ SELECT fleet_id, miner_id, shutdown_price,
     sum(hashrate_ths) OVER (ORDER BY shutdown_price) AS cumulative_ths,
     cumulative_ths / sum(hashrate_ths) OVER () * 100 AS cumulative_pct
 FROM priced"""
+
+MODEL_ECONOMICS = f"""
+SELECT listed_model AS model, count(*) AS machines, sum(m.hashrate_ths) AS hashrate_ths,
+    {div("sum(m.hashrate_ths)", "sum(hashrate_th)")} * 100 AS pct_of_rated_hashrate,
+    sum(power_watts) / sum(m.hashrate_ths) AS efficiency_w_th,
+    count(*) FILTER (m.hashrate_ths * y < e) AS losing_machines,
+    avg(m.hashrate_ths * y - e) AS daily_profit_per_machine
+FROM {_WORKING} m JOIN ({INVENTORY_AUDIT}) USING (fleet_id, miner_id)
+    LEFT JOIN {_CATALOGUE} c ON c.model = listed_model,
+    (SELECT arg_max(y, date) AS y FROM {_MARKET_DAYS})
+GROUP BY listed_model"""

@@ -29,17 +29,27 @@ class MonthlyBooks:
         schema, key = restatements.MONTH_SCHEMA, restatements.FLEET_MONTH
         self.table = KeyedTable(out.spark, out.path("monthly_totals"), schema, key)
 
-    def merge(self, label: str, months: Sequence[date], history: DataFrame) -> DataFrame:
-        """Book a batch, unless it is done already, and return the rows that it changed.
+    def merge(
+        self,
+        label: str,
+        months: Sequence[date],
+        history: DataFrame,
+        fleets: DataFrame | None = None,
+    ) -> None:
+        """Book a batch, unless it is done already.
 
         Args:
             months: The :func:`booked_months` of the batch.
             history: All ledger rows that have arrived, up to and including the batch.
+            fleets: The fleets of the batch. Naming them spares a small batch from all others.
         """
         if self.table.has(label):
-            return self.table.changes(label)
+            return
         # The lower bound reaches the scan, which then skips the files that hold only older days.
         recent = history.where(F.col("date") >= F.lit(min(months, default=None)))
-        touched = recent.where(F.trunc("date", "month").isin(list(months)))
-        fresh = restatements.month_totals(restatements.standing_days(touched))
-        return self.table.upsert(restatements.changed_months(self.table.read(), fresh), label)
+        days = recent.where(F.trunc("date", "month").isin(list(months)))
+        stored = self.table.read()
+        if fleets is not None:
+            days, stored = (rows.join(fleets, "fleet_id", "left_semi") for rows in (days, stored))
+        fresh = restatements.month_totals(restatements.standing_days(days))
+        self.table.upsert(restatements.changed_months(stored, fresh), label)

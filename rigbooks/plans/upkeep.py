@@ -25,6 +25,11 @@ def ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.ledger_profile(read_ledger(spark, data_dir))
 
 
+def ledger_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each operator's rows arrive."""
+    return ledger.arrival_delays(read_ledger(spark, data_dir))
+
+
 def latest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the last five booked rows of each fleet."""
     return ledger.latest_days(read_ledger(spark, data_dir))
@@ -52,6 +57,13 @@ def load_master_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _load_uploads(Outputs(spark, out_dir), data_dir).drop("received_at")
 
 
+def upload_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview how merging the uploads would change each fleet's monthly profit."""
+    checked = uploads.check_uploads(read_table(spark, data_dir, "ledger_uploads"))
+    lines = uploads.accepted_lines(folders.checkpoint(checked))
+    return ledger.upload_restatements(read_ledger(spark, data_dir), lines)
+
+
 def ledger_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge uploads into a stored copy of the ledger, which holds each day's latest version."""
     out = Outputs(spark, out_dir)

@@ -98,3 +98,19 @@ FROM (
     SELECT fleet_id, year, month, max(year(received_at))::INT AS last_batch
     FROM {LEDGER} GROUP BY fleet_id, year, month
 ) USING (fleet_id, year, month)"""
+
+ARRIVAL_DELAYS = """
+SELECT operator_id, count(*) AS row_count, quantile_disc(delay, 0.5) AS median_delay_days,
+    quantile_disc(delay, 0.95) AS p95_delay_days, quantile_disc(delay, 0.99) AS p99_delay_days,
+    max(delay) AS max_delay_days
+FROM (SELECT operator_id, (received_at::DATE - date)::INT AS delay FROM daily_ledger)
+GROUP BY operator_id"""
+
+UPLOAD_RESTATEMENTS = f"""
+SELECT fleet_id, year(date)::INT AS year, month(date)::INT AS month,
+    count(*) - count(entry_id) AS added_days, count(entry_id) AS restated_days,
+    {total("b.gross_profit_usd")} AS booked_profit,
+    {total("m.gross_profit_usd")} AS uploaded_profit,
+    {rnd("uploaded_profit - booked_profit")} AS profit_change
+FROM ({MERGED_LEDGER}) m LEFT JOIN {STANDING_DAYS} b USING (fleet_id, date)
+WHERE origin = 'upload' GROUP BY 1, 2, 3"""

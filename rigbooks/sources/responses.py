@@ -156,6 +156,6 @@ def feed_points(parsed: DataFrame) -> DataFrame:
             utc_date("point.time_ms").alias("date"),
             "point.*",
         )
-        .drop("page", "status", "points", "reason", "body", "has_candles", "position", "point")
+        .drop("status", "points", "reason", "body", "has_candles", "position", "point")
         .where(F.col("date").isNotNull())
     )

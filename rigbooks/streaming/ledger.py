@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigbooks.cluster.concurrency import run_together
+from rigbooks.cluster.distribution import as_lookup
 from rigbooks.cluster.folders import staged
 from rigbooks.operators import alerts, trends
 from rigbooks.operators.restatements import ARRIVAL_ORDER, DAY_COLUMNS, headline_figures
@@ -43,9 +44,10 @@ def stream_fleet_kpis(
     kpis = KeyedTable(spark, out.path("fleet_kpis"), schema, FLEET)
 
     def refresh(batch: DataFrame, label: str) -> None:
-        touched = days.upsert(batch, label).agg(booked_months()).first()[0]
-        changed = books.merge(label, touched, days.versions())
-        months = books.table.read().join(changed, list(FLEET), "left_semi")
+        arrived = days.upsert(batch, label)
+        fleets = as_lookup(arrived.select("fleet_id").distinct())
+        books.merge(label, arrived.agg(booked_months()).first()[0], days.versions(), fleets)
+        months = books.table.read().join(fleets, "fleet_id", "left_semi")
         kpis.upsert(headline_figures(months), label)
 
     catch_up(out, fleet_kpis=each_batch(entries, refresh))

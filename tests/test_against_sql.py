@@ -47,10 +47,12 @@ STATEMENTS = {
     collection.collection_run_status: collection_sql.RUN_STATUS,
     collection.feeds_to_kpis: collection_sql.RUN_KPIS,
     collection.network_feed_gaps: collection_sql.NETWORK_FEED_GAPS,
+    collection.feed_points: collection_sql.FEED_POINTS,
     comparisons.fleet_cost_ranking: comparisons_sql.FLEET_COST_RANKING,
     comparisons.price_feed_reconciliation: comparisons_sql.PRICE_FEED_RECONCILIATION,
     comparisons.intraday_breakeven_exposure: comparisons_sql.INTRADAY_BREAKEVEN_EXPOSURE,
     dashboard.dashboard_import: dashboard_sql.TABLE_PROFILES,
+    dashboard.dashboard_cards: dashboard_sql.DASHBOARD_CARDS,
     dashboard.executive_by_year: dashboard_sql.EXECUTIVE_BY_YEAR,
     dashboard.profitability_by_quarter: dashboard_sql.PROFITABILITY_BY_QUARTER,
     dashboard.monthly_matrix: dashboard_sql.MONTHLY_MATRIX,
@@ -63,6 +65,7 @@ STATEMENTS = {
     dashboard.revenue_year_over_year: dashboard_sql.REVENUE_YEAR_OVER_YEAR,
     dashboard.operator_slicer_totals: dashboard_sql.OPERATOR_SLICER_TOTALS,
     dashboard.loss_streaks: dashboard_sql.LOSS_STREAKS,
+    dashboard.profit_drawdowns: dashboard_sql.PROFIT_DRAWDOWNS,
     fleets.expand_fleet: fleets_sql.PLANNED_MACHINES,
     fleets.miner_inventory: fleets_sql.MINER_INVENTORY,
     fleets.daily_fact: fleets_sql.DAILY_FACT,
@@ -74,13 +77,16 @@ STATEMENTS = {
     fleets.miner_profitability: fleets_sql.MINER_PROFITABILITY,
     fleets.curtailment_gain: fleets_sql.CURTAILMENT_GAIN,
     fleets.location_economics: fleets_sql.LOCATION_ECONOMICS,
+    fleets.model_economics: fleets_sql.MODEL_ECONOMICS,
     fleets.hashrate_cost_curve: fleets_sql.HASHRATE_COST_CURVE,
     outlook.price_profit_correlation: outlook_sql.PRICE_PROFIT_CORRELATION,
     outlook.revenue_forecast: outlook_sql.REVENUE_FORECAST,
     outlook.revenue_smoothing: outlook_sql.REVENUE_SMOOTHING,
     outlook.forecast_backtest: outlook_sql.FORECAST_BACKTEST,
     upkeep.load_master_csv: upkeep_sql.ACCEPTED_LINES,
+    upkeep.upload_restatements: upkeep_sql.UPLOAD_RESTATEMENTS,
     upkeep.ledger_profile: upkeep_sql.LEDGER_PROFILE,
+    upkeep.ledger_arrival_delays: upkeep_sql.ARRIVAL_DELAYS,
     upkeep.latest_days: upkeep_sql.LATEST_DAYS,
     upkeep.price_history_upsert: upkeep_sql.MERGED_PRICE_HISTORY,
     upkeep.ledger_upsert: upkeep_sql.MERGED_LEDGER,

@@ -71,6 +71,17 @@ def test_collection_starts_over_if_its_master_cannot_be_trusted(spark, tmp_path,
     assert_matches_sql(kpis, data_dir, collection_sql.RUN_KPIS)
 
 
+def test_every_collected_run_gets_all_analyses_and_a_report(spark, awkward_dir, tmp_path):
+    controls = collection.analyze_collected_runs(spark, awkward_dir, tmp_path)
+    kpis = f"SELECT request_id, total_revenue_usd, total_days FROM ({collection_sql.RUN_KPIS})"
+    expected = sorted_rows(run_sql(awkward_dir, kpis))
+    by_run = controls.groupBy("request_id").pivot("output").sum("control_total")
+    assert by_run.columns[1:] == sorted(analysis.CONTROL_COLUMNS)
+    assert tuples(by_run, "request_id", "kpi_summary", "profitability_bands") == expected
+    reports = spark.read.parquet(str(tmp_path / "analysis" / "reports"))
+    assert tuples(reports, "request_id") == [row[:1] for row in expected]
+
+
 def test_runs_without_prices_are_recorded_with_their_reason(spark, awkward_dir, tmp_path):
     collection.prices_with_fallback(spark, awkward_dir, tmp_path)
     failures = f"""

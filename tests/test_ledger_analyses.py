@@ -58,6 +58,13 @@ def test_unknown_days_do_not_end_a_loss_streak_and_zero_is_a_loss(spark):
     ]
 
 
+def test_the_deepest_drawdown_outlasts_a_profitable_day_within_it(spark):
+    ledger = series(spark, "gross_profit_usd", january(-1, 11, -4, 1, -3, None, 6, -5))
+    assert tuples(trends.profit_drawdowns(ledger)) == [
+        (1, 6, day("2024-01-02"), day("2024-01-05"), day("2024-01-07"))
+    ]
+
+
 def test_a_tariff_shock_wipes_out_exactly_the_profits_up_to_its_cost(spark):
     ledger = spark.range(1, 30_000).select(
         F.explode(F.array(F.lit(0), F.lit(1))).alias("fleet_id"),
