@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigbooks.cluster.folders import checkpoint
+from rigbooks.functions.numeric import finite
 from rigbooks.operators.inventory import fleet_totals, working_machines
 from rigbooks.terms import FLEET
 
@@ -34,13 +35,15 @@ def fleet_traits(miners: DataFrame) -> DataFrame:
 
 
 def _standardized(name: str, mean: float | None, deviation: float | None) -> Column:
+    """A trait in standard deviations from its mean. One that overflowed counts as average."""
     if not deviation or deviation <= _NOISE * abs(mean):
         return F.lit(0.0)
-    return (F.col(name) - mean) / deviation
+    return F.zeroifnull(finite((F.col(name) - mean) / deviation))
 
 
 def _with_points(fleets: DataFrame) -> DataFrame:
-    moments = fleets.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS)).first()
+    traits = (finite(F.col(name)) for name in TRAITS)
+    moments = fleets.agg(*(F.struct(F.avg(trait), F.stddev_pop(trait)) for trait in traits)).first()
     scaled = (_standardized(name, *pair) for name, pair in zip(TRAITS, moments, strict=True))
     return fleets.withColumn("point", F.array(*scaled))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +12,13 @@ from rigbooks.sources.files import Outputs
 from rigbooks.sources.keyed_table import KeyedTable
 
 
+def _month() -> Column:
+    return F.unix_date(F.trunc("date", "month"))
+
+
 def booked_months() -> Column:
-    """Aggregate ledger rows to the first days of their months, which the calendar keeps few."""
-    return F.collect_set(F.trunc("date", "month"))
+    """Aggregate ledger rows to the epoch days on which their months start: a short list."""
+    return F.collect_set(_month())
 
 
 class MonthlyBooks:
@@ -32,7 +35,7 @@ class MonthlyBooks:
     def merge(
         self,
         label: str,
-        months: Sequence[date],
+        months: Sequence[int],
         history: DataFrame,
         fleets: DataFrame | None = None,
     ) -> None:
@@ -46,8 +49,8 @@ class MonthlyBooks:
         if self.table.has(label):
             return
         # The lower bound reaches the scan, which then skips the files that hold only older days.
-        recent = history.where(F.col("date") >= F.lit(min(months, default=None)))
-        days = recent.where(F.trunc("date", "month").isin(list(months)))
+        earliest = F.date_from_unix_date(F.lit(min(months, default=0)))
+        days = history.where((F.col("date") >= earliest) & _month().isin(list(months)))
         stored = self.table.read()
         if fleets is not None:
             days, stored = (rows.join(fleets, "fleet_id", "left_semi") for rows in (days, stored))

@@ -159,6 +159,15 @@ def test_there_are_as_many_peer_groups_as_distinct_fleets_allow(spark, watts, gr
     assert groups is None or [row[-1] for row in grouped] == groups
 
 
+def test_an_infinite_reading_does_not_stop_the_clustering(spark):
+    machines = [
+        {"fleet_id": at, "hashrate_ths": 1, "power_watts": power, "elec_cost_kwh": 0.05}
+        for at, power in enumerate([1, 2, 4, 8, 16, 32, math.inf])
+    ]
+    grouped = tuples(peers.fleet_peer_groups(frame(spark, "miners", machines)), "peer_group")
+    assert (len(grouped), len(set(grouped))) == (7, 5)
+
+
 def test_the_loss_model_is_accurate_on_later_months_and_blind_to_the_future(
     spark, sample_dir, tmp_path
 ):

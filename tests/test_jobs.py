@@ -218,3 +218,10 @@ def test_the_refresh_resumes_and_late_rows_correct_later_running_totals(spark, t
 
     write_tables(data_dir, daily_ledger=booked[3:])
     assert refresh() == [(10, 1, 5, 2024), (11, 1, 6, 2024), (12, 1, 16, 2023)]
+
+
+def test_the_refresh_takes_dates_from_both_ends_of_the_calendar(spark, tmp_path):
+    booked = entries({"date": "0001-01-01"}, {"date": "9999-12-31"})
+    data_dir = write_tables(tmp_path, daily_ledger=booked)
+    totals = upkeep.monthly_totals_refresh(spark, data_dir)
+    assert tuples(totals, "year", "last_batch") == [(1, 1), (9999, 9999)]
