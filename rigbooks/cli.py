@@ -32,6 +32,7 @@ _STREAM_MODULES = (prices, responses, ledger)
 _OPTIONS = {
     "phase": {"choices": collection.PHASES, "help": "the phase to run (default: both)"},
     "files_per_batch": {"type": int, "metavar": "N", "help": "files per batch (default: all)"},
+    "open_days": {"type": int, "metavar": "N", "help": "days until a day closes (default: never)"},
 }
 
 

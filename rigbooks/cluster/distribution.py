@@ -4,21 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from rigbooks.cluster.folders import checkpoint
+from rigbooks.cluster.folders import checkpoint, is_local
 
+SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
 BROADCAST_LIMIT_SETTING = "spark.rigbooks.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 _WORD_BYTES = 8
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of tasks for which the session is sized."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks to use where adaptive execution cannot choose it.
+
+    That is the session's number of shuffle partitions, or its cores if it is local and names none.
+    """
+    if spark.conf.get(SHUFFLE_WIDTH_SETTING, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_WIDTH_SETTING))
 
 
 def _bytes_beyond_slot(field: StructField) -> Column | None:
@@ -53,7 +59,7 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would leave the expansion to a few.
     """
-    return rows.repartition(shuffle_width(rows), F.xxhash64(*keys)) if keys else rows
+    return rows.repartition(shuffle_width(rows.sparkSession), F.xxhash64(*keys)) if keys else rows
 
 
 def side_by_side(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,7 +82,7 @@ def across_calendar(
     periods = as_lookup(periods)
     calendar = periods.agg(F.sort_array(F.collect_set(on))).scalar()
     if keys:
-        rows = rows.repartitionByRange(shuffle_width(rows), *keys)
+        rows = rows.repartitionByRange(shuffle_width(rows.sparkSession), *keys)
     return rows.withColumn(on, calendar).withColumn(on, F.explode(on)).join(periods, on)
 
 

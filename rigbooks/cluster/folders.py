@@ -56,6 +56,11 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{path}:{content.getFileCount()}:{content.getLength()}:{modified}"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -64,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="rigbooks-")
     if not context.getCheckpointDir():

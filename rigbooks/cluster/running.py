@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rigbooks.cluster.distribution import as_lookup, shuffle_width
@@ -15,33 +16,71 @@ from rigbooks.cluster.folders import checkpoint
 _BEFORE = (Window.unboundedPreceding, -1)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+# Slices are hashed to tasks, and several small ones per task even out better than one large one.
+_SLICES_PER_TASK = 4
+
+
+class _Fold(NamedTuple):
+    """A way to accumulate: over rows, and of two partial results that may be null."""
+
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+_SUM = _Fold(F.sum, lambda first, second: F.coalesce(first + second, first, second))
+_MINIMUM = _Fold(F.min, F.least)
+
 
 def with_slice(rows: DataFrame, value: Column, cuts: Sequence[float], name: str) -> DataFrame:
     """Add a column that counts how many of the ascending ``cuts`` are at most ``value``."""
     if not cuts:
         return rows.withColumn(name, F.lit(0))
-    splits = [-math.inf, *map(float, cuts), math.inf]
+    # The search would tell -0.0 from 0.0, which adding zero prevents.
+    splits = [-math.inf, *(cut + 0.0 for cut in cuts), math.inf]
     slicer = Bucketizer(splits=splits, inputCol="sliced_value", outputCol=name)
-    sliced = slicer.transform(rows.withColumn("sliced_value", value))
+    sliced = slicer.transform(rows.withColumn("sliced_value", value + 0.0))
     return sliced.withColumn(name, F.col(name).cast("int")).drop("sliced_value")
 
 
-def _balanced_slices(rows: DataFrame, order: str) -> DataFrame:
+def _balanced_slices(rows: DataFrame, order: str, count: int) -> DataFrame:
     """Cut the range of ``order`` at its quantiles, and mark the rows that lie right on a cut.
 
     A value that is too frequent for one slice is bound to be a quantile. Each quantile therefore
-    gets a slice to itself, whose rows all tie and need no sorting.
+    gets an odd-numbered slice to itself, whose rows all tie and need no sorting.
     """
-    width = shuffle_width(rows)
-    quantiles = rows.approxQuantile(order, [(i + 0.5) / width for i in range(width)], 0.25 / width)
-    frequent = sorted({value for value in quantiles if math.isfinite(value)})
-    cuts = sorted({*frequent, *(math.nextafter(value, math.inf) for value in frequent)})
-    sliced = with_slice(rows, F.col(order), [cut for cut in cuts if cut < math.inf], "slice")
-    return sliced.withColumn("all_tied", F.col(order).isin(frequent))
-
-
-def _add(first: Column, second: Column) -> Column:
-    return F.coalesce(first + second, first, second)
+    quantiles = rows.approxQuantile(order, [(i + 0.5) / count for i in range(count)], 0.25 / count)
+    cuts = []
+    for value in quantiles:
+        successor = math.nextafter(value, math.inf)
+        if math.isfinite(value) and math.isfinite(successor) and (not cuts or value > cuts[-1]):
+            cuts += [value, successor]
+    sliced = with_slice(rows, F.col(order), cuts, "slice")
+    return sliced.withColumn("all_tied", F.col("slice") % 2 == 1)
+
+
+def _slice_totals(sliced: DataFrame, by: Sequence[str], folds: Mapping[str, _Fold]) -> DataFrame:
+    """What each slice holds, what the lower ones of its group do, and what they all do."""
+    across = Window.partitionBy(*by).orderBy("slice")
+    totals = []
+    for name, fold in folds.items():
+        own = fold.aggregate(name)
+        totals += [
+            own.alias(f"{name}_slice"),
+            fold.aggregate(own).over(across.rowsBetween(*_BEFORE)).alias(f"{name}_offset"),
+            fold.aggregate(own).over(across.rowsBetween(*_WHOLE)).alias(f"{name}_overall"),
+        ]
+    return sliced.groupBy(*by, "slice").agg(*totals)
+
+
+def _accumulated(name: str, fold: _Fold, within: WindowSpec) -> dict[str, Column]:
+    """Add a slice's offset to the running total within it, before and after the row's ties."""
+    before_ties = F.when(F.col("is_new_value"), F.col(f"{name}_before"))
+    whole_slice = F.when(F.col("all_tied"), F.col(f"{name}_slice"))
+    reaches = {
+        f"{name}_below": F.last(before_ties, ignorenulls=True).over(within),
+        f"{name}_through": whole_slice.otherwise(fold.aggregate(name).over(within)),
+    }
+    return {reach: fold.combine(F.col(f"{name}_offset"), part) for reach, part in reaches.items()}
 
 
 def running_totals(
@@ -51,7 +90,7 @@ def running_totals(
     sums: Sequence[str] = (),
     minima: Sequence[str] = (),
 ) -> DataFrame:
-    """Accumulate columns along a numeric, non-null ``order`` within each group of ``by``.
+    """Accumulate columns along a numeric ``order`` within each group of ``by``, neither null.
 
     Each column in ``sums`` and ``minima`` gains three companions, null where they cover no value:
     ``<name>_below`` over the rows of strictly lower order, ``<name>_through`` over those and the
@@ -59,31 +98,20 @@ def running_totals(
 
     A window would sort each group in one task. Here every task sorts one slice of the value range
     and adds what the lower slices hold. The result is exact; the quantiles only balance the load.
+    Tied rows are spread by their other columns, so keep an id among them.
     """
-    folds = {name: (F.sum, _add) for name in sums} | {name: (F.min, F.least) for name in minima}
-    sliced = _balanced_slices(checkpoint(rows), order)
-
-    slices = sliced.groupBy(*by, "slice").agg(
-        *(fold(name).alias(name) for name, (fold, _) in folds.items())
-    )
-    across = Window.partitionBy(*by).orderBy("slice")
-    salt = F.when(F.col("all_tied"), F.pmod(F.xxhash64(*rows.columns), shuffle_width(rows)))
+    folds = dict.fromkeys(sums, _SUM) | dict.fromkeys(minima, _MINIMUM)
+    width = shuffle_width(rows.sparkSession)
+    sliced = _balanced_slices(checkpoint(rows), order, width * _SLICES_PER_TASK)
+    salt = F.when(F.col("all_tied"), F.pmod(F.xxhash64(*rows.columns), width * _SLICES_PER_TASK))
     within = Window.partitionBy(*by, "slice", "salt").orderBy(order)
-    offsets, steps, results = {}, {"is_new_value": F.col(order) > F.lag(order).over(within)}, {}
-    for name, (fold, combine) in folds.items():
-        offsets[f"{name}_offset"] = fold(name).over(across.rowsBetween(*_BEFORE))
-        offsets[f"{name}_slice"] = F.col(name)
-        offsets[f"{name}_overall"] = fold(name).over(across.rowsBetween(*_WHOLE))
-        steps[f"{name}_before"] = fold(name).over(within.rowsBetween(*_BEFORE))
-
-        offset = F.col(f"{name}_offset")
-        at_new_value = F.when(F.col("is_new_value"), F.col(f"{name}_before"))
-        with_ties = F.when(F.col("all_tied"), F.col(f"{name}_slice"))
-        results[f"{name}_below"] = combine(offset, F.last(at_new_value, True).over(within))
-        results[f"{name}_through"] = combine(offset, with_ties.otherwise(fold(name).over(within)))
-
+    steps = {"is_new_value": F.col(order) > F.lag(order).over(within)}
+    results = {}
+    for name, fold in folds.items():
+        steps[f"{name}_before"] = fold.aggregate(name).over(within.rowsBetween(*_BEFORE))
+        results |= _accumulated(name, fold, within)
     return (
-        sliced.join(as_lookup(slices.withColumns(offsets).drop(*folds)), [*by, "slice"])
+        sliced.join(as_lookup(_slice_totals(sliced, by, folds)), [*by, "slice"])
         .withColumn("salt", salt)
         .withColumns(steps)
         .withColumns(results)

@@ -171,24 +171,24 @@ def prices_by_source(status: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def align_network(points: DataFrame) -> DataFrame:
+def align_network(hashrate: DataFrame, difficulty: DataFrame) -> DataFrame:
     """Pair each run's hashrate and difficulty points by day. Works on streams too.
 
     A day with one metric only is lost, and repeated points multiply; see :func:`network_gaps`.
     """
 
-    def readings(feed: str, name: str) -> DataFrame:
-        known = of_feeds(points, feed).where(F.col("value").isNotNull())
-        return known.select(*RUN_DAY, rounded("value", 0).alias(name))
+    def readings(points: DataFrame, name: str) -> DataFrame:
+        return points.dropna(subset="value").select(*RUN_DAY, rounded("value", 0).alias(name))
 
-    # Spark sizes exploded points as if they were still one row each, and might broadcast them.
-    hashrate = readings(HASHRATE, "network_hashrate_ths").hint("merge")
-    return hashrate.join(readings(DIFFICULTY, "difficulty"), list(RUN_DAY))
+    left = readings(hashrate, "network_hashrate_ths")
+    return left.join(readings(difficulty, "difficulty"), list(RUN_DAY))
 
 
 def network_readings(runs: DataFrame, parsed: DataFrame) -> DataFrame:
     """The complete network readings within each run's range."""
-    return align_network(points_in_range(parsed, runs, *NETWORK_FEEDS))
+    hashrate, difficulty = (points_in_range(parsed, runs, feed) for feed in NETWORK_FEEDS)
+    # Spark sizes exploded points as if they were still one row each, and might broadcast them.
+    return align_network(hashrate.hint("merge"), difficulty)
 
 
 def network_gaps(runs: DataFrame, parsed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from rigbooks.cluster.distribution import as_lookup, first_rows
 from rigbooks.cluster.folders import checkpoint
 from rigbooks.cluster.running import running_totals
 from rigbooks.functions.numeric import rounded, whole_number
-from rigbooks.functions.periods import utc_date
+from rigbooks.functions.periods import MS_PER_DAY, utc_date
 
 QUOTE_ORDER = ("timestamp_ms", "tick_id")
 
@@ -24,12 +24,20 @@ def priced_ticks(ticks: DataFrame) -> DataFrame:
     return dated(ticks.where(F.col("btc_price_usd") > 0))
 
 
-def source_days(ticks: DataFrame) -> DataFrame:
-    """Each source's first quote, range and close per day. Works on streams too."""
+def source_days(ticks: DataFrame, open_days: int | None = None) -> DataFrame:
+    """Each source's first quote, range and close per day. Works on streams too.
+
+    A stream must remember every tick to know its repeats. With ``open_days``, it forgets a day and
+    ignores further ticks for it once it has seen a day that is more than so many days later.
+    """
+    day_start = F.timestamp_millis(F.unix_date("date").cast("bigint") * MS_PER_DAY)
+    quotes = dated(ticks).withColumn("day_start", day_start)
+    if open_days is not None:
+        quotes = quotes.withWatermark("day_start", f"{open_days + 1} days")
     price, order = F.col("btc_price_usd"), F.struct(*QUOTE_ORDER)
     return (
-        dated(ticks.dropDuplicates(["tick_id"]))
-        .groupBy("source_id", "date")
+        quotes.dropDuplicates(["tick_id", "day_start"])
+        .groupBy("source_id", "date", "day_start")
         .agg(
             F.count("*").alias("ticks"),
             rounded(F.min_by(price, order)).alias("btc_price_usd"),
@@ -38,6 +46,7 @@ def source_days(ticks: DataFrame) -> DataFrame:
             rounded(F.min(price)).alias("low_price"),
             rounded(F.max_by(price, F.when(price.isNotNull(), order))).alias("close_price"),
         )
+        .drop("day_start")
     )
 
 
@@ -59,7 +68,7 @@ def opening_prices(ticks: DataFrame) -> DataFrame:
 
 def _daily_medians(openings: DataFrame) -> DataFrame:
     """The exact median of ``first_price`` per date, without gathering a date in one task."""
-    quotes = openings.select("date", "first_price", F.lit(1).alias("quotes"))
+    quotes = openings.withColumn("quotes", F.lit(1))
     ranked = running_totals(quotes, "first_price", ["date"], sums=["quotes"])
     half = F.col("quotes_overall") / 2
     middle = ranked.where(half.between(F.zeroifnull("quotes_below"), F.col("quotes_through")))
@@ -93,7 +102,7 @@ def intraday_breakeven_exposure(ledger: DataFrame, ticks: DataFrame) -> DataFram
     """
     quotes = priced_ticks(ticks)
     levels = quotes.dropDuplicates(["tick_id"]).select(
-        "date", F.col("btc_price_usd").alias("price"), F.lit(1).alias("ticks"), "timestamp_ms"
+        *QUOTE_ORDER, "date", F.col("btc_price_usd").alias("price"), F.lit(1).alias("ticks")
     )
     booked = (
         ledger.where(F.col("breakeven_btc_price").isNotNull())

@@ -192,7 +192,7 @@ def feeds_to_kpis(
     master = read_collected_master(spark, out.folder)
     if phase == "collect":
         return master
-    return out.json("kpi_summary", summaries.kpi_summary(master, RUN))
+    return out.json("run_kpis", summaries.kpi_summary(master, RUN))
 
 
 def analyze_collected_runs(

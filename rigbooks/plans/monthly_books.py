@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigbooks.operators import restatements
-from rigbooks.sources.files import Outputs
 from rigbooks.sources.keyed_table import KeyedTable
 
 
@@ -28,9 +27,8 @@ class MonthlyBooks:
     batch touches are summed again from their days, and the days of all others are not read.
     """
 
-    def __init__(self, out: Outputs) -> None:
-        schema, key = restatements.MONTH_SCHEMA, restatements.FLEET_MONTH
-        self.table = KeyedTable(out.spark, out.path("monthly_totals"), schema, key)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = KeyedTable(spark, folder, restatements.MONTH_SCHEMA, restatements.FLEET_MONTH)
 
     def merge(
         self,

@@ -68,7 +68,8 @@ def ledger_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Merge uploads into a stored copy of the ledger, which holds each day's latest version."""
     out = Outputs(spark, out_dir)
     booked = ledger.booked_versions(read_ledger(spark, data_dir))
-    target = KeyedTable(spark, out.path("ledger"), booked.schema, FLEET_DAY, ledger.VERSION_ORDER)
+    folder = out.path("merged_ledger")
+    target = KeyedTable(spark, folder, booked.schema, FLEET_DAY, ledger.VERSION_ORDER)
 
     def copy_ledger() -> None:
         if target.is_new():
@@ -89,7 +90,8 @@ def price_history_upsert(
     ``origin`` compares with the history as it was given, so merging again does not change it.
     """
     history = read_table(spark, data_dir, "price_history").withColumn("origin", F.lit("kept"))
-    target = KeyedTable(spark, Outputs(spark, out_dir).path("prices"), history.schema, ["date"])
+    folder = Outputs(spark, out_dir).path("merged_prices")
+    target = KeyedTable(spark, folder, history.schema, ["date"])
     if target.is_new():
         target.replace(history, "history")
     opening = ticks.opening_prices(read_table(spark, data_dir, "price_ticks"))
@@ -107,7 +109,7 @@ def monthly_totals_refresh(
     was merged, it is therefore merged once more, and so are the years after it.
     """
     entries = read_ledger(spark, data_dir)
-    books = MonthlyBooks(Outputs(spark, out_dir))
+    books = MonthlyBooks(spark, Outputs(spark, out_dir).path("monthly_totals"))
     batches = entries.groupBy(F.year("received_at")).agg(F.count("*"), booked_months())
     rows_so_far = 0
     for year, rows, months in sorted(batches.collect()):

@@ -38,8 +38,8 @@ def stream_fleet_kpis(
     """Keep each fleet's headline figures current while restated days replace earlier ones."""
     out = Outputs(spark, out_dir)
     entries = stream_table(spark, data_dir, "daily_ledger", files_per_batch).select(*DAY_COLUMNS)
-    days = KeyedTable(spark, out.path("days"), entries.schema, FLEET_DAY, ARRIVAL_ORDER)
-    books = MonthlyBooks(out)
+    days = KeyedTable(spark, out.path("fleet_days"), entries.schema, FLEET_DAY, ARRIVAL_ORDER)
+    books = MonthlyBooks(spark, out.path("fleet_months"))
     schema = headline_figures(books.table.read()).schema
     kpis = KeyedTable(spark, out.path("fleet_kpis"), schema, FLEET)
 

@@ -23,10 +23,15 @@ def stream_daily_prices(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    open_days: int | None = None,
 ) -> DataFrame:
-    """Keep each source's daily first price, range and close up to date."""
+    """Keep each source's daily first price, range and close up to date.
+
+    No tick is too late, unless ``open_days`` closes old days in order to bound the state.
+    """
     out = Outputs(spark, out_dir)
-    days = ticks.source_days(stream_table(spark, data_dir, "price_ticks", files_per_batch))
+    quotes = stream_table(spark, data_dir, "price_ticks", files_per_batch)
+    days = ticks.source_days(quotes, open_days)
     table = KeyedTable(spark, out.path("source_days"), days.schema, ["source_id", "date"])
     catch_up(out, source_days=upserting(days, table))
     return table.read()

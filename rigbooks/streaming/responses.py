@@ -12,8 +12,8 @@ from rigbooks.sources.tables import stream_table
 from rigbooks.streaming.runner import appending, catch_up, upserting
 
 
-def _parsed(landing: DataFrame, *only_feeds: str) -> DataFrame:
-    wanted = responses.of_feeds(landing, *only_feeds)
+def _parsed(landing: DataFrame, feed: str) -> DataFrame:
+    wanted = responses.of_feeds(landing, feed)
     return responses.parse_responses(responses.distinct_responses(wanted))
 
 
@@ -46,7 +46,7 @@ def stream_network_alignment(
     """Match each run's hashrate and difficulty by day, whichever response lands first."""
     out = Outputs(spark, out_dir)
     landing = stream_table(spark, data_dir, "feed_responses", files_per_batch)
-    points = responses.feed_points(_parsed(landing, *responses.NETWORK_FEEDS))
-    readings = feeds.align_network(points)
+    metrics = (responses.feed_points(_parsed(landing, feed)) for feed in responses.NETWORK_FEEDS)
+    readings = feeds.align_network(*metrics)
     catch_up(out, network_readings=appending(readings, out.path("network_readings")))
     return spark.read.schema(readings.schema).parquet(out.path("network_readings"))

@@ -9,13 +9,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from rigbooks.cluster.distribution import SHUFFLE_WIDTH_SETTING, shuffle_width
 from rigbooks.sources.files import Outputs
 from rigbooks.sources.keyed_table import KeyedTable
 
 BatchHandler = Callable[[DataFrame, str], None]
 
-# Results must be exact however late a row comes, so state is never dropped. RocksDB keeps it on
-# disk instead of on the heap, and checkpoints only what a batch changed.
+# Results must be exact however late a row comes, so state grows large. RocksDB keeps it on disk
+# instead of on the heap, and checkpoints only what a batch changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,12 +27,13 @@ _SETTINGS_LOCK = threading.Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in state settings that the session leaves open. A stream copies them as it starts."""
     with _SETTINGS_LOCK:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        wanted = {**_STATE_SETTINGS, SHUFFLE_WIDTH_SETTING: str(shuffle_width(spark))}
+        unset = [name for name in wanted if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, wanted[name])
         try:
             yield
         finally:
@@ -79,7 +81,7 @@ def catch_up(out: Outputs, **streams: DataStreamWriter) -> None:
     """
     queries = []
     try:
-        with _state_on_disk(out.spark):
+        with _state_settings(out.spark):
             for name, stream in streams.items():
                 resumable = stream.option("checkpointLocation", out.path("checkpoints", name))
                 queries.append(resumable.trigger(availableNow=True).start())

@@ -182,16 +182,16 @@ def test_uploads_merge_the_same_in_any_order_after_a_crash_and_twice(spark, tmp_
     arrivals = zip(in_parts(tables["daily_ledger"], 2), in_parts(tables["ledger_uploads"], 2))
     for booked, files in arrivals:
         data_dir = write_tables(tmp_path / "in", daily_ledger=booked, ledger_uploads=files)
-        with crashing("ledger", commit=2):
+        with crashing("merged_ledger", commit=2):
             upkeep.ledger_upsert(spark, data_dir, tmp_path)
     merged = upkeep.ledger_upsert(spark, data_dir, tmp_path)
     assert_matches_sql(merged, data_dir, upkeep_sql.MERGED_LEDGER)
-    last_commits = map(str, sorted((tmp_path / "ledger").iterdir())[4:])
+    last_commits = map(str, sorted((tmp_path / "merged_ledger").iterdir())[4:])
     assert spark.read.parquet(*last_commits).isEmpty()
 
 
 def test_the_price_history_survives_a_crash_and_a_second_merge(spark, awkward_dir, tmp_path):
-    with crashing("prices"):
+    with crashing("merged_prices"):
         upkeep.price_history_upsert(spark, awkward_dir, tmp_path)
     for _ in range(2):
         merged = upkeep.price_history_upsert(spark, awkward_dir, tmp_path)

@@ -1,5 +1,7 @@
 """Streams over several batches, with a crash at the worst moment and more files after it."""
 
+import itertools
+
 import pytest
 
 from rigbooks.streaming import ledger, prices, responses, results_sql
@@ -9,6 +11,7 @@ from tests.support import (
     crashing,
     day,
     entries,
+    epoch_ms,
     in_parts,
     run_sql,
     settings,
@@ -22,7 +25,7 @@ STREAMS = [
     (prices.stream_daily_prices, "price_ticks", results_sql.SOURCE_DAYS, "source_days"),
     (prices.stream_fleet_profit, "price_ticks", results_sql.LIVE_FLEET_PROFIT, "latest_prices"),
     (responses.stream_candle_days, "feed_responses", results_sql.CANDLE_DAYS, "candle_days"),
-    (ledger.stream_fleet_kpis, "daily_ledger", results_sql.FLEET_KPIS, "monthly_totals"),
+    (ledger.stream_fleet_kpis, "daily_ledger", results_sql.FLEET_KPIS, "fleet_months"),
     (ledger.stream_moving_averages, "daily_ledger", results_sql.OPERATOR_AVERAGES, "operator_days"),
 ]
 
@@ -47,6 +50,17 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, tmp_path, job, sourc
     assert_matches_sql(job(spark, data_dir, tmp_path, files_per_batch=1), data_dir, expected)
 
 
+@pytest.mark.parametrize("open_days, counts", [(None, [2, 2, 2]), (3, [1, 2, 2])])
+def test_late_ticks_count_unless_their_day_has_been_closed(spark, tmp_path, open_days, counts):
+    tick_ids = itertools.count()
+    for days in ([6, 7, 10], [10], [6, 7]):
+        times = (epoch_ms(f"2028-01-{number:02d}T12:00") for number in days)
+        quotes = [{"tick_id": next(tick_ids), "source_id": 1, "timestamp_ms": at} for at in times]
+        data_dir = write_tables(tmp_path / "in", price_ticks=quotes)
+    result = prices.stream_daily_prices(spark, data_dir, files_per_batch=1, open_days=open_days)
+    assert [count for _, count in tuples(result, "date", "ticks")] == counts
+
+
 def test_unmatched_network_points_wait_through_restarts(spark, tmp_path):
     for part in in_parts(awkward_tables()["feed_responses"], 3):
         data_dir = write_tables(tmp_path / "in", feed_responses=part)
