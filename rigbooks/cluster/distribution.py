@@ -35,15 +35,8 @@ def _bytes_beyond_slot(field: StructField) -> Column | None:
     return None
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Store and measure the smaller side of a join, and broadcast it only if it proves small.
-
-    A larger one is joined by sort-merge. Storing it matters then too: adaptive execution splits
-    a hot key only if both sides come straight from a shuffle, which an aggregate that is joined
-    back on its own grouping key does not.
-
-    The columns must be scalars, text or arrays of scalars.
-    """
+def measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Store rows of scalars, text and flat arrays, and tell whether they may be broadcast."""
     size = F.count("*") * (_WORD_BYTES * (len(rows.columns) + 1))
     for extra in map(_bytes_beyond_slot, rows.schema):
         if extra is not None:
@@ -51,7 +44,53 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     measured = Observation()
     stored = checkpoint(rows.observe(measured, size.alias("bytes")))
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(stored) if measured.get["bytes"] <= limit else stored.hint("merge")
+    return stored, measured.get["bytes"] <= limit
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join for broadcast if it proves small, and else for sort-merge.
+
+    This suits a larger side with evenly spread keys. Where one may be hot, use :func:`look_up`.
+    """
+    stored, is_small = measure(rows)
+    return F.broadcast(stored) if is_small else stored.hint("merge")
+
+
+def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
+    """The keys that would fill more than one task, and the number of ``salts`` that each needs.
+
+    There are fewer such keys than tasks, however large the data.
+    """
+    counts = checkpoint(rows.groupBy(key).count())
+    rows_per_task = counts.agg(F.sum("count")).scalar() / shuffle_width(rows.sparkSession)
+    needs = counts.withColumn("salts", F.ceil(F.col("count") / rows_per_task)).drop("count")
+    return as_lookup(needs.where(F.col("salts") > 1))
+
+
+def look_up(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which any share may have the same key, with a table of few rows per key.
+
+    A lookup that proves small is broadcast. Otherwise the rows of hot keys are salted by their
+    ``row_id``, and only those keys' lookup rows are copied. Adaptive execution would not do: it
+    leaves a hot key whole whenever the next step groups by that key too.
+    """
+    stored, is_small = measure(lookup)
+    on = list(on)
+    if is_small:
+        return rows.join(F.broadcast(stored), on, how)
+    key = F.xxhash64(*on).alias("hashed_key")
+    hot = _hot_keys(rows, key)
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", key).join(hot, "hashed_key", "left")
+        return marked.select(*side.columns, salt.alias("join_salt"))
+
+    spread_rows = salted(rows, F.pmod(F.xxhash64(*row_id), salts))
+    copies = salted(stored, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread_rows.join(copies.hint("merge"), [*on, "join_salt"], how).drop("join_salt")
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rigbooks.cluster.distribution import as_lookup, shuffle_width
+from rigbooks.cluster.distribution import look_up, shuffle_width
 from rigbooks.cluster.folders import checkpoint
 
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -111,7 +111,7 @@ def running_totals(
         steps[f"{name}_before"] = fold.aggregate(name).over(within.rowsBetween(*_BEFORE))
         results |= _accumulated(name, fold, within)
     return (
-        sliced.join(as_lookup(_slice_totals(sliced, by, folds)), [*by, "slice"])
+        look_up(sliced, _slice_totals(sliced, by, folds), [*by, "slice"], rows.columns)
         .withColumn("salt", salt)
         .withColumns(steps)
         .withColumns(results)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigbooks.cluster.distribution import across_calendar
+from rigbooks.cluster.distribution import across_calendar, look_up
 from rigbooks.functions.mining import WATTS_PER_MEGAWATT, block_reward, expected_blocks
 from rigbooks.functions.numeric import flag, percent, percent_above, rounded
 from rigbooks.functions.periods import calendar_labels
@@ -117,6 +117,6 @@ def run_fact(
     terms: Terms = STANDARD,
 ) -> DataFrame:
     """The master rows of every collection run: its fleet's totals in the market it downloaded."""
-    valued = runs.select("request_id", "fleet_id").join(totals, "fleet_id")
-    days = prices.join(network, ["request_id", "date"]).join(valued, "request_id")
+    valued = look_up(runs.select("request_id", "fleet_id"), totals, FLEET, ["request_id"])
+    days = look_up(prices.join(network, ["request_id", "date"]), valued, ["request_id"], ["date"])
     return book_days(days, ["request_id", "fleet_id"], terms)

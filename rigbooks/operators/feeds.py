@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.distribution import look_up
 from rigbooks.functions.numeric import exact_total, rounded, whole_number
 from rigbooks.sources.responses import (
     CANDLES,
@@ -38,9 +39,14 @@ def date_ranges(runs: DataFrame) -> DataFrame:
     )
 
 
-def points_in_range(parsed: DataFrame, runs: DataFrame, *feeds: str) -> DataFrame:
+def responses_of(runs: DataFrame, parsed: DataFrame, *feeds: str) -> DataFrame:
+    """What the runs got from the named feeds, each response with its run's range."""
+    return look_up(of_feeds(parsed, *feeds), date_ranges(runs), ["request_id"], ["feed", "page"])
+
+
+def points_in_range(runs: DataFrame, parsed: DataFrame, *feeds: str) -> DataFrame:
     """The points of the named feeds that fall within the range of one of the runs."""
-    points = feed_points(of_feeds(parsed, *feeds).join(date_ranges(runs), "request_id"))
+    points = feed_points(responses_of(runs, parsed, *feeds))
     in_range = F.col("date").between(F.col("start_date"), F.col("end_date"))
     return points.where(in_range).drop("start_date", "end_date")
 
@@ -156,7 +162,7 @@ def candle_prices(runs: DataFrame, parsed: DataFrame) -> DataFrame:
     """Daily prices from candles within each run's range. One bad page voids its whole run."""
     bad_pages = of_feeds(parsed, CANDLES).where(F.col("reason").isNotNull())
     whole_runs = runs.join(bad_pages.select("request_id").distinct(), "request_id", "left_anti")
-    return candle_days(points_in_range(parsed, whole_runs, CANDLES)).drop("candles")
+    return candle_days(points_in_range(whole_runs, parsed, CANDLES)).drop("candles")
 
 
 def prices_by_source(status: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -164,8 +170,8 @@ def prices_by_source(status: DataFrame, parsed: DataFrame) -> DataFrame:
     priced = status.where(~F.col("outcome").isin(*PRICE_FAILURES))
     on_primary = priced.where(F.col("source") == MARKET_CHART)
     on_candles = priced.where(F.col("source") == CANDLES)
-    primary = primary_prices(parsed.join(on_primary, "request_id", "left_semi"))
-    fallback = candle_days(points_in_range(parsed, on_candles, CANDLES)).drop("candles")
+    primary = primary_prices(responses_of(on_primary, parsed, MARKET_CHART))
+    fallback = candle_days(points_in_range(on_candles, parsed, CANDLES)).drop("candles")
     return primary.withColumn("source", F.lit(MARKET_CHART)).unionByName(
         fallback.withColumn("source", F.lit(CANDLES))
     )
@@ -186,7 +192,7 @@ def align_network(hashrate: DataFrame, difficulty: DataFrame) -> DataFrame:
 
 def network_readings(runs: DataFrame, parsed: DataFrame) -> DataFrame:
     """The complete network readings within each run's range."""
-    hashrate, difficulty = (points_in_range(parsed, runs, feed) for feed in NETWORK_FEEDS)
+    hashrate, difficulty = (points_in_range(runs, parsed, feed) for feed in NETWORK_FEEDS)
     # Spark sizes exploded points as if they were still one row each, and might broadcast them.
     return align_network(hashrate.hint("merge"), difficulty)
 
@@ -194,7 +200,7 @@ def network_readings(runs: DataFrame, parsed: DataFrame) -> DataFrame:
 def network_gaps(runs: DataFrame, parsed: DataFrame) -> DataFrame:
     """The days that do not have exactly one value of each network metric, and what is wrong."""
     known = F.col("value").isNotNull()
-    points = points_in_range(parsed, runs, *NETWORK_FEEDS)
+    points = points_in_range(runs, parsed, *NETWORK_FEEDS)
     days = points.groupBy(*RUN_DAY).agg(
         F.count_if(known & (F.col("feed") == HASHRATE)).alias("hashrate_points"),
         F.count_if(known & (F.col("feed") == DIFFICULTY)).alias("difficulty_points"),

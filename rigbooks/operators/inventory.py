@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigbooks.cluster.distribution import as_lookup, first_rows, spread
+from rigbooks.cluster.distribution import first_rows, look_up, spread
 from rigbooks.functions.mining import WATTS_PER_MEGAWATT, daily_kwh
 from rigbooks.functions.numeric import all_positive, exact_mean, exact_total, percent, rounded
 from rigbooks.terms import FLEET
@@ -111,11 +111,11 @@ def expand_fleet(plans: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def with_rating(miners: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add the ``listed_model`` that a machine's model :func:`loosely` matches, and its rating."""
-    spellings = catalogue.withColumn("loose_model", loosely("model"))
-    ratings = first_rows(spellings, ["loose_model"], ["model"])
-    return miners.withColumn("loose_model", loosely("model")).join(
-        as_lookup(ratings.withColumnRenamed("model", "listed_model")), "loose_model", "left"
-    )
+    listed = catalogue.withColumnRenamed("model", "listed_model")
+    spellings = listed.withColumn("loose_model", loosely("listed_model"))
+    ratings = first_rows(spellings, ["loose_model"], ["listed_model"])
+    machines = miners.withColumn("loose_model", loosely("model"))
+    return look_up(machines, ratings, ["loose_model"], ["fleet_id", "miner_id"], "left")
 
 
 def inventory_audit(miners: DataFrame, catalogue: DataFrame) -> DataFrame:

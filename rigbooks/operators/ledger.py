@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigbooks.cluster.distribution import as_lookup, first_rows, top_rows
+from rigbooks.cluster.distribution import first_rows, look_up, top_rows
 from rigbooks.functions.numeric import exact_total, flag, rounded
 from rigbooks.functions.periods import year_and_month
 from rigbooks.operators.daily_model import summed_costs
@@ -121,7 +121,7 @@ def _repeated_days(ledger: DataFrame) -> DataFrame:
         .where(F.col("entries") > 1)
     )
     return (
-        ledger.join(as_lookup(repeated), list(FLEET_DAY))
+        look_up(ledger, repeated, FLEET_DAY, ["entry_id"])
         .where(F.col("entry_id") > F.col("first_entry"))
         .select("entry_id", *FLEET_DAY, _finding("repeated_day").alias("finding"))
     )

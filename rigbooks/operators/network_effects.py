@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigbooks.cluster.distribution import as_lookup, first_rows, side_by_side
+from rigbooks.cluster.distribution import first_rows, look_up, side_by_side
 from rigbooks.cluster.running import with_slice
 from rigbooks.functions import measures
 from rigbooks.functions.numeric import (
@@ -57,22 +57,22 @@ def difficulty_impact(
         *(earliest[column].alias(f"base_{column}") for column in _INDEXES.values())
     )
     indexes = {name: rounded(percent(of, f"base_{of}")) for name, of in _INDEXES.items()}
-    return (
-        side_by_side(ledger, as_lookup(bases) if keys else bases, keys)
-        .withColumns(indexes)
-        .select(
-            *row_id,
-            *keys,
-            "date",
-            "btc_price_usd",
-            "difficulty",
-            "network_hashrate_ths",
-            *indexes,
-            rounded(F.col("revenue_index") - F.col("revenue_vs_price")).alias("difficulty_drag"),
-            rounded(F.try_divide("btc_mined_daily", "fleet_hashrate_ths"), 10).alias("btc_per_ths"),
-            "btc_mined_daily",
-            "daily_revenue_usd",
-        )
+    if keys:
+        based = look_up(ledger, bases, keys, ["date", *row_id])
+    else:
+        based = side_by_side(ledger, bases, keys)
+    return based.withColumns(indexes).select(
+        *row_id,
+        *keys,
+        "date",
+        "btc_price_usd",
+        "difficulty",
+        "network_hashrate_ths",
+        *indexes,
+        rounded(F.col("revenue_index") - F.col("revenue_vs_price")).alias("difficulty_drag"),
+        rounded(F.try_divide("btc_mined_daily", "fleet_hashrate_ths"), 10).alias("btc_per_ths"),
+        "btc_mined_daily",
+        "daily_revenue_usd",
     )
 
 
@@ -205,7 +205,7 @@ def reward_schedule_revenue(
         "booked_revenue": F.when(reward.isNotNull(), F.col("booked")),
     }
     return (
-        spans.join(as_lookup(_span_rewards(schedules, cuts)), "span")
+        look_up(spans, _span_rewards(schedules, cuts), ["span"], [*keys, "span"])
         .withColumns(amounts)
         .groupBy(*keys, "schedule")
         .agg(

@@ -40,9 +40,20 @@ def price_profit_correlation(ledger: DataFrame, keys: Sequence[str] = FLEET) ->
 
 def _fit(points: DataFrame, group: Sequence[str]) -> DataFrame:
     """The best ``line`` through the weighted points of each group. Groups must be bounded."""
-    listed = F.sort_array(F.collect_list(F.struct("price", "profit", "weight")))
-    line = median_line("points.price", "points.profit", "points.weight")
-    return points.groupBy(*group).agg(listed.alias("points")).select(*group, line.alias("line"))
+    listed = points.groupBy(*group).agg(
+        F.sort_array(F.collect_list(F.struct("price", "profit", "weight"))).alias("points")
+    )
+    return listed.withColumn("line", median_line("points.price", "points.profit", "points.weight"))
+
+
+def _fit_small(points: DataFrame, group: Sequence[str]) -> DataFrame:
+    lines = _fit(points.withColumn("weight", F.lit(1.0)), group)
+    return lines.where(F.array_min("points.price") < F.array_max("points.price")).select(
+        *group,
+        F.size("points").cast("bigint").alias("observations"),
+        "line",
+        F.col("line.error").alias("abs_error"),
+    )
 
 
 def _residual(intercept: Column, slope: Column) -> Column:
@@ -76,7 +87,8 @@ def _fit_large(points: DataFrame, groups: DataFrame, group: Sequence[str]) -> li
     points = checkpoint(points.join(groups, group, "left_semi"))
     finished = []
     for _ in range(_MAX_PASSES):
-        lines = as_lookup(_fit(_cell_means(points.join(groups, group), group), group))
+        cells = _cell_means(points.join(groups, group), group)
+        lines = as_lookup(_fit(cells, group).drop("points"))
         error = F.sum(F.abs(_residual(F.col("line.intercept"), F.col("line.slope"))))
         errors = points.join(lines, group).groupBy(*group).agg(error.alias("abs_error"))
         scored = as_lookup(errors.join(lines, group).join(groups, group))
@@ -111,7 +123,7 @@ def robust_price_sensitivity(
         F.col("btc_price_usd").alias("price"),
         F.col("gross_profit_usd").alias("profit"),
     ).where((F.col("price") > 0) & F.col("profit").isNotNull())
-    groups = as_lookup(
+    oversized = as_lookup(
         points.groupBy(*group)
         .agg(
             F.count("*").alias("observations"),
@@ -120,13 +132,10 @@ def robust_price_sensitivity(
             F.array(F.regr_intercept("profit", "price")).alias("intercepts"),
             F.array(F.regr_slope("profit", "price")).alias("slopes"),
         )
-        .where(F.col("lowest_price") < F.col("highest_price"))
+        .where(F.col("observations") > direct_fit_rows)
     )
-    is_small = F.col("observations") <= direct_fit_rows
-    small_points = points.join(groups.where(is_small), group).withColumn("weight", F.lit(1.0))
-    small = _fit(small_points, [*group, "observations"])
-    small = small.withColumn("abs_error", F.col("line.error"))
-    large = _fit_large(points, groups.where(~is_small), group)
+    small = _fit_small(points.join(oversized, group, "left_anti"), group)
+    large = _fit_large(points, oversized.where("lowest_price < highest_price"), group)
     return reduce(DataFrame.unionByName, large, small).select(
         *group, "observations", "line.intercept", "line.slope", "abs_error"
     )

@@ -11,7 +11,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigbooks.cluster.distribution import as_lookup, spread
+from rigbooks.cluster.distribution import look_up, spread
+from rigbooks.cluster.folders import checkpoint
 from rigbooks.functions import measures
 from rigbooks.functions.numeric import (
     commercial_cents,
@@ -51,6 +52,7 @@ SCENARIO_FIGURES = (
 )
 
 _AVERAGE_DAY = (measures.avg_daily_btc, measures.avg_daily_kwh)
+_ALL_YEARS = "all"
 
 
 def average_days(
@@ -203,6 +205,10 @@ def scenario_bars(
     return figures.select(*keys, _listed(bars, "category", "bar_value"))
 
 
+def _year_slice(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit(_ALL_YEARS))
+
+
 def saved_scenario_results(
     scenarios: DataFrame, ledger: DataFrame, terms: Terms = STANDARD
 ) -> DataFrame:
@@ -211,21 +217,22 @@ def saved_scenario_results(
     The scenario figures follow the saved ``base_year``. ``profit_at_price`` is the point on the
     profit curve instead: it is over all years, and null unless a price was chosen.
     """
-    days = as_lookup(evaluate(ledger, _AVERAGE_DAY, ["fleet_id", "year"], totals_by=FLEET))
-    all_years = days.where(F.col("year").isNull()).drop("year")
-    chosen_year = days.withColumnRenamed("fleet_id", "booking_fleet")
-    settings = scenarios.withColumn("has_price", F.col("btc_price").isNotNull()).fillna(
+    slices = evaluate(ledger, _AVERAGE_DAY, ["fleet_id", "year"], totals_by=FLEET)
+    days = checkpoint(slices.withColumn("year", _year_slice("year")))
+
+    def evaluated(settings: DataFrame, year: Column) -> DataFrame:
+        sliced = settings.withColumn("year", year)
+        matched = look_up(sliced, days, ["fleet_id", "year"], ["scenario_id"], "left")
+        return with_scenario_figures(matched, terms)
+
+    saved = scenarios.withColumn("has_price", F.col("btc_price").isNotNull()).fillna(
         {"btc_price": DEFAULT_PRICE, "elec_rate_cents": DEFAULT_CENTS}
     )
-    on_curve = with_scenario_figures(settings.join(all_years, "fleet_id", "left"), terms).select(
+    on_curve = evaluated(saved, F.lit(_ALL_YEARS)).select(
         *scenarios.columns,
         F.when(F.col("has_price"), F.col("daily_profit")).alias("profit_at_price"),
     )
-    same_slice = [
-        F.col("fleet_id") == F.col("booking_fleet"),
-        F.col("base_year").eqNullSafe(F.col("year")),
-    ]
-    return with_scenario_figures(on_curve.join(chosen_year, same_slice, "left"), terms).select(
+    return evaluated(on_curve, _year_slice("base_year")).select(
         "scenario_id", "fleet_id", "scenario", *SCENARIO_FIGURES, "profit_at_price"
     )
 

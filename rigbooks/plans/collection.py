@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from rigbooks.cluster import folders
 from rigbooks.cluster.concurrency import run_together
-from rigbooks.cluster.distribution import as_lookup
 from rigbooks.operators import daily_model, feeds, inventory, summaries
 from rigbooks.operators.feeds import RUN_DAY
 from rigbooks.plans.analysis import Analyses
@@ -155,7 +154,7 @@ def collect_master_data(
     (successful, prices, network), totals, _ = run_together(
         spark,
         lambda: _publish_market(out, data_dir),
-        lambda: as_lookup(inventory.fleet_totals(fleet)),
+        lambda: folders.checkpoint(inventory.fleet_totals(fleet)),
         lambda: out.csv("fleet", fleet),
     )
     return out.csv("master", daily_model.run_fact(successful, totals, prices, network), RUN_DAY)

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.distribution import look_up
 from rigbooks.operators import restatements
 from rigbooks.sources.keyed_table import KeyedTable
+from rigbooks.terms import FLEET
 
 
 def _month() -> Column:
@@ -51,6 +53,7 @@ class MonthlyBooks:
         days = history.where((F.col("date") >= earliest) & _month().isin(list(months)))
         stored = self.table.read()
         if fleets is not None:
-            days, stored = (rows.join(fleets, "fleet_id", "left_semi") for rows in (days, stored))
+            days = look_up(days, fleets, FLEET, ["entry_id"], "left_semi")
+            stored = stored.join(fleets, "fleet_id", "left_semi")
         fresh = restatements.month_totals(restatements.standing_days(days))
         self.table.upsert(restatements.changed_months(stored, fresh), label)

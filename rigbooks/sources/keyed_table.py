@@ -72,10 +72,12 @@ class KeyedTable:
             rows = self._load(live)
         elif live[0].is_full:
             base, changes = self._load(live[:1]), self._load(live[1:])
-            contested = base.join(changes, self.key, "left_semi").unionByName(changes)
-            rows = base.join(changes, self.key, "left_anti").unionByName(self._standing(contested))
+            touched = changes.select(*self.key).distinct()
+            contested = base.join(touched, self.key, "left_semi").unionByName(changes)
+            untouched = base.join(touched, self.key, "left_anti")
+            rows = untouched.unionByName(self._highest(contested, _NUMBER))
         else:
-            rows = self._standing(self._load(live))
+            rows = self._highest(self._load(live), _NUMBER)
         return rows.select(*self._columns)
 
     def versions(self) -> DataFrame:
@@ -88,9 +90,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table. Keys may repeat only if there is a precedence."""
-        if self.precedence:
-            rows = first_rows(rows, self.key, [F.desc(name) for name in self.precedence])
-        self._commit(rows, label, is_full=True)
+        self._commit(self._highest(rows) if self.precedence else rows, label, is_full=True)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Insert or update rows, and return them as stored. Keys may repeat given a precedence.
@@ -105,11 +105,11 @@ class KeyedTable:
         return self.changes(label)
 
     def superseding(self, rows: DataFrame) -> DataFrame:
-        """The rows that are new to the table or take precedence over the stored version."""
+        """The highest of the rows of each key, if it is new or higher than the stored one."""
         rank = F.struct(*self.precedence)
         stored = self.read().select(*self.key, rank.alias("stored_rank"))
         wins = F.col("stored_rank").isNull() | (rank > F.col("stored_rank"))
-        return rows.join(stored, self.key, "left").where(wins).drop("stored_rank")
+        return self._highest(rows).join(stored, self.key, "left").where(wins).drop("stored_rank")
 
     @property
     def _columns(self) -> list[str]:
@@ -135,8 +135,8 @@ class KeyedTable:
             return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
 
-    def _standing(self, versions: DataFrame) -> DataFrame:
-        return first_rows(versions, self.key, [*map(F.desc, self.precedence), F.desc(_NUMBER)])
+    def _highest(self, versions: DataFrame, *tie_breakers: str) -> DataFrame:
+        return first_rows(versions, self.key, [*map(F.desc, (*self.precedence, *tie_breakers))])
 
     def _commit(self, rows: DataFrame, label: str, is_full: bool) -> None:
         number = self._commits[-1].number + 1 if self._commits else 1

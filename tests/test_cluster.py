@@ -9,10 +9,22 @@ from pyspark.sql import functions as F
 
 from rigbooks.cluster import folders
 from rigbooks.cluster.concurrency import run_together
-from rigbooks.cluster.distribution import BROADCAST_LIMIT_SETTING, as_lookup
+from rigbooks.cluster.distribution import BROADCAST_LIMIT_SETTING, as_lookup, look_up
 from rigbooks.cluster.running import running_totals
 from tests.support import final_plan, settings, tuples
 
+TINY_BROADCASTS = {BROADCAST_LIMIT_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+MANY_TASKS = {
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def largest_task(rows, column):
+    """The most values of a column that any one task produces."""
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count(column).alias("rows"))
+    return tasks.agg(F.max("rows")).first()[0]
+
 
 def skewed(spark, rows=30_000):
     """Rows of which a third share one key."""
@@ -60,17 +72,21 @@ def test_a_lookup_is_broadcast_only_while_its_bytes_are_within_the_limit(spark):
         assert "Broadcast" not in plan(1000)
 
 
-def test_a_hot_key_is_split_when_an_aggregate_is_too_large_to_broadcast(spark):
-    small_cluster = {
-        BROADCAST_LIMIT_SETTING: "0",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, how):
+    rows = skewed(spark, 3_000).withColumn("key", F.when(F.col("id") % 4 > 0, F.col("key")))
+    lookup = spark.range(400, 1_600).select((F.col("id") % 900).alias("key"), F.hex("id"))
+    with settings(spark, TINY_BROADCASTS):
+        assert tuples(look_up(rows, lookup, ["key"], ["id"], how)) == tuples(
+            rows.join(lookup, "key", how)
+        )
+
+
+def test_a_hot_key_is_spread_when_its_lookup_is_too_large_to_broadcast(spark):
     rows = skewed(spark)
-    with settings(spark, small_cluster):
-        joined = rows.join(as_lookup(rows.groupBy("key").count()), "key")
-        assert "SortMergeJoin(skew=true)" in final_plan(joined)
+    with settings(spark, TINY_BROADCASTS | MANY_TASKS):
+        joined = look_up(rows, rows.groupBy("key").count(), ["key"], ["id"])
+        assert largest_task(joined, "count") < 30_000 / 10
 
 
 @pytest.mark.parametrize("by", [[], ["group"]])
@@ -88,12 +104,8 @@ def test_running_totals_equal_those_of_a_plain_window(spark, by):
     assert tuples(sliced, "id", *plain) == tuples(rows.withColumns(plain), "id", *plain)
 
 
-def test_running_totals_spread_a_value_that_a_third_of_the_rows_share(spark):
-    many_tasks = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, many_tasks):
+@pytest.mark.parametrize("limits", [{}, TINY_BROADCASTS], ids=["broadcast", "salted"])
+def test_running_totals_spread_a_value_that_a_third_of_the_rows_share(spark, limits):
+    with settings(spark, limits | MANY_TASKS):
         totals = running_totals(skewed(spark), "key", sums=["id"])
-        tasks = totals.groupBy(F.spark_partition_id()).agg(F.count("id_through").alias("rows"))
-        assert tasks.agg(F.max("rows")).first()[0] < 30_000 / 10
+        assert largest_task(totals, "id_through") < 30_000 / 10
