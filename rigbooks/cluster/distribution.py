@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
@@ -125,6 +127,25 @@ def across_calendar(
     return rows.withColumn(on, calendar).withColumn(on, F.explode(on)).join(periods, on)
 
 
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row per key, where rows with the same key are copies. Works on streams too.
+
+    In a batch, Spark drops copies before the shuffle as well as after it. On a stream it sends
+    them all to one task, so there they are first thinned out within each Arrow batch.
+    """
+    key = list(key)
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    if rows.isStreaming:
+        rows = rows.mapInArrow(thin_out, rows.schema)
+    return rows.dropDuplicates(key)
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# This is the library's only code that runs in Python workers. Sent along by value, it spares
-# the executors from having the package installed.
+# Sent to the Python workers by value, this module spares them from having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_STEPS = 200

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rigbooks.cluster.distribution import first_rows, look_up, spread
 from rigbooks.functions.mining import WATTS_PER_MEGAWATT, daily_kwh
 from rigbooks.functions.numeric import all_positive, exact_mean, exact_total, percent, rounded
-from rigbooks.terms import FLEET
+from rigbooks.terms import FLEET, MACHINE
 
 # The readings of a healthy machine, in percent of its model's rating.
 HASHRATE_TOLERANCE = (93, 102)
@@ -115,7 +115,7 @@ def with_rating(miners: DataFrame, catalogue: DataFrame) -> DataFrame:
     spellings = listed.withColumn("loose_model", loosely("listed_model"))
     ratings = first_rows(spellings, ["loose_model"], ["listed_model"])
     machines = miners.withColumn("loose_model", loosely("model"))
-    return look_up(machines, ratings, ["loose_model"], ["fleet_id", "miner_id"], "left")
+    return look_up(machines, ratings, ["loose_model"], MACHINE, "left")
 
 
 def inventory_audit(miners: DataFrame, catalogue: DataFrame) -> DataFrame:

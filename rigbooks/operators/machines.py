@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigbooks.cluster.distribution import across_calendar, as_lookup, spread
+from rigbooks.cluster.distribution import across_calendar, as_lookup, look_up, spread
 from rigbooks.cluster.folders import checkpoint
 from rigbooks.cluster.running import running_totals
 from rigbooks.functions.arrays import array_total, count_leading
@@ -27,7 +27,7 @@ from rigbooks.operators.market import (
     latest_net_yield,
     numbered,
 )
-from rigbooks.terms import FLEET, STANDARD, Terms
+from rigbooks.terms import FLEET, MACHINE, STANDARD, Terms
 
 
 def _profit(net_yield: Column, days: Column | int = 1) -> Column:
@@ -155,8 +155,8 @@ def miner_profitability(miners: DataFrame, market: DataFrame) -> DataFrame:
         _with_start(working_machines(miners), market)
         .withColumn("first_day", F.get("dates", "start"))
         .withColumn("month_start", F.trunc("first_day", "month"))
-        .join(as_lookup(_outlook_by_month(market)), "month_start", "left")
     )
+    machines = look_up(machines, _outlook_by_month(market), ["month_start"], MACHINE, "left")
 
     def pays(net_yield: Column) -> Column:
         return _profit(net_yield) > 0

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rigbooks.cluster.distribution import as_lookup, first_rows
+from rigbooks.cluster.distribution import drop_copies, first_rows, look_up
 from rigbooks.cluster.folders import checkpoint
 from rigbooks.cluster.running import running_totals
 from rigbooks.functions.numeric import rounded, whole_number
 from rigbooks.functions.periods import MS_PER_DAY, utc_date
+from rigbooks.terms import FLEET_DAY
 
 QUOTE_ORDER = ("timestamp_ms", "tick_id")
 
@@ -36,7 +37,7 @@ def source_days(ticks: DataFrame, open_days: int | None = None) -> DataFrame:
         quotes = quotes.withWatermark("day_start", f"{open_days + 1} days")
     price, order = F.col("btc_price_usd"), F.struct(*QUOTE_ORDER)
     return (
-        quotes.dropDuplicates(["tick_id", "day_start"])
+        drop_copies(quotes.drop("received_at"), ["tick_id", "day_start"])
         .groupBy("source_id", "date", "day_start")
         .agg(
             F.count("*").alias("ticks"),
@@ -85,7 +86,7 @@ def price_feed_reconciliation(ticks: DataFrame, history: DataFrame) -> DataFrame
         first_ticks.select("source_id", "date", F.col("btc_price_usd").alias("first_price"))
     )
     yardsticks = _daily_medians(openings).join(history, "date", "left")
-    return openings.join(as_lookup(yardsticks), "date").select(
+    return look_up(openings, yardsticks, ["date"], ["source_id"]).select(
         *openings.columns,
         "sources",
         "median_price",
@@ -101,14 +102,12 @@ def intraday_breakeven_exposure(ledger: DataFrame, ticks: DataFrame) -> DataFram
     booked day reads its answer off the running totals of the quotes before it.
     """
     quotes = priced_ticks(ticks)
-    levels = quotes.dropDuplicates(["tick_id"]).select(
+    levels = drop_copies(quotes, ["tick_id"]).select(
         *QUOTE_ORDER, "date", F.col("btc_price_usd").alias("price"), F.lit(1).alias("ticks")
     )
-    booked = (
-        ledger.where(F.col("breakeven_btc_price").isNotNull())
-        .join(as_lookup(quotes.select("date").distinct()), "date", "left_semi")
-        .select("entry_id", "fleet_id", "date", F.col("breakeven_btc_price").alias("price"))
-    )
+    limits = ledger.select("entry_id", *FLEET_DAY, F.col("breakeven_btc_price").alias("price"))
+    quoted_days = quotes.select("date").distinct()
+    booked = look_up(limits.dropna(subset="price"), quoted_days, ["date"], ["entry_id"])
     merged = levels.unionByName(booked, allowMissingColumns=True)
     totals = running_totals(merged, "price", ["date"], sums=["ticks"], minima=["timestamp_ms"])
     return totals.where(F.col("entry_id").isNotNull()).select(

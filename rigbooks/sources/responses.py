@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.distribution import drop_copies
 from rigbooks.functions.numeric import parse_number
 from rigbooks.functions.periods import utc_date
 
@@ -50,7 +51,7 @@ def of_feeds(rows: DataFrame, *feeds: str) -> DataFrame:
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Keep one copy of each response that was delivered more than once."""
-    return responses.dropDuplicates(["request_id", "feed", "page"])
+    return drop_copies(responses.drop("received_at"), ["request_id", "feed", "page"])
 
 
 def _document() -> Column:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+# The columns that identify a fleet, one of its machines and one of its days.
 FLEET = ("fleet_id",)
+MACHINE = ("fleet_id", "miner_id")
 FLEET_DAY = ("fleet_id", "date")
 
 DAYS_PER_YEAR = 365

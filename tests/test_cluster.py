@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from rigbooks.cluster import folders
 from rigbooks.cluster.concurrency import run_together
-from rigbooks.cluster.distribution import BROADCAST_LIMIT_SETTING, as_lookup, look_up
+from rigbooks.cluster.distribution import BROADCAST_LIMIT_SETTING, as_lookup, drop_copies, look_up
 from rigbooks.cluster.running import running_totals
-from tests.support import final_plan, settings, tuples
+from rigbooks.sources.tables import stream_table
+from tests.support import final_plan, settings, tuples, write_tables
 
 TINY_BROADCASTS = {BROADCAST_LIMIT_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_TASKS = {
@@ -89,6 +90,16 @@ def test_a_hot_key_is_spread_when_its_lookup_is_too_large_to_broadcast(spark):
         assert largest_task(joined, "count") < 30_000 / 10
 
 
+def test_a_stream_thins_out_copies_before_it_shuffles_them(spark, tmp_path):
+    data_dir = write_tables(tmp_path, price_ticks=[{"tick_id": n % 3} for n in range(3_000)])
+    ticks = drop_copies(stream_table(spark, data_dir, "price_ticks"), ["tick_id"])
+    writer = ticks.writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "progress"))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (3, 0)
+
+
 @pytest.mark.parametrize("by", [[], ["group"]])
 def test_running_totals_equal_those_of_a_plain_window(spark, by):
     amount = F.when(F.col("id") % 5 > 0, F.col("id") * 31 % 97)
