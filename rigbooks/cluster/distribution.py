@@ -37,7 +37,7 @@ def _bytes_beyond_slot(field: StructField) -> Column | None:
     return None
 
 
-def measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Store rows of scalars, text and flat arrays, and tell whether they may be broadcast."""
     size = F.count("*") * (_WORD_BYTES * (len(rows.columns) + 1))
     for extra in map(_bytes_beyond_slot, rows.schema):
@@ -54,7 +54,7 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
     This suits a larger side with evenly spread keys. Where one may be hot, use :func:`look_up`.
     """
-    stored, is_small = measure(rows)
+    stored, is_small = _measured(rows)
     return F.broadcast(stored) if is_small else stored.hint("merge")
 
 
@@ -78,7 +78,7 @@ def look_up(
     ``row_id``, and only those keys' lookup rows are copied. Adaptive execution would not do: it
     leaves a hot key whole whenever the next step groups by that key too.
     """
-    stored, is_small = measure(lookup)
+    stored, is_small = _measured(lookup)
     on = list(on)
     if is_small:
         return rows.join(F.broadcast(stored), on, how)

@@ -1,6 +1,7 @@
 """The straight line with the least weighted absolute error, as a function of array columns."""
 
 import sys
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,15 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_STEPS = 200
+_TOLERANCE = 1e-9
+
+
+class _Tangent(NamedTuple):
+    """A lower bound on the error as a linear function of the slope, exact at one slope."""
+
+    height: float
+    gradient: float
+    median_residual: float
 
 
 def fit_median_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float, float]:
@@ -25,30 +35,30 @@ def fit_median_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[f
     x = x - centre
     half = weight.sum() / 2
 
-    def tangent(residual: np.ndarray) -> tuple[float, float, float]:
+    def tangent_at(residual: np.ndarray) -> _Tangent:
         order = np.argsort(residual)
-        through = np.cumsum(weight[order])
-        pull = 2 * np.clip(through - half, 0, weight[order]) - weight[order]
-        return pull @ y[order], -(pull @ x[order]), residual[order[np.searchsorted(through, half)]]
+        weight_so_far = np.cumsum(weight[order])
+        signed_weight = 2 * np.clip(weight_so_far - half, 0, weight[order]) - weight[order]
+        median = residual[order[np.searchsorted(weight_so_far, half)]]
+        return _Tangent(signed_weight @ y[order], -(signed_weight @ x[order]), median)
 
-    falling, rising = tangent(x)[:2], tangent(-x)[:2]
-    best = None
+    # At slopes of minus and plus infinity, x alone orders the residuals.
+    falling, rising = tangent_at(x), tangent_at(-x)
+    lines = []
     for _ in range(_MAX_STEPS):
-        opening = rising[1] - falling[1]
-        slope = (falling[0] - rising[0]) / opening if opening > 0 else 0.0
+        opening = rising.gradient - falling.gradient
+        slope = (falling.height - rising.height) / opening if opening > 0 else 0.0
         residual = y - slope * x
-        height, gradient, median = tangent(residual)
-        error = weight @ np.abs(residual - median)
-        if best is None or error < best[2]:
-            best = (median - slope * centre, slope, error)
-        lower_bound = falling[0] + falling[1] * slope
-        if not error - lower_bound > 1e-9 * (1 + error):
+        tangent = tangent_at(residual)
+        error = weight @ np.abs(residual - tangent.median_residual)
+        lines.append((tangent.median_residual - slope * centre, slope, error))
+        if error - (falling.height + falling.gradient * slope) <= _TOLERANCE * (1 + error):
             break
-        if gradient < 0:
-            falling = (height, gradient)
+        if tangent.gradient < 0:
+            falling = tangent
         else:
-            rising = (height, gradient)
-    return best
+            rising = tangent
+    return min(lines, key=lambda line: line[-1])
 
 
 def _fit_batch(x: pd.Series, y: pd.Series, weight: pd.Series) -> pd.DataFrame:

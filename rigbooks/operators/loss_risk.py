@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigbooks.functions.mining import block_reward
-from rigbooks.functions.numeric import exact_sum
+from rigbooks.functions.numeric import exact_sum, finite
 from rigbooks.functions.periods import month_number, month_start, year_and_month
 from rigbooks.terms import FLEET, STANDARD, Terms
 
@@ -21,16 +21,21 @@ FEATURES = ("cushion", "closing_cushion", "closing_verdict", "losing_share")
 # The cushion at which a fleet's fate is all but settled. Revenue seldom moves further in a month.
 _DECISIVE_CUSHION = 0.1
 
+# In the closing cushion, each day of a month weighs this many times the day before.
+_DAILY_GAIN_IN_WEIGHT = 1.25
+
 
 def _cushion_next_month(terms: Terms) -> Column:
-    """A day's profit at next month's block reward, relative to its turnover: from -1 to 1."""
-    reward = block_reward(terms=terms)
+    """A day's profit at next month's block reward, relative to its turnover: from -1 to 1.
+
+    Where the revenue is unknown, the cost stands in for its size. Without either, it is 0.
+    """
     mid_next_month = F.date_add(F.last_day("date"), 15)
-    revenue = F.abs(F.coalesce("daily_revenue_usd", "total_cost_usd")) * terms.net_share
-    profit = F.col("gross_profit_usd")
-    power_bill = F.abs(revenue - profit)
-    next_revenue = revenue * F.try_divide(block_reward(mid_next_month, terms), reward)
-    return F.try_divide(next_revenue - (revenue - profit), next_revenue + power_bill)
+    reward_change = F.try_divide(block_reward(mid_next_month, terms), block_reward(terms=terms))
+    net_revenue = F.abs(F.coalesce("daily_revenue_usd", "total_cost_usd")) * terms.net_share
+    power_bill = net_revenue - F.col("gross_profit_usd")
+    expected = net_revenue * reward_change
+    return F.zeroifnull(finite(F.try_divide(expected - power_bill, expected + F.abs(power_bill))))
 
 
 def fleet_months(ledger: DataFrame, terms: Terms = STANDARD) -> DataFrame:
@@ -40,8 +45,8 @@ def fleet_months(ledger: DataFrame, terms: Terms = STANDARD) -> DataFrame:
     """
     months = (
         ledger.where(F.col("gross_profit_usd").isNotNull())
-        .withColumn("cushion", F.nanvl(F.zeroifnull(_cushion_next_month(terms)), F.lit(0.0)))
-        .withColumn("recency", F.pow(1.25, F.dayofmonth("date")))
+        .withColumn("cushion", _cushion_next_month(terms))
+        .withColumn("recency", F.pow(_DAILY_GAIN_IN_WEIGHT, F.dayofmonth("date")))
         .groupBy(*FLEET, *year_and_month())
         .agg(
             exact_sum("gross_profit_usd").alias("month_profit"),

@@ -132,11 +132,13 @@ def _publish_market(out: Outputs, data_dir: str) -> tuple[DataFrame, DataFrame,
     """Return the successful runs, and their prices and network readings as published."""
     runs = read_table(out.spark, data_dir, "collection_runs")
     with _parsed_once(out.spark, data_dir) as parsed:
-        successful = _publish_status(out, runs, parsed).where(F.col("outcome") == "ok")
-        prices, network = run_together(
+        status = _publish_status(out, runs, parsed)
+        successful = status.where(F.col("outcome") == "ok")
+        prices, network, _ = run_together(
             out.spark,
             lambda: out.csv("prices", feeds.prices_by_source(successful, parsed)),
             lambda: out.csv("network", feeds.network_readings(successful, parsed), order=RUN_DAY),
+            lambda: out.csv("failed_runs", feeds.failed_runs(status)),
         )
     return successful, prices, network
 
@@ -147,7 +149,7 @@ def collect_master_data(
     """Publish the price, network, fleet and master tables of all successful runs.
 
     Machines enter with their published, rounded readings, so the four tables always agree.
-    ``run_status`` tells why any other run failed.
+    The other runs are listed in ``failed_runs``, each with its reason.
     """
     out = Outputs(spark, out_dir)
     fleet = inventory.miner_inventory(read_table(spark, data_dir, "miners"))

@@ -22,6 +22,12 @@ def booked_months() -> Column:
     return F.collect_set(_month())
 
 
+def _within(months: Sequence[int]) -> Column:
+    """Whether a row lies in one of the months. The plain range lets the scan skip other files."""
+    first, last = (F.date_from_unix_date(F.lit(end(months, default=0))) for end in (min, max))
+    return F.col("date").between(first, F.last_day(last)) & _month().isin(list(months))
+
+
 class MonthlyBooks:
     """Each fleet's monthly totals and running profit, over the latest version of each day.
 
@@ -48,9 +54,7 @@ class MonthlyBooks:
         """
         if self.table.has(label):
             return
-        # The lower bound reaches the scan, which then skips the files that hold only older days.
-        earliest = F.date_from_unix_date(F.lit(min(months, default=0)))
-        days = history.where((F.col("date") >= earliest) & _month().isin(list(months)))
+        days = history.where(_within(months))
         stored = self.table.read()
         if fleets is not None:
             days = look_up(days, fleets, FLEET, ["entry_id"], "left_semi")

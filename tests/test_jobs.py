@@ -46,8 +46,8 @@ def test_collection_resumes_between_its_phases(spark, tmp_path):
         collection.feeds_to_kpis(spark, data_dir, out, phase="summarize")
 
     collection.feeds_to_kpis(spark, data_dir, out, phase="collect")
-    published = ["fleet", "master", "network", "prices", "quarantined_responses", "run_status"]
-    assert names_in(out) == published
+    tables = ["fleet", "master", "network", "prices"]
+    assert names_in(out) == ["failed_runs", *tables, "quarantined_responses", "run_status"]
     run_days = [(int(fields[0]), fields[2]) for fields in records_in(out / "master")]
     assert run_days and run_days == sorted(run_days)
 
