@@ -23,7 +23,8 @@ from rigbooks.plans import (
     what_if_sql,
 )
 from rigbooks.streaming import ledger, prices, responses, results_sql
-from tests.support import assert_matches_sql
+from tests.awkward_tables import awkward_tables
+from tests.support import assert_matches_sql, write_tables
 
 STATEMENTS = {
     analysis.analyze_master_data: analysis_sql.OUTPUT_CONTROLS,
@@ -129,3 +130,31 @@ def comparisons_under_way(request, spark):
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_returns_what_its_sql_states(comparisons_under_way, job):
     comparisons_under_way[job].result()
+
+
+@pytest.mark.parametrize(
+    "job, emptied",
+    [
+        (collection.collection_run_status, "feed_responses"),
+        (collection.collect_master_data, "miners"),
+        (comparisons.intraday_breakeven_exposure, "price_ticks"),
+        (comparisons.price_feed_reconciliation, "price_history"),
+        (fleets.curtailment_gain, "price_history"),
+        (fleets.daily_fact, "price_history"),
+        (fleets.gap_filled_monthly_profit, "network_history"),
+        (fleets.hashrate_cost_curve, "network_history"),
+        (fleets.installed_capacity_profit, "network_history"),
+        (fleets.inventory_audit, "hardware_models"),
+        (fleets.location_economics, "price_history"),
+        (fleets.miner_profitability, "network_history"),
+        (fleets.purchase_plan_impact, "price_history"),
+        (prices.stream_fleet_profit, "network_history"),
+        (upkeep.ledger_upsert, "daily_ledger"),
+        (upkeep.price_history_upsert, "price_ticks"),
+        (what_if.reward_schedule_revenue, "reward_schedules"),
+        (what_if.saved_scenario_results, "daily_ledger"),
+    ],
+)
+def test_job_copes_with_one_empty_input_among_full_ones(spark, tmp_path, job, emptied):
+    data_dir = write_tables(tmp_path, **awkward_tables() | {emptied: []})
+    assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])

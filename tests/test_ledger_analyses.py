@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from rigbooks.functions.numeric import exact_sum
@@ -123,6 +124,13 @@ def test_months_and_bands_add_up_to_the_headline_figures(spark, sample_dir):
     )
 
 
+def test_scenario_profit_rises_with_the_price_and_falls_with_the_tariff(spark, sample_dir):
+    mining = read_ledger(spark, sample_dir).where("btc_mined_daily > 0 AND daily_power_kwh > 0")
+    axes = (len(scenarios.CURVE_PRICES), len(scenarios.SLIDER_CENTS))
+    profits = np.array(tuples(scenarios.profit_curve(mining)))[:, -1].reshape(-1, *axes)
+    assert (np.diff(profits, axis=1) > 0).all() and (np.diff(profits, axis=2) < 0).all()
+
+
 def test_a_fleet_alone_and_reshuffled_gets_the_very_same_months(spark, sample_dir):
     ledger = read_ledger(spark, sample_dir)
     largest = F.col("fleet_id") == ledger.agg(F.mode("fleet_id")).first()[0]
