@@ -32,12 +32,16 @@ _MINIMUM = _Fold(F.min, F.least)
 
 
 def with_slice(rows: DataFrame, value: Column, cuts: Sequence[float], name: str) -> DataFrame:
-    """Add a column that counts how many of the ascending ``cuts`` are at most ``value``."""
+    """Add a column that counts how many of the ascending ``cuts`` are at most ``value``.
+
+    NaN, which Spark sorts last, gets one more slice after all others.
+    """
     if not cuts:
         return rows.withColumn(name, F.lit(0))
     # The search would tell -0.0 from 0.0, which adding zero prevents.
     splits = [-math.inf, *(cut + 0.0 for cut in cuts), math.inf]
     slicer = Bucketizer(splits=splits, inputCol="sliced_value", outputCol=name)
+    slicer.setHandleInvalid("keep")
     sliced = slicer.transform(rows.withColumn("sliced_value", value + 0.0))
     return sliced.withColumn(name, F.col(name).cast("int")).drop("sliced_value")
 

@@ -24,13 +24,14 @@ def is_too_late(arrival: Column | str = "received_at", grace_days: int = GRACE_D
     return F.datediff(F.to_date(arrival), "date") > grace_days
 
 
-def with_alerts(days: DataFrame) -> DataFrame:
-    """Compare each day with its fleet's previous one. ``alert`` is null if nothing changed."""
+def alerts_among(days: DataFrame) -> DataFrame:
+    """The days on which a fleet has crossed break-even since its previous one."""
     by_date = Window.partitionBy(*FLEET).orderBy("date")
     earns = F.col("gross_profit_usd") > 0
     has_turned = earns != F.lag(earns).over(by_date)
     alert = F.when(has_turned & earns, "recovered").when(has_turned, "loss")
-    return days.withColumns({"alert": alert, "previous_date": F.lag("date").over(by_date)})
+    compared = days.withColumns({"alert": alert, "previous_date": F.lag("date").over(by_date)})
+    return compared.dropna(subset="alert").select(*ALERT)
 
 
 def advance(watched: DataFrame, batch: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
@@ -60,12 +61,7 @@ def _is_settled() -> Column:
 
 def settled_alerts(days: DataFrame) -> DataFrame:
     """The alerts that :func:`advance` has just made final."""
-    return pending_alerts(days.where(_is_settled()))
-
-
-def pending_alerts(watched: DataFrame) -> DataFrame:
-    """The alerts that watched days will raise if no further row comes."""
-    return with_alerts(watched).dropna(subset="alert").select(*ALERT)
+    return alerts_among(days.where(_is_settled()))
 
 
 def still_watched(days: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from rigbooks.terms import FLEET, MACHINE, STANDARD, Terms
 
 
 def _profit(net_yield: Column, days: Column | int = 1) -> Column:
-    """The profit of a row's ``hashrate_ths`` and ``elec_cost`` over days that yield this in all."""
+    """A row's profit over a number of days, given the sum of their net yields."""
     return F.col("hashrate_ths") * net_yield - F.col("elec_cost") * days
 
 
@@ -238,6 +238,7 @@ def hashrate_cost_curve(
         .withColumn("machines", F.lit(1))
     )
     curve = running_totals(machines, "shutdown_price", ["date"], sums=["hashrate_ths", "machines"])
+    # Summed in another order, the last running total may miss the overall one by a bit.
     is_last = F.col("machines_through") == F.col("machines_overall")
     share = percent("hashrate_ths_through", "hashrate_ths_overall")
     return curve.select(

@@ -124,4 +124,4 @@ def stream_profitability_alerts(
         alerts=each_batch(rows, settle),
         late_rows=appending(entries.where(alerts.is_too_late()), out.path("late_rows")),
     )
-    return raised.read().unionByName(alerts.pending_alerts(watched.read()))
+    return raised.read().unionByName(alerts.alerts_among(watched.read()))

@@ -1,5 +1,6 @@
 """Shared folders, measured broadcasts and running totals under skew."""
 
+import math
 from pathlib import Path
 from unittest import mock
 
@@ -115,6 +116,13 @@ def test_running_totals_equal_those_of_a_plain_window(spark, by):
     assert tuples(sliced, "id", *plain) == tuples(rows.withColumns(plain), "id", *plain)
 
 
+def test_running_totals_order_special_values_as_spark_does(spark):
+    values = [-math.inf, -0.0, 0.0, 1.0, math.inf, math.inf, math.nan, math.nan]
+    rows = spark.createDataFrame(list(enumerate(values)), "id int, value double")
+    totals = running_totals(rows.withColumn("rows", F.lit(1)), "value", sums=["rows"])
+    assert [rank for _, rank in tuples(totals, "id", "rows_through")] == [1, 3, 3, 4, 6, 6, 8, 8]
+
+
 @pytest.mark.parametrize("limits", [{}, TINY_BROADCASTS], ids=["broadcast", "salted"])
 def test_running_totals_spread_a_value_that_a_third_of_the_rows_share(spark, limits):
     with settings(spark, limits | MANY_TASKS):

@@ -84,7 +84,7 @@ def least_absolute_error(x, y, weight=1):
 POINTS = st.tuples(st.integers(1, 6), st.sampled_from([-3, 0, 0, 1, 2, 7, 1e6]), st.integers(1, 4))
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300)
 @given(st.lists(POINTS, min_size=2, max_size=14).filter(lambda p: len({x for x, _, _ in p}) > 1))
 def test_the_median_line_is_optimal_even_on_ties_and_collinear_points(points):
     x, y, weight = np.array(points, dtype=float).T

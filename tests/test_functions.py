@@ -58,7 +58,7 @@ def test_null_rules_of_differences_and_ratios(spark):
 AMOUNTS = st.integers(0, 6).flatmap(lambda places: st.decimals(-(10**8), 10**8, places=places))
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8)
 @given(st.lists(st.lists(AMOUNTS, min_size=1, max_size=12), min_size=15, max_size=30))
 def test_exact_sum_equals_the_sum_of_the_decimals(spark, groups):
     values = [(key, float(amount)) for key, amounts in enumerate(groups) for amount in amounts]
