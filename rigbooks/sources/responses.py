@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigbooks.cluster.distribution import drop_copies
-from rigbooks.functions.numeric import parse_number
+from rigbooks.functions.numeric import finite, parse_number
 from rigbooks.functions.periods import utc_date
 
 MARKET_CHART = "market_chart"
@@ -25,6 +25,11 @@ _BODY = "$[0][0].body"
 _LIST = "array<variant>"
 _OBJECT = "map<string, variant>"
 
+# The usual primary body, which holds nothing but plain numbers. Any other fills the last field.
+_PLAIN_CHART = """
+    prices array<array<double>>, total_volumes array<array<double>>, _corrupt_record string
+"""
+
 
 class _Series(NamedTuple):
     """The schema of one list in a body: its path, and the paths of the fields in each item."""
@@ -106,27 +111,45 @@ def _raw_points(series: _Series) -> Column:
     return F.coalesce(F.transform(items, fields), F.array())
 
 
-def _typed_point(raw: Column) -> Column:
-    return F.struct(
-        (parse_number(raw["time"]) * raw["ms_per_unit"]).alias("time_ms"),
-        parse_number(raw["value"]).alias("value"),
-        parse_number(raw["volume"]).alias("volume"),
-        raw["volume_only"].alias("volume_only"),
+def _point(time_ms: Column, value: Column, volume: Column, volume_only: Column) -> Column:
+    return F.struct(time_ms, value, volume, volume_only).cast(
+        "struct<time_ms: double, value: double, volume: double, volume_only: boolean>"
     )
 
 
+def _points_of_any_body() -> Column:
+    def typed(raw: Column) -> Column:
+        time, value, volume = (parse_number(raw[name]) for name in ("time", "value", "volume"))
+        return _point(time * raw["ms_per_unit"], value, volume, raw["volume_only"])
+
+    return F.transform(F.concat(*map(_raw_points, (_PRICES, _VOLUMES, _CANDLES, _METRIC))), typed)
+
+
+def _points_of_plain_chart() -> Column:
+    """A shortcut for the bulk of all points, which need no detour through text; else null."""
+
+    def price(pair: Column) -> Column:
+        return _point(F.get(pair, 0), finite(F.get(pair, 1)), F.lit(None), F.lit(False))
+
+    def volume(pair: Column) -> Column:
+        return _point(F.get(pair, 0), F.lit(None), finite(F.get(pair, 1)), F.lit(True))
+
+    lists = (F.transform("chart.prices", price), F.transform("chart.total_volumes", volume))
+    return F.when(F.isnull("chart._corrupt_record"), F.concat(*lists))
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Check and decode every response, parsing each body once. Works on streams too.
+    """Check and decode every response. Works on streams too.
 
     A sound response gets its ``points``. An unsound one gets a ``reason`` instead, and only it
     keeps its ``body``. A malformed point spoils no other point: its numbers are just null. To
     check responses without the cost of decoding them, drop ``points`` from the result.
     """
-    checked = responses.withColumn("document", _document()).withColumn("reason", _reason())
+    chart = F.when(F.col("feed") == MARKET_CHART, F.from_json("body", _PLAIN_CHART))
+    decoded = responses.withColumns({"document": _document(), "chart": chart})
     sound = F.isnull("reason")
-    raw_points = F.concat(*map(_raw_points, (_PRICES, _VOLUMES, _CANDLES, _METRIC)))
     has_candles = (F.col("feed") == CANDLES) & F.isnotnull(_part("[0]", "variant"))
-    return checked.select(
+    return decoded.withColumn("reason", _reason()).select(
         "request_id",
         "feed",
         "page",
@@ -134,7 +157,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "reason",
         F.when(~sound, F.col("body")).alias("body"),
         has_candles.alias("has_candles"),
-        F.when(sound, F.transform(raw_points, _typed_point)).alias("points"),
+        F.when(sound, F.coalesce(_points_of_plain_chart(), _points_of_any_body())).alias("points"),
     )
 
 

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from rigbooks.operators import feeds
 from rigbooks.sources import responses
 from tests.support import day, epoch_ms, frame, tuples
@@ -70,6 +72,19 @@ def test_a_malformed_point_spoils_no_other(spark):
     assert tuples(prices) == [(1, MAY_DAY, 1.5, None)]
 
 
+@pytest.mark.parametrize("odd_point", ['["0", 1]', "[true, 1]", '["", 1]', "7", "{}", "[[0], 1]"])
+def test_plain_numbers_read_the_same_with_or_without_an_odd_point_among_them(spark, odd_point):
+    values = ["0.1", "-0", "1E+3", "1e999", "12345678901234567890123", "null", '"NaN"']
+    points = [f"[{NOON + at}, {value}]" for at, value in enumerate(values)] + [f"[{NOON}]", "null"]
+    lists = (",".join(points), ",".join([*points[:2], odd_point, *points[2:]]))
+    bodies = (f'{{"prices": [{items}], "total_volumes": [{items}]}}' for items in lists)
+    parsed = parse(spark, *(response("market_chart", body, at) for at, body in enumerate(bodies)))
+    dated = responses.feed_points(parsed).where("date > '2000-01-01'")
+    rows = tuples(dated, "request_id", "volume_only", "time_ms", "value", "volume")
+    plain, odd = ([row[1:] for row in rows if row[0] == run] for run in (0, 1))
+    assert plain == odd and len(plain) == 16
+
+
 def test_an_unreadable_last_candle_leaves_the_close_before_it(spark):
     first = response("candles", [candle("9", "1e3"), candle("10.125", 1)])
     second = response("candles", [candle("11.5", "0.5"), candle("n/a", "")], page=1)
