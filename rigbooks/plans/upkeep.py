@@ -105,17 +105,19 @@ def monthly_totals_refresh(
 ) -> DataFrame:
     """Bring stored monthly totals and running profit up to date, one year of arrivals at a time.
 
-    A batch is recorded along with the number of rows up to its end. If a year has grown since it
-    was merged, it is therefore merged once more, and so are the years after it.
+    A batch is recorded along with the number of rows up to its end, so its record vouches for all
+    before it. A year that has grown since is merged once more, and so are the years after it.
     """
     entries = read_ledger(spark, data_dir)
     books = MonthlyBooks(spark, Outputs(spark, out_dir).path("monthly_totals"))
     batches = entries.groupBy(F.year("received_at")).agg(F.count("*"), booked_months())
-    rows_so_far = 0
+    outstanding, rows_so_far = [], 0
     for year, rows, months in sorted(batches.collect()):
         rows_so_far += rows
-        history = entries.where(F.col("received_at") < f"{year + 1:04d}-01-01")
-        books.merge(f"{year}-{rows_so_far}-rows", months, history)
+        label = f"{year}-{rows_so_far}-rows"
+        outstanding = [] if books.table.has(label) else [*outstanding, (label, year, months)]
+    for label, year, months in outstanding:
+        books.merge(label, months, entries.where(F.col("received_at") < f"{year + 1:04d}-01-01"))
     last_batch = F.year("last_received_at").alias("last_batch")
     return books.table.read().select(
         *FLEET_MONTH, "days", *AMOUNTS, "cumulative_profit", last_batch

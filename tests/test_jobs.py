@@ -14,6 +14,7 @@ from rigbooks.plans import (
     upkeep,
     upkeep_sql,
 )
+from rigbooks.plans.monthly_books import MonthlyBooks
 from rigbooks.sources.files import Outputs
 from rigbooks.sources.tables import MissingInputError, read_ledger
 from rigbooks.sources.uploads import HEADER
@@ -220,6 +221,22 @@ def test_the_refresh_resumes_and_late_rows_correct_later_running_totals(spark, t
     assert refresh() == [(10, 1, 5, 2024), (11, 1, 6, 2024), (12, 1, 16, 2023)]
 
 
+def test_the_refresh_undoes_nothing_once_compacted_commits_have_expired(spark, tmp_path):
+    booked = entries(
+        {"date": "2023-11-05", "gross_profit_usd": 100},
+        {"date": "2023-11-05", "gross_profit_usd": 1, "received_at": "2024-01-01T00:00"},
+    )
+    data_dir = write_tables(tmp_path / "in", daily_ledger=booked[:1])
+    upkeep.monthly_totals_refresh(spark, data_dir, tmp_path)
+    table = MonthlyBooks(spark, str(tmp_path / "monthly_totals")).table
+    table.replace(table.read(), "compacted")
+    upkeep.monthly_totals_refresh(spark, write_tables(data_dir, daily_ledger=booked[1:]), tmp_path)
+
+    next(tmp_path.glob("monthly_totals/*-2023-*/_SUCCESS")).unlink()
+    totals = upkeep.monthly_totals_refresh(spark, data_dir, tmp_path)
+    assert tuples(totals, "gross_profit") == [(1,)]
+
+
 def test_the_refresh_takes_dates_from_both_ends_of_the_calendar(spark, tmp_path):
     booked = entries({"date": "0001-01-01"}, {"date": "9999-12-31"})
     data_dir = write_tables(tmp_path, daily_ledger=booked)
