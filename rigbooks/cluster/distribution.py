@@ -61,27 +61,23 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
     """The keys that would fill more than one task, and the number of ``salts`` that each needs.
 
-    There are fewer such keys than tasks, however large the data.
+    There are fewer such keys than tasks, however large the data, so they may be broadcast.
     """
-    counts = checkpoint(rows.groupBy(key).count())
-    rows_per_task = counts.agg(F.sum("count")).scalar() / shuffle_width(rows.sparkSession)
+    rows_per_task = rows.agg(F.count("*")).scalar() / shuffle_width(rows.sparkSession)
+    counts = rows.groupBy(key).count()
     needs = counts.withColumn("salts", F.ceil(F.col("count") / rows_per_task)).drop("count")
-    return as_lookup(needs.where(F.col("salts") > 1))
+    return F.broadcast(needs.where(F.col("salts") > 1))
 
 
-def look_up(
+def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows, of which any share may have the same key, with a table of few rows per key.
+    """Join rows, of which any share may have the same key, with a large table of few rows per key.
 
-    A lookup that proves small is broadcast. Otherwise the rows of hot keys are salted by their
-    ``row_id``, and only those keys' lookup rows are copied. Adaptive execution would not do: it
-    leaves a hot key whole whenever the next step groups by that key too.
+    The rows of hot keys are salted by their ``row_id``, and only those keys' lookup rows are
+    copied. Adaptive execution would not do: it leaves a hot key whole whenever the next step groups
+    by that key too. The keys of ``rows`` are read twice, so they should be cheap to compute.
     """
-    stored, is_small = _measured(lookup)
-    on = list(on)
-    if is_small:
-        return rows.join(F.broadcast(stored), on, how)
     key = F.xxhash64(*on).alias("hashed_key")
     hot = _hot_keys(rows, key)
     salts = F.coalesce("salts", F.lit(1))
@@ -91,10 +87,20 @@ def look_up(
         return marked.select(*side.columns, salt.alias("join_salt"))
 
     spread_rows = salted(rows, F.pmod(F.xxhash64(*row_id), salts))
-    copies = salted(stored, F.explode(F.sequence(F.lit(0), salts - 1)))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread_rows.join(copies.hint("merge"), [*on, "join_salt"], how).drop("join_salt")
 
 
+def look_up(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join by broadcast if the lookup table proves small, and else by :func:`salted_join`."""
+    stored, is_small = _measured(lookup)
+    if is_small:
+        return rows.join(F.broadcast(stored), list(on), how)
+    return salted_join(rows, stored, on, row_id, how)
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal rows out over all tasks before each of them is expanded into many.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def child(folder: str, *names: str) -> str:
     """The path of an entry in a folder. Works for URIs as well as local paths."""
@@ -88,17 +90,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows as Parquet to a folder that does not exist yet, and read them from there."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows as Parquet in the shared folder while the block runs, then remove them.
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Give a function that keeps rows in the shared folder while the block runs.
 
-    Unlike a checkpoint, the staged table lets each of its readers skip columns.
+    All that it kept is removed afterwards. Unlike a checkpoint, a staged table lets each of its
+    readers skip columns.
     """
-    spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     try:
-        rows.write.parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield lambda rows: store(rows, child(folder, uuid.uuid4().hex))
     finally:
         system, location = _locate(spark, folder)
         system.delete(location, True)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep one table in the shared folder while the block runs, then remove it."""
+    with staging(rows.sparkSession) as stage:
+        yield stage(rows)
