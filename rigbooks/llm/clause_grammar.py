@@ -71,7 +71,7 @@ def _insult(has_one: bool, symbol: Symbol) -> Arc:
 def _in_reach_of(
     opener: Symbol, reach: int, matched: Symbol, written: Symbol, weight: str
 ) -> Transducer:
-    """Rewrite a symbol that comes at most ``reach`` words after ``opener``, with no pause between."""
+    """Rewrite a symbol at most ``reach`` words after ``opener``, unless a pause lies between."""
 
     def step(left: int, symbol: Symbol) -> Arc:
         if symbol == opener:

@@ -39,15 +39,19 @@ _PIVOTS = np.array([xxh64_intdigest(b"pivot", seed) for seed in range(16)], np.u
 _CELL = ["mask", "masked"]
 
 
-def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
-    """The bits that are set in more than half of the hashes of a text's shingles, as a signed long.
+def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    """The XXH64 of every run of so many words. A text of fewer words is its own only shingle.
 
-    Words are parted by ASCII white space, and A to Z are lower-cased. A text that is shorter than
-    a shingle is its only shingle, and one without words has the fingerprint 0.
+    Words are parted by ASCII white space, and A to Z are lower-cased.
     """
     words = text.lower().split()
     shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), np.uint64)
+    return np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), np.uint64)
+
+
+def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
+    """The bits that are set in more than half of the :func:`shingle_hashes`, as a signed long."""
+    hashes = shingle_hashes(text, shingle_words)
     votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
     return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
@@ -70,7 +74,8 @@ def close_pairs(
         rows = rows[rows + step < len(line)]
         rows = rows[line[rows + step] - line[rows] <= max_distance]
         left = rows[np.abs(table[rows] - table[rows + step]).max(axis=1) <= max_distance]
-        left = left[np.bitwise_count(fingerprints[left] ^ fingerprints[left + step]) <= max_distance]
+        distances = np.bitwise_count(fingerprints[left] ^ fingerprints[left + step])
+        left = left[distances <= max_distance]
         pairs.append(np.stack([left, left + step]))
         if not len(rows):
             return tuple(order[np.concatenate(pairs, axis=1)])

@@ -3,10 +3,9 @@
 The grammar (:mod:`rigbooks.llm.clause_grammar`) comes with its closed word classes. Which words are
 insults, and what each pattern weighs, is learned from labelled documents:
 
-1. Every *stem* (a word, or its first four to eight letters) is counted in toxic and in clean
-   documents. It is a candidate if it reliably points to toxic ones.
-2. Each toxic document names its strongest candidates. Those that are seldom named merely keep
-   company with insults, and are left out.
+1. Near copies repeat the same evidence, so of each group of them one example is kept.
+2. Every *stem* (a word, or the first four to eight letters of a longer one) is counted in toxic and
+   in clean examples. It is an insult if it leans to toxic ones more than chance can explain.
 3. The weights are fitted by logistic regression, starting from the grammar's priors.
 
 Scoring is one pass without a shuffle, and looks at nothing but the text.
@@ -15,6 +14,7 @@ Scoring is one pass without a shuffle, and looks at nothing but the text.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -27,22 +27,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigbooks.cluster.folders import staged
-from rigbooks.llm.batches import Batches, map_texts, places_within, portions
+from rigbooks.cluster.folders import checkpoint, staged
+from rigbooks.llm.batches import Batches, map_texts, portions
 from rigbooks.llm.clause_grammar import PRIOR_WEIGHTS, WORD_CLASSES, Symbol, match_clauses
 from rigbooks.llm.documents import text_bytes
+from rigbooks.llm.simhash import shingle_hashes
 
 MAX_EXAMPLES = 50_000
 MAX_INSULTS = 20_000
 
 _CLAUSE_ENDS = ".!?;\n"
 _TOKEN = re.compile(rf"""\w+(?:'\w+)?|[{_CLAUSE_ENDS}]["”»]?|[,:"“”„«»]""")
+_SHINGLE_WORDS, _SKETCH_SIZE = 5, 8
 _STEM_LETTERS = range(4, 9)
 _WHOLE_WORD = "$"
 _CONFIDENCE = 2.0
-_LEAST_PRECISION = 0.4
-_NAMED_PER_DOCUMENT = 3
-_LEAST_NAMED_SHARE = 0.25
+_LEAST_PRECISION = 0.5
+_SHORT_TEXT_TOKENS = 100
 _PRIOR_BIAS = -4.0
 _PRIOR_STRENGTH = 0.1
 
@@ -65,23 +66,22 @@ class _Tokens(NamedTuple):
         owners = np.repeat(np.arange(len(texts)), sizes)
         return cls(coded.dictionary, coded.indices.to_numpy(), owners)
 
+    def symbols(self) -> np.ndarray:
+        """The symbol of every distinct token, as far as the grammar itself knows it."""
+        places = pc.index_in(self.distinct, pa.array(list(WORD_CLASSES))).fill_null(-1)
+        symbols = np.array([*WORD_CLASSES.values(), Symbol.WORD], np.int8)[places.to_numpy()]
+        initials = pc.utf8_slice_codeunits(self.distinct, 0, 1)
+        symbols[np.asarray(pc.is_in(initials, pa.array(list(_CLAUSE_ENDS))))] = Symbol.END
+        return symbols
+
     def stems(self) -> Iterator[pa.Array]:
-        """Each kind of stem for every distinct token; null where the token is too short for it."""
-        yield pc.binary_join_element_wise(self.distinct, _WHOLE_WORD, "")
-        lengths = pc.utf8_length(self.distinct)
+        """Each kind of stem for every distinct token; null unless that is an ordinary word."""
+        words = pc.if_else(self.symbols() == Symbol.WORD, self.distinct, None)
+        yield pc.binary_join_element_wise(words, _WHOLE_WORD, "")
+        lengths = pc.utf8_length(words)
         for letters in _STEM_LETTERS:
-            start = pc.utf8_slice_codeunits(self.distinct, 0, letters)
-            yield pc.if_else(pc.greater_equal(lengths, letters), start, None)
-
-    def first_stems(self, listed: pa.Array) -> np.ndarray:
-        """For every distinct token, the index of the first listed stem that it has, or -1."""
-        places = [pc.index_in(stems, listed) for stems in self.stems()]
-        return pc.min_element_wise(*places).fill_null(-1).to_numpy()
-
-
-def _distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = pd.unique((owners << 32 | values)[values >= 0])
-    return pairs >> 32, pairs & 0xFFFFFFFF
+            start = pc.utf8_slice_codeunits(words, 0, letters)
+            yield pc.if_else(pc.greater(lengths, letters), start, None)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -93,23 +93,20 @@ class ToxicityModel:
     """The insults and weights of the grammar. A model can also be written by hand."""
 
     insults: Sequence[str]
-    """Stems in lower case: the first four to eight letters of words, or a whole word and ``$``."""
+    """In lower case: whole words followed by ``$``, and starts of four to eight letters."""
     weights: Mapping[str, float] = field(default_factory=PRIOR_WEIGHTS.copy)
     bias: float = _PRIOR_BIAS
     length_weight: float = 0.0
-    """Per logarithm of the number of tokens, because a long text holds more matches by chance."""
+    """Per logarithm of a text's length over that of a short one, as it has matches by chance."""
 
     @cached_property
     def _insults(self) -> pa.Array:
         return pa.array(self.insults, pa.string())
 
     def _symbols(self, tokens: _Tokens) -> np.ndarray:
-        classes = np.array([*WORD_CLASSES.values(), Symbol.WORD], np.int8)
-        places = pc.index_in(tokens.distinct, pa.array(list(WORD_CLASSES)))
-        symbols = classes[places.fill_null(-1).to_numpy()]
-        symbols[(symbols == Symbol.WORD) & (tokens.first_stems(self._insults) >= 0)] = Symbol.INSULT
-        initials = pc.utf8_slice_codeunits(tokens.distinct, 0, 1)
-        symbols[np.asarray(pc.is_in(initials, pa.array(list(_CLAUSE_ENDS))))] = Symbol.END
+        symbols = tokens.symbols()
+        for stems in tokens.stems():
+            symbols[np.asarray(pc.is_in(stems, self._insults))] = Symbol.INSULT
         return symbols[tokens.codes]
 
     def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -118,8 +115,8 @@ class ToxicityModel:
         ends, by_clause = match_clauses(self._symbols(tokens))
         patterns = np.zeros((len(texts), len(PRIOR_WEIGHTS)))
         np.add.at(patterns, tokens.owners[ends], by_clause)
-        lengths = np.log(np.bincount(tokens.owners))
         matched = np.bincount(tokens.owners[ends], minlength=len(texts))
+        lengths = np.log(np.maximum(np.bincount(tokens.owners) / _SHORT_TEXT_TOKENS, 1))
         return np.column_stack([np.ones(len(texts)), lengths, patterns]), matched
 
     @property
@@ -128,57 +125,80 @@ class ToxicityModel:
         return np.array([self.bias, self.length_weight, *map(self.weights.get, PRIOR_WEIGHTS)])
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Keep an example only if it is the first of its label to have most of its lowest shingles."""
+
+    def lowest_shingles(texts: pa.Array) -> list[pa.Array]:
+        hashes = (shingle_hashes(text, _SHINGLE_WORDS).view(np.int64) for text in texts.to_pylist())
+        return [pa.array([np.unique(own)[:_SKETCH_SIZE] for own in hashes], pa.list_(pa.int64()))]
+
+    examples = examples.withColumn("example", F.xxhash64("text"))
+    sketches = map_texts(examples, ["example", "toxic"], lowest_shingles, "lowest array<long>")
+    firsts = (
+        sketches.select("example", "toxic", F.size("lowest").alias("size"), F.explode("lowest"))
+        .groupBy("col", "toxic")
+        .agg(F.min("example").alias("example"), F.min_by("size", "example").alias("size"))
+    )
+    originals = firsts.groupBy("example", "size").count().where(2 * F.col("count") > F.col("size"))
+    return examples.join(F.broadcast(checkpoint(originals)), "example", "left_semi")
+
+
 def _count_stems(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """For each portion of examples: how many have a stem, and how many of those are toxic."""
+    """For each portion of examples, the stems of the different words of each, by its label."""
     for portion in portions(batches, "text"):
-        tokens, is_toxic = _Tokens.of(portion["text"]), portion["toxic"].to_numpy() == 1
-        owners, words = _distinct_pairs(tokens.owners, tokens.codes)
+        tokens = _Tokens.of(portion["text"])
+        owners, words = np.divmod(pd.unique(tokens.owners << 32 | tokens.codes), 1 << 32)
+        is_toxic = portion["toxic"].to_numpy()[owners] == 1
         for stems in tokens.stems():
             coded = stems.dictionary_encode()
-            having, stem = _distinct_pairs(owners, coded.indices.fill_null(-1).to_numpy()[words])
-            size = len(coded.dictionary)
-            counts = (np.bincount(found, minlength=size) for found in (stem, stem[is_toxic[having]]))
-            yield pa.record_batch([coded.dictionary, *counts], ["stem", "total", "toxic"])
+            found, size = coded.indices.fill_null(-1).to_numpy()[words] + 1, len(coded.dictionary)
+            by_label = found[is_toxic], found[~is_toxic]
+            counts = (np.bincount(some, minlength=size + 1)[1:] for some in by_label)
+            yield pa.record_batch([coded.dictionary, *counts], ["stem", "toxic", "clean"])
+
 
+def _evidence() -> Column:
+    """The log-likelihood ratio of a stem's counts, against the share that chance would give."""
+    total = F.col("toxic") + F.col("clean")
+    expected = {"toxic": total * F.col("chance"), "clean": total * (1 - F.col("chance"))}
+    return sum(F.zeroifnull(F.col(n) * F.log(F.try_divide(n, expected[n]))) for n in expected)
 
-def _wilson_lower_bound(hits: Column, total: Column) -> Column:
+
+def _is_insult() -> Column:
+    """Whether a stem is mostly toxic, and on average less than one would seem so by chance."""
+    toxic, total = F.col("toxic"), F.col("toxic") + F.col("clean")
     square = _CONFIDENCE**2
-    margin = _CONFIDENCE * F.sqrt(hits * (total - hits) / total + square / 4)
-    return (hits + square / 2 - margin) / (total + square)
+    margin = _CONFIDENCE * F.sqrt(toxic * F.col("clean") / total + square / 4)
+    wilson_bound = (toxic + square / 2 - margin) / (total + square)
+    is_reliable = wilson_bound > F.greatest(F.lit(_LEAST_PRECISION), "chance")
+    return is_reliable & (_evidence() > F.log("stems"))
 
 
-def _learn_insults(examples: DataFrame, max_insults: int) -> list[str]:
-    toxic_share = examples.agg(F.avg("toxic")).scalar()
-    candidates = (
-        examples.mapInArrow(_count_stems, "stem string, total long, toxic long")
-        .groupBy("stem")
-        .agg(F.sum("total").alias("total"), F.sum("toxic").alias("toxic"))
-        .withColumn("precision", _wilson_lower_bound(F.col("toxic"), F.col("total")))
-        .where(F.col("precision") > F.greatest(F.lit(_LEAST_PRECISION), toxic_share))
-        .orderBy(F.desc("precision"), F.desc(F.length("stem")), "stem")
-        .limit(max_insults)
-        .collect()
-    )
-    stems = pa.array([candidate.stem for candidate in candidates], pa.string())
+def _most_specific(counts: Sequence[tuple[str, int, int]]) -> list[str]:
+    """Keep a stem only if the words that it adds to longer stems are mostly toxic too."""
+    kept, covered = [], defaultdict(lambda: np.zeros(2, np.int64))
+    for stem, *own in sorted(counts, key=lambda row: -len(row[0])):
+        toxic, clean = added = own - covered[stem]
+        if toxic > clean:
+            kept.append(stem)
+            for letters in range(len(stem.removesuffix(_WHOLE_WORD))):
+                covered[stem[:letters]] += added
+    return sorted(kept)
 
-    def name_strongest(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, "text"):
-            tokens = _Tokens.of(portion["text"])
-            owners, places = _distinct_pairs(tokens.owners, tokens.first_stems(stems)[tokens.codes])
-            is_named = places_within(np.bincount(owners)) < _NAMED_PER_DOCUMENT
-            yield pa.record_batch({"place": places[np.lexsort((places, owners))][is_named]})
 
-    votes = examples.where(F.col("toxic") == 1).mapInArrow(name_strongest, "place long")
-    named = dict(votes.groupBy("place").count().collect())
-    return [
-        candidate.stem
-        for place, candidate in enumerate(candidates)
-        if named.get(place, 0) >= max(2, _LEAST_NAMED_SHARE * candidate.toxic)
-    ]
+def _learn_insults(examples: DataFrame, max_insults: int) -> list[str]:
+    partial_counts = examples.mapInArrow(_count_stems, "stem string, toxic long, clean long")
+    sums = (F.sum(name).alias(name) for name in ("toxic", "clean"))
+    with staged(partial_counts.groupBy("stem").agg(*sums)) as counts:
+        share = F.try_divide(F.sum("toxic"), F.sum("toxic") + F.sum("clean"))
+        stems, chance = counts.agg(F.count("*"), F.zeroifnull(share)).first()
+        counts = counts.withColumns({"stems": F.lit(stems), "chance": F.lit(chance)})
+        candidates = counts.where(_is_insult()).orderBy(-_evidence(), "stem").limit(max_insults)
+        return _most_specific(candidates.select("stem", "toxic", "clean").collect())
 
 
 def _fit(features: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Logistic regression with a Gaussian prior, by Newton steps that are halved until they gain."""
+    """Logistic regression with a Gaussian prior, by Newton steps halved until they gain."""
 
     def loss(coefficients: np.ndarray) -> float:
         log_odds = features @ coefficients
@@ -208,14 +228,15 @@ def train(
 
     It learns from at most ``max_examples`` labelled ids, chosen by their hash, and keeps at most
     ``max_insults`` stems. These two bound all that is broadcast or collected. Copies of a text are
-    one example, and where labels disagree, toxic wins. Null ids and other labels are ignored.
-    Without examples the result has no insults and the grammar's prior weights.
+    one example, and where labels disagree, toxic wins. Null ids, other labels and texts without
+    words are ignored. Without examples the result has no insults and the grammar's prior weights.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     chosen = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     labelled = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
-    with staged(labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))) as examples:
+    with staged(labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))) as distinct:
+        examples = _without_near_copies(distinct)
         untrained = ToxicityModel(_learn_insults(examples, max_insults))
         measured = map_texts(
             examples,
