@@ -132,11 +132,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 yield pa.record_batch({"doc_id": doc_ids, "decoded": shared.value.decode(ids)})
 
     rows = encoded.select("doc_id", F.col("ids").try_cast("array<int>").alias("ids"))
-    return rows.mapInArrow(to_bytes, StructType(rows.schema.fields[:1]).add("decoded", BinaryType()))
+    schema = StructType([rows.schema["doc_id"]]).add("decoded", BinaryType())
+    return rows.mapInArrow(to_bytes, schema)
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The results of :func:`encode` and of :func:`decode` on its ids, in one pass over the texts."""
+    """The results of :func:`encode` and of :func:`decode` on its ids, in one pass."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def there_and_back(texts: pa.Array) -> list[pa.Array]:

@@ -44,8 +44,8 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
 
     Each step replaces every node by a leader among its neighbours, under a fresh random order,
     until no link is left. That takes a logarithmic number of ever smaller steps, even on a long
-    chain (Bögeholz et al., ICDE 2020). No step gathers a component: a hub's links are reduced before
-    the shuffle, and the joins are of the kind that adaptive execution splits.
+    chain (Bögeholz et al., ICDE 2020). No step gathers a component: a hub's links are reduced
+    before the shuffle, and the joins are of the kind that adaptive execution splits.
     """
     steps = []
     links = stage(_simplified(links))

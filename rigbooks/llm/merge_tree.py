@@ -124,7 +124,8 @@ def _merge_equally_wide(pieces: pa.Array, width: int, pairs: PairRanks) -> pa.Li
         for row, tree in zip(tokens, trees):
             row[:] = _merge_alone(row.tolist(), tree.tolist(), pairs)
     is_live = tokens != NO_TOKEN
-    return pa.ListArray.from_arrays(offsets_of(is_live.sum(axis=1)), tokens[is_live].astype(np.int32))
+    ids = tokens[is_live].astype(np.int32)
+    return pa.ListArray.from_arrays(offsets_of(is_live.sum(axis=1)), ids)
 
 
 def merge_pieces(pieces: pa.Array, pairs: PairRanks) -> pa.ListArray:

@@ -3,7 +3,7 @@
 Every shard has an order of preference over the slots of a table of prime size, which depends on
 nothing but its name. The shards take turns to claim their most preferred free slot. They end up
 with equally many slots, to within one, and adding or removing a shard moves few slots between the
-others (Eisenbud et al., NSDI 2016). A row is placed by one look into the broadcast table, in the JVM.
+others (Eisenbud et al., NSDI 2016). A row is placed by one look into the broadcast table.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ def shard_names(count: int) -> list[str]:
     return [f"shard-{number:05d}" for number in range(count)]
 
 
+def _is_prime(number: int) -> bool:
+    return number > 1 and all(number % divisor for divisor in range(2, math.isqrt(number) + 1))
+
+
 def _preferences(shard: str, size: int) -> Iterator[int]:
     """All slots, in the order in which a shard wants them. Any step fits, as the size is prime."""
     digest = hashlib.sha256(shard.encode()).digest()
@@ -40,7 +44,7 @@ def _preferences(shard: str, size: int) -> Iterator[int]:
 
 def fill_table(shards: Sequence[str], size: int = TABLE_SIZE) -> list[str]:
     """The shard that owns each slot. The order in which the shards are listed does not matter."""
-    if not 2 <= size <= MAX_TABLE_SIZE or any(size % n == 0 for n in range(2, math.isqrt(size) + 1)):
+    if size > MAX_TABLE_SIZE or not _is_prime(size):
         raise ValueError(f"The table size must be a prime of at most {MAX_TABLE_SIZE}, not {size}.")
     if not 0 < len(set(shards)) == len(shards) <= size:
         raise ValueError(f"There must be 1 to {size} shards, all with different names.")

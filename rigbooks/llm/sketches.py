@@ -21,7 +21,7 @@ _ZERO_BIN = -(1 << 20)
 
 
 def sketch(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Sketch a column of finite, non-negative numbers per group, as rows of ``bin`` and ``count``."""
+    """Sketch finite, non-negative numbers per group, as rows of ``bin`` and ``count``."""
     number = F.coalesce(F.ceil(F.log(value) / math.log(_GROWTH)), F.lit(_ZERO_BIN))
     return rows.where(F.col(value).isNotNull()).groupBy(*by, number.alias("bin")).count()
 

@@ -1,8 +1,8 @@
 """Removing every long passage that occurs more than once, with a partitioned suffix array.
 
 A *window* is a string of ``min_bytes`` bytes within one text. The suffix array is partitioned by
-the anchor of each suffix's first window (:mod:`rigbooks.llm.anchors`), since suffixes with different
-anchors cannot agree that far:
+the anchor of each suffix's first window (:mod:`rigbooks.llm.anchors`), since suffixes with
+different anchors cannot agree that far:
 
 1. Each text is divided into runs of windows with one anchor. A run whose anchor is nowhere else
    is done.
@@ -196,9 +196,9 @@ def repeated_passages(
     and those within one text too, but no match crosses documents. ``whole_characters`` widens the
     spans to character boundaries, so that valid UTF-8 stays valid.
 
-    A null text is empty, and a text below ``min_bytes`` has no spans. Long texts are searched whole.
-    Ids play no part, so they may be null or repeated; repeated rows are copies of each other.
-    Other columns may have any name. An empty table gives no rows.
+    A null text is empty, and a text below ``min_bytes`` has no spans. Long texts are searched
+    whole. Ids play no part, so they may be null or repeated; repeated rows are copies of each
+    other. Other columns may have any name. An empty table gives no rows.
     """
     if not 1 <= min_bytes <= anchors.MAX_WINDOW:
         raise ValueError(f"min_bytes must lie between 1 and {anchors.MAX_WINDOW}.")

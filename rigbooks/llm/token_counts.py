@@ -25,7 +25,9 @@ BLOCK_TOKENS = 1 << 21
 _BLOCK = ["path", "first"]
 
 
-def _search_blocks(files: DataFrame, end_id: int, id_type: np.dtype, block_tokens: int) -> DataFrame:
+def _search_blocks(
+    files: DataFrame, end_id: int, id_type: np.dtype, block_tokens: int
+) -> DataFrame:
     """For each block of each file, the positions at which documents end in it."""
 
     def search(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -53,7 +55,7 @@ def count_tokens(
 ) -> DataFrame:
     """Find the documents in token files, given as rows of ``path`` and ``length`` in bytes.
 
-    Returns the ``path``, the number of the ``document`` in it from 0, the position of its ``start``,
+    Returns the ``path``, the number of the ``document`` in it from 0, its ``start`` among the ids,
     its ``n_tokens`` without the end id, and whether it is ``terminated`` by one. ``id_type`` is the
     NumPy type of an id. ``block_tokens`` has no effect on the result.
 
@@ -80,8 +82,8 @@ def count_tokens(
             end.alias("end"),
         ),
     )
-    stitched = blocks.join(carried.hint("merge"), _BLOCK).select("path", "size", F.inline(documents))
-    return stitched.select(
+    stitched = blocks.join(carried.hint("merge"), _BLOCK)
+    return stitched.select("path", "size", F.inline(documents)).select(
         "path",
         "document",
         "start",

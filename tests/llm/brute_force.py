@@ -14,7 +14,8 @@ def words_of(text):
 def simhash(text, shingle_words=3):
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     starts = range(max(1, len(words) - shingle_words + 1)) if words else ()
-    hashes = [xxh64_intdigest(" ".join(words[at : at + shingle_words]).encode(), 42) for at in starts]
+    shingles = [" ".join(words[at : at + shingle_words]) for at in starts]
+    hashes = [xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
@@ -35,8 +36,8 @@ def fingerprint_groups(fingerprints, max_distance=3):
 
 
 def repeated_spans(texts, window):
-    """For each text in bytes, the maximal spans that repeated windows cover, and the other bytes."""
-    counts = Counter(text[at : at + window] for text in texts for at in range(len(text) - window + 1))
+    """For each text in bytes, the maximal spans that repeated windows cover, and the rest."""
+    counts = Counter(text[at : at + window] for text in texts for at in range(len(text)))
     results = []
     for text in texts:
         covered = bytearray(len(text))
