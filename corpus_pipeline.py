@@ -49,7 +49,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 4,096. A text without any still has its end token."""
+    """Place every row's tokens in sequences of 4,096. An empty text still has its end token."""
     return jobs.place_pieces(docs)
 
 
