@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from itertools import groupby, islice
 
@@ -34,10 +34,10 @@ from rigbooks.llm.packing_ranges import RETIRED, Ranges
 from rigbooks.llm.word_tokens import WordTokenizer
 
 CAPACITY = 4096
-FEWEST_PER_RANGE = 512
 
 _ID = np.dtype("<u4")
-_RANGES_PER_TASK = 4
+_FEWEST_PIECES_PER_RANGE = 512
+_FEWEST_SEQUENCES_PER_RANGE = 16
 _ROWS_PER_BATCH = 10_000
 _GAP, _WAITING, _PLACED = range(3)
 # The key of a gap is its sequence's id, which is the key of the piece that opened the sequence.
@@ -52,9 +52,9 @@ def cut_pieces(
     """Encode each text, add ``end_id``, and cut it after every ``capacity`` tokens.
 
     Returns ``doc_id``, the ``piece`` number, its ``start`` in the document, its ``length``, and its
-    ``ids`` as little-endian unsigned 32-bit integers. A null or empty text gives one piece with only
-    the end id. Every row gives its own pieces, whatever its id and however often it is repeated.
-    Other columns are ignored.
+    ``ids`` as little-endian unsigned 32-bit integers. A null or empty text gives one piece with
+    only the end id. Every row gives its own pieces, whatever its id and however often it is
+    repeated. Other columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -145,22 +145,27 @@ def _step(state: DataFrame, ranges: Ranges, capacity: int) -> DataFrame:
         .mapInArrow(locate, "kind long, size long, key long, range int")
         .where(F.col("range") != RETIRED)
         .select("range", "kind", "size", "key")
-        .repartition("range")
+        .repartitionById(ranges.count, "range")
         .sortWithinPartitions("range", "kind", F.desc("size"), "key")
         .mapInArrow(sweep, from_arrow_schema(_STATE))
     )
 
 
-def pack(
-    pieces: DataFrame, capacity: int = CAPACITY, fewest_per_range: int = FEWEST_PER_RANGE
-) -> DataFrame:
+def _useful_ranges(waiting: Mapping[int, int], capacity: int) -> int:
+    """Into how many ranges the waiting pieces can be cut, if each is to fill whole sequences."""
+    tokens = sum(length * count for length, count in waiting.items())
+    by_tokens = tokens // (_FEWEST_SEQUENCES_PER_RANGE * capacity)
+    return max(1, min(by_tokens, sum(waiting.values()) // _FEWEST_PIECES_PER_RANGE))
+
+
+def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add to rows with a ``length`` their ``sequence_id`` and gapless ``offset`` in that sequence.
 
     Every row is placed once, repeated ones too, and rows of equal length in no particular order. A
     row whose length is null, below 1 or above ``capacity`` gets nulls. Other columns are kept, but
     those named like the two new ones are replaced. An empty table gives no rows.
     """
-    most_ranges = _RANGES_PER_TASK * shuffle_width(pieces.sparkSession)
+    tasks = shuffle_width(pieces.sparkSession)
     with staging(pieces.sparkSession) as stage:
         # The keys are stored before anything uses them, so a retried task cannot change them.
         keyed = stage(
@@ -184,7 +189,7 @@ def pack(
                 counts[kind][size] = count
             if not counts[_WAITING]:
                 break
-            count = min(most_ranges, max(1, sum(counts[_WAITING].values()) // fewest_per_range))
+            count = min(tasks, _useful_ranges(counts[_WAITING], capacity))
             ranges = Ranges(counts[_WAITING], counts[_GAP], capacity, count)
             states.append(stage(_step(state, ranges, capacity)))
         places = reduce(DataFrame.union, states).where(F.col("kind") == _PLACED)
@@ -193,7 +198,7 @@ def pack(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces up: each sequence's ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """Each sequence's ``ids`` in one piece, with its pieces' ``doc_ids`` and ``lengths``."""
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     gathered = packed.groupBy("sequence_id").agg(members.alias("members"))
     return gathered.select(

@@ -30,7 +30,7 @@ class Ranges:
     def __init__(
         self, pieces: Mapping[int, int], gaps: Mapping[int, int], capacity: int, count: int
     ):
-        self._pieces, self._gaps, self._capacity, self._count = pieces, gaps, capacity, count
+        self._pieces, self._gaps, self._capacity, self.count = pieces, gaps, capacity, count
         self._pieces_per_range = math.ceil(sum(pieces.values()) / count)
         self._cuts: dict[float, int] = {}
         self._openings: dict[int, float] = defaultdict(float)
@@ -44,8 +44,8 @@ class Ranges:
         return self._numbers[np.searchsorted(self._bounds, places, "right") - 1]
 
     def openings(self, number: int) -> float:
-        """How many sequences a range may open. The only range sees every gap, and has no limit."""
-        return math.inf if self._count == 1 else math.ceil(self._openings[number])
+        """How many sequences a range can fill, and so may open. A sole range has no limit."""
+        return math.inf if self.count == 1 else math.floor(self._openings[number])
 
     def _needed_sequences(self, sizes: list[int]) -> int:
         """A lower bound: pieces of some length or more must fit in gaps of that length or more."""
@@ -53,9 +53,9 @@ class Ranges:
         return math.ceil(max(np.cumsum(lacks).max(), 0) / self._capacity)
 
     def _parts(self, first: float, end: float) -> list[tuple[int, float, float]]:
-        """Cut the ranks from ``first`` to ``end`` by range: its number, ranks before, ranks in it."""
+        """For each range that some ranks reach: its number, the ranks before it, those in it."""
         size, parts = self._pieces_per_range, []
-        for number in range(int(first // size), min(math.ceil(end / size), self._count)):
+        for number in range(int(first // size), min(math.ceil(end / size), self.count)):
             start = max(first, number * size)
             parts.append((number, start - first, min(end, (number + 1) * size) - start))
         return parts
@@ -95,11 +95,11 @@ class Ranges:
         return spare
 
     def _keep_in_reserve(self, spare: dict[int, float]) -> None:
-        """Spread one of the largest spare gaps per waiting piece over the ranges; retire the rest."""
+        """Deal out the largest spare gaps, one per waiting piece, and retire the rest."""
         rank, waiting = 0.0, sum(self._pieces.values())
         for gap, left in spare.items():
             total, kept = self._gaps[gap], min(left, waiting - rank)
             for number, before, _ in self._parts(rank, rank + kept):
-                self._cut(-gap, (total - left + before) / total, self._count - 1 - number)
+                self._cut(-gap, (total - left + before) / total, self.count - 1 - number)
             self._cut(-gap, (total - left + kept) / total, RETIRED)
             rank += kept
