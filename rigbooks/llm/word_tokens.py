@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from array import array
 from functools import cached_property
-from itertools import islice
+from itertools import compress, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,8 @@ from tokenizers import Tokenizer
 from rigbooks.llm.batches import binary_array, flat_bytes
 
 _REMEMBERED_WORDS = 1 << 20
-_WORDS_PER_CALL = 2048
+_LONGEST_WORD = 64
+_WORDS_PER_CALL = 128
 _ID_BYTES = 4
 _PROBE = "The quick, Brown  fox.\nIt's 42 (or\tso); Über-all.\r\n"
 
@@ -68,7 +69,7 @@ class WordTokenizer:
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._known: dict[bytes, bytes] = {}
-        whole, lowered = self._encode([_PROBE.encode(), _PROBE.lower().encode()])
+        whole, lowered = self._encode_apart([_PROBE, _PROBE.lower()])
         self._folds_case = whole == lowered
         if self.encode(pa.array([_PROBE], pa.binary()))[0].tobytes() != whole:
             raise ValueError(f"The ids of {path} depend on a word's neighbours or on white space.")
@@ -84,21 +85,45 @@ class WordTokenizer:
         tokenizer.encode_special_tokens = True
         return tokenizer
 
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode(errors="replace") for word in words]
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """For each id, whether its token has the model's mark for the end of a word."""
+        mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        marked = [number for token, number in vocabulary.items() if mark and token.endswith(mark)]
+        return np.isin(np.arange(max(vocabulary.values()) + 1), marked)
+
+    def _encode_apart(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """Encode words of letters as one text, which halves the cost, if their ends can be told."""
+        (ids,) = self._encode_apart([" ".join(words)])
+        ends = (np.flatnonzero(self._ends_word[np.frombuffer(ids, np.uint32)]) + 1) * _ID_BYTES
+        if len(ends) != len(words):
+            return self._encode_apart(words)
+        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    def _learn(self, words: list[bytes]) -> None:
+        texts = [word.decode(errors="replace") for word in words]
+        for of_letters, encode in ((True, self._encode_together), (False, self._encode_apart)):
+            is_chosen = [text.isalpha() == of_letters for text in texts]
+            keys, chosen = list(compress(words, is_chosen)), list(compress(texts, is_chosen))
+            for first in range(0, len(keys), _WORDS_PER_CALL):
+                some = slice(first, first + _WORDS_PER_CALL)
+                self._known.update(zip(keys[some], encode(chosen[some])))
+
     def _ids_of(self, words: list[bytes]) -> pa.Array:
         if len(self._known) > _REMEMBERED_WORDS:
             # Common words were met early, so the older half is the one worth keeping.
             self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
         ids = list(map(self._known.get, words))
         new = [place for place, found in enumerate(ids) if found is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            places = new[first : first + _WORDS_PER_CALL]
-            for place, found in zip(places, self._encode([words[place] for place in places])):
-                ids[place] = self._known[words[place]] = found
+        self._learn([words[place] for place in new])
+        for place in new:
+            word = words[place]
+            ids[place] = self._known[word] if len(word) < _LONGEST_WORD else self._known.pop(word)
         return pa.array(ids, pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
