@@ -87,8 +87,11 @@ def _summands(name: str) -> tuple[str, str, str]:
     """SQL for a value's whole units, its millionths and whatever is finer than those."""
     value = f"`{name}`"
     fraction = f"nanvl({value} - rint({value}), 0d)"
-    millionths = f"rint({fraction} * 1e6)"
-    finer = f"if({value} = rint({value} * 1e6) / 1e6, 0d, {fraction} - {millionths} / 1e6)"
+    # From a few billion on, a double no longer tells millionths apart, but it still does cents.
+    is_in_cents = f"abs({value}) > 1e9 AND {value} = rint({value} * 1e2) / 1e2"
+    millionths = f"if({is_in_cents}, rint({fraction} * 1e2) * 1e4, rint({fraction} * 1e6))"
+    is_whole = f"{value} = rint({value} * 1e6) / 1e6 OR abs({value}) > 1e9"
+    finer = f"if({is_whole}, 0d, {fraction} - rint({fraction} * 1e6) / 1e6)"
     return f"rint({value})", millionths, finer
 
 
@@ -97,17 +100,28 @@ def exact_sum(name: str) -> Column:
 
     A plain sum depends on the order of the rows in its last bit, which is enough to move a
     rounded mean by a cent. Here whole units and millionths are added up apart, as integers that
-    doubles hold exactly, and only digits beyond the sixth place are left to floating point. That
-    is about ten times faster than casting to ``decimal`` and cannot overflow.
+    doubles hold exactly up to 9e15, and only digits beyond the sixth place are left to floating
+    point. That is about ten times faster than casting to ``decimal`` and cannot overflow.
+
+    A small sum is put together in millionths, and a large one by adding the fraction to its units.
+    Either way, the only rounding that matters is the last.
     """
-    units, millionths, finer = _summands(name)
-    return F.expr(f"(sum({units}) * 1e6 + sum({millionths})) / 1e6 + sum({finer})")
+    units, millionths, finer = (f"sum({part})" for part in _summands(name))
+    small = f"({units} * 1e6 + {millionths}) / 1e6"
+    large = f"{units} + ({millionths} - {millionths} % 1e6) / 1e6 + {millionths} % 1e6 / 1e6"
+    return F.expr(f"if(abs({units}) < 1e9, {small}, {large}) + {finer}")
 
 
 def exact_sum_over(name: str, window: WindowSpec) -> Column:
     """The :func:`exact_sum` over a window."""
     units, millionths, finer = (F.sum(F.expr(part)).over(window) for part in _summands(name))
-    return (units * 1e6 + millionths) / 1e6 + finer
+
+    def put_together(units: Column, millionths: Column) -> Column:
+        large = units + (millionths - millionths % 1e6) / 1e6 + millionths % 1e6 / 1e6
+        return F.when(F.abs(units) < 1e9, (units * 1e6 + millionths) / 1e6).otherwise(large)
+
+    # Passed as arguments, the window sums are computed once however often they are used.
+    return F.zip_with(F.array(units), F.array(millionths), put_together)[0] + finer
 
 
 def exact_total(name: str) -> Column:

@@ -2,11 +2,14 @@
 
 import bisect
 import math
+from decimal import Decimal
+from itertools import accumulate
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rigbooks.functions import numeric, periods
@@ -55,7 +58,10 @@ def test_null_rules_of_differences_and_ratios(spark):
     assert [row[1:] for row in tuples(results)] == [(4, 3), (-2, None), (6, 0), (None, 0), (6, 0)]
 
 
-AMOUNTS = st.integers(0, 6).flatmap(lambda places: st.decimals(-(10**8), 10**8, places=places))
+AMOUNTS = st.one_of(
+    st.integers(0, 6).flatmap(lambda places: st.decimals(-(10**9), 10**9, places=places)),
+    st.decimals(-(10**13), 10**13, places=2),
+)
 
 
 @settings(max_examples=8)
@@ -67,6 +73,15 @@ def test_exact_sum_equals_the_sum_of_the_decimals(spark, groups):
     assert tuples(sums) == [(key, float(sum(amounts))) for key, amounts in enumerate(groups)]
 
 
+def test_exact_sums_and_running_sums_beyond_a_trillion_equal_those_of_the_decimals(spark):
+    amounts = [Decimal(n * 7_919_000_003 % 10**15) / 10**6 for n in range(100_000, 104_000)]
+    rows = spark.createDataFrame(enumerate(map(float, amounts)), "position int, amount double")
+    running = numeric.exact_sum_over("amount", Window.orderBy("position"))
+    assert sum(amounts) > 10**12
+    assert tuples(rows.agg(numeric.exact_sum("amount"))) == [(float(sum(amounts)),)]
+    assert tuples(rows.select(running)) == [(float(total),) for total in accumulate(amounts)]
+
+
 def test_exact_sum_keeps_tiny_huge_and_infinite_values(spark):
     groups = [[1.234567890123e-9, 3e-12], [1e300, 1e300], [math.inf, 1.5], [None], [0.1] * 10]
     values = [(key, amount) for key, amounts in enumerate(groups) for amount in amounts]
