@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigbooks.cluster.distribution import drop_copies
 from rigbooks.functions.numeric import finite, parse_number
 from rigbooks.functions.periods import utc_date
 
@@ -20,15 +21,22 @@ NETWORK_FEEDS = (HASHRATE, DIFFICULTY)
 
 HTTP_OK = 200
 
-# Where the body lies in its envelope, and the types as which its parts are read.
-_BODY = "$[0][0].body"
+RESPONSE_KEY = ("request_id", "feed", "page")
+
+# A parser stops after the first complete value, and would overlook whatever trails it. A body is
+# therefore parsed as the middle of a list, between two seals that it cannot contain.
+_SEAL = uuid.uuid4().hex
+_BEFORE, _AFTER = f'{{"sealed":[{{"seal":"{_SEAL}"}},', f',{{"seal":"{_SEAL}"}}]}}'
+_BODY = "$.sealed[1]"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+# The types as which the parts of a body are read.
 _LIST = "array<variant>"
 _OBJECT = "map<string, variant>"
 
-# The usual primary body, which holds nothing but plain numbers. Any other fills the last field.
-_PLAIN_CHART = """
-    prices array<array<double>>, total_volumes array<array<double>>, _corrupt_record string
-"""
+# The usual primary body, which holds nothing but plain numbers.
+_PLAIN_CHART = "prices: array<array<double>>, total_volumes: array<array<double>>"
 
 
 class _Series(NamedTuple):
@@ -56,17 +64,34 @@ def of_feeds(rows: DataFrame, *feeds: str) -> DataFrame:
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Keep one copy of each response that was delivered more than once."""
-    return drop_copies(responses.drop("received_at"), ["request_id", "feed", "page"])
+    return responses.drop("received_at").dropDuplicates(list(RESPONSE_KEY))
 
 
-def _document() -> Column:
-    """The body as a variant; null unless all of it is valid JSON.
+def _sealed_body() -> Column:
+    return F.concat(F.lit(_BEFORE), "body", F.lit(_AFTER))
 
-    The parser stops after the first complete value. Inside an envelope, anything that trails the
-    body becomes a syntax error too.
-    """
-    envelope = F.concat(F.lit('[[{"body":'), "body", F.lit("}]]"))
-    return F.when(F.col("status") == HTTP_OK, F.try_parse_json(envelope))
+
+def _read_as(kind: str, is_seal: Callable[[Column], Column]) -> Column:
+    """The body as the given type; null unless all of it is valid JSON that fits the type."""
+
+    def unseal(parsed: Column) -> Column:
+        first, body, last = (F.get(parsed["sealed"], place) for place in range(3))
+        return F.when(parsed["flaw"].isNull() & is_seal(first) & is_seal(last), body)
+
+    options = _STRICT | {"columnNameOfCorruptRecord": "flaw"}
+    parsed = F.from_json(_sealed_body(), f"sealed array<{kind}>, flaw string", options)
+    return F.transform(F.array(parsed), unseal)[0]
+
+
+def _decoded(responses: DataFrame) -> DataFrame:
+    """Add a usual primary body as its typed ``chart``, and any other as a variant ``document``."""
+    # Of a repeated key, the last value counts. Spark reads this setting only when the plan runs.
+    responses.sparkSession.conf.set(_REPEATED_KEYS_SETTING, True)
+    is_delivered = F.col("status") == HTTP_OK
+    plain = _read_as(f"struct<{_PLAIN_CHART}, seal: string>", lambda item: item["seal"] == _SEAL)
+    chart = F.when(is_delivered & (F.col("feed") == MARKET_CHART), plain)
+    document = F.when(is_delivered & F.isnull("chart"), F.try_parse_json(_sealed_body()))
+    return responses.withColumn("chart", chart).withColumn("document", document)
 
 
 def _part(path: str, kind: str = _LIST) -> Column:
@@ -77,16 +102,22 @@ def _reason() -> Column:
     """Why a response is unsound. A metric body without its list is sound and has no points."""
     feed = F.col("feed")
     has_both_lists = F.isnotnull(_part(_PRICES.path)) & F.isnotnull(_part(_VOLUMES.path))
+    is_whole_chart = F.isnotnull("chart.prices") & F.isnotnull("chart.total_volumes")
     has_shape = (
-        F.when(feed == MARKET_CHART, has_both_lists)
+        F.when(F.isnotnull("chart"), is_whole_chart)
+        .when(feed == MARKET_CHART, has_both_lists)
         .when(feed == CANDLES, F.isnotnull(_part(_CANDLES.path)))
         .otherwise(F.isnotnull(_part("", _OBJECT)))
     )
+    seals = (F.try_variant_get("document", f"$.sealed[{at}].seal", "string") for at in (0, 2))
+    is_unread = F.isnull("chart") & ~F.concat(*seals).eqNullSafe(_SEAL * 2)
+    # A variant holds 128 MiB at most. Plain text has no such limit, and tells the two causes apart.
+    is_valid = F.isnotnull(_read_as("string", lambda item: item.contains(_SEAL)))
     return (
         F.when(~feed.isin(*PRICE_FEEDS, *NETWORK_FEEDS), "unknown_feed")
         .when(F.col("status") != HTTP_OK, F.format_string("http_%d", "status"))
         .when(F.isnull("body"), "no_body")
-        .when(F.isnull("document"), "invalid_json")
+        .when(is_unread, F.when(is_valid, "too_large").otherwise("invalid_json"))
         .when(~has_shape, "wrong_shape")
     )
 
@@ -134,8 +165,7 @@ def _points_of_plain_chart() -> Column:
     def volume(pair: Column) -> Column:
         return _point(F.get(pair, 0), F.lit(None), finite(F.get(pair, 1)), F.lit(True))
 
-    lists = (F.transform("chart.prices", price), F.transform("chart.total_volumes", volume))
-    return F.when(F.isnull("chart._corrupt_record"), F.concat(*lists))
+    return F.concat(F.transform("chart.prices", price), F.transform("chart.total_volumes", volume))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -144,12 +174,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     A sound response gets its ``points``. An unsound one gets a ``reason`` instead, and only it
     keeps its ``body``. A malformed point spoils no other point: its numbers are just null. To
     check responses without the cost of decoding them, drop ``points`` from the result.
+
+    A key may be repeated in a body, and then its last value counts. To that end,
+    ``spark.sql.variant.allowDuplicateKeys`` is switched on for the session.
     """
-    chart = F.when(F.col("feed") == MARKET_CHART, F.from_json("body", _PLAIN_CHART))
-    decoded = responses.withColumns({"document": _document(), "chart": chart})
     sound = F.isnull("reason")
     has_candles = (F.col("feed") == CANDLES) & F.isnotnull(_part("[0]", "variant"))
-    return decoded.withColumn("reason", _reason()).select(
+    return _decoded(responses).withColumn("reason", _reason()).select(
         "request_id",
         "feed",
         "page",

@@ -1,8 +1,12 @@
 """Parsing feed bodies and reducing them to days. All bodies are made up, many broken on purpose."""
 
 import json
+from unittest import mock
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rigbooks.operators import feeds
 from rigbooks.sources import responses
@@ -54,6 +58,86 @@ def test_each_unsound_response_gets_its_reason(spark):
     assert reasons == [(at, case[-1]) for at, case in enumerate(cases)]
 
 
+SOUND_BODIES = {
+    "market_chart": json.dumps(CHART),
+    "candles": json.dumps([candle("1", "2")]),
+    "hashrate": '{"values": [{"x": 1, "y": 2}]}',
+    "difficulty": '{"name": "a", "values": [[1, 2]]}',
+}
+INSERTIONS = [
+    *("", " ", ",", "]", "}", '"', "'", "\\", "\t", "0", "NaN", "/**/", "<html>"),
+    *(',"z":1', "}]] <html>", ",{}", ',{"seal":""}]}', '],"sealed":[{},[]', '],"z":[0'),
+    *('"a":1,"a":2,', '"meta":{"a":1,"a":2},', '"prices":1,', ',"prices":1', '"x":0,'),
+]
+
+
+def reason_by_the_standard_library(feed, body):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        value = json.loads(body, parse_constant=refuse)
+    except ValueError:
+        return "invalid_json"
+    fits = isinstance(value, list if feed == "candles" else dict)
+    if fits and feed == "market_chart":
+        fits = all(isinstance(value.get(name), list) for name in CHART)
+    return None if fits else "wrong_shape"
+
+
+def assert_judged_as_by_the_standard_library(spark, bodies):
+    parsed = parse(spark, *(response(feed, body, at) for at, (feed, body) in enumerate(bodies)))
+    judged = {bodies[at]: reason for at, reason in tuples(parsed, "request_id", "reason")}
+    assert judged == {case: reason_by_the_standard_library(*case) for case in bodies}
+
+
+def test_every_cut_and_insertion_is_judged_as_a_strict_parser_does(spark):
+    bodies = {
+        (feed, body[:at] + inserted + rest)
+        for feed, body in SOUND_BODIES.items()
+        for at in range(len(body) + 1)
+        for inserted in INSERTIONS
+        for rest in (body[at:], "")
+    }
+    assert_judged_as_by_the_standard_library(spark, sorted(bodies))
+
+
+@st.composite
+def edited_bodies(draw):
+    body = draw(st.sampled_from(list(SOUND_BODIES.values())))
+    for inserted in draw(st.lists(st.sampled_from(INSERTIONS), max_size=3)):
+        at = draw(st.sampled_from([1, len(body) - 1, len(body)]) | st.integers(0, len(body)))
+        body = body[:at] + inserted + body[at + draw(st.integers(0, 1)) :]
+    return draw(st.sampled_from(list(SOUND_BODIES))), body
+
+
+@settings(max_examples=5)
+@given(st.lists(edited_bodies(), min_size=80, max_size=120))
+def test_bodies_with_several_edits_are_judged_as_a_strict_parser_does(spark, bodies):
+    assert_judged_as_by_the_standard_library(spark, bodies)
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    chart = f'{{"prices": [[{NOON}, 1]], {json.dumps(CHART)[1:]}'
+    metric = '{"values": 1, "values": [{"x": 0, "y": 5, "y": 6}]}'
+    parsed = parse(spark, response("market_chart", chart), response("hashrate", metric))
+    assert tuples(responses.feed_points(parsed).dropna(subset="value"), "value") == [(6,), (10,)]
+
+
+def test_a_usual_primary_body_needs_no_second_parser(spark):
+    trap = F.raise_error("parsed again").cast("variant")
+    with mock.patch.object(F, "try_parse_json", return_value=trap):
+        received = frame(spark, "feed_responses", [response("market_chart", CHART)]).repartition(1)
+        prices = feeds.primary_prices(responses.parse_responses(received))
+    assert tuples(prices) == [(1, MAY_DAY, 10, 20)]
+
+
+def test_a_valid_body_that_no_variant_can_hold_is_not_called_invalid(spark):
+    with mock.patch.object(F, "try_parse_json", return_value=F.lit(None).cast("variant")):
+        parsed = parse(spark, response("candles", "[[1]]", 1), response("candles", "[[1]", 2))
+    assert tuples(parsed, "request_id", "reason") == [(1, "too_large"), (2, "invalid_json")]
+
+
 def test_the_first_point_as_sent_wins_even_if_its_price_is_null(spark):
     body = {
         "prices": [[NOON + 7, 1], [NOON, None], [NOON - 5, 3]],
