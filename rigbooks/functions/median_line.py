@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 # Sent to the Python workers by value, this module spares them from having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MAX_STEPS = 200
 _TOLERANCE = 1e-9
 
 
@@ -30,6 +29,8 @@ def fit_median_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[f
     For a given slope, the best intercept is the median residual, and the error that remains is
     convex in the slope. Its minimum is trapped between a falling and a rising tangent, one of
     which is then replaced by the tangent at their crossing, until nothing is left between them.
+    Tangents that cross where one of them touches prove that slope to be the best, so every step
+    either ends the search or narrows it.
     """
     centre = np.average(x, weights=weight)
     x = x - centre
@@ -44,21 +45,21 @@ def fit_median_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[f
 
     # At slopes of minus and plus infinity, x alone orders the residuals.
     falling, rising = tangent_at(x), tangent_at(-x)
-    lines = []
-    for _ in range(_MAX_STEPS):
+    lines, least_slope, most_slope = [], -np.inf, np.inf
+    while True:
         opening = rising.gradient - falling.gradient
         slope = (falling.height - rising.height) / opening if opening > 0 else 0.0
         residual = y - slope * x
         tangent = tangent_at(residual)
         error = weight @ np.abs(residual - tangent.median_residual)
         lines.append((tangent.median_residual - slope * centre, slope, error))
-        if error - (falling.height + falling.gradient * slope) <= _TOLERANCE * (1 + error):
-            break
+        gap = error - (falling.height + falling.gradient * slope)
+        if gap <= _TOLERANCE * (1 + error) or not least_slope < slope < most_slope:
+            return min(lines, key=lambda line: line[-1])
         if tangent.gradient < 0:
-            falling = tangent
+            falling, least_slope = tangent, slope
         else:
-            rising = tangent
-    return min(lines, key=lambda line: line[-1])
+            rising, most_slope = tangent, slope
 
 
 def _fit_batch(x: pd.Series, y: pd.Series, weight: pd.Series) -> pd.DataFrame:

@@ -8,22 +8,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigbooks.cluster.distribution import as_lookup
-from rigbooks.cluster.folders import checkpoint
+from rigbooks.cluster.distribution import look_up
+from rigbooks.cluster.folders import Stage, checkpoint, staging
 from rigbooks.functions.median_line import median_line
 from rigbooks.functions.mining import reward_era
+from rigbooks.functions.numeric import finite
 from rigbooks.terms import FLEET, STANDARD, Terms
 
-# Groups with up to this many rows are fitted within one task.
-DIRECT_FIT_ROWS = 20_000
-
-# A larger group is done once its error is proven to be within this fraction of the least, plus
-# this many dollars per row.
+# A fit is done once its error is proven to be within this fraction of the least, plus this many
+# dollars per row, plus what doubles cannot resolve of the sum of the profits.
 _RELATIVE_GAP = 1e-3
 _GAP_PER_ROW = 1e-3
+_RESOLUTION = 1e-12
 
 _PRICE_BINS = 64
-_MAX_PASSES = 100
 
 
 def price_profit_correlation(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
@@ -38,24 +36,6 @@ def price_profit_correlation(ledger: DataFrame, keys: Sequence[str] = FLEET) ->
     )
 
 
-def _fit(points: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The best ``line`` through the weighted points of each group. Groups must be bounded."""
-    listed = points.groupBy(*group).agg(
-        F.sort_array(F.collect_list(F.struct("price", "profit", "weight"))).alias("points")
-    )
-    return listed.withColumn("line", median_line("points.price", "points.profit", "points.weight"))
-
-
-def _fit_small(points: DataFrame, group: Sequence[str]) -> DataFrame:
-    lines = _fit(points.withColumn("weight", F.lit(1.0)), group)
-    return lines.where(F.array_min("points.price") < F.array_max("points.price")).select(
-        *group,
-        F.size("points").cast("bigint").alias("observations"),
-        "line",
-        F.col("line.error").alias("abs_error"),
-    )
-
-
 def _residual(intercept: Column, slope: Column) -> Column:
     return F.col("profit") - intercept - slope * F.col("price")
 
@@ -75,46 +55,44 @@ def _cell_means(points: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _fit_large(points: DataFrame, groups: DataFrame, group: Sequence[str]) -> list[DataFrame]:
-    """Fit groups of any size by aggregating and refining (Park and Klabjan, 2016).
-
-    A fit to the means of cells can only understate the error, so it bounds the least error from
-    below, while its true error bounds it from above. Each pass splits the cells along the newest
-    line, until the bounds meet. Every row counts in every pass.
-    """
-    if groups.isEmpty():
-        return []
-    points = checkpoint(points.join(groups, group, "left_semi"))
-    finished = []
-    for _ in range(_MAX_PASSES):
-        cells = _cell_means(points.join(groups, group), group)
-        lines = as_lookup(_fit(cells, group).drop("points"))
-        error = F.sum(F.abs(_residual(F.col("line.intercept"), F.col("line.slope"))))
-        errors = points.join(lines, group).groupBy(*group).agg(error.alias("abs_error"))
-        scored = as_lookup(errors.join(lines, group).join(groups, group))
-        allowed = F.col("line.error") * (1 + _RELATIVE_GAP) + F.col("observations") * _GAP_PER_ROW
-        is_open = F.col("abs_error") > allowed
-        finished.append(scored.where(~is_open).select(*group, "observations", "line", "abs_error"))
-        tried = {
-            "intercepts": F.array_append("intercepts", F.col("line.intercept")),
-            "slopes": F.array_append("slopes", F.col("line.slope")),
-        }
-        groups = scored.where(is_open).withColumns(tried).select(*groups.columns)
-        if groups.isEmpty():
-            return finished
-    raise RuntimeError(f"The fit did not converge in {_MAX_PASSES} passes.")
+def _refined(points: DataFrame, groups: DataFrame, group: list[str], stage: Stage) -> DataFrame:
+    """Give each group the best ``line`` through its cells, and that line's true ``abs_error``."""
+    row_id = ["price", "profit"]
+    usable = points.where(finite(F.col("price") + F.col("profit")).isNotNull())
+    cells = _cell_means(look_up(usable, groups, group, row_id), group)
+    listed = cells.groupBy(*group).agg(
+        F.sort_array(F.collect_list(F.struct("price", "profit", "weight"))).alias("cells")
+    )
+    line = median_line("cells.price", "cells.profit", "cells.weight")
+    lines = stage(listed.select(*group, line.alias("line")).select(*group, "line.*"))
+    error = F.sum(F.abs(_residual(F.col("intercept"), F.col("slope"))))
+    errors = look_up(points, lines, group, row_id).groupBy(*group).agg(error.alias("abs_error"))
+    return stage(errors.join(lines, group).join(groups, group))
+
+
+def _is_unproven() -> Column:
+    """Whether a line may still be too far off, and its residuals would split the cells anew."""
+    allowed = F.col("error") * (1 + _RELATIVE_GAP) + F.col("slack")
+    is_this_line = F.zip_with(
+        "intercepts", "slopes", lambda a, b: (a == F.col("intercept")) & (b == F.col("slope"))
+    )
+    is_too_far = F.coalesce(finite(F.col("abs_error")) > allowed, F.lit(False))
+    return is_too_far & ~F.array_contains(is_this_line, True)
 
 
 def robust_price_sensitivity(
-    ledger: DataFrame,
-    keys: Sequence[str] = FLEET,
-    terms: Terms = STANDARD,
-    direct_fit_rows: int = DIRECT_FIT_ROWS,
+    ledger: DataFrame, keys: Sequence[str] = FLEET, terms: Terms = STANDARD
 ) -> DataFrame:
     """For each reward era, the line of profit on price with the least absolute error.
 
     Unlike least squares, it is not pulled away by a few hand-edited amounts. An era needs two
-    different prices. Groups beyond ``direct_fit_rows`` are fitted across the cluster.
+    different prices. An infinite amount makes the error infinite but does not move the line.
+
+    Groups of every size are fitted by aggregating and refining (Park and Klabjan, 2016). A fit to
+    the means of cells can only understate the error, so it bounds the least error from below, while
+    its true error bounds it from above. Each pass splits the cells along the newest line, and a
+    group leaves once its own bounds meet. They must in the end, since a line that splits no cell
+    has equal bounds.
     """
     group = [*keys, "era"]
     points = ledger.select(
@@ -123,19 +101,24 @@ def robust_price_sensitivity(
         F.col("btc_price_usd").alias("price"),
         F.col("gross_profit_usd").alias("profit"),
     ).where((F.col("price") > 0) & F.col("profit").isNotNull())
-    oversized = as_lookup(
-        points.groupBy(*group)
-        .agg(
+    tried = {f"{name}s": F.array_append(f"{name}s", F.col(name)) for name in ("intercept", "slope")}
+    with staging(ledger.sparkSession) as stage:
+        groups = points.groupBy(*group).agg(
             F.count("*").alias("observations"),
+            F.sum(F.abs("profit") * _RESOLUTION + _GAP_PER_ROW).alias("slack"),
             F.min("price").alias("lowest_price"),
             F.max("price").alias("highest_price"),
             F.array(F.regr_intercept("profit", "price")).alias("intercepts"),
             F.array(F.regr_slope("profit", "price")).alias("slopes"),
         )
-        .where(F.col("observations") > direct_fit_rows)
-    )
-    small = _fit_small(points.join(oversized, group, "left_anti"), group)
-    large = _fit_large(points, oversized.where("lowest_price < highest_price"), group)
-    return reduce(DataFrame.unionByName, large, small).select(
-        *group, "observations", "line.intercept", "line.slope", "abs_error"
-    )
+        groups, finished = stage(groups.where("lowest_price < highest_price")), []
+        while True:
+            scored = _refined(points, groups, group, stage)
+            finished.append(scored.where(~_is_unproven()))
+            groups = scored.where(_is_unproven()).withColumns(tried).select(*groups.columns)
+            if groups.isEmpty():
+                break
+            open_groups = groups.select(*group)
+            points = stage(look_up(points, open_groups, group, ["price", "profit"], "left_semi"))
+        lines = reduce(DataFrame.unionByName, finished)
+        return checkpoint(lines.select(*group, "observations", "intercept", "slope", "abs_error"))

@@ -107,11 +107,24 @@ def assert_near_optimal(lines, rows, least_error):
         assert error <= 1.001 * least_error(x, y) + 0.001 * len(x)
 
 
-@pytest.mark.parametrize("direct_fit_rows", [price_response.DIRECT_FIT_ROWS, 3])
-def test_robust_lines_match_brute_force_on_either_path(spark, awkward_dir, direct_fit_rows):
-    ledger = read_ledger(spark, awkward_dir)
-    lines = price_response.robust_price_sensitivity(ledger, direct_fit_rows=direct_fit_rows)
-    assert_near_optimal(lines, ledger_frame(spark, awkward_dir), least_absolute_error)
+@pytest.mark.parametrize("tables", ALL_TABLES)
+def test_robust_lines_match_brute_force(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    lines = outlook.robust_price_sensitivity(spark, data_dir)
+    assert_near_optimal(lines, ledger_frame(spark, data_dir), least_absolute_error)
+
+
+def test_two_rows_are_fitted_exactly_and_no_absurd_group_holds_up_another(spark):
+    profits = {1: [5, 7], 2: [5, 7, math.inf], 3: [1e200, 3e200, -2e200], 4: [1e18, 2e18, 3e18]}
+    rows = (
+        {"date": "2023-01-01", "fleet_id": fleet, "btc_price_usd": price, "gross_profit_usd": usd}
+        for fleet, amounts in profits.items()
+        for price, usd in enumerate(amounts, start=1)
+    )
+    lines = price_response.robust_price_sensitivity(frame(spark, "daily_ledger", entries(*rows)))
+    plain, endless, *others = tuples(lines, "fleet_id", "intercept", "slope", "abs_error")
+    assert plain == pytest.approx((1, 3, 2, 0)) and endless == pytest.approx((2, 3, 2, math.inf))
+    assert [slope for _, _, slope, _ in others] == pytest.approx([-1.5e200, 1e18])
 
 
 def test_a_fleet_too_large_for_one_task_is_fitted_in_spite_of_outliers(spark):
