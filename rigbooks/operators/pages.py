@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -53,6 +54,24 @@ ENERGY = (
     measures.revenue_per_kwh,
 )
 
+# The months of the years 1 to 9999.
+_MONTHS = 9999 * 12
+
+
+def _date_range(ledger: DataFrame, slicer: Column | str) -> Column:
+    """The dates that a slicer on calendar labels admits, as a range by which a scan skips files.
+
+    The slicer is tried on every month of the calendar. One that names any other column admits all.
+    """
+    labels, words = calendar_labels(), set(re.findall(r"\w+", str(slicer).lower()))
+    if words & {name.lower() for name in ledger.columns} - labels.keys():
+        return F.lit(True)
+    first_day = F.expr("add_months(DATE '0001-01-01', int(id))")
+    months = ledger.sparkSession.range(_MONTHS).select(first_day.alias("date"))
+    ends = F.unix_date(F.min("date")), F.unix_date(F.last_day(F.max("date")))
+    first, last = months.withColumns(labels).where(slicer).agg(*ends).first()
+    return F.col("date").between(*(F.date_from_unix_date(F.lit(end)) for end in (first, last)))
+
 
 def evaluate(
     ledger: DataFrame,
@@ -66,13 +85,14 @@ def evaluate(
     Args:
         shown: Functions from :mod:`rigbooks.functions.measures`, or your own.
         by: Ledger columns, or the labels ``year``, ``month``, ``month_name`` and ``quarter``.
-        where: A slicer: only the rows that meet it count. It may use those labels too.
+        where: A slicer: only the rows that meet it count. It may use those labels too, and
+            if it uses nothing else, files outside its dates are not read.
         totals_by: Some of ``by``. Adds total rows in which the others are null. They are taken
             over the ledger rows, so a mean in them is not a mean of means.
     """
     rows = ledger.withColumns(calendar_labels())
     if where is not None:
-        rows = rows.where(where)
+        rows = rows.where(_date_range(ledger, where)).where(where)
     groups = rows.groupBy(*by) if totals_by is None else rows.groupingSets([by, totals_by], *by)
     return groups.agg(*measures.named(*shown))
 
