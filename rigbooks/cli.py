@@ -32,7 +32,6 @@ _STREAM_MODULES = (prices, responses, ledger)
 _OPTIONS = {
     "phase": {"choices": collection.PHASES, "help": "the phase to run (default: both)"},
     "files_per_batch": {"type": int, "metavar": "N", "help": "files per batch (default: all)"},
-    "open_days": {"type": int, "metavar": "N", "help": "days until a day closes (default: never)"},
 }
 
 
@@ -82,7 +81,11 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and print the start of its result. Returns the exit status."""
     arguments = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"rigbooks {arguments.job.__name__}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"rigbooks {arguments.job.__name__}")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+        .getOrCreate()
+    )
     try:
         result = _run(spark, arguments)
     except MissingInputError as error:

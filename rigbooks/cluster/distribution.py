@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
@@ -58,15 +56,34 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small else stored.hint("merge")
 
 
-def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
-    """The keys that would fill more than one task, and the number of ``salts`` that each needs.
+def _join_by_load(
+    rows: DataFrame,
+    others: DataFrame,
+    loads: DataFrame,
+    on: Sequence[str],
+    row_id: Sequence[str],
+    how: str,
+) -> DataFrame:
+    """Join by sort-merge, and split each ``hashed_key`` whose ``load`` would fill several tasks.
 
     There are fewer such keys than tasks, however large the data, so they may be broadcast.
     """
-    rows_per_task = rows.agg(F.count("*")).scalar() / shuffle_width(rows.sparkSession)
-    counts = rows.groupBy(key).count()
-    needs = counts.withColumn("salts", F.ceil(F.col("count") / rows_per_task)).drop("count")
-    return F.broadcast(needs.where(F.col("salts") > 1))
+    per_task = loads.agg(F.sum("load")).scalar() / shuffle_width(rows.sparkSession)
+    needs = loads.select("hashed_key", F.ceil(F.try_divide("load", per_task)).alias("salts"))
+    hot = F.broadcast(needs.where(F.col("salts") > 1))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", _hashed_key(on)).join(hot, "hashed_key", "left")
+        return marked.select(*side.columns, salt.alias("join_salt"))
+
+    spread_rows = salted(rows, F.pmod(F.xxhash64(*row_id), salts))
+    copies = salted(others, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread_rows.join(copies.hint("merge"), [*on, "join_salt"], how).drop("join_salt")
+
+
+def _hashed_key(on: Sequence[str]) -> Column:
+    return F.xxhash64(*on).alias("hashed_key")
 
 
 def salted_join(
@@ -78,17 +95,24 @@ def salted_join(
     copied. Adaptive execution would not do: it leaves a hot key whole whenever the next step groups
     by that key too. The keys of ``rows`` are read twice, so they should be cheap to compute.
     """
-    key = F.xxhash64(*on).alias("hashed_key")
-    hot = _hot_keys(rows, key)
-    salts = F.coalesce("salts", F.lit(1))
+    loads = rows.groupBy(_hashed_key(on)).agg(F.count("*").alias("load"))
+    return _join_by_load(rows, lookup, loads, on, row_id, how)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key).join(hot, "hashed_key", "left")
-        return marked.select(*side.columns, salt.alias("join_salt"))
 
-    spread_rows = salted(rows, F.pmod(F.xxhash64(*row_id), salts))
-    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread_rows.join(copies.hint("merge"), [*on, "join_salt"], how).drop("join_salt")
+def multiplying_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], row_id: Sequence[str]
+) -> DataFrame:
+    """An inner join in which both sides may repeat a key, salted by the left side's ``row_id``.
+
+    Keys are weighed by the rows that they yield. Adaptive execution sees only the rows that go in.
+    """
+    sides = (
+        side.select(_hashed_key(on), F.lit(is_left).alias("is_left"))
+        for side, is_left in ((left, True), (right, False))
+    )
+    pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
+    loads = DataFrame.union(*sides).groupBy("hashed_key").agg(pairs.alias("load"))
+    return _join_by_load(left, right, loads, on, row_id, "inner")
 
 
 def look_up(
@@ -133,25 +157,6 @@ def across_calendar(
     return rows.withColumn(on, calendar).withColumn(on, F.explode(on)).join(periods, on)
 
 
-def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep one row per key, where rows with the same key are copies. Works on streams too.
-
-    In a batch, Spark drops copies before the shuffle as well as after it. On a stream it sends
-    them all to one task, so there they are first thinned out within each Arrow batch.
-    """
-    key = list(key)
-
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    if rows.isStreaming:
-        rows = rows.mapInArrow(thin_out, rows.schema)
-    return rows.dropDuplicates(key)
-
-
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -9,10 +9,11 @@ from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
-Stage = Callable[[DataFrame], DataFrame]
+Stage = Callable[..., DataFrame]
 
 
 def child(folder: str, *names: str) -> str:
@@ -31,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path, which must exist, is a folder rather than a file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether the job that wrote the folder ran to its end."""
     return exists(spark, child(folder, SUCCESS_MARKER))
@@ -50,17 +57,28 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when files under the path are added, removed or replaced."""
-    system, location = _locate(spark, path)
-    content = system.getContentSummary(location)
-    modified = system.getFileStatus(location).getModificationTime()
-    return f"{path}:{content.getFileCount()}:{content.getLength()}:{modified}"
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder. Only for folders that the caller has itself written in this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
+def fingerprint(spark: SparkSession, path: str, until_ms: int | None = None) -> tuple[int, str]:
+    """The latest modification under a path, and a digest of every file's name, length and time.
+
+    With ``until_ms``, files that were modified later are left out.
+    """
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    modified = F.unix_millis("modificationTime")
+    if until_ms is not None:
+        files = files.where(modified <= until_ms)
+    digest = F.bit_xor(F.xxhash64("path", "length", modified))
+    return tuple(files.agg(F.zeroifnull(F.max(modified)), F.hex(F.zeroifnull(digest))).first())
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this one machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -80,8 +98,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return child(shared_folder(spark), "rigbooks", f"{purpose}-{uuid.uuid4().hex}")
+    """An unused path in the shared folder, where each purpose has a folder of its own."""
+    return child(shared_folder(spark), "rigbooks", purpose, uuid.uuid4().hex)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -90,25 +108,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
+def store(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write the rows as Parquet to a folder that does not exist yet, and read them from there."""
-    rows.write.parquet(folder)
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.parquet(folder, partitionBy=partition_by or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
-    """Give a function that keeps rows in the shared folder while the block runs.
+    """Give a function like :func:`store` that keeps rows in the shared folder during the block.
 
     All that it kept is removed afterwards. Unlike a checkpoint, a staged table lets each of its
     readers skip columns.
     """
     folder = new_folder(spark, "stage")
     try:
-        yield lambda rows: store(rows, child(folder, uuid.uuid4().hex))
+        yield lambda rows, *columns: store(rows, child(folder, uuid.uuid4().hex), *columns)
     finally:
-        system, location = _locate(spark, folder)
-        system.delete(location, True)
+        remove(spark, folder)
 
 
 @contextmanager

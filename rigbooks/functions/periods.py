@@ -31,6 +31,11 @@ def month_number() -> Column:
     return F.col("year") * 12 + F.col("month")
 
 
+def epoch_month(day: Column | str = "date") -> Column:
+    """The number of months from January 1970 to a date's month."""
+    return (F.year(day) - 1970) * 12 + F.month(day) - 1
+
+
 def month_start() -> Column:
     """The first day of the month given by the columns ``year`` and ``month``."""
     return F.make_date("year", "month", F.lit(1))

@@ -24,16 +24,6 @@ def is_too_late(arrival: Column | str = "received_at", grace_days: int = GRACE_D
     return F.datediff(F.to_date(arrival), "date") > grace_days
 
 
-def alerts_among(days: DataFrame) -> DataFrame:
-    """The days on which a fleet has crossed break-even since its previous one."""
-    by_date = Window.partitionBy(*FLEET).orderBy("date")
-    earns = F.col("gross_profit_usd") > 0
-    has_turned = earns != F.lag(earns).over(by_date)
-    alert = F.when(has_turned & earns, "recovered").when(has_turned, "loss")
-    compared = days.withColumns({"alert": alert, "previous_date": F.lag("date").over(by_date)})
-    return compared.dropna(subset="alert").select(*ALERT)
-
-
 def advance(watched: DataFrame, batch: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
     """Merge a batch into the watched days and give each day its ``stage``.
 
@@ -59,9 +49,21 @@ def _is_settled() -> Column:
     return F.col("stage").isin("anchor", "settling")
 
 
-def settled_alerts(days: DataFrame) -> DataFrame:
-    """The alerts that :func:`advance` has just made final."""
-    return alerts_among(days.where(_is_settled()))
+def alerts_among(days: DataFrame) -> DataFrame:
+    """The days of :func:`advance` on which a fleet has crossed break-even since its previous one.
+
+    The alert of a pending day ``is_provisional``. The others have just become final.
+    """
+    by_date = Window.partitionBy(*FLEET).orderBy("date")
+    earns = F.col("gross_profit_usd") > 0
+    has_turned = earns != F.lag(earns).over(by_date)
+    alert = F.when(has_turned & earns, "recovered").when(has_turned, "loss")
+    return (
+        days.where(F.col("stage") != "out_of_order")
+        .withColumns({"alert": alert, "previous_date": F.lag("date").over(by_date)})
+        .dropna(subset="alert")
+        .select(*ALERT, (F.col("stage") == "pending").alias("is_provisional"))
+    )
 
 
 def still_watched(days: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigbooks.cluster.distribution import across_calendar, look_up
+from rigbooks.cluster.distribution import across_calendar, look_up, salted_join
 from rigbooks.functions.mining import WATTS_PER_MEGAWATT, block_reward, expected_blocks
 from rigbooks.functions.numeric import flag, percent, percent_above, rounded
 from rigbooks.functions.periods import calendar_labels
@@ -17,17 +17,20 @@ from rigbooks.terms import DAYS_PER_YEAR, FLEET, STANDARD, Terms
 
 
 def with_output(days: DataFrame, terms: Terms = STANDARD) -> DataFrame:
-    """Add the blocks, coins and revenue that ``total_ths`` yields at each day's market."""
+    """Add the blocks and coins that ``total_ths`` yields at each day's difficulty."""
     blocks = {
         "block_reward_btc": block_reward(terms=terms),
         "blocks_per_day_expected": expected_blocks("total_ths"),
     }
     coins = F.col("blocks_per_day_expected") * F.col("block_reward_btc")
-    return (
-        days.withColumns(blocks)
-        .withColumn("btc_mined_daily", coins)
-        .withColumn("daily_revenue_usd", rounded(F.col("btc_mined_daily") * F.col("btc_price_usd")))
-    )
+    return days.withColumns(blocks).withColumn("btc_mined_daily", coins)
+
+
+def with_power(days: DataFrame) -> DataFrame:
+    """Add the power that ``total_watts`` uses, and its cost at ``tariff``."""
+    used = days.withColumn("daily_power_kwh", rounded(F.col("total_watts") * 24 / 1000))
+    cost = rounded(F.col("daily_power_kwh") * F.col("tariff"))
+    return used.withColumn("daily_elec_cost_usd", cost)
 
 
 def summed_costs() -> Column:
@@ -35,17 +38,17 @@ def summed_costs() -> Column:
     return F.col("daily_elec_cost_usd") + F.col("pool_fee_usd") + F.col("opex_other_usd")
 
 
-def with_costs(days: DataFrame, terms: Terms = STANDARD) -> DataFrame:
-    """Add the power that ``total_watts`` uses, its cost at ``tariff``, the fees and the total."""
+def with_revenue_and_cost(days: DataFrame, terms: Terms = STANDARD) -> DataFrame:
+    """Add what the coins fetch at the day's price, the fees on that, and the total cost."""
     revenue = F.col("daily_revenue_usd")
-    components = {
-        "daily_elec_cost_usd": rounded(F.col("daily_power_kwh") * F.col("tariff")),
+    fees = {
         "pool_fee_usd": rounded(revenue * terms.pool_rate),
         "opex_other_usd": rounded(revenue * terms.other_rate),
     }
+    proceeds = rounded(F.col("btc_mined_daily") * F.col("btc_price_usd"))
     return (
-        days.withColumn("daily_power_kwh", rounded(F.col("total_watts") * 24 / 1000))
-        .withColumns(components)
+        days.withColumn("daily_revenue_usd", proceeds)
+        .withColumns(fees)
         .withColumn("total_cost_usd", rounded(summed_costs()))
     )
 
@@ -86,7 +89,8 @@ def book_days(days: DataFrame, keys: Sequence[str] = FLEET, terms: Terms = STAND
     }
     return (
         days.transform(with_output, terms)
-        .transform(with_costs, terms)
+        .transform(with_power)
+        .transform(with_revenue_and_cost, terms)
         .transform(with_outcome)
         .withColumns(description)
         .select(*keys, *MASTER)
@@ -118,5 +122,7 @@ def run_fact(
 ) -> DataFrame:
     """The master rows of every collection run: its fleet's totals in the market it downloaded."""
     valued = look_up(runs.select("request_id", "fleet_id"), totals, FLEET, ["request_id"])
-    days = look_up(prices.join(network, ["request_id", "date"]), valued, ["request_id"], ["date"])
+    reading = ["date", "network_hashrate_ths", "difficulty"]
+    market = salted_join(network, prices, ["request_id", "date"], reading)
+    days = look_up(market, valued, ["request_id"], reading)
     return book_days(days, ["request_id", "fleet_id"], terms)

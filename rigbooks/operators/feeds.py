@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigbooks.cluster.distribution import look_up
+from rigbooks.cluster.distribution import look_up, multiplying_join
 from rigbooks.functions.numeric import exact_total, rounded, whole_number
 from rigbooks.sources.responses import (
     CANDLES,
@@ -24,6 +24,9 @@ from rigbooks.terms import DEFAULT_END, DEFAULT_START
 
 RUN_DAY = ("request_id", "date")
 
+# Sorted by its readings too, a day with very many of them can be spread over several files.
+READING_ORDER = (*RUN_DAY, "network_hashrate_ths", "difficulty")
+
 # The HTTP statuses with which the primary price feed refuses access.
 ACCESS_REFUSED = (401, 403)
 
@@ -148,13 +151,14 @@ def primary_prices(parsed: DataFrame) -> DataFrame:
     )
 
 
-def candle_days(candles: DataFrame) -> DataFrame:
-    """Reduce candle points to the last known close and the traded volume per run and day."""
+def candle_days(candles: DataFrame, *further: Column) -> DataFrame:
+    """Reduce candles to the last known close, the volume and any ``further`` aggregates per day."""
     closed_at = F.when(F.col("value").isNotNull(), F.col("place"))
     return candles.groupBy(*RUN_DAY).agg(
         F.count("*").alias("candles"),
         rounded(F.max_by("value", closed_at)).alias("btc_price_usd"),
         whole_number(exact_total("volume")).alias("volume_usd"),
+        *further,
     )
 
 
@@ -178,23 +182,24 @@ def prices_by_source(status: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def align_network(hashrate: DataFrame, difficulty: DataFrame) -> DataFrame:
-    """Pair each run's hashrate and difficulty points by day. Works on streams too.
+    """Pair each run's hashrate and difficulty points by day.
 
     A day with one metric only is lost, and repeated points multiply; see :func:`network_gaps`.
+    A day that yields very many pairs is spread over several tasks.
     """
 
     def readings(points: DataFrame, name: str) -> DataFrame:
-        return points.dropna(subset="value").select(*RUN_DAY, rounded("value", 0).alias(name))
+        known = points.dropna(subset="value")
+        return known.select(*RUN_DAY, "place", rounded("value", 0).alias(name))
 
-    left = readings(hashrate, "network_hashrate_ths")
-    return left.join(readings(difficulty, "difficulty"), list(RUN_DAY))
+    left, right = readings(hashrate, "network_hashrate_ths"), readings(difficulty, "difficulty")
+    return multiplying_join(left, right.drop("place"), RUN_DAY, ["place"]).drop("place")
 
 
 def network_readings(runs: DataFrame, parsed: DataFrame) -> DataFrame:
     """The complete network readings within each run's range."""
-    hashrate, difficulty = (points_in_range(runs, parsed, feed) for feed in NETWORK_FEEDS)
-    # Spark sizes exploded points as if they were still one row each, and might broadcast them.
-    return align_network(hashrate.hint("merge"), difficulty)
+    points = points_in_range(runs, parsed, *NETWORK_FEEDS)
+    return align_network(of_feeds(points, HASHRATE), of_feeds(points, DIFFICULTY))
 
 
 def network_gaps(runs: DataFrame, parsed: DataFrame) -> DataFrame:

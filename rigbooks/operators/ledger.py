@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rigbooks.cluster.distribution import first_rows, look_up, top_rows
 from rigbooks.functions.numeric import exact_total, flag, rounded
 from rigbooks.functions.periods import year_and_month
-from rigbooks.operators.daily_model import summed_costs
+from rigbooks.operators.daily_model import summed_costs, with_outcome, with_revenue_and_cost
+from rigbooks.operators.market import priced_days
 from rigbooks.sources.schemas import BOOKED_DAY
 from rigbooks.terms import FLEET, FLEET_DAY, STANDARD, Terms
 
@@ -21,6 +22,22 @@ VERSION_ORDER = ("received_at", "origin", "origin_id", "line_no")
 # Rounding moves an amount by half a cent at most; the rest allows for floating point.
 AUDIT_TOLERANCE = 0.0051
 
+# A day's price, and all that follows from it.
+PRICED = (
+    "btc_price_usd",
+    "daily_revenue_usd",
+    "pool_fee_usd",
+    "opex_other_usd",
+    "total_cost_usd",
+    "gross_profit_usd",
+    "profit_margin_pct",
+    "is_profitable",
+    "breakeven_btc_price",
+    "btc_premium_pct",
+    "roi_annualized_pct",
+    "revenue_per_kwh",
+)
+
 _AUDITED = (
     "btc_mined_daily",
     "btc_price_usd",
@@ -139,6 +156,30 @@ def ledger_audit(ledger: DataFrame, terms: Terms = STANDARD) -> DataFrame:
     )
 
 
+def backfill_prices(ledger: DataFrame, prices: DataFrame, terms: Terms = STANDARD) -> DataFrame:
+    """Give rows without a positive price the stored price of their date, and book them anew.
+
+    Their ``status`` is ``filled``. Rows that have a price are ``booked`` and those for which none
+    is stored ``unpriced``; both keep all their values. Repairing twice changes no figure.
+    """
+    stored = priced_days(prices).withColumnRenamed("btc_price_usd", "stored_price")
+    status = (
+        F.when(F.col("btc_price_usd") > 0, "booked")
+        .when(F.col("stored_price").isNotNull(), "filled")
+        .otherwise("unpriced")
+    )
+    rebooked = (
+        look_up(ledger, stored, ["date"], ["entry_id"], "left")
+        .withColumns({"status": status, "as_booked": F.struct(*PRICED)})
+        .withColumn("btc_price_usd", F.col("stored_price"))
+        .transform(with_revenue_and_cost, terms)
+        .transform(with_outcome)
+    )
+    is_filled, as_booked = F.col("status") == "filled", F.col("as_booked")
+    chosen = {name: F.when(is_filled, F.col(name)).otherwise(as_booked[name]) for name in PRICED}
+    return rebooked.withColumns(chosen).select(*ledger.drop("status").columns, "status")
+
+
 def _versions(rows: DataFrame, origin: str, origin_id: str) -> DataFrame:
     labelled = rows.withColumns({"origin": F.lit(origin), "origin_id": F.col(origin_id)})
     return labelled.select("fleet_id", *BOOKED_DAY, *VERSION_ORDER)

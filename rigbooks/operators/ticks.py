@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rigbooks.cluster.distribution import drop_copies, first_rows, look_up
+from rigbooks.cluster.distribution import first_rows, look_up
 from rigbooks.cluster.folders import checkpoint
 from rigbooks.cluster.running import running_totals
 from rigbooks.functions.numeric import rounded, whole_number
-from rigbooks.functions.periods import MS_PER_DAY, utc_date
+from rigbooks.functions.periods import utc_date
 from rigbooks.terms import FLEET_DAY
 
 QUOTE_ORDER = ("timestamp_ms", "tick_id")
+SOURCE_DAY = ("source_id", "date")
 
 
 def dated(ticks: DataFrame) -> DataFrame:
@@ -25,29 +26,31 @@ def priced_ticks(ticks: DataFrame) -> DataFrame:
     return dated(ticks.where(F.col("btc_price_usd") > 0))
 
 
-def source_days(ticks: DataFrame, open_days: int | None = None) -> DataFrame:
-    """Each source's first quote, range and close per day. Works on streams too.
-
-    A stream must remember every tick to know its repeats. With ``open_days``, it forgets a day and
-    ignores further ticks for it once it has seen a day that is more than so many days later.
-    """
-    day_start = F.timestamp_millis(F.unix_date("date").cast("bigint") * MS_PER_DAY)
-    quotes = dated(ticks).withColumn("day_start", day_start)
-    if open_days is not None:
-        quotes = quotes.withWatermark("day_start", f"{open_days + 1} days")
+def as_source_days(ticks: DataFrame) -> DataFrame:
+    """Make each of some distinct, :func:`dated` ticks a day of its own, ready to be merged."""
     price, order = F.col("btc_price_usd"), F.struct(*QUOTE_ORDER)
-    return (
-        drop_copies(quotes.drop("received_at"), ["tick_id", "day_start"])
-        .groupBy("source_id", "date", "day_start")
-        .agg(
-            F.count("*").alias("ticks"),
-            rounded(F.min_by(price, order)).alias("btc_price_usd"),
-            whole_number(F.min_by("volume_usd", order)).alias("volume_usd"),
-            rounded(F.max(price)).alias("high_price"),
-            rounded(F.min(price)).alias("low_price"),
-            rounded(F.max_by(price, F.when(price.isNotNull(), order))).alias("close_price"),
-        )
-        .drop("day_start")
+    return ticks.select(
+        *SOURCE_DAY,
+        F.lit(1).cast("bigint").alias("ticks"),
+        rounded(price).alias("btc_price_usd"),
+        whole_number("volume_usd").alias("volume_usd"),
+        *(rounded(price).alias(name) for name in ("high_price", "low_price", "close_price")),
+        order.alias("opened"),
+        F.when(price.isNotNull(), order).alias("closed"),
+    )
+
+
+def merge_source_days(parts: DataFrame) -> DataFrame:
+    """Each source's first quote, range and close per day, from any division of the day's ticks."""
+    return parts.groupBy(*SOURCE_DAY).agg(
+        F.sum("ticks").alias("ticks"),
+        F.min_by("btc_price_usd", "opened").alias("btc_price_usd"),
+        F.min_by("volume_usd", "opened").alias("volume_usd"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", "closed").alias("close_price"),
+        F.min("opened").alias("opened"),
+        F.max("closed").alias("closed"),
     )
 
 
@@ -102,7 +105,7 @@ def intraday_breakeven_exposure(ledger: DataFrame, ticks: DataFrame) -> DataFram
     booked day reads its answer off the running totals of the quotes before it.
     """
     quotes = priced_ticks(ticks)
-    levels = drop_copies(quotes, ["tick_id"]).select(
+    levels = quotes.dropDuplicates(["tick_id"]).select(
         *QUOTE_ORDER, "date", F.col("btc_price_usd").alias("price"), F.lit(1).alias("ticks")
     )
     limits = ledger.select("entry_id", *FLEET_DAY, F.col("breakeven_btc_price").alias("price"))

@@ -43,13 +43,15 @@ def minus(*terms: str) -> str:
 
 
 def decimal(value: str) -> str:
-    """A double as the decimal that it prints as."""
-    return f"({value})::VARCHAR::DECIMAL(38, 20)"
+    """A double as the decimal that it prints as; null if it is too large for one."""
+    return f"TRY_CAST(({value})::VARCHAR AS DECIMAL(38, 20))"
 
 
 def dsum(value: str, over: str = "") -> str:
-    """The decimal-exact sum; null if there are no values."""
-    return f"(sum({decimal(value)}) {over})::VARCHAR::DOUBLE"
+    """The decimal-exact sum, to which absurdly large values are added as doubles; null if none."""
+    exact = f"(sum({decimal(value)}) {over})::VARCHAR::DOUBLE"
+    huge = f"sum(if(abs({value}) < 1e18, 0, {value})) {over}"
+    return f"(coalesce({exact}, 0) + {huge})"
 
 
 def total(value: str) -> str:

@@ -30,11 +30,11 @@ def active_fleet_counts(
 
 def price_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each source's daily price against the other sources and the stored history."""
-    quotes = read_table(spark, data_dir, "price_ticks")
+    quotes = read_table(spark, data_dir, "price_ticks", positive=["btc_price_usd"])
     return ticks.price_feed_reconciliation(quotes, read_table(spark, data_dir, "price_history"))
 
 
 def intraday_breakeven_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often and how early the live price stood below each booked break-even price."""
-    quotes = read_table(spark, data_dir, "price_ticks")
+    quotes = read_table(spark, data_dir, "price_ticks", positive=["btc_price_usd"])
     return ticks.intraday_breakeven_exposure(read_ledger(spark, data_dir), quotes)

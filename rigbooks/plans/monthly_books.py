@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigbooks.cluster.distribution import look_up
+from rigbooks.functions.periods import epoch_month
 from rigbooks.operators import restatements
 from rigbooks.sources.keyed_table import KeyedTable
 from rigbooks.terms import FLEET
 
+FLEET_BUCKETS = 16
 
-def _month() -> Column:
-    return F.unix_date(F.trunc("date", "month"))
 
+def fleet_bucket() -> Column:
+    """The partition of tables that are read fleet by fleet."""
+    return F.pmod(F.xxhash64(*FLEET), FLEET_BUCKETS)
 
-def booked_months() -> Column:
-    """Aggregate ledger rows to the epoch days on which their months start: a short list."""
-    return F.collect_set(_month())
 
-
-def _within(months: Sequence[int]) -> Column:
-    """Whether a row lies in one of the months. The plain range lets the scan skip other files."""
-    first, last = (F.date_from_unix_date(F.lit(end(months, default=0))) for end in (min, max))
-    return F.col("date").between(first, F.last_day(last)) & _month().isin(list(months))
+def reach_of_batch() -> list[Column]:
+    """Aggregate ledger rows to two short lists: the ``months`` and ``buckets`` that they touch."""
+    lists = {"months": epoch_month(), "buckets": fleet_bucket()}
+    return [F.collect_set(value).alias(name) for name, value in lists.items()]
 
 
 class MonthlyBooks:
@@ -36,26 +35,22 @@ class MonthlyBooks:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, folder, restatements.MONTH_SCHEMA, restatements.FLEET_MONTH)
+        schema, key = restatements.MONTH_SCHEMA, restatements.FLEET_MONTH
+        self.table = KeyedTable(spark, folder, schema, key, partition=fleet_bucket())
 
     def merge(
-        self,
-        label: str,
-        months: Sequence[int],
-        history: DataFrame,
-        fleets: DataFrame | None = None,
+        self, label: str, days: DataFrame, buckets: Collection[int], fleets: DataFrame | None = None
     ) -> None:
         """Book a batch, unless it is done already.
 
         Args:
-            months: The :func:`booked_months` of the batch.
-            history: All ledger rows that have arrived, up to and including the batch.
+            days: All ledger rows of the batch's months, up to and including the batch.
+            buckets: The :func:`fleet_bucket` of each of its fleets. No others are read.
             fleets: The fleets of the batch. Naming them spares a small batch from all others.
         """
         if self.table.has(label):
             return
-        days = history.where(_within(months))
-        stored = self.table.read()
+        days, stored = days.where(fleet_bucket().isin(list(buckets))), self.table.read(buckets)
         if fleets is not None:
             days = look_up(days, fleets, FLEET, ["entry_id"], "left_semi")
             stored = stored.join(fleets, "fleet_id", "left_semi")

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from rigbooks.cluster import folders
 from rigbooks.cluster.concurrency import run_together
+from rigbooks.functions.periods import epoch_month
 from rigbooks.operators import ledger, ticks
-from rigbooks.operators.restatements import AMOUNTS, FLEET_MONTH
-from rigbooks.plans.monthly_books import MonthlyBooks, booked_months
+from rigbooks.operators.restatements import AMOUNTS, DAY_COLUMNS, FLEET_MONTH
+from rigbooks.plans.monthly_books import MonthlyBooks, reach_of_batch
 from rigbooks.sources import uploads
 from rigbooks.sources.files import Outputs
 from rigbooks.sources.keyed_table import KeyedTable
-from rigbooks.sources.tables import read_ledger, read_table
+from rigbooks.sources.tables import read_ledger, read_table, table_path
 from rigbooks.terms import FLEET_DAY
 
 
@@ -64,21 +65,46 @@ def upload_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.upload_restatements(read_ledger(spark, data_dir), lines)
 
 
+def ledger_price_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish a copy of the ledger in which days without a price are valued at the stored one."""
+    prices = read_table(spark, data_dir, "price_history", positive=["btc_price_usd"])
+    repaired = ledger.backfill_prices(read_ledger(spark, data_dir), prices)
+    published = Outputs(spark, out_dir).parquet("repaired_ledger", repaired)
+    return published.select("entry_id", *FLEET_DAY, "status", *ledger.PRICED)
+
+
+def _merge_ledger_files(target: KeyedTable, data_dir: str) -> None:
+    """Merge the ledger's new files, or all of them if any that was merged before has changed.
+
+    The batch is labelled with the state of the files, by which the next run tells the two apart.
+    """
+    spark = target.spark
+    path = table_path(spark, data_dir, "daily_ledger")
+    label = "ledger-{}-{}".format(*folders.fingerprint(spark, path))
+    entries = read_ledger(spark, data_dir)
+    for earlier in [name for name in target.labels() if name.startswith("ledger-")][-1:]:
+        _, until_ms, digest = earlier.split("-")
+        if folders.fingerprint(spark, path, int(until_ms))[1] == digest:
+            modified = entries.metadataColumn("_metadata")["file_modification_time"]
+            entries = entries.where(modified > F.timestamp_millis(F.lit(int(until_ms))))
+    target.upsert(ledger.booked_versions(entries), label)
+
+
 def ledger_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge uploads into a stored copy of the ledger, which holds each day's latest version."""
+    """Merge uploads into a stored copy of the ledger, which holds each day's latest version.
+
+    The copy is partitioned by quarter, and a merge reads only the quarters that it has rows for.
+    """
     out = Outputs(spark, out_dir)
-    booked = ledger.booked_versions(read_ledger(spark, data_dir))
-    folder = out.path("merged_ledger")
-    target = KeyedTable(spark, folder, booked.schema, FLEET_DAY, ledger.VERSION_ORDER)
-
-    def copy_ledger() -> None:
-        if target.is_new():
-            target.replace(booked, "ledger")
-        else:
-            target.upsert(target.superseding(booked))
-
-    lines, _ = run_together(spark, lambda: _load_uploads(out, data_dir), copy_ledger)
-    target.upsert(target.superseding(ledger.uploaded_versions(lines)))
+    schema = ledger.booked_versions(read_ledger(spark, data_dir)).schema
+    folder, quarter = out.path("merged_ledger"), F.floor(epoch_month() / 3)
+    target = KeyedTable(spark, folder, schema, FLEET_DAY, ledger.VERSION_ORDER, quarter)
+    lines, _ = run_together(
+        spark, lambda: _load_uploads(out, data_dir), lambda: _merge_ledger_files(target, data_dir)
+    )
+    target.upsert(ledger.uploaded_versions(lines))
     return target.read().drop("received_at", "line_no")
 
 
@@ -94,7 +120,7 @@ def price_history_upsert(
     target = KeyedTable(spark, folder, history.schema, ["date"])
     if target.is_new():
         target.replace(history, "history")
-    opening = ticks.opening_prices(read_table(spark, data_dir, "price_ticks"))
+    opening = ticks.opening_prices(read_table(spark, data_dir, "price_ticks", ["btc_price_usd"]))
     known = history.select("date", F.lit("updated").alias("origin"))
     target.upsert(opening.join(known, "date", "left").fillna({"origin": "inserted"}))
     return target.read()
@@ -108,16 +134,23 @@ def monthly_totals_refresh(
     A batch is recorded along with the number of rows up to its end, so its record vouches for all
     before it. A year that has grown since is merged once more, and so are the years after it.
     """
-    entries = read_ledger(spark, data_dir)
+    entries = read_ledger(spark, data_dir).withColumn("batch", F.year("received_at"))
     books = MonthlyBooks(spark, Outputs(spark, out_dir).path("monthly_totals"))
-    batches = entries.groupBy(F.year("received_at")).agg(F.count("*"), booked_months())
+    batches = entries.groupBy("batch").agg(F.count("*"), *reach_of_batch())
     outstanding, rows_so_far = [], 0
-    for year, rows, months in sorted(batches.collect()):
+    for year, rows, months, buckets in sorted(batches.collect()):
         rows_so_far += rows
         label = f"{year}-{rows_so_far}-rows"
-        outstanding = [] if books.table.has(label) else [*outstanding, (label, year, months)]
-    for label, year, months in outstanding:
-        books.merge(label, months, entries.where(F.col("received_at") < f"{year + 1:04d}-01-01"))
+        is_done = books.table.has(label)
+        outstanding = [] if is_done else [*outstanding, (label, year, months, buckets)]
+    touched = sorted({month for _, _, months, _ in outstanding for month in months})
+    days = entries.select(*DAY_COLUMNS, "batch", epoch_month().alias("booked_in"))
+    with folders.staging(spark) as stage:
+        # Laid out by month once, the rows let every batch read just the months that it touches.
+        days = stage(days.where(F.col("booked_in").isin(touched)), "booked_in")
+        for label, year, months, buckets in outstanding:
+            known = days.where(F.col("booked_in").isin(months) & (F.col("batch") <= year))
+            books.merge(label, known, buckets)
     last_batch = F.year("last_received_at").alias("last_batch")
     return books.table.read().select(
         *FLEET_MONTH, "days", *AMOUNTS, "cumulative_profit", last_batch

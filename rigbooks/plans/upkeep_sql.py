@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
-from rigbooks.plans.common_sql import LEDGER, PRICES, STANDING_DAYS, TICKS, number, rnd, total
+from rigbooks.plans.common_sql import (
+    LEDGER,
+    PRICES,
+    STANDING_DAYS,
+    TICKS,
+    div,
+    number,
+    pct,
+    rnd,
+    total,
+)
 from rigbooks.sources.schemas import BOOKED_DAY, MASTER
 
 LEDGER_PROFILE = """
@@ -114,3 +124,29 @@ SELECT fleet_id, year(date)::INT AS year, month(date)::INT AS month,
     {rnd("uploaded_profit - booked_profit")} AS profit_change
 FROM ({MERGED_LEDGER}) m LEFT JOIN {STANDING_DAYS} b USING (fleet_id, date)
 WHERE origin = 'upload' GROUP BY 1, 2, 3"""
+
+REPAIRED_LEDGER = f"""
+WITH marked AS (
+    SELECT l.*, p.btc_price_usd AS price, CASE WHEN l.btc_price_usd > 0 THEN 'booked'
+        WHEN price > 0 THEN 'filled' ELSE 'unpriced' END AS status
+    FROM {LEDGER} l LEFT JOIN {PRICES} p USING (date)
+), earned AS (
+    SELECT *, {rnd("btc_mined_daily * price")} AS revenue FROM marked WHERE status = 'filled'
+), charged AS (
+    SELECT *, {rnd("revenue * 2e-2")} AS pool, {rnd("revenue * 5e-2")} AS other FROM earned
+), costed AS (
+    SELECT *, {rnd("daily_elec_cost_usd + pool + other")} AS cost FROM charged
+), closed AS (
+    SELECT *, {rnd("revenue - cost")} AS profit, {rnd(div("cost", "btc_mined_daily"))} AS breakeven
+    FROM costed
+)
+SELECT entry_id, fleet_id, date, status, btc_price_usd, daily_revenue_usd, pool_fee_usd,
+    opex_other_usd, total_cost_usd, gross_profit_usd, profit_margin_pct, is_profitable,
+    breakeven_btc_price, btc_premium_pct, roi_annualized_pct, revenue_per_kwh
+FROM marked WHERE status <> 'filled'
+UNION ALL
+SELECT entry_id, fleet_id, date, status, price, revenue, pool, other, cost, profit,
+    {pct("profit", "revenue", 2)}, if(profit > 0, 1, 0), breakeven,
+    {pct("price - breakeven", "breakeven", 2)}, {rnd(div("profit", "cost") + " * 365 * 100")},
+    {rnd(div("revenue", "daily_power_kwh"), 4)}
+FROM closed"""

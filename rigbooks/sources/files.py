@@ -33,7 +33,7 @@ _LABELS = frozenset({"cost_type", "month_name", "period", "price_band_label", "q
 
 def replacing(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces earlier output and marks the end, whatever the cluster's default."""
-    writer = rows.write.mode("overwrite")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -15,29 +15,38 @@ from rigbooks.cluster import folders
 from rigbooks.cluster.distribution import first_rows
 from rigbooks.sources.files import replacing
 
-_FOLDER_NAME = re.compile(r"(\d{8})-(full|changes)-(.+)")
+# A commit holds the whole table, whole partitions, rows with new keys, or rows with any keys.
+_FULL, _COMPACTED, _ADDED, _CHANGES = _KINDS = ("full", "compacted", "added", "changes")
+_FOLDER_NAME = re.compile(rf"(\d{{8}})-({'|'.join(_KINDS)})-(.+)")
 _NUMBER = "commit_no"
+_PART = "part"
 
 
 class _Commit(NamedTuple):
     number: int
-    is_full: bool
+    kind: str
     label: str
     folder: str
+    pieces: dict[int, str]
+    """The folder of each partition that it holds rows of."""
 
 
 class KeyedTable:
     """A stored table with one row per key, for one writer at a time.
 
-    Every commit is a new, numbered folder that counts only once it is marked finished. Stored
-    files are never changed or removed, so a stop at any moment loses nothing. An upsert writes
-    just the changed rows; after ``compact_after`` of them the table is written in full again,
-    which keeps reads short.
+    Every commit is a new, numbered folder that counts only once it is marked finished, and stored
+    files are never changed, so a stop at any moment loses nothing. A batch writes just its own rows
+    and reads at most the partitions that they fall in. A partition that has come to lie in more
+    than ``compact_after`` commits is written anew, which keeps reads short.
+
+    What this object wrote is removed one commit after it has been superseded. What earlier runs
+    wrote is never removed, but listed by :meth:`superseded`.
 
     Args:
         key: The columns that identify a row. They must not be null.
         precedence: Of two versions of a row, the one that is higher in these non-null columns
-            stands. Without them, or on a tie, the later commit does.
+            stands, and on a tie the stored one. Without them, the later one does.
+        partition: An integer that follows from the key. It must stay the same for a folder.
     """
 
     def __init__(
@@ -47,6 +56,7 @@ class KeyedTable:
         schema: StructType | str,
         key: Sequence[str],
         precedence: Sequence[str] = (),
+        partition: Column | None = None,
         compact_after: int = 32,
     ) -> None:
         self.spark = spark
@@ -54,93 +64,181 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.precedence = list(precedence)
+        self.partition = partition
         self.compact_after = compact_after
         self._commits = self._finished_commits()
+        self._own_folders: set[str] = set()
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
         return not self._commits
 
+    def labels(self) -> list[str]:
+        """The names of the committed batches, oldest first. The latest is always among them."""
+        return [commit.label for commit in self._commits if commit.kind != _COMPACTED]
+
     def has(self, label: str) -> bool:
         """Whether the batch of this name has been committed."""
-        return any(commit.label == label for commit in self._commits)
-
-    def read(self) -> DataFrame:
-        """The current rows. Those that no upsert has touched since compaction pass straight on."""
-        live = self._live_commits()
-        if not live or (len(live) == 1 and (live[0].is_full or not self.precedence)):
-            rows = self._load(live)
-        elif live[0].is_full:
-            base, changes = self._load(live[:1]), self._load(live[1:])
-            touched = changes.select(*self.key).distinct()
-            contested = base.join(touched, self.key, "left_semi").unionByName(changes)
-            untouched = base.join(touched, self.key, "left_anti")
-            rows = untouched.unionByName(self._highest(contested, _NUMBER))
-        else:
-            rows = self._highest(self._load(live), _NUMBER)
-        return rows.select(*self._columns)
-
-    def versions(self) -> DataFrame:
+        return label in self.labels()
+
+    def partitions_of(self, rows: DataFrame) -> list[int] | None:
+        """The partitions in which to look for the keys of some rows; None stands for all."""
+        if self.partition is None or self.is_new():
+            return None
+        return rows.agg(F.collect_set(self.partition)).first()[0]
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows. Each file is scanned once, and only changed partitions are joined."""
+        settled, base, changed = [], [], []
+        for part, (first, *later) in self._live(partitions).items():
+            changes = [commit.pieces[part] for commit in later if commit.kind == _CHANGES]
+            others = [first, *(commit for commit in later if commit.kind != _CHANGES)]
+            (base if changes else settled).extend(commit.pieces[part] for commit in others)
+            changed += changes
+        rows = self._load(settled)
+        if changed:
+            versions = self._load(changed)
+            untouched = self._load(base).join(versions.select(*self.key), self.key, "left_anti")
+            rows = rows.unionByName(untouched).unionByName(self._highest(versions, _NUMBER))
+        return rows.drop(_NUMBER)
+
+    def versions(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows among replaced ones, for a reader that narrows them before choosing."""
-        return self._load(self._live_commits()).drop(_NUMBER)
+        return self._load(self._live_pieces(partitions)).drop(_NUMBER)
 
     def changes(self, label: str) -> DataFrame:
-        """The rows that were committed under a label."""
-        return self._load([c for c in self._commits if c.label == label]).drop(_NUMBER)
+        """The rows that the latest batch, or one that is not superseded, has committed."""
+        labelled = (c for c in self._commits if c.label == label and c.kind != _COMPACTED)
+        return self._load([piece for c in labelled for piece in c.pieces.values()]).drop(_NUMBER)
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table. Keys may repeat only if there is a precedence."""
-        self._commit(self._highest(rows) if self.precedence else rows, label, is_full=True)
+        self._commit(self._highest(rows) if self.precedence else rows, label, _FULL)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Insert or update rows, and return them as stored. Keys may repeat given a precedence.
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Insert or update rows. Given a precedence, keys may repeat and only winners are written.
 
-        A batch whose ``label`` is committed already is skipped, so replaying it is harmless.
+        A batch whose ``label`` is committed already is skipped, so replaying it is harmless. One
+        without a label leaves no trace unless it has rows to write.
         """
-        label = label or uuid.uuid4().hex
         if not self.has(label):
-            self._commit(rows, label, is_full=False)
-        if len(self._live_commits()) > self.compact_after:
-            self._commit(self.read(), "compacted", is_full=True)
-        return self.changes(label)
+            self._commit(self.superseding(rows) if self.precedence else rows, label, _CHANGES)
+        self._compact()
+
+    def insert(self, rows: DataFrame, label: str) -> None:
+        """Add one row for each key that is not stored yet, unless the batch is committed."""
+        if not self.has(label):
+            stored = self.versions(self.partitions_of(rows)).select(*self.key)
+            self.append(rows.dropDuplicates(self.key).join(stored, self.key, "left_anti"), label)
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add rows that are known to be new, unless the batch is committed."""
+        if not self.has(label):
+            self._commit(rows, label, _ADDED)
+        self._compact()
 
     def superseding(self, rows: DataFrame) -> DataFrame:
         """The highest of the rows of each key, if it is new or higher than the stored one."""
         rank = F.struct(*self.precedence)
-        stored = self.read().select(*self.key, rank.alias("stored_rank"))
-        wins = F.col("stored_rank").isNull() | (rank > F.col("stored_rank"))
-        return self._highest(rows).join(stored, self.key, "left").where(wins).drop("stored_rank")
-
-    @property
-    def _columns(self) -> list[str]:
-        return self.schema.fieldNames()
+        stored = self.versions(self.partitions_of(rows)).select(
+            F.struct(*self.key).alias("stored_key"), rank.alias("stored_rank")
+        )
+        is_outranked = [F.col(name) == F.col("stored_key")[name] for name in self.key]
+        is_outranked.append(rank <= F.col("stored_rank"))
+        return self._highest(rows).join(stored, is_outranked, "left_anti")
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs, and that may be removed at any time."""
+        live, needless = set(self._live_pieces()), []
+        latest = max((c.number for c in self._commits if c.kind != _COMPACTED), default=0)
+        # A full commit hides all before it, even if it is empty, and must stay while they do.
+        for place, commit in enumerate(c for c in self._commits if c.number < latest):
+            pieces = set(commit.pieces.values())
+            hides_others = commit.kind == _FULL and any(
+                earlier.folder not in needless for earlier in self._commits[:place]
+            )
+            if pieces & live or hides_others:
+                needless += sorted(pieces - live - {commit.folder})
+            else:
+                needless.append(commit.folder)
+        return needless
 
     def _finished_commits(self) -> list[_Commit]:
-        commits = []
-        for name in folders.entries(self.spark, self.folder):
-            path = folders.child(self.folder, name)
-            parts = _FOLDER_NAME.fullmatch(name)
-            if parts and folders.is_finished(self.spark, path):
-                commits.append(_Commit(int(parts[1]), parts[2] == "full", parts[3], path))
-        return commits
-
-    def _live_commits(self) -> list[_Commit]:
-        start = max((at for at, commit in enumerate(self._commits) if commit.is_full), default=0)
-        return self._commits[start:]
-
-    def _load(self, commits: Sequence[_Commit]) -> DataFrame:
+        names = filter(_FOLDER_NAME.fullmatch, folders.entries(self.spark, self.folder))
+        paths = (folders.child(self.folder, name) for name in names)
+        return [self._describe(path) for path in paths if folders.is_finished(self.spark, path)]
+
+    def _describe(self, path: str) -> _Commit:
+        number, kind, label = _FOLDER_NAME.fullmatch(path.rsplit("/", 1)[1]).groups()
+        if self.partition is None:
+            return _Commit(int(number), kind, label, path, {0: path})
+        names = [name for name in folders.entries(self.spark, path) if name[0] not in "._"]
+        if not all(name.startswith(f"{_PART}=") for name in names):
+            raise ValueError(f"The table at {self.folder} was written without partitions.")
+        pieces = {int(name.partition("=")[2]): folders.child(path, name) for name in names}
+        return _Commit(int(number), kind, label, path, pieces)
+
+    def _live(self, partitions: Collection[int] | None = None) -> dict[int, list[_Commit]]:
+        """For each partition, the commits that make up its current state, oldest first."""
+        live: dict[int, list[_Commit]] = {}
+        for commit in self._commits:
+            if commit.kind == _FULL:
+                live = {}
+            for part in commit.pieces:
+                earlier = () if commit.kind == _COMPACTED else live.get(part, ())
+                live[part] = [*earlier, commit]
+        return {part: live[part] for part in live if partitions is None or part in partitions}
+
+    def _live_pieces(self, partitions: Collection[int] | None = None) -> list[str]:
+        live = self._live(partitions)
+        return [commit.pieces[part] for part, commits in live.items() for commit in commits]
+
+    def _load(self, pieces: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_NUMBER, IntegerType())])
-        if not commits:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
+        if not pieces:
+            nothing = self.spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row"))
+            return nothing.select("row.*")
+        return self.spark.read.schema(schema).parquet(*pieces, recursiveFileLookup=True)
 
     def _highest(self, versions: DataFrame, *tie_breakers: str) -> DataFrame:
         return first_rows(versions, self.key, [*map(F.desc, (*self.precedence, *tie_breakers))])
 
-    def _commit(self, rows: DataFrame, label: str, is_full: bool) -> None:
+    def _compact(self) -> None:
+        scattered = [part for part, live in self._live().items() if len(live) > self.compact_after]
+        if scattered:
+            self._commit(self.read(scattered), "partitions", _COMPACTED)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.partition is None:
+            replacing(rows).parquet(path)
+        else:
+            # Rebalancing gives a small partition one file, and splits a large one over tasks.
+            gathered = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
+            replacing(gathered).parquet(path, partitionBy=_PART)
+
+    def _commit(self, rows: DataFrame, label: str | None, kind: str) -> None:
+        expired = self._own_folders.intersection(self.superseded())
         number = self._commits[-1].number + 1 if self._commits else 1
-        kind = "full" if is_full else "changes"
-        path = folders.child(self.folder, f"{number:08d}-{kind}-{label}")
-        replacing(rows.select(*self._columns, F.lit(number).alias(_NUMBER))).parquet(path)
-        self._commits.append(_Commit(number, is_full, label, path))
+        path = folders.child(self.folder, f"{number:08d}-{kind}-{label or uuid.uuid4().hex}")
+        self._write(rows.select(*self.schema.names, F.lit(number).alias(_NUMBER)), path)
+        commit = self._describe(path)
+        if label is None and self._holds_nothing(commit):
+            expired = {path}
+        self._commits.append(commit)
+        self._own_folders |= {path, *commit.pieces.values()}
+        self._expire(expired)
+
+    def _holds_nothing(self, commit: _Commit) -> bool:
+        if self.partition is None:
+            return self._load([commit.folder]).isEmpty()
+        return not commit.pieces
+
+    def _expire(self, expired: set[str]) -> None:
+        for path in sorted(expired):
+            folders.remove(self.spark, path)
+        self._own_folders -= expired
+        self._commits = [
+            commit._replace(pieces={n: p for n, p in commit.pieces.items() if p not in expired})
+            for commit in self._commits
+            if commit.folder not in expired
+        ]

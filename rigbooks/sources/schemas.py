@@ -73,6 +73,7 @@ TABLES = {
         "install_date": "date",
     },
     "hardware_models": {"model": "string", "hashrate_th": "double", "power_w": "double"},
+    "hardware_prices": {"model": "string", "valid_from": "date", "unit_price_usd": "double"},
     "purchase_plans": {
         "plan_id": "bigint",
         "fleet_id": "bigint",

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rigbooks.cluster import folders
 from rigbooks.functions.numeric import finite
@@ -31,14 +34,23 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return path
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema.
+def _declared(rows: DataFrame, name: str, positive: Sequence[str]) -> DataFrame:
+    """Drop undeclared partition columns, and filter while Parquet can still see the raw values."""
+    for column in positive:
+        rows = rows.where(rows[column] > 0).where(~F.isnan(column))
+    return nan_as_null(rows.select(*TABLES[name]))
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, positive: Sequence[str] = ()
+) -> DataFrame:
+    """Read an input table with its declared schema; only rows above 0 in the ``positive`` columns.
 
     The files are listed now and never again, so everything that is computed from the returned
     DataFrame sees the same state of the table, even while new files land.
     """
     reader = spark.read.schema(ddl(TABLES[name]))
-    return nan_as_null(reader.parquet(table_path(spark, data_dir, name)))
+    return _declared(reader.parquet(table_path(spark, data_dir, name)), name, positive)
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +72,19 @@ def read_master_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    positive: Sequence[str] = (),
 ) -> DataFrame:
-    """Read an input table as a stream of its files, oldest first, with its declared schema."""
-    folder, entry = table_path(spark, data_dir, name).rsplit("/", 1)
-    reader = spark.readStream.schema(ddl(TABLES[name]))
+    """Read the rows of :func:`read_table` as a stream of the table's files, oldest first."""
+    path = table_path(spark, data_dir, name)
+    if not folders.is_folder(spark, path):
+        # The file source refuses the plain path of a single file, but takes a glob that matches it.
+        path = folders.child(data_dir, f"{{{name}.parquet}}")
+    # By default, a file that is stamped a week before the newest one is passed over in silence.
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default, a file that is stamped a week before the newest one is passed over in silence.
-    reader = reader.option("maxFileAge", "36500d")
-    # The file source refuses the plain path of a single file, but takes a glob that matches it.
-    return nan_as_null(reader.parquet(folders.child(folder, f"{{{entry}}}")))
+    return _declared(reader.parquet(path), name, positive)

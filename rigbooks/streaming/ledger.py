@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from rigbooks.cluster.concurrency import run_together
 from rigbooks.cluster.distribution import as_lookup
 from rigbooks.cluster.folders import staged
+from rigbooks.functions.periods import epoch_month
 from rigbooks.operators import alerts, trends
 from rigbooks.operators.restatements import ARRIVAL_ORDER, DAY_COLUMNS, headline_figures
-from rigbooks.plans.monthly_books import MonthlyBooks, booked_months
+from rigbooks.plans.monthly_books import MonthlyBooks, fleet_bucket, reach_of_batch
 from rigbooks.sources.files import Outputs
 from rigbooks.sources.keyed_table import KeyedTable
 from rigbooks.sources.tables import stream_table
@@ -25,7 +26,7 @@ _AVERAGES = """
 """
 _ALERTS = """
     fleet_id bigint, date date, entry_id bigint, alert string, previous_date date,
-    gross_profit_usd double
+    gross_profit_usd double, is_provisional boolean
 """
 
 
@@ -38,17 +39,20 @@ def stream_fleet_kpis(
     """Keep each fleet's headline figures current while restated days replace earlier ones."""
     out = Outputs(spark, out_dir)
     entries = stream_table(spark, data_dir, "daily_ledger", files_per_batch).select(*DAY_COLUMNS)
-    days = KeyedTable(spark, out.path("fleet_days"), entries.schema, FLEET_DAY, ARRIVAL_ORDER)
+    folder = out.path("fleet_days")
+    days = KeyedTable(spark, folder, entries.schema, FLEET_DAY, ARRIVAL_ORDER, epoch_month())
     books = MonthlyBooks(spark, out.path("fleet_months"))
-    schema = headline_figures(books.table.read()).schema
-    kpis = KeyedTable(spark, out.path("fleet_kpis"), schema, FLEET)
+    schema = headline_figures(books.table.read([])).schema
+    kpis = KeyedTable(spark, out.path("fleet_kpis"), schema, FLEET, partition=fleet_bucket())
 
     def refresh(batch: DataFrame, label: str) -> None:
-        arrived = days.upsert(batch, label)
+        days.upsert(batch, label)
+        arrived = days.changes(label)
+        months, buckets = arrived.agg(*reach_of_batch()).first()
         fleets = as_lookup(arrived.select("fleet_id").distinct())
-        books.merge(label, arrived.agg(booked_months()).first()[0], days.versions(), fleets)
-        months = books.table.read().join(fleets, "fleet_id", "left_semi")
-        kpis.upsert(headline_figures(months), label)
+        books.merge(label, days.versions(months), buckets, fleets)
+        totals = books.table.read(buckets).join(fleets, "fleet_id", "left_semi")
+        kpis.upsert(headline_figures(totals), label)
 
     catch_up(out, fleet_kpis=each_batch(entries, refresh))
     return kpis.read()
@@ -96,9 +100,10 @@ def stream_profitability_alerts(
 ) -> DataFrame:
     """Raise an alert whenever a fleet falls below break-even or recovers.
 
-    An alert is written to ``alerts`` once, when no timely row can change it any more. The result
-    also holds those of the last few days, as they stand. Rows that came too late to act on are
-    kept in ``late_rows``, and those from files that landed out of order in ``out_of_order_rows``.
+    An alert is written to ``alerts`` once, when no timely row can change it any more. Until then it
+    stands in ``provisional_alerts``, which every batch replaces. The result is what these two hold.
+    Rows that came too late to act on are kept in ``late_rows``, and those from files that landed
+    out of order in ``out_of_order_rows``.
     """
     out = Outputs(spark, out_dir)
     entries = stream_table(spark, data_dir, "daily_ledger", files_per_batch)
@@ -106,15 +111,18 @@ def stream_profitability_alerts(
     state = rows.withColumn("is_settled", F.lit(False)).schema
     watched = KeyedTable(spark, out.path("watched_days"), state, FLEET_DAY)
     raised = KeyedTable(spark, out.path("alerts"), _ALERTS, FLEET_DAY)
+    provisional = KeyedTable(spark, out.path("provisional_alerts"), _ALERTS, FLEET_DAY)
     strays = KeyedTable(spark, out.path("out_of_order_rows"), rows.schema, ["entry_id"])
 
     def settle(batch: DataFrame, label: str) -> None:
         if watched.has(label):
             return
         with staged(alerts.advance(watched.read(), batch)) as days:
+            found = alerts.alerts_among(days)
             run_together(
                 spark,
-                lambda: raised.upsert(alerts.settled_alerts(days), label),
+                lambda: raised.append(found.where("NOT is_provisional"), label),
+                lambda: provisional.replace(found.where("is_provisional"), label),
                 lambda: strays.upsert(days.where(F.col("stage") == "out_of_order"), label),
             )
             watched.replace(alerts.still_watched(days), label)
@@ -124,4 +132,4 @@ def stream_profitability_alerts(
         alerts=each_batch(rows, settle),
         late_rows=appending(entries.where(alerts.is_too_late()), out.path("late_rows")),
     )
-    return raised.read().unionByName(alerts.alerts_among(watched.read()))
+    return raised.read().unionByName(provisional.read()).drop("is_provisional")

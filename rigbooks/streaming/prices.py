@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rigbooks.cluster.folders import staged
+from rigbooks.functions.periods import epoch_month
 from rigbooks.operators import inventory, market, ticks, valuation
 from rigbooks.sources.files import Outputs
 from rigbooks.sources.keyed_table import KeyedTable
 from rigbooks.sources.tables import read_table, stream_table
-from rigbooks.streaming.runner import catch_up, upserting
+from rigbooks.streaming.runner import catch_up, each_batch, upserting
 from rigbooks.terms import FLEET_DAY
 
 _FLEET_PROFIT = """
@@ -23,18 +24,28 @@ def stream_daily_prices(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
-    open_days: int | None = None,
 ) -> DataFrame:
     """Keep each source's daily first price, range and close up to date.
 
-    No tick is too late, unless ``open_days`` closes old days in order to bound the state.
+    No tick is too late, and none counts twice. Ticks are remembered in a stored table rather than
+    in stream state, and a batch looks for copies only in the months that its own ticks lie in.
     """
     out = Outputs(spark, out_dir)
-    quotes = stream_table(spark, data_dir, "price_ticks", files_per_batch)
-    days = ticks.source_days(quotes, open_days)
-    table = KeyedTable(spark, out.path("source_days"), days.schema, ["source_id", "date"])
-    catch_up(out, source_days=upserting(days, table))
-    return table.read()
+    landing = stream_table(spark, data_dir, "price_ticks", files_per_batch)
+    quotes, month, day = ticks.dated(landing).drop("received_at"), epoch_month(), ticks.SOURCE_DAY
+    seen = KeyedTable(spark, out.path("seen_ticks"), quotes.schema, ["tick_id"], partition=month)
+    schema = ticks.as_source_days(quotes).schema
+    days = KeyedTable(spark, out.path("source_days"), schema, day, partition=month)
+
+    def count_in(batch: DataFrame, label: str) -> None:
+        seen.insert(batch, label)
+        new = ticks.as_source_days(seen.changes(label))
+        touched = new.select(*day).distinct()
+        so_far = days.read(days.partitions_of(new)).join(touched, list(day), "left_semi")
+        days.upsert(ticks.merge_source_days(new.unionByName(so_far)), label)
+
+    catch_up(out, source_days=each_batch(quotes, count_in))
+    return days.read().drop("opened", "closed")
 
 
 def stream_fleet_profit(
@@ -45,10 +56,12 @@ def stream_fleet_profit(
 ) -> DataFrame:
     """Revalue every own fleet on each day for which a new price arrives."""
     out = Outputs(spark, out_dir)
-    prices = ticks.latest_prices(stream_table(spark, data_dir, "price_ticks", files_per_batch))
+    landing = stream_table(spark, data_dir, "price_ticks", files_per_batch, ["btc_price_usd"])
+    prices = ticks.latest_prices(landing)
     difficulties = market.daily_difficulty(read_table(spark, data_dir, "network_history"))
     quotes = KeyedTable(spark, out.path("latest_prices"), prices.schema, ["date"])
-    table = KeyedTable(spark, out.path("fleet_profit"), _FLEET_PROFIT, FLEET_DAY)
+    folder = out.path("fleet_profit")
+    table = KeyedTable(spark, folder, _FLEET_PROFIT, FLEET_DAY, partition=epoch_month())
     with staged(inventory.fleet_totals(read_table(spark, data_dir, "miners"))) as fleets:
 
         def revalue(changed: DataFrame, label: str) -> None:

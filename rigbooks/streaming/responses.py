@@ -1,20 +1,49 @@
-"""Streams over feed responses, which may land in any order and any number of times."""
+"""Streams over feed responses, which may land in any order and any number of times.
+
+Neither keeps stream state. Each response is parsed once and kept in a stored table, of which a
+batch reads only the partitions that hold its runs.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rigbooks.cluster.concurrency import run_together
+from rigbooks.cluster.distribution import look_up
 from rigbooks.operators import feeds
 from rigbooks.sources import responses
 from rigbooks.sources.files import Outputs
 from rigbooks.sources.keyed_table import KeyedTable
 from rigbooks.sources.tables import stream_table
-from rigbooks.streaming.runner import appending, catch_up, upserting
+from rigbooks.streaming.runner import catch_up, each_batch
+
+# Runs are numbered as they start, so those of one batch mostly fall in the same few blocks.
+_RUNS_PER_BLOCK = 1024
+_PARTITIONS = 256
+
+_NETWORK_READINGS = "request_id bigint, date date, network_hashrate_ths double, difficulty double"
+
+
+def _run_block() -> Column:
+    return F.pmod(F.expr(f"request_id div {_RUNS_PER_BLOCK}"), _PARTITIONS)
+
 
+class _Inbox:
+    """The distinct responses of some feeds that have landed, each with its ``batch``."""
 
-def _parsed(landing: DataFrame, feed: str) -> DataFrame:
-    wanted = responses.of_feeds(landing, feed)
-    return responses.parse_responses(responses.distinct_responses(wanted))
+    def __init__(self, out: Outputs, name: str, landing: DataFrame, *of_feeds: str) -> None:
+        self.stream = responses.of_feeds(landing, *of_feeds)
+        schema = responses.parse_responses(landing).withColumn("batch", F.lit("")).schema
+        key = responses.RESPONSE_KEY
+        self.table = KeyedTable(out.spark, out.path(name), schema, key, partition=_run_block())
+
+    def receive(self, batch: DataFrame, label: str) -> DataFrame:
+        """Store a batch's new responses, and return all responses of the runs that have one."""
+        self.table.insert(responses.parse_responses(batch).withColumn("batch", F.lit(label)), label)
+        runs = self.table.changes(label).select("request_id").distinct()
+        stored = self.table.read(self.table.partitions_of(runs))
+        return look_up(stored, runs, ["request_id"], ["feed", "page"], "left_semi")
 
 
 def stream_candle_days(
@@ -26,15 +55,22 @@ def stream_candle_days(
     """Keep each run's daily close and volume up to date, and quarantine bad candle pages."""
     out = Outputs(spark, out_dir)
     landing = stream_table(spark, data_dir, "feed_responses", files_per_batch)
-    pages = _parsed(landing, responses.CANDLES)
-    days = feeds.candle_days(responses.feed_points(pages))
-    table = KeyedTable(spark, out.path("candle_days"), days.schema, feeds.RUN_DAY)
-    catch_up(
-        out,
-        candle_days=upserting(days, table),
-        bad_pages=appending(responses.unsound_responses(pages), out.path("quarantined_pages")),
-    )
-    return table.read()
+    inbox = _Inbox(out, "candle_pages", landing, responses.CANDLES)
+    schema = feeds.candle_days(responses.feed_points(inbox.table.read([]))).schema
+    days = KeyedTable(spark, out.path("candle_days"), schema, feeds.RUN_DAY, partition=_run_block())
+
+    def refresh(batch: DataFrame, label: str) -> None:
+        candles = responses.feed_points(inbox.receive(batch, label))
+        is_touched = F.bool_or(F.col("batch") == label).alias("is_touched")
+        bad_pages = responses.unsound_responses(inbox.table.changes(label)).drop("batch")
+        run_together(
+            spark,
+            lambda: days.upsert(feeds.candle_days(candles, is_touched).where("is_touched"), label),
+            lambda: out.parquet(f"quarantined_pages/batch={label}", bad_pages),
+        )
+
+    catch_up(out, candle_days=each_batch(inbox.stream, refresh))
+    return days.read()
 
 
 def stream_network_alignment(
@@ -46,7 +82,19 @@ def stream_network_alignment(
     """Match each run's hashrate and difficulty by day, whichever response lands first."""
     out = Outputs(spark, out_dir)
     landing = stream_table(spark, data_dir, "feed_responses", files_per_batch)
-    metrics = (responses.feed_points(_parsed(landing, feed)) for feed in responses.NETWORK_FEEDS)
-    readings = feeds.align_network(*metrics)
-    catch_up(out, network_readings=appending(readings, out.path("network_readings")))
-    return spark.read.schema(readings.schema).parquet(out.path("network_readings"))
+    inbox = _Inbox(out, "network_responses", landing, *responses.NETWORK_FEEDS)
+    folder = out.path("network_readings")
+    readings = KeyedTable(spark, folder, _NETWORK_READINGS, key=(), partition=_run_block())
+
+    def match(batch: DataFrame, label: str) -> None:
+        stored, is_new = inbox.receive(batch, label), F.col("batch") == label
+        hashrate, difficulty = (
+            responses.feed_points(responses.of_feeds(stored, feed))
+            for feed in responses.NETWORK_FEEDS
+        )
+        by_new_hashrate = feeds.align_network(hashrate.where(is_new), difficulty)
+        by_new_difficulty = feeds.align_network(hashrate.where(~is_new), difficulty.where(is_new))
+        readings.append(by_new_hashrate.union(by_new_difficulty), label)
+
+    catch_up(out, network_readings=each_batch(inbox.stream, match))
+    return readings.read()

@@ -15,8 +15,8 @@ from rigbooks.sources.keyed_table import KeyedTable
 
 BatchHandler = Callable[[DataFrame, str], None]
 
-# Results must be exact however late a row comes, so state grows large. RocksDB keeps it on disk
-# instead of on the heap, and checkpoints only what a batch changed.
+# State holds at most one entry per row of a result, but never drops one, since no row is too late.
+# RocksDB keeps it on disk instead of on the heap, and checkpoints only what a batch changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -62,9 +62,9 @@ def upserting(
         if table.has(label):
             # The stream saves its state only once its batch has been computed, even on a replay.
             rows.write.format("noop").mode("overwrite").save()
-        stored = table.upsert(rows, label)
+        table.upsert(rows, label)
         if then is not None:
-            then(stored, label)
+            then(table.changes(label), label)
 
     return each_batch(stream, store)
 

@@ -106,6 +106,7 @@ def _body(rng, feed):
         body = json.dumps(points() if feed == "candles" else {"values": points()})
     broken = [None, "", "<html>", "null", "[]", "{}", body[:-1], body[:-9], body + "]", body + " x"]
     broken += [body + "}", f"{body},{body}", '{"prices": [], "total_volumes": 1}', '{"values": 3}']
+    broken += [body + ',"z":1', body + "}]] <html>"]
     return rng.choice(broken) if rng.random() < 0.1 else f" {body}\n"
 
 
@@ -245,4 +246,12 @@ def awkward_tables(seed=1):
     }
     for rows in tables.values():
         rng.shuffle(rows)
+    tables["hardware_prices"] = [
+        {
+            "model": rng.choice(MODELS[:-1]),
+            "valid_from": rng.choice([DAYS[0], DAYS[9], DAYS[-1], date(2040, 1, 1)]),
+            "unit_price_usd": _amount(rng, 999.99, 2500.0, -1.0),
+        }
+        for _ in range(50)
+    ]
     return tables

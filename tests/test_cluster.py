@@ -1,6 +1,7 @@
 """Shared folders, measured broadcasts and running totals under skew."""
 
 import math
+import os
 from pathlib import Path
 from unittest import mock
 
@@ -10,10 +11,14 @@ from pyspark.sql import functions as F
 
 from rigbooks.cluster import folders
 from rigbooks.cluster.concurrency import run_together
-from rigbooks.cluster.distribution import BROADCAST_LIMIT_SETTING, as_lookup, drop_copies, look_up
+from rigbooks.cluster.distribution import (
+    BROADCAST_LIMIT_SETTING,
+    as_lookup,
+    look_up,
+    multiplying_join,
+)
 from rigbooks.cluster.running import running_totals
-from rigbooks.sources.tables import stream_table
-from tests.support import final_plan, settings, tuples, write_tables
+from tests.support import final_plan, settings, tuples
 
 TINY_BROADCASTS = {BROADCAST_LIMIT_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_TASKS = {
@@ -91,14 +96,27 @@ def test_a_hot_key_is_spread_when_its_lookup_is_too_large_to_broadcast(spark):
         assert largest_task(joined, "count") < 30_000 / 10
 
 
-def test_a_stream_thins_out_copies_before_it_shuffles_them(spark, tmp_path):
-    data_dir = write_tables(tmp_path, price_ticks=[{"tick_id": n % 3} for n in range(3_000)])
-    ticks = drop_copies(stream_table(spark, data_dir, "price_ticks"), ["tick_id"])
-    writer = ticks.writeStream.format("noop").trigger(availableNow=True)
-    query = writer.start(checkpointLocation=str(tmp_path / "progress"))
-    query.awaitTermination()
-    (state,) = query.lastProgress.stateOperators
-    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (3, 0)
+def test_a_key_whose_few_rows_multiply_is_spread_over_tasks(spark):
+    rows = spark.range(100_000).withColumn("key", F.greatest("id", F.lit(999)))
+    with settings(spark, MANY_TASKS):
+        pairs = multiplying_join(rows, rows.toDF("other", "key"), ["key"], ["id"])
+        assert pairs.count() == 1_000 * 1_000 + 99_000
+        assert largest_task(pairs, "other") < 1_000 * 1_000 / 10
+
+
+def test_a_fingerprint_sees_a_file_overwritten_at_equal_length(spark, tmp_path):
+    part = tmp_path / "year=2024" / "part-0"
+    part.parent.mkdir()
+
+    def write(path, seconds):
+        path.write_text("same length")
+        os.utime(path, (seconds, seconds))
+        return folders.fingerprint(spark, str(tmp_path))
+
+    first, overwritten = write(part, 1), write(part, 2)
+    grown = write(part.with_name("part-1"), 3)
+    assert len({first[1], overwritten[1], grown[1]}) == 3
+    assert folders.fingerprint(spark, str(tmp_path), until_ms=2_000) == overwritten
 
 
 @pytest.mark.parametrize("by", [[], ["group"]])

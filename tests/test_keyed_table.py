@@ -1,8 +1,10 @@
 """Upserts on plain Parquet."""
 
 import random
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from rigbooks.sources.keyed_table import KeyedTable
 from tests.support import tuples
@@ -35,7 +37,8 @@ def test_a_later_upsert_replaces_the_whole_row(table, rows):
 def test_a_replayed_batch_is_skipped(table, rows):
     table().upsert(rows((1, 0, "first")), "a")
     table().upsert(rows((1, 0, "second")), "b")
-    assert tuples(table().upsert(rows((1, 0, "again")), "a")) == [(1, 0, "first")]
+    table().upsert(rows((1, 0, "again")), "a")
+    assert tuples(table().changes("a")) == [(1, 0, "first")]
     assert tuples(table().read()) == [(1, 0, "second")]
 
 
@@ -63,4 +66,55 @@ def test_precedence_holds_through_compactions_in_any_order_of_arrival(table, row
         ranked.upsert(rows(*versions[end - 10 : end]))
         highest = {row[0]: row for row in sorted(versions[:end])}
         assert tuples(ranked.read()) == list(highest.values())
-    assert len(list(tmp_path.glob("*-full-compacted"))) == 3
+    assert len(list(tmp_path.glob("*-compacted-*"))) == 3
+
+
+def by_tens(table, **options):
+    return table(partition=F.expr("key div 10"), **options)
+
+
+def test_only_unknown_keys_are_inserted(table, rows):
+    by_tens(table).insert(rows((1, 0, "first"), (1, 0, "first"), (-25, 0, "far")), "a")
+    by_tens(table).insert(rows((1, 0, "again"), (2, 0, "new")), "b")
+    assert tuples(by_tens(table).changes("b"), "value") == [("new",)]
+    assert tuples(by_tens(table).read([0]), "value") == [("first",), ("new",)]
+
+
+def test_a_batch_reads_and_rewrites_only_its_own_partition(table, rows, tmp_path):
+    ranked = by_tens(table, precedence=["version"], compact_after=1)
+    ranked.replace(rows(*((key, 0, "old") for key in range(30))), "seed")
+    # These files are spoiled on purpose, so that any attempt to read them fails.
+    for other in tmp_path.glob("*/part=[02]/*.parquet"):
+        other.write_text("unreadable")
+    ranked.upsert(rows((15, 1, "new")), "one row")
+    assert [path.name for path in tmp_path.glob("0000000[23]-*/part=*")] == ["part=1"] * 2
+    assert tuples(ranked.read([1]).groupBy("value").count()) == [("new", 1), ("old", 9)]
+
+
+@pytest.mark.parametrize("is_partitioned", [False, True])
+def test_a_batch_that_changes_nothing_leaves_no_commit(table, rows, tmp_path, is_partitioned):
+    ranked = table(precedence=["version"], partition=F.col("key") if is_partitioned else None)
+    for _ in range(3):
+        ranked.upsert(rows((1, 5, "same")))
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_a_run_removes_its_own_superseded_commits_and_lists_those_of_others(table, rows, tmp_path):
+    by_tens(table).replace(rows((1, 0, "seed"), (11, 0, "seed")), "seed")
+    running = by_tens(table, compact_after=2)
+    for version in range(1, 8):
+        running.upsert(rows((1, version, "new")), f"batch-{version}")
+    assert len(list(tmp_path.glob("*/part=0"))) == 4
+
+    (seed,) = tmp_path.glob("*-seed")
+    assert str(seed / "part=0") in by_tens(table).superseded()
+    for folder in by_tens(table).superseded():
+        shutil.rmtree(folder)
+    assert by_tens(table).has("batch-7")
+    assert tuples(by_tens(table).read()) == [(1, 7, "new"), (11, 0, "seed")]
+
+
+def test_a_table_written_without_partitions_is_not_mistaken_for_an_empty_one(table, rows):
+    table().upsert(rows((1, 0, "flat")), "a")
+    with pytest.raises(ValueError, match="without partitions"):
+        by_tens(table)

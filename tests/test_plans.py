@@ -5,7 +5,9 @@ import re
 import pytest
 
 from rigbooks.cluster.distribution import BROADCAST_LIMIT_SETTING
-from rigbooks.operators import daily_model, summaries
+from rigbooks.functions import measures
+from rigbooks.functions.periods import calendar_labels
+from rigbooks.operators import daily_model, pages, summaries
 from rigbooks.plans import (
     collection,
     comparisons,
@@ -19,7 +21,7 @@ from rigbooks.plans import (
     what_if_sql,
 )
 from rigbooks.sources.tables import read_ledger, read_table
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, settings, tuples
 
 
 @pytest.fixture
@@ -70,7 +72,8 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(
     limits = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, limits):
         result = job(spark, awkward_dir)
-        assert not re.search("Broadcast|Cartesian", plan_of(result))
+        # The list of hot keys is shorter than the number of tasks, and is always broadcast.
+        assert not re.search(r"Broadcast\w+Join (?!\[hashed_key)|Cartesian", plan_of(result))
         assert_matches_sql(result, awkward_dir, statement)
 
 
@@ -86,6 +89,33 @@ def test_the_feed_filter_reaches_the_scan_and_each_body_is_parsed_once(spark, aw
     assert plan.count("parseJson") == 1
 
 
+@pytest.mark.parametrize(
+    "slicer, first, last",
+    [
+        ("year = 2024", "2024-01-01", "2024-12-31"),
+        ("quarter IN ('2021Q4', '2024Q1')", "2021-10-01", "2024-03-31"),
+        ("year = 2024 AND fleet_id = 1", None, None),
+        ("year = 2024 OR Date IS NOT NULL", None, None),
+    ],
+)
+def test_a_calendar_slicer_reaches_the_scan_as_a_range_and_loses_no_row(
+    spark, awkward_dir, plan_of, slicer, first, last
+):
+    ledger, shown = read_ledger(spark, awkward_dir), [measures.total_revenue]
+    sliced = pages.evaluate(ledger, shown, ["date"], where=slicer)
+    pushed = f"GreaterThanOrEqual(date,{first}), LessThanOrEqual(date,{last})"
+    assert (pushed in plan_of(sliced)) == (first is not None)
+    plain = ledger.withColumns(calendar_labels()).where(slicer)
+    assert tuples(sliced) == tuples(pages.evaluate(plain, shown, ["date"])) != []
+
+
+def test_the_filter_on_positive_prices_reaches_the_scan(spark, awkward_dir, plan_of):
+    quotes = read_table(spark, awkward_dir, "price_ticks", positive=["btc_price_usd"])
+    assert "GreaterThan(btc_price_usd,0.0)" in plan_of(quotes)
+    every_quote = read_table(spark, awkward_dir, "price_ticks")
+    assert tuples(quotes) == tuples(every_quote.where("btc_price_usd > 0"))
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, awkward_dir, plan_of):
     below_shuffle = plan_of(upkeep.latest_days(spark, awkward_dir)).split("Exchange")[1]
     assert "WindowGroupLimit" in below_shuffle

@@ -1,12 +1,13 @@
 """Streams over several batches, with a crash at the worst moment and more files after it."""
 
-import itertools
-
+import pyarrow.parquet as pq
 import pytest
 
+from rigbooks.sources.tables import read_table
 from rigbooks.streaming import ledger, prices, responses, results_sql
 from tests.awkward_tables import awkward_tables
 from tests.support import (
+    arrow_table,
     assert_matches_sql,
     crashing,
     day,
@@ -22,12 +23,29 @@ from tests.support import (
 
 # Each stream, its input, its final result, and the table after whose commit it is made to die.
 STREAMS = [
-    (prices.stream_daily_prices, "price_ticks", results_sql.SOURCE_DAYS, "source_days"),
+    (prices.stream_daily_prices, "price_ticks", results_sql.SOURCE_DAYS, "seen_ticks"),
     (prices.stream_fleet_profit, "price_ticks", results_sql.LIVE_FLEET_PROFIT, "latest_prices"),
     (responses.stream_candle_days, "feed_responses", results_sql.CANDLE_DAYS, "candle_days"),
     (ledger.stream_fleet_kpis, "daily_ledger", results_sql.FLEET_KPIS, "fleet_months"),
     (ledger.stream_moving_averages, "daily_ledger", results_sql.OPERATOR_AVERAGES, "operator_days"),
+    (
+        responses.stream_network_alignment,
+        "feed_responses",
+        results_sql.NETWORK_PAIRS,
+        "network_responses",
+    ),
 ]
+ALERTS = (ledger.stream_profitability_alerts, "daily_ledger", results_sql.PROFITABILITY_ALERTS)
+
+
+def name_of_job(parameter):
+    return getattr(parameter, "__name__", "")
+
+
+def stored_alerts(spark, out_dir):
+    """Every final alert that was ever written, and the provisional ones of the last batch."""
+    folders = [*out_dir.glob("alerts/*"), max(out_dir.glob("provisional_alerts/*"))]
+    return spark.read.parquet(*map(str, folders))
 
 
 @pytest.fixture(autouse=True)
@@ -36,9 +54,7 @@ def few_state_partitions(spark):
         yield
 
 
-@pytest.mark.parametrize(
-    "job, source, expected, table", STREAMS, ids=[case[0].__name__ for case in STREAMS]
-)
+@pytest.mark.parametrize("job, source, expected, table", STREAMS, ids=name_of_job)
 def test_shuffled_batches_and_a_crash_change_nothing(spark, tmp_path, job, source, expected, table):
     tables = awkward_tables()
     first, second, third = in_parts(tables.pop(source), 3)
@@ -50,15 +66,42 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, tmp_path, job, sourc
     assert_matches_sql(job(spark, data_dir, tmp_path, files_per_batch=1), data_dir, expected)
 
 
-@pytest.mark.parametrize("open_days, counts", [(None, [2, 2, 2]), (3, [1, 2, 2])])
-def test_late_ticks_count_unless_their_day_has_been_closed(spark, tmp_path, open_days, counts):
-    tick_ids = itertools.count()
-    for days in ([6, 7, 10], [10], [6, 7]):
-        times = (epoch_ms(f"2028-01-{number:02d}T12:00") for number in days)
-        quotes = [{"tick_id": next(tick_ids), "source_id": 1, "timestamp_ms": at} for at in times]
+@pytest.mark.parametrize(
+    "job, source, expected", [case[:3] for case in [*STREAMS, ALERTS]], ids=name_of_job
+)
+def test_a_partitioned_table_streams_also_when_a_partition_lands_between_runs(
+    spark, tmp_path, job, source, expected
+):
+    tables = awkward_tables()
+    flat_dir = write_tables(tmp_path / "flat", **tables)
+    arrivals = sorted(tables.pop(source), key=lambda row: row["received_at"])
+    data_dir = write_tables(tmp_path / "in", **tables)
+    for number, part in enumerate(in_parts(arrivals, 2)):
+        partition = tmp_path / "in" / f"{source}.parquet" / f"year={number}"
+        partition.mkdir(parents=True)
+        pq.write_table(arrow_table(source, part), partition / "part-0.parquet")
+        result = job(spark, data_dir, tmp_path)
+    assert_matches_sql(result, flat_dir, expected)
+
+
+def test_a_declared_column_may_be_the_one_that_partitions_the_input(spark, awkward_dir, tmp_path):
+    received = read_table(spark, awkward_dir, "feed_responses")
+    received.write.parquet(str(tmp_path / "feed_responses.parquet"), partitionBy="feed")
+    days = responses.stream_candle_days(spark, str(tmp_path))
+    assert_matches_sql(days, awkward_dir, results_sql.CANDLE_DAYS)
+
+
+def test_a_tick_that_is_months_late_counts_once_and_no_tick_is_held_as_state(spark, tmp_path):
+    months = {1: "2028-01", 2: "2028-01", 3: "2028-09"}
+    for batch in ([1], [3], [1, 2, 2]):
+        quotes = [
+            {"tick_id": tick, "source_id": 1, "timestamp_ms": epoch_ms(f"{months[tick]}-06")}
+            for tick in batch
+        ]
         data_dir = write_tables(tmp_path / "in", price_ticks=quotes)
-    result = prices.stream_daily_prices(spark, data_dir, files_per_batch=1, open_days=open_days)
-    assert [count for _, count in tuples(result, "date", "ticks")] == counts
+    result = prices.stream_daily_prices(spark, data_dir, tmp_path, files_per_batch=1)
+    assert tuples(result, "date", "ticks") == [(day("2028-01-06"), 2), (day("2028-09-06"), 1)]
+    assert not list(tmp_path.glob("checkpoints/*/state"))
 
 
 def test_unmatched_network_points_wait_through_restarts(spark, tmp_path):
@@ -99,8 +142,7 @@ def test_alerts_are_written_once_whatever_the_batches(spark, tmp_path, table):
     alerts = ledger.stream_profitability_alerts(spark, data_dir, tmp_path, files_per_batch=1)
     assert_matches_sql(alerts, data_dir, results_sql.PROFITABILITY_ALERTS)
 
-    written = tuples(spark.read.parquet(str(tmp_path / "alerts" / "*")), *alerts.columns)
-    assert written and len(set(written)) == len(written) and set(written) <= set(tuples(alerts))
+    assert tuples(stored_alerts(spark, tmp_path), *alerts.columns) == tuples(alerts) != []
     late = run_sql(data_dir, "SELECT entry_id FROM daily_ledger WHERE received_at::DATE > date + 3")
     assert tuples(spark.read.parquet(str(tmp_path / "late_rows")), "entry_id") == sorted_rows(late)
 
@@ -115,6 +157,8 @@ def test_a_pending_alert_moves_when_the_day_before_it_arrives(spark, tmp_path):
         data_dir = write_tables(tmp_path / "in", daily_ledger=part)
         alerts = ledger.stream_profitability_alerts(spark, data_dir, tmp_path)
         assert tuples(alerts, "date", "alert") == [(day(first_loss), "loss")]
+        stored = tuples(stored_alerts(spark, tmp_path), "date", "is_provisional")
+        assert stored == [(day(first_loss), True)]
 
 
 def test_a_file_that_lands_out_of_order_is_set_aside_and_changes_no_alert(spark, tmp_path):
