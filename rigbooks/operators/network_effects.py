@@ -14,13 +14,13 @@ from rigbooks.cluster.running import with_slice
 from rigbooks.functions import measures
 from rigbooks.functions.numeric import (
     all_positive,
-    exact_mean,
     exact_total,
     percent,
     percent_above,
     rounded,
 )
 from rigbooks.functions.periods import month_number, year_and_month
+from rigbooks.operators.subtotals import aggregates_over
 from rigbooks.terms import FLEET, HALVING_2024
 
 # The names of the two sides of the 2024 halving. The second also covers any later halving.
@@ -44,16 +44,20 @@ _CAUSES = {
 
 
 def difficulty_impact(
-    ledger: DataFrame, keys: Sequence[str] = FLEET, row_id: Sequence[str] = ("entry_id",)
+    ledger: DataFrame,
+    keys: Sequence[str] = FLEET,
+    row_id: Sequence[str] = ("entry_id",),
+    subtotals: DataFrame | None = None,
 ) -> DataFrame:
     """Index network, revenue and price to 100 on the first day, and show revenue's lag on price.
 
     The lag, ``difficulty_drag``, takes in halvings as well. A base of zero or null blanks its
     whole index. ``row_id`` passes through and decides between rows of the first day; without one,
-    the lowest difficulty does.
+    the lowest difficulty does. The ledger's ``subtotals``, if at hand, save a scan for that day.
     """
-    earliest = F.min(F.struct("date", *row_id, *_INDEXES.values()))
-    bases = ledger.groupBy(*keys).agg(
+    summed = ledger if subtotals is None else subtotals
+    earliest = aggregates_over(summed).opening(row_id)
+    bases = summed.groupBy(*keys).agg(
         *(earliest[column].alias(f"base_{column}") for column in _INDEXES.values())
     )
     indexes = {name: rounded(percent(of, f"base_{of}")) for name, of in _INDEXES.items()}
@@ -107,18 +111,23 @@ def halving_comparison(
     event: date = HALVING_2024,
     labels: tuple[str, str] = HALVING_LABELS,
 ) -> DataFrame:
-    """The average day before an event, and from its day on. A side without rows is left out."""
+    """The average day before an event, and from its day on. A side without rows is left out.
+
+    For the halving of 2024 or the first of a month, the ledger's subtotals will do as well.
+    """
+    over = aggregates_over(ledger)
+    flagged_share = F.try_divide(over.profitable_days(), over.count("is_profitable"))
     figures = {
-        "days": F.count("*"),
-        "avg_daily_revenue": rounded(exact_mean("daily_revenue_usd")),
-        "avg_daily_cost": rounded(exact_mean("total_cost_usd")),
-        "avg_daily_profit": rounded(exact_mean("gross_profit_usd")),
-        "avg_margin_pct": rounded(exact_mean("profit_margin_pct")),
-        "avg_btc_price": rounded(exact_mean("btc_price_usd")),
-        "avg_btc_mined": rounded(exact_mean("btc_mined_daily"), 6),
-        "avg_breakeven_price": rounded(exact_mean("breakeven_btc_price")),
-        "profitability_rate": rounded(F.avg("is_profitable") * 100, 1),
-        "block_reward": rounded(exact_mean("block_reward_btc"), 4),
+        "days": over.days(),
+        "avg_daily_revenue": rounded(over.mean("daily_revenue_usd")),
+        "avg_daily_cost": rounded(over.mean("total_cost_usd")),
+        "avg_daily_profit": rounded(over.mean("gross_profit_usd")),
+        "avg_margin_pct": rounded(over.mean("profit_margin_pct")),
+        "avg_btc_price": rounded(over.mean("btc_price_usd")),
+        "avg_btc_mined": rounded(over.mean("btc_mined_daily"), 6),
+        "avg_breakeven_price": rounded(over.mean("breakeven_btc_price")),
+        "profitability_rate": rounded(flagged_share * 100, 1),
+        "block_reward": rounded(over.mean("block_reward_btc"), 4),
     }
     sides = (
         ledger.where(F.col("date").isNotNull())

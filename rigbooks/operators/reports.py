@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from rigbooks.operators.summaries import top_price_bands
 from rigbooks.terms import FLEET
 
 _UNKNOWN = "n/a"
+_BANDS_TITLE = "Best price bands"
+_BETWEEN_SECTIONS = "\n\n"
 
 
 def _shown(pattern: str, value: Column | str) -> Column:
@@ -91,7 +94,7 @@ def _best_bands() -> Column:
     )
     line = _line(F.col("price_band_label"), _dollars("avg_profit"), remark).alias("line")
     lines = F.sort_array(F.collect_list(F.struct("position", line)))["line"]
-    return _section("Best price bands", lines)
+    return _section(_BANDS_TITLE, lines)
 
 
 def fleet_reports(
@@ -99,17 +102,22 @@ def fleet_reports(
 ) -> DataFrame:
     """One ``report`` per key, from its headline figures, halving comparison and price bands.
 
-    A section that a fleet has no data for is left out, and an unknown figure reads ``n/a``.
+    The section on the halving needs days on both sides of it. An unknown figure reads ``n/a``.
     """
     names = (F.format_string(f"{key.removesuffix('_id')} %s", key) for key in keys)
     title = F.concat_ws(", ", F.lit("Mining profitability report"), *names, "period")
-    opening = F.concat_ws("\n\n", title, _results(), _break_even(), _extreme_days())
+    opening = F.concat_ws(_BETWEEN_SECTIONS, title, _results(), _break_even(), _extreme_days())
     parts = [
-        kpis.select(*keys, opening.alias("text")),
-        halving_revenue_change(comparison, keys).select(*keys, _halving().alias("text")),
-        top_price_bands(bands, keys).groupBy(*keys).agg(_best_bands().alias("text")),
+        kpis.select(*keys, opening.alias("opening")),
+        halving_revenue_change(comparison, keys).select(*keys, _halving().alias("halving")),
+        top_price_bands(bands, keys).groupBy(*keys).agg(_best_bands().alias("bands")),
     ]
-    first, second, third = (part.withColumn("place", F.lit(at)) for at, part in enumerate(parts))
-    texts = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
-    report = F.concat(F.concat_ws("\n\n", texts), F.lit("\n"))
-    return first.union(second).union(third).groupBy(*keys).agg(report.alias("report"))
+    listed = F.coalesce(F.max("bands"), _section(_BANDS_TITLE, F.lit(f"  {_UNKNOWN}")))
+    sections = F.concat_ws(_BETWEEN_SECTIONS, F.max("opening"), F.max("halving"), listed)
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return together.groupBy(*keys).agg(F.concat(sections, F.lit("\n")).alias("report"))
+
+
+def section_count(report: Column | str = "report") -> Column:
+    """The number of sections below a report's title."""
+    return F.regexp_count(report, F.lit(_BETWEEN_SECTIONS))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rigbooks.cluster.distribution import first_rows
 from rigbooks.functions.numeric import exact_sum, exact_sum_over, exact_total
 from rigbooks.functions.periods import month_number, year_and_month
-from rigbooks.operators.summaries import date_of_lowest
+from rigbooks.operators.subtotals import date_of_lowest
 from rigbooks.terms import FLEET, FLEET_DAY
 
 FLEET_MONTH = (*FLEET, "year", "month")

@@ -25,6 +25,7 @@ from rigbooks.functions.numeric import (
 )
 from rigbooks.functions.periods import year_and_month
 from rigbooks.operators.pages import evaluate
+from rigbooks.operators.subtotals import aggregates_over
 from rigbooks.terms import DAYS_PER_YEAR, FLEET, STANDARD, Terms
 
 # The axes of the grids and the sliders' resting positions, in dollars per coin and cents per kWh.
@@ -102,8 +103,14 @@ def breakeven_sensitivity(
 ) -> DataFrame:
     """The published grid of daily profit by coin price and tariff, rounded only at the end.
 
-    Its break-even price is the cost per coin, with fees as charged at the grid's price.
+    Its break-even price is the cost per coin, with fees as charged at the grid's price. The
+    ledger's subtotals will do in place of its rows.
     """
+    over = aggregates_over(ledger)
+    days = ledger.groupBy(*keys).agg(
+        over.mean("btc_mined_daily").alias("avg_daily_btc"),
+        over.mean("daily_power_kwh").alias("avg_daily_kwh"),
+    )
     coins = F.col("avg_daily_btc")
     tariff = F.col("elec_rate_cents") / 100
     revenue = F.col("btc_price") * coins
@@ -111,7 +118,7 @@ def breakeven_sensitivity(
     profit = revenue - cost
     margin = F.when(revenue == 0, 0.0).otherwise(F.try_divide(profit, revenue) * 100)
     breakeven = F.when(coins == 0, 0.0).otherwise(F.try_divide(cost, coins))
-    return _grid(average_days(ledger, keys), keys, prices, cents).select(
+    return _grid(days, keys, prices, cents).select(
         *keys,
         "btc_price",
         tariff.alias("electricity_cost_kwh"),

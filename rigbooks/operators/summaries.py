@@ -2,6 +2,8 @@
 
 Every row counts, so "days" are rows, and a day that was booked twice weighs twice. Missing values
 are skipped. A sum of nothing is 0, while a mean of nothing and a ratio to nothing are null.
+
+In place of the rows, each summary also takes their :mod:`rigbooks.operators.subtotals`.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ from pyspark.sql import functions as F
 
 from rigbooks.cluster.distribution import side_by_side, top_rows
 from rigbooks.functions.numeric import (
-    exact_mean,
     exact_sum_over,
     exact_total,
     percent,
@@ -22,10 +23,9 @@ from rigbooks.functions.numeric import (
     rounded,
 )
 from rigbooks.functions.periods import month_label, month_start, year_and_month
+from rigbooks.operators.subtotals import BAND_WIDTH_USD, aggregates_over
 from rigbooks.terms import FLEET
 
-BAND_WIDTH_USD = 5_000
-
 # Each type of cost, and the daily column in which it is booked.
 COST_TYPES = {
     "electricity": "daily_elec_cost_usd",
@@ -50,22 +50,18 @@ _MONTHLY_PLACES = {
 }
 
 
-def date_of_lowest(value: Column, day: Column | str = "date") -> Column:
-    """Aggregate to the earliest day on which ``value`` is lowest; null if it is never known."""
-    return F.min_by(day, F.when(value.isNotNull(), F.struct(value, day)))
-
-
 def _profitability_rate() -> Column:
     return rounded(percent("profitable_days", "days"), 1)
 
 
 def period_totals(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
     """Totals, means and ratios over the whole period. The margin is a ratio of sums."""
-    days, profitable = F.count("*"), F.sum("is_profitable")
+    over = aggregates_over(ledger)
+    days, profitable = over.days(), over.profitable_days()
     revenue, profit = exact_total("daily_revenue_usd"), exact_total("gross_profit_usd")
-    price, breakeven = exact_mean("btc_price_usd"), exact_mean("breakeven_btc_price")
+    price, breakeven = over.mean("btc_price_usd"), over.mean("breakeven_btc_price")
     return ledger.groupBy(*keys).agg(
-        F.concat_ws(" to ", F.min("date"), F.max("date")).alias("period"),
+        F.concat_ws(" to ", F.min("date"), over.last_date()).alias("period"),
         days.alias("total_days"),
         profitable.alias("profitable_days"),
         (days - profitable).alias("unprofitable_days"),
@@ -78,23 +74,27 @@ def period_totals(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
         rounded(price).alias("avg_btc_price_usd"),
         rounded(breakeven).alias("avg_breakeven_price"),
         rounded(percent_above(price, breakeven), 1).alias("breakeven_gap_pct"),
-        rounded(exact_mean("roi_annualized_pct"), 1).alias("avg_annualized_roi"),
-        rounded(exact_mean("revenue_per_kwh"), 4).alias("avg_revenue_per_kwh"),
+        rounded(over.mean("roi_annualized_pct"), 1).alias("avg_annualized_roi"),
+        rounded(over.mean("revenue_per_kwh"), 4).alias("avg_revenue_per_kwh"),
     )
 
 
 def extreme_days(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
     """The days with the highest and the lowest profit and price. Ties go to the earlier one."""
-    profit, price = F.col("gross_profit_usd"), F.col("btc_price_usd")
+    over = aggregates_over(ledger)
+    best, best_day = over.highest("gross_profit_usd")
+    worst, worst_day = over.lowest("gross_profit_usd")
+    peak, peak_date = over.highest("btc_price_usd")
+    lowest, lowest_date = over.lowest("btc_price_usd")
     return ledger.groupBy(*keys).agg(
-        date_of_lowest(-profit).alias("best_day"),
-        rounded(F.max(profit)).alias("best_day_profit"),
-        date_of_lowest(profit).alias("worst_day"),
-        rounded(F.min(profit)).alias("worst_day_profit"),
-        rounded(F.max(price)).alias("peak_btc_price"),
-        date_of_lowest(-price).alias("peak_price_date"),
-        rounded(F.min(price)).alias("lowest_btc_price"),
-        date_of_lowest(price).alias("lowest_price_date"),
+        best_day.alias("best_day"),
+        rounded(best).alias("best_day_profit"),
+        worst_day.alias("worst_day"),
+        rounded(worst).alias("worst_day_profit"),
+        rounded(peak).alias("peak_btc_price"),
+        peak_date.alias("peak_price_date"),
+        rounded(lowest).alias("lowest_btc_price"),
+        lowest_date.alias("lowest_price_date"),
     )
 
 
@@ -113,9 +113,10 @@ def monthly_aggregates(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFr
 
     For the sake of existing dashboards, ``avg_difficulty`` holds the mean network hashrate.
     """
+    over = aggregates_over(ledger)
     return ledger.groupBy(*keys, *year_and_month()).agg(
-        F.count("*").alias("days"),
-        F.sum("is_profitable").alias("profitable_days"),
+        over.days().alias("days"),
+        over.profitable_days().alias("profitable_days"),
         exact_total("daily_revenue_usd").alias("total_revenue"),
         exact_total("total_cost_usd").alias("total_cost"),
         exact_total("daily_elec_cost_usd").alias("elec_cost"),
@@ -123,15 +124,15 @@ def monthly_aggregates(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFr
         exact_total("opex_other_usd").alias("other_opex"),
         exact_total("gross_profit_usd").alias("gross_profit"),
         exact_total("btc_mined_daily").alias("btc_mined"),
-        exact_mean("btc_price_usd").alias("avg_btc_price"),
+        over.mean("btc_price_usd").alias("avg_btc_price"),
         F.max("btc_price_usd").alias("max_btc_price"),
         F.min("btc_price_usd").alias("min_btc_price"),
-        exact_mean("breakeven_btc_price").alias("avg_breakeven"),
-        exact_mean("fleet_hashrate_ths").alias("avg_hashrate"),
-        exact_mean("network_hashrate_ths").alias("avg_difficulty"),
-        exact_mean("roi_annualized_pct").alias("avg_roi"),
+        over.mean("breakeven_btc_price").alias("avg_breakeven"),
+        over.mean("fleet_hashrate_ths").alias("avg_hashrate"),
+        over.mean("network_hashrate_ths").alias("avg_difficulty"),
+        over.mean("roi_annualized_pct").alias("avg_roi"),
         exact_total("daily_power_kwh").alias("total_kwh"),
-        exact_mean("revenue_per_kwh").alias("avg_rev_kwh"),
+        over.mean("revenue_per_kwh").alias("avg_rev_kwh"),
     )
 
 
@@ -242,16 +243,16 @@ def profitability_bands(
     """
     if width <= 0:
         raise ValueError(f"The band width must be positive, not {width}.")
-    lower_edge = F.try_multiply(F.floor(F.col("btc_price_usd") / width), F.lit(width))
+    over = aggregates_over(ledger)
     figures = {
-        "days": F.count("*"),
-        "profitable_days": F.sum("is_profitable"),
-        "avg_profit": rounded(exact_mean("gross_profit_usd")),
-        "avg_margin": rounded(exact_mean("profit_margin_pct")),
-        "avg_breakeven": rounded(exact_mean("breakeven_btc_price")),
-        "avg_roi": rounded(exact_mean("roi_annualized_pct"), 1),
+        "days": over.days(),
+        "profitable_days": over.profitable_days(),
+        "avg_profit": rounded(over.mean("gross_profit_usd")),
+        "avg_margin": rounded(over.mean("profit_margin_pct")),
+        "avg_breakeven": rounded(over.mean("breakeven_btc_price")),
+        "avg_roi": rounded(over.mean("roi_annualized_pct"), 1),
     }
-    bands = ledger.groupBy(*keys, lower_edge.alias("price_band")).agg(
+    bands = ledger.groupBy(*keys, over.price_band(width).alias("price_band")).agg(
         *(value.alias(name) for name, value in figures.items())
     )
     upper_edge = F.try_add("price_band", F.lit(width))

@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigbooks.cluster.concurrency import run_together
-from rigbooks.functions.numeric import exact_total
+from rigbooks.cluster.folders import staged
+from rigbooks.functions.numeric import as_column, exact_total
 from rigbooks.operators import network_effects, reports, scenarios, summaries
+from rigbooks.operators.subtotals import subtotals
+from rigbooks.plans import upkeep
 from rigbooks.sources.files import Outputs
 from rigbooks.sources.tables import read_ledger, read_master_files
 from rigbooks.terms import FLEET
@@ -34,6 +37,7 @@ class Analyses:
     Args:
         keys: The columns that tell fleets apart; none if the rows are all one fleet's.
         row_id: The columns that identify a master row, if there are any.
+        summed: The subtotals of the master rows, to be read in their place wherever possible.
     """
 
     def __init__(
@@ -42,49 +46,54 @@ class Analyses:
         out_dir: str | None = None,
         keys: Sequence[str] = FLEET,
         row_id: Sequence[str] = ("entry_id",),
+        summed: DataFrame | None = None,
     ) -> None:
         self.master = master
+        self.summed = master if summed is None else summed
         self.out = Outputs(master.sparkSession, out_dir)
         self.keys = keys
         self.row_id = row_id
 
     def kpi_summary(self) -> DataFrame:
         """Publish the headline figures as JSON."""
-        return self.out.json("kpi_summary", summaries.kpi_summary(self.master, self.keys))
+        return self.out.json("kpi_summary", summaries.kpi_summary(self.summed, self.keys))
 
     def monthly_summary(self) -> DataFrame:
         """Publish the monthly summary as CSV, in month order."""
-        months = summaries.monthly_summary(self.master, self.keys)
+        months = summaries.monthly_summary(self.summed, self.keys)
         return self.out.csv("monthly_summary", months, [*self.keys, "year", "month"])
 
     def profitability_bands(self) -> DataFrame:
         """Publish the price bands as CSV, in price order."""
-        bands = summaries.profitability_bands(self.master, self.keys)
+        bands = summaries.profitability_bands(self.summed, self.keys)
         return self.out.csv("profitability_bands", bands, [*self.keys, "price_band"])
 
-    def cost_breakdown(self, months: DataFrame) -> DataFrame:
-        """Publish the costs within monthly totals as CSV, in month order."""
-        costs = summaries.cost_breakdown(months, self.keys)
-        return self.out.csv("cost_breakdown", costs, [*self.keys, "year", "month"])
+    def _costs(self) -> DataFrame:
+        months = summaries.monthly_aggregates(self.summed, self.keys)
+        return summaries.cost_breakdown(months, self.keys)
 
-    def cost_breakdown_long(self, months: DataFrame) -> DataFrame:
-        """Publish the costs within monthly totals as CSV, in long form."""
-        costs = summaries.cost_breakdown(months, self.keys)
-        return self.out.csv("cost_breakdown_long", summaries.cost_breakdown_long(costs, self.keys))
+    def cost_breakdown(self) -> DataFrame:
+        """Publish the monthly costs as CSV, in month order."""
+        return self.out.csv("cost_breakdown", self._costs(), [*self.keys, "year", "month"])
+
+    def cost_breakdown_long(self) -> DataFrame:
+        """Publish the monthly costs as CSV, in long form."""
+        costs = summaries.cost_breakdown_long(self._costs(), self.keys)
+        return self.out.csv("cost_breakdown_long", costs)
 
     def difficulty_impact(self) -> DataFrame:
         """Publish the daily indices as CSV, in date order."""
-        days = network_effects.difficulty_impact(self.master, self.keys, self.row_id)
+        days = network_effects.difficulty_impact(self.master, self.keys, self.row_id, self.summed)
         return self.out.csv("difficulty_impact", days, [*self.keys, "date", *self.row_id])
 
     def halving_comparison(self) -> DataFrame:
         """Publish the two sides of the halving as CSV."""
-        sides = network_effects.halving_comparison(self.master, self.keys)
+        sides = network_effects.halving_comparison(self.summed, self.keys)
         return self.out.csv("halving_comparison", sides)
 
     def breakeven_sensitivity(self) -> DataFrame:
         """Publish the grid of prices and tariffs as CSV."""
-        grid = scenarios.breakeven_sensitivity(self.master, self.keys)
+        grid = scenarios.breakeven_sensitivity(self.summed, self.keys)
         return self.out.csv("breakeven_sensitivity", grid)
 
     def reports(self, kpis: DataFrame, comparison: DataFrame, bands: DataFrame) -> DataFrame:
@@ -94,44 +103,44 @@ class Analyses:
         self.out.text("reports_text", stored.orderBy(*self.keys, "report").select("report"))
         return stored
 
-    def _monthly_tables(self) -> dict[str, DataFrame]:
-        """The cost tables come from the monthly summary, which saves two scans of the ledger."""
-        months = self.monthly_summary()
-        return {
-            "monthly_summary": months,
-            "cost_breakdown": self.cost_breakdown(months),
-            "cost_breakdown_long": self.cost_breakdown_long(months),
-        }
-
-    def all_tables(self) -> dict[str, DataFrame]:
-        """Publish all eight tables side by side, and return them by name as they were written."""
-        published = run_together(
-            self.out.spark,
-            self._monthly_tables,
-            lambda: {"difficulty_impact": self.difficulty_impact()},
-            lambda: {"kpi_summary": self.kpi_summary()},
-            lambda: {"profitability_bands": self.profitability_bands()},
-            lambda: {"halving_comparison": self.halving_comparison()},
-            lambda: {"breakeven_sensitivity": self.breakeven_sensitivity()},
-        )
-        return {name: table for tables in published for name, table in tables.items()}
-
-    def tables_and_reports(self) -> DataFrame:
-        """Publish all tables and then the reports on them. Returns the :func:`control_totals`."""
-        tables = self.all_tables()
-        reported = ("kpi_summary", "halving_comparison", "profitability_bands")
-        self.reports(*(tables[name] for name in reported))
-        return control_totals(tables, self.keys)
-
-
-def control_totals(tables: Mapping[str, DataFrame], keys: Sequence[str] = FLEET) -> DataFrame:
+    def everything(self) -> dict[str, DataFrame]:
+        """Publish the eight tables and the reports, and return them by name as they were written.
+
+        The master rows are scanned once for their subtotals, from which all but the daily indices
+        follow. Those take two more scans: one to find the ranges of their sort, and one to write.
+        """
+        spark = self.out.spark
+        with staged(subtotals(self.master, self.keys, self.row_id)) as summed:
+            of = Analyses(self.master, self.out.folder, self.keys, self.row_id, summed)
+
+            def reported_tables() -> dict[str, DataFrame]:
+                steps = (of.kpi_summary, of.halving_comparison, of.profitability_bands)
+                tables = dict(zip((step.__name__ for step in steps), run_together(spark, *steps)))
+                return tables | {"fleet_reports": of.reports(*tables.values())}
+
+            others = (
+                of.difficulty_impact,
+                of.monthly_summary,
+                of.cost_breakdown,
+                of.cost_breakdown_long,
+                of.breakeven_sensitivity,
+            )
+            reported, *tables = run_together(spark, reported_tables, *others)
+        return reported | dict(zip((step.__name__ for step in others), tables))
+
+
+def control_totals(
+    tables: Mapping[str, DataFrame],
+    keys: Sequence[str] = FLEET,
+    controls: Mapping[str, Column | str] = CONTROL_COLUMNS,
+) -> DataFrame:
     """Each key's number of rows in each output, and its sum of the output's control column."""
-    controls = (
-        tables[name].select(*keys, F.lit(name).alias("output"), F.col(control).alias("control"))
-        for name, control in CONTROL_COLUMNS.items()
+    values = (
+        tables[name].select(*keys, F.lit(name).alias("output"), as_column(control).alias("control"))
+        for name, control in controls.items()
     )
     return (
-        reduce(DataFrame.unionByName, controls)
+        reduce(DataFrame.unionByName, values)
         .groupBy(*keys, "output")
         .agg(F.count("*").alias("row_count"), exact_total("control").alias("control_total"))
     )
@@ -140,11 +149,32 @@ def control_totals(tables: Mapping[str, DataFrame], keys: Sequence[str] = FLEET)
 def analyze_master_data(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish all analyses of every fleet, and return row counts and control totals per output.
+    """Publish all analyses and the report of every fleet, and return control totals per table.
 
     The ledger's files are listed once, so all outputs describe the same state of it.
     """
-    return control_totals(Analyses(read_ledger(spark, data_dir), out_dir).all_tables())
+    return control_totals(Analyses(read_ledger(spark, data_dir), out_dir).everything())
+
+
+def analyze_merged_ledger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the uploads into the ledger, then publish all analyses and reports of these books.
+
+    Each day counts once, in its latest version. The control total of a report is its number of
+    sections.
+    """
+    out = Outputs(spark, out_dir)
+    merged = upkeep.ledger_upsert(spark, data_dir, out.folder)
+    tables = Analyses(merged, out.folder, row_id=()).everything()
+    controls = CONTROL_COLUMNS | {
+        "kpi_summary": "gross_profit_usd",
+        "profitability_bands": "profitable_days",
+        "difficulty_impact": "revenue_index",
+        "halving_comparison": "avg_daily_cost",
+        "fleet_reports": reports.section_count(),
+    }
+    return control_totals(tables, FLEET, controls)
 
 
 def analyze_master_file(
@@ -155,7 +185,7 @@ def analyze_master_file(
     Here ``data_dir`` is that file, or a folder of its parts, with just the 29 master columns.
     """
     master = read_master_files(spark, data_dir)
-    return Analyses(master, out_dir, keys=(), row_id=()).tables_and_reports()
+    return control_totals(Analyses(master, out_dir, keys=(), row_id=()).everything(), keys=())
 
 
 def kpi_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -177,16 +207,14 @@ def profitability_bands(
 
 def cost_breakdown(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each fleet's monthly costs by type, with their shares."""
-    ledger = read_ledger(spark, data_dir)
-    return Analyses(ledger, out_dir).cost_breakdown(summaries.monthly_aggregates(ledger))
+    return Analyses(read_ledger(spark, data_dir), out_dir).cost_breakdown()
 
 
 def cost_breakdown_long(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish each fleet's monthly costs with one row per type, for stacked charts."""
-    ledger = read_ledger(spark, data_dir)
-    return Analyses(ledger, out_dir).cost_breakdown_long(summaries.monthly_aggregates(ledger))
+    return Analyses(read_ledger(spark, data_dir), out_dir).cost_breakdown_long()
 
 
 def difficulty_impact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

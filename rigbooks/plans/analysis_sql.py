@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from rigbooks.plans.common_sql import LEDGER, div, div0, dsum, extreme_day, mean, pct, rnd, total
+from rigbooks.plans.upkeep_sql import MERGED_LEDGER
 
 
 def headline_figures(rows: str, keys: str) -> str:
@@ -161,21 +162,45 @@ SELECT fleet_id, btc_price, electricity_cost_kwh, {rnd("revenue")} AS daily_reve
     if(revenue - cost > 0, 1, 0) AS is_profitable
 FROM grid"""
 
-OUTPUT_CONTROLS = " UNION ALL ".join(
-    f"""SELECT fleet_id, '{name}' AS output, count(*) AS row_count,
-        {total(control)} AS control_total FROM ({rows}) GROUP BY fleet_id"""
-    for name, rows, control in [
-        ("kpi_summary", KPI_SUMMARY, "total_revenue_usd"),
-        ("monthly_summary", MONTHLY_SUMMARY, "total_revenue"),
-        ("profitability_bands", PROFITABILITY_BANDS, "days"),
-        ("cost_breakdown", COST_BREAKDOWN, "total_cost"),
-        ("cost_breakdown_long", COST_BREAKDOWN_LONG, "amount_usd"),
-        ("difficulty_impact", DIFFICULTY_IMPACT, "daily_revenue_usd"),
-        ("halving_comparison", HALVING_COMPARISON, "days"),
-        ("breakeven_sensitivity", BREAKEVEN_SENSITIVITY, "is_profitable"),
-    ]
+
+def _controls(*outputs: tuple[str, str, str]) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT fleet_id, '{name}' AS output, count(*) AS row_count,
+            {total(control)} AS control_total FROM ({rows}) GROUP BY fleet_id"""
+        for name, rows, control in outputs
+    )
+
+
+_COMMON_CONTROLS = (
+    ("monthly_summary", MONTHLY_SUMMARY, "total_revenue"),
+    ("cost_breakdown", COST_BREAKDOWN, "total_cost"),
+    ("cost_breakdown_long", COST_BREAKDOWN_LONG, "amount_usd"),
+    ("breakeven_sensitivity", BREAKEVEN_SENSITIVITY, "is_profitable"),
+)
+
+OUTPUT_CONTROLS = _controls(
+    *_COMMON_CONTROLS,
+    ("kpi_summary", KPI_SUMMARY, "total_revenue_usd"),
+    ("profitability_bands", PROFITABILITY_BANDS, "days"),
+    ("difficulty_impact", DIFFICULTY_IMPACT, "daily_revenue_usd"),
+    ("halving_comparison", HALVING_COMPARISON, "days"),
 )
 
+_SECTIONS = f"SELECT fleet_id, 3 + count(*) AS sections FROM ({HALVING_COMPARISON}) GROUP BY 1"
+
+_MERGED_CONTROLS = _controls(
+    *_COMMON_CONTROLS,
+    ("kpi_summary", KPI_SUMMARY, "gross_profit_usd"),
+    ("profitability_bands", PROFITABILITY_BANDS, "profitable_days"),
+    ("difficulty_impact", DIFFICULTY_IMPACT, "revenue_index"),
+    ("halving_comparison", HALVING_COMPARISON, "avg_daily_cost"),
+    ("fleet_reports", _SECTIONS, "sections"),
+)
+
+MERGED_OUTPUT_CONTROLS = f"""
+WITH merged AS MATERIALIZED (SELECT *, 0 AS entry_id FROM ({MERGED_LEDGER}))
+{_MERGED_CONTROLS.replace("daily_ledger", "merged")}"""
+
 EXTREME_MONTHS = f"""
 SELECT fleet_id, first(month_name ORDER BY profit DESC, year, month) AS best_month,
     max(profit) AS best_profit, first(margin ORDER BY profit DESC, year, month) AS best_margin_pct,

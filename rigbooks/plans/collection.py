@@ -5,7 +5,6 @@ A run that fails is recorded with its reason and never holds up the others.
 
 from __future__ import annotations
 
-import hashlib
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,8 @@ from pyspark.sql.types import StructType
 from rigbooks.cluster import folders
 from rigbooks.cluster.concurrency import run_together
 from rigbooks.operators import daily_model, feeds, inventory, summaries
-from rigbooks.operators.feeds import RUN_DAY
-from rigbooks.plans.analysis import Analyses
+from rigbooks.operators.feeds import READING_ORDER
+from rigbooks.plans.analysis import Analyses, control_totals
 from rigbooks.sources import responses
 from rigbooks.sources.files import Outputs, read_csv
 from rigbooks.sources.schemas import MASTER, ddl
@@ -95,7 +94,7 @@ def daily_network(spark: SparkSession, data_dir: str, out_dir: str | None = None
     with _parsed_once(spark, data_dir, *responses.NETWORK_FEEDS) as parsed:
         network, _ = run_together(
             spark,
-            lambda: out.csv("network", feeds.network_readings(runs, parsed), order=RUN_DAY),
+            lambda: out.csv("network", feeds.network_readings(runs, parsed), READING_ORDER),
             lambda: out.csv("failed_runs", feeds.failed_network_runs(runs, parsed)),
         )
     return network
@@ -128,21 +127,6 @@ def collection_run_status(
     return status.select(*RUN, "source", "outcome", "responses")
 
 
-def _publish_market(out: Outputs, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Return the successful runs, and their prices and network readings as published."""
-    runs = read_table(out.spark, data_dir, "collection_runs")
-    with _parsed_once(out.spark, data_dir) as parsed:
-        status = _publish_status(out, runs, parsed)
-        successful = status.where(F.col("outcome") == "ok")
-        prices, network, _ = run_together(
-            out.spark,
-            lambda: out.csv("prices", feeds.prices_by_source(successful, parsed)),
-            lambda: out.csv("network", feeds.network_readings(successful, parsed), order=RUN_DAY),
-            lambda: out.csv("failed_runs", feeds.failed_runs(status)),
-        )
-    return successful, prices, network
-
-
 def collect_master_data(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -152,14 +136,35 @@ def collect_master_data(
     The other runs are listed in ``failed_runs``, each with its reason.
     """
     out = Outputs(spark, out_dir)
+    runs = read_table(spark, data_dir, "collection_runs")
     fleet = inventory.miner_inventory(read_table(spark, data_dir, "miners"))
-    (successful, prices, network), totals, _ = run_together(
-        spark,
-        lambda: _publish_market(out, data_dir),
-        lambda: folders.checkpoint(inventory.fleet_totals(fleet)),
-        lambda: out.csv("fleet", fleet),
-    )
-    return out.csv("master", daily_model.run_fact(successful, totals, prices, network), RUN_DAY)
+    with folders.staging(spark) as stage:
+        parsed, totals, _ = run_together(
+            spark,
+            lambda: stage(_parsed(spark, data_dir)),
+            lambda: stage(inventory.fleet_totals(fleet)),
+            lambda: out.csv("fleet", fleet),
+        )
+        status = _publish_status(out, runs, parsed)
+        successful = status.where(F.col("outcome") == "ok")
+        prices, network, _ = run_together(
+            spark,
+            lambda: stage(feeds.prices_by_source(successful, parsed)),
+            lambda: stage(feeds.network_readings(successful, parsed)),
+            lambda: out.csv("failed_runs", feeds.failed_runs(status)),
+        )
+
+        def publish_master() -> DataFrame:
+            days = daily_model.run_fact(successful, totals, prices, network)
+            return out.csv("master", days, READING_ORDER)
+
+        master, _, _ = run_together(
+            spark,
+            publish_master,
+            lambda: out.csv("prices", prices),
+            lambda: out.csv("network", network, READING_ORDER),
+        )
+    return master
 
 
 def read_collected_master(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -171,7 +176,7 @@ def read_collected_master(spark: SparkSession, out_dir: str) -> DataFrame:
 def _inputs_marker(spark: SparkSession, data_dir: str) -> str:
     """The name of a file that says from which state of the inputs a master table was built."""
     states = (folders.fingerprint(spark, table_path(spark, data_dir, name)) for name in _INPUTS)
-    return "_inputs-" + hashlib.sha256("\n".join(states).encode()).hexdigest()
+    return "-".join(["_inputs", *(digest for _, digest in states)])
 
 
 def feeds_to_kpis(
@@ -203,4 +208,5 @@ def analyze_collected_runs(
     out = Outputs(spark, out_dir)
     master = feeds_to_kpis(spark, data_dir, out.folder, phase="collect")
     with folders.staged(master) as typed:
-        return Analyses(typed, out.path("analysis"), RUN, row_id=()).tables_and_reports()
+        tables = Analyses(typed, out.path("analysis"), RUN, row_id=()).everything()
+    return control_totals(tables, RUN)

@@ -1,5 +1,6 @@
 """What the batch jobs leave behind, and how they behave when run again or after a crash."""
 
+import os
 from pathlib import Path
 from unittest import mock
 
@@ -7,6 +8,7 @@ import pytest
 
 from rigbooks.plans import (
     analysis,
+    analysis_sql,
     collection,
     collection_sql,
     dashboard,
@@ -138,14 +140,33 @@ def test_all_analyses_see_the_same_ledger_and_a_rerun_replaces_them(spark, tmp_p
     data_dir, out = write_tables(tmp_path / "in", daily_ledger=booked[:1]), tmp_path / "out"
     analyses = analysis.Analyses(read_ledger(spark, data_dir), out)
     write_tables(data_dir, daily_ledger=booked[1:])
-    assert tuples(analysis.control_totals(analyses.all_tables()), "fleet_id") == [(1,)] * 8
-    assert names_in(out) == sorted(analysis.CONTROL_COLUMNS)
+    assert tuples(analysis.control_totals(analyses.everything()), "fleet_id") == [(1,)] * 8
+    assert names_in(out) == sorted([*analysis.CONTROL_COLUMNS, "reports", "reports_text"])
 
     (out / "monthly_summary" / "_SUCCESS").unlink()
     rows = analysis.analyze_master_data(spark, data_dir, out).groupBy("fleet_id").sum("row_count")
     assert tuples(rows) == [(1, 6 + 3 + 136), (2, 6 + 3 + 136)]
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_the_whole_analysis_takes_three_scans_and_each_table_is_as_if_made_alone(
+    spark, request, tables
+):
+    data_dir, rows_read = request.getfixturevalue(tables), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    ledger = read_ledger(spark, data_dir)
+    published = analysis.Analyses(ledger.mapInArrow(count_rows, ledger.schema)).everything()
+    assert rows_read.value <= 3 * ledger.count()
+    for name in analysis.CONTROL_COLUMNS:
+        assert_matches_sql(published[name], data_dir, getattr(analysis_sql, name.upper()))
+    assert tuples(published["fleet_reports"]) == tuples(analysis.fleet_reports(spark, data_dir))
+
+
 def test_the_analysis_names_the_table_that_it_lacks(spark, tmp_path):
     with pytest.raises(MissingInputError, match="daily_ledger is absent"):
         analysis.analyze_master_data(spark, str(tmp_path))
@@ -187,8 +208,30 @@ def test_uploads_merge_the_same_in_any_order_after_a_crash_and_twice(spark, tmp_
             upkeep.ledger_upsert(spark, data_dir, tmp_path)
     merged = upkeep.ledger_upsert(spark, data_dir, tmp_path)
     assert_matches_sql(merged, data_dir, upkeep_sql.MERGED_LEDGER)
-    last_commits = map(str, sorted((tmp_path / "merged_ledger").iterdir())[4:])
-    assert spark.read.parquet(*last_commits).isEmpty()
+    assert len(names_in(tmp_path / "merged_ledger")) == 4
+
+
+def test_a_merge_reads_only_new_ledger_files_unless_an_old_one_has_changed(spark, tmp_path):
+    def merged_profits():
+        return tuples(upkeep.ledger_upsert(spark, data_dir, tmp_path), "gross_profit_usd")
+
+    def overwrite_first_file(content, seconds):
+        first_file.write_bytes(content)
+        os.utime(first_file, (seconds, seconds))
+
+    booked = entries(*({"date": f"2024-0{n}-01", "gross_profit_usd": n} for n in (1, 5)))
+    data_dir = write_tables(tmp_path / "in", daily_ledger=booked[:1], ledger_uploads=[])
+    (first_file,) = tmp_path.glob("in/daily_ledger.parquet/*")
+    assert merged_profits() == [(1,)]
+
+    # Spoiled on purpose with its length and time kept, the first file cannot be read again.
+    overwrite_first_file(bytes(first_file.stat().st_size), first_file.stat().st_mtime)
+    write_tables(data_dir, daily_ledger=booked[1:])
+    assert merged_profits() == [(1,), (5,)]
+
+    write_tables(tmp_path, daily_ledger=[booked[0] | {"entry_id": 9, "gross_profit_usd": 2}])
+    overwrite_first_file(next(tmp_path.glob("daily_ledger.parquet/*")).read_bytes(), 1)
+    assert merged_profits() == [(2,), (5,)]
 
 
 def test_the_price_history_survives_a_crash_and_a_second_merge(spark, awkward_dir, tmp_path):

@@ -58,6 +58,7 @@ def test_a_report_shows_what_is_known_and_is_written_in_fleet_order(spark, tmp_p
     reports = dict(tuples(analysis.fleet_reports(spark, data_dir, tmp_path)))
     assert reports[1] == EXPECTED
     assert "n/a" in reports[2]
-    assert not any(word in reports[2] for word in ("null", "halving", "bands"))
+    assert not any(word in reports[2] for word in ("null", "halving"))
+    assert reports[2].endswith("Best price bands\n  n/a\n")
     written = [line for part in lines_in(tmp_path / "reports_text") for line in part]
     assert "\n".join(written) == f"{reports[1]}\n{reports[2]}"
