@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rigbooks.cluster.distribution import first_rows
 from rigbooks.functions import measures
 from rigbooks.functions.numeric import difference, exact_sum, exact_sum_over, ratio_or_zero, rounded
-from rigbooks.functions.periods import month_number
+from rigbooks.functions.periods import epoch_month, month_number, quarter_label
 from rigbooks.operators.pages import evaluate
 from rigbooks.terms import FLEET
 
@@ -66,10 +66,13 @@ def moving_averages(
     return averaged.drop("total_cost", "window_days")
 
 
+def _change(revenue: str) -> Column:
+    return ratio_or_zero(difference(revenue, "prior_revenue"), "prior_revenue") * 100
+
+
 def _against_period_before(periods: DataFrame, numbered: WindowSpec, name: str) -> DataFrame:
     prior = F.max("total_revenue").over(numbered.rangeBetween(-1, -1))
-    change = ratio_or_zero(difference("total_revenue", "prior_revenue"), "prior_revenue") * 100
-    return periods.withColumn("prior_revenue", prior).withColumn(name, change)
+    return periods.withColumn("prior_revenue", prior).withColumn(name, _change("total_revenue"))
 
 
 def revenue_month_over_month(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
@@ -87,6 +90,26 @@ def revenue_year_over_year(ledger: DataFrame, keys: Sequence[str] = FLEET) -> Da
     return _against_period_before(periods, numbered, "revenue_yoy_pct")
 
 
+def quarter_time_measures(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
+    """For each date, running profit and monthly change in revenue with only its quarter in view.
+
+    The running profit thus restarts each quarter, and a quarter's first month has no month before.
+    """
+    quarter = Window.partitionBy(*keys, "quarter")
+    by_month = quarter.orderBy("month")
+    sums = {
+        "cumulative_profit": exact_sum_over("gross_profit", quarter.orderBy("month", "date")),
+        "month_revenue": exact_sum_over("total_revenue", by_month.rangeBetween(0, 0)),
+        "prior_revenue": exact_sum_over("total_revenue", by_month.rangeBetween(-1, -1)),
+    }
+    return (
+        daily_totals(ledger, keys)
+        .withColumns({"quarter": quarter_label(), "month": epoch_month()})
+        .withColumns(sums)
+        .select(*keys, "quarter", "date", *sums, _change("month_revenue").alias("revenue_mom_pct"))
+    )
+
+
 def loss_streaks(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
     """Every unbroken run of dates without a profit, what it lost and the date that ended it.
 

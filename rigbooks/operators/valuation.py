@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigbooks.cluster.distribution import across_calendar
+from rigbooks.cluster.distribution import across_calendar, first_rows, look_up
 from rigbooks.functions.mining import daily_kwh
 from rigbooks.functions.numeric import flag
 from rigbooks.functions.periods import year_and_month
@@ -100,3 +100,36 @@ def purchase_plan_impact(
             planned.alias("planned_daily_profit"),
         )
     )
+
+
+def hardware_payback(
+    plans: DataFrame,
+    catalogue: DataFrame,
+    price_list: DataFrame,
+    miners: DataFrame,
+    market: DataFrame,
+) -> DataFrame:
+    """The days that each line of planned purchases takes to earn its price back.
+
+    The machines are bought at the lowest price last listed by the latest market day, run at their
+    rating and the fleet's mean tariff, and keep earning what they do on that day. A line that loses
+    money never pays back, and a figure whose inputs are unknown is null.
+    """
+    today = market.agg(F.max("date")).scalar()
+    listed = price_list.where((F.col("unit_price_usd") > 0) & (F.col("valid_from") <= today))
+    prices = first_rows(listed, ["model"], [F.desc("valid_from"), "unit_price_usd"])
+    models = catalogue.join(prices, "model", "left")
+    lines = look_up(plans.where(F.col("units") > 0), models, ["model"], ["plan_id"])
+    tariffs = fleet_totals(miners).select(*FLEET, "tariff")
+    cost = F.col("units") * F.col("unit_price_usd")
+    profit = F.col("units") * (F.col("hashrate_th") * F.col("net_yield") - _power_bill("power_w"))
+    return (
+        look_up(lines, tariffs, FLEET, ["plan_id"], "left")
+        .withColumn("net_yield", latest_net_yield(market))
+        .select(
+            *("plan_id", "fleet_id", "model", "units", "unit_price_usd"),
+            cost.alias("purchase_cost"),
+            profit.alias("daily_profit"),
+            F.when(profit > 0, F.try_divide(cost, profit)).alias("payback_days"),
+        )
+    )

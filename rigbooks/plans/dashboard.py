@@ -135,6 +135,11 @@ def revenue_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.revenue_year_over_year(read_ledger(spark, data_dir))
 
 
+def quarter_time_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each fleet's running profit and monthly change in revenue within each quarter."""
+    return trends.quarter_time_measures(read_ledger(spark, data_dir))
+
+
 def loss_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every stretch in which a fleet failed to break even, and when it recovered."""
     return trends.loss_streaks(read_ledger(spark, data_dir))

@@ -167,3 +167,16 @@ FROM ({EXECUTIVE_BY_YEAR}) e JOIN ({COST_MEASURES}) c USING (fleet_id) JOIN (
     FROM {LEDGER} GROUP BY fleet_id
 ) USING (fleet_id)
 WHERE e.year IS NULL AND c.year IS NULL"""
+
+QUARTER_TIME_MEASURES = f"""
+WITH months AS (
+    SELECT fleet_id, quarter, month, {_REVENUE} AS revenue FROM {LEDGER} GROUP BY 1, 2, 3
+), days AS (
+    SELECT DISTINCT fleet_id, quarter, month, date,
+        {_profit_over("OVER (PARTITION BY fleet_id, quarter ORDER BY date)")} AS cumulative_profit
+    FROM {LEDGER}
+)
+SELECT t.fleet_id, t.quarter, date, cumulative_profit, t.revenue AS month_revenue,
+    p.revenue AS prior_revenue, {_CHANGE} AS revenue_mom_pct
+FROM days JOIN months t USING (fleet_id, quarter, month)
+LEFT JOIN months p ON (p.fleet_id, p.quarter, p.month + 1) = (t.fleet_id, t.quarter, t.month)"""

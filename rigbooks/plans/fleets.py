@@ -62,6 +62,14 @@ def purchase_plan_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hardware_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many days each planned purchase takes to earn its price back in today's market."""
+    price_list = read_table(spark, data_dir, "hardware_prices")
+    return valuation.hardware_payback(
+        *_purchases(spark, data_dir), price_list, _miners(spark, data_dir), _market(spark, data_dir)
+    )
+
+
 def gap_filled_monthly_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each fleet's months over all priced days, carrying the difficulty forward."""
     miners = _miners(spark, data_dir)

@@ -172,3 +172,17 @@ FROM {_WORKING} m JOIN ({INVENTORY_AUDIT}) USING (fleet_id, miner_id)
     LEFT JOIN {_CATALOGUE} c ON c.model = listed_model,
     (SELECT arg_max(y, date) AS y FROM {_MARKET_DAYS})
 GROUP BY listed_model"""
+
+HARDWARE_PAYBACK = f"""
+WITH today AS (SELECT max(date) AS date, arg_max(y, date) AS y FROM {_MARKET_DAYS}),
+listed AS (
+    SELECT model, first(unit_price_usd ORDER BY valid_from DESC, unit_price_usd) AS unit_price_usd
+    FROM {clean("hardware_prices")}, today WHERE unit_price_usd > 0 AND valid_from <= date
+    GROUP BY model
+)
+SELECT plan_id, fleet_id, model, units, unit_price_usd, units * unit_price_usd AS purchase_cost,
+    units * (hashrate_th * y - power_w * 24e-3 * tariff) AS daily_profit,
+    if(daily_profit > 0, purchase_cost / daily_profit, NULL) AS payback_days
+FROM purchase_plans JOIN {_CATALOGUE} USING (model) LEFT JOIN listed USING (model)
+    LEFT JOIN {FLEETS} USING (fleet_id), today
+WHERE units > 0"""

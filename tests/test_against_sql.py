@@ -28,6 +28,7 @@ from tests.support import assert_matches_sql, write_tables
 
 STATEMENTS = {
     analysis.analyze_master_data: analysis_sql.OUTPUT_CONTROLS,
+    analysis.analyze_merged_ledger: analysis_sql.MERGED_OUTPUT_CONTROLS,
     analysis.kpi_summary: analysis_sql.KPI_SUMMARY,
     analysis.monthly_summary: analysis_sql.MONTHLY_SUMMARY,
     analysis.profitability_bands: analysis_sql.PROFITABILITY_BANDS,
@@ -64,6 +65,7 @@ STATEMENTS = {
     dashboard.revenue_month_over_month: dashboard_sql.REVENUE_MONTH_OVER_MONTH,
     dashboard.moving_averages_30d: dashboard_sql.MOVING_AVERAGES,
     dashboard.revenue_year_over_year: dashboard_sql.REVENUE_YEAR_OVER_YEAR,
+    dashboard.quarter_time_measures: dashboard_sql.QUARTER_TIME_MEASURES,
     dashboard.operator_slicer_totals: dashboard_sql.OPERATOR_SLICER_TOTALS,
     dashboard.loss_streaks: dashboard_sql.LOSS_STREAKS,
     dashboard.profit_drawdowns: dashboard_sql.PROFIT_DRAWDOWNS,
@@ -71,6 +73,7 @@ STATEMENTS = {
     fleets.miner_inventory: fleets_sql.MINER_INVENTORY,
     fleets.daily_fact: fleets_sql.DAILY_FACT,
     fleets.purchase_plan_impact: fleets_sql.PURCHASE_PLAN_IMPACT,
+    fleets.hardware_payback: fleets_sql.HARDWARE_PAYBACK,
     fleets.fleet_by_model: fleets_sql.FLEET_BY_MODEL,
     fleets.inventory_audit: fleets_sql.INVENTORY_AUDIT,
     fleets.gap_filled_monthly_profit: fleets_sql.GAP_FILLED_MONTHLY_PROFIT,
@@ -93,6 +96,7 @@ STATEMENTS = {
     upkeep.ledger_upsert: upkeep_sql.MERGED_LEDGER,
     upkeep.monthly_totals_refresh: upkeep_sql.MONTHLY_TOTALS,
     upkeep.ledger_audit: upkeep_sql.LEDGER_FINDINGS,
+    upkeep.ledger_price_backfill: upkeep_sql.REPAIRED_LEDGER,
     what_if.what_if_grid: what_if_sql.WHAT_IF_GRID,
     what_if.scenario_bars: what_if_sql.SCENARIO_BARS,
     what_if.profit_curve: what_if_sql.PROFIT_CURVE,
@@ -135,6 +139,7 @@ def test_job_returns_what_its_sql_states(comparisons_under_way, job):
 @pytest.mark.parametrize(
     "job, emptied",
     [
+        (analysis.analyze_merged_ledger, "daily_ledger"),
         (collection.collection_run_status, "feed_responses"),
         (collection.collect_master_data, "miners"),
         (comparisons.intraday_breakeven_exposure, "price_ticks"),
@@ -142,6 +147,8 @@ def test_job_returns_what_its_sql_states(comparisons_under_way, job):
         (fleets.curtailment_gain, "price_history"),
         (fleets.daily_fact, "price_history"),
         (fleets.gap_filled_monthly_profit, "network_history"),
+        (fleets.hardware_payback, "hardware_prices"),
+        (fleets.hardware_payback, "price_history"),
         (fleets.hashrate_cost_curve, "network_history"),
         (fleets.installed_capacity_profit, "network_history"),
         (fleets.inventory_audit, "hardware_models"),
