@@ -94,12 +94,15 @@ def _runs_worth_sorting(docs: DataFrame, window: int) -> DataFrame:
         runs.withColumn("is_shared", is_shared | is_crowded | F.col("recurs"))
         .where("is_shared")
         .groupBy(*ROW_KEY)
-        .agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("runs"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "windows", "anchor"))).alias("runs"))
     )
 
 
 def _cut_excerpts(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
-    """One row per run. From its third copy on, an excerpt is null and its anchor is scattered."""
+    """One row per run. From its third copy on, an excerpt is null and its anchor is scattered.
+
+    Documents and runs come sorted, so a task that is run again sends each run to the same place.
+    """
     sent: Counter[bytes] = Counter()
     remembered = 0
     for portion in portions(batches, "text"):
@@ -108,6 +111,8 @@ def _cut_excerpts(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
         end = start + windows + np.int32(window - 1)
         texts, excerpts = portion["text"].to_pylist(), []
         for owner, first, last in zip(owners.to_pylist(), start.tolist(), end.tolist()):
+            if remembered > _REMEMBERED_BYTES:
+                sent, remembered = Counter(), 0
             excerpt = texts[owner][first:last]
             sent[excerpt] += 1
             remembered += len(excerpt) * (sent[excerpt] == 1)
@@ -118,8 +123,6 @@ def _cut_excerpts(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
             [*keys.columns, start, end, anchor, cut],
             [*ROW_KEY, "start", "end", "anchor", "excerpt"],
         )
-        if remembered > _REMEMBERED_BYTES:
-            sent, remembered = Counter(), 0
 
 
 def _repeats_among(excerpts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
