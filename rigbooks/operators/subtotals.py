@@ -8,6 +8,7 @@ subtotal of one day, and the summaries accept either.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,13 @@ def date_of_lowest(value: Column, day: Column | str = "date") -> Column:
     return F.min_by(day, F.when(value.isNotNull(), F.struct(value, day)))
 
 
+class Extreme(NamedTuple):
+    """Aggregates for a highest or lowest value, and for the earliest date that has it."""
+
+    value: Column
+    date: Column
+
+
 class OverRows:
     """The aggregates of the summaries, over master rows."""
 
@@ -68,13 +76,13 @@ class OverRows:
         """The sum of the known flags."""
         return F.zeroifnull(F.sum("is_profitable"))
 
-    def highest(self, name: str) -> tuple[Column, Column]:
-        """The highest value, and its earliest date."""
-        return F.max(name), date_of_lowest(-F.col(name))
+    def highest(self, name: str) -> Extreme:
+        """The highest profit or price."""
+        return Extreme(F.max(name), date_of_lowest(-F.col(name)))
 
-    def lowest(self, name: str) -> tuple[Column, Column]:
-        """The lowest value, and its earliest date."""
-        return F.min(name), date_of_lowest(F.col(name))
+    def lowest(self, name: str) -> Extreme:
+        """The lowest profit or price."""
+        return Extreme(F.min(name), date_of_lowest(F.col(name)))
 
     def opening(self, row_id: Sequence[str]) -> Column:
         """The market and revenue of the first row, as a struct."""
@@ -97,11 +105,13 @@ class OverSubtotals(OverRows):
     def count(self, name: str) -> Column:
         return F.sum(f"{name}_count")
 
-    def highest(self, name: str) -> tuple[Column, Column]:
-        return F.max(f"{name}_high"), date_of_lowest(-F.col(f"{name}_high"), f"{name}_high_date")
+    def highest(self, name: str) -> Extreme:
+        high = F.col(f"{name}_high")
+        return Extreme(F.max(high), date_of_lowest(-high, f"{name}_high_date"))
 
-    def lowest(self, name: str) -> tuple[Column, Column]:
-        return F.min(f"{name}_low"), date_of_lowest(F.col(f"{name}_low"), f"{name}_low_date")
+    def lowest(self, name: str) -> Extreme:
+        low = F.col(f"{name}_low")
+        return Extreme(F.min(low), date_of_lowest(low, f"{name}_low_date"))
 
     def opening(self, row_id: Sequence[str]) -> Column:
         return F.min("opening")

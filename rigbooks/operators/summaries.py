@@ -125,8 +125,8 @@ def monthly_aggregates(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFr
         exact_total("gross_profit_usd").alias("gross_profit"),
         exact_total("btc_mined_daily").alias("btc_mined"),
         over.mean("btc_price_usd").alias("avg_btc_price"),
-        F.max("btc_price_usd").alias("max_btc_price"),
-        F.min("btc_price_usd").alias("min_btc_price"),
+        over.highest("btc_price_usd").value.alias("max_btc_price"),
+        over.lowest("btc_price_usd").value.alias("min_btc_price"),
         over.mean("breakeven_btc_price").alias("avg_breakeven"),
         over.mean("fleet_hashrate_ths").alias("avg_hashrate"),
         over.mean("network_hashrate_ths").alias("avg_difficulty"),
