@@ -6,6 +6,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,7 @@ from rigbooks.streaming import ledger, prices, responses
 Job = Callable[..., DataFrame]
 
 _BATCH_MODULES = (collection, fleets, analysis, dashboard, what_if, comparisons, outlook, upkeep)
-_STREAM_MODULES = (prices, responses, ledger)
+_MINING_MODULES = (*_BATCH_MODULES, prices, responses, ledger)
 
 # The options that only some jobs take, under the names of their parameters.
 _OPTIONS = {
@@ -35,11 +36,11 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _MINING_MODULES) -> dict[str, Job]:
     """Every public function of a session and a data folder in the job modules, by name."""
     return {
         name: member
-        for module in (*_BATCH_MODULES, *_STREAM_MODULES)
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -48,15 +49,15 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rigbooks", description="Mining-fleet economics.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="rigbooks", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of the input tables")
-        command.add_argument("--out", metavar="DIR", help="the folder for outputs and state")
+        command.add_argument("--out", metavar="DIR", help="where to keep outputs and state")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         for option in inspect.signature(job).parameters.keys() & _OPTIONS.keys():
             flag = "--" + option.replace("_", "-")
@@ -78,9 +79,9 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return out.csv(job.__name__, job(spark, arguments.data_dir))
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MINING_MODULES) -> int:
     """Run one job and print the start of its result. Returns the exit status."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parser(modules).parse_args(argv)
     spark = (
         SparkSession.builder.appName(f"rigbooks {arguments.job.__name__}")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)

@@ -194,7 +194,7 @@ def feeds_to_kpis(
         marker = out.path("master", _inputs_marker(spark, data_dir))
         if not (folders.exists(spark, marker) and folders.is_finished(spark, out.path("master"))):
             collect_master_data(spark, data_dir, out.folder)
-            folders.touch(spark, marker)
+            folders.write_file(spark, marker)
     master = read_collected_master(spark, out.folder)
     if phase == "collect":
         return master
