@@ -7,11 +7,13 @@ null or repeated, texts null, empty or very long, and an empty table gives an em
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigbooks.cluster import folders
-from rigbooks.llm import exact_dedup, jobs, quality, simhash, suffix_dedup
+from rigbooks.llm import exact_dedup, jobs, packing, quality, simhash, suffix_dedup
 from rigbooks.llm.documents import read_corpus_table
 
 
@@ -49,8 +51,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 4,096. An empty text still has its end token."""
-    return jobs.place_pieces(docs)
+    """Cut every row's tokens into pieces, and give each its ``ids`` and its place in a sequence.
+
+    A null or empty text still has its end token. ``packing.assemble_sequences`` joins the pieces.
+    """
+    return packing.pack(jobs.token_pieces(docs))
 
 
 STAGES = [
@@ -73,3 +78,12 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = folders.store(stage(spark, docs, sf_dir), folders.child(out_dir, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="a new folder for the result of every stage")
+    arguments = parser.parse_args()
+    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(session, arguments.data_dir, arguments.out_dir)

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from rigbooks.cluster.shipping import ship_library
 from rigbooks.llm.documents import text_bytes
 
 PORTION_BYTES = 2 << 20
@@ -80,6 +81,14 @@ def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """Apply a function of this library to the Arrow batches of each partition."""
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def map_texts(
     docs: DataFrame,
     keep: Sequence[Column | str],
@@ -99,4 +108,4 @@ def map_texts(
             *kept, texts = portion.columns
             yield pa.record_batch([*kept, *compute(texts)], names=names)
 
-    return rows.mapInArrow(add_columns, schema)
+    return map_batches(rows, add_columns, schema)

@@ -26,6 +26,7 @@ from rigbooks.llm.batches import (
     binary_array,
     cut_by_size,
     flat_bytes,
+    map_batches,
     map_texts,
     offsets_of,
 )
@@ -133,7 +134,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     rows = encoded.select("doc_id", F.col("ids").try_cast("array<int>").alias("ids"))
     schema = StructType([rows.schema["doc_id"]]).add("decoded", BinaryType())
-    return rows.mapInArrow(to_bytes, schema)
+    return map_batches(rows, to_bytes, schema)
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

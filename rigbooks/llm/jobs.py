@@ -99,15 +99,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def place_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Cut and pack documents, and give each piece's place with a checksum instead of its ids."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Cut documents into pieces for packing, each with its ids and their checksum."""
     tokenizer = WordTokenizer(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
     pieces = packing.cut_pieces(docs, tokenizer, PACKED_END_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and tell where every piece lies."""
-    return place_pieces(read_corpus_table(spark, data_dir), tokenizer_dir)
+    pieces = token_pieces(read_corpus_table(spark, data_dir), tokenizer_dir)
+    return packing.pack(pieces.drop("ids"))

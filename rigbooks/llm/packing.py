@@ -26,9 +26,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from rigbooks.cluster import folders
 from rigbooks.cluster.distribution import shuffle_width
-from rigbooks.cluster.folders import checkpoint, staging
-from rigbooks.llm.batches import Batches, binary_array, offsets_of, places_within, portions
+from rigbooks.llm.batches import (
+    Batches,
+    binary_array,
+    map_batches,
+    offsets_of,
+    places_within,
+    portions,
+)
 from rigbooks.llm.documents import text_bytes
 from rigbooks.llm.packing_ranges import RETIRED, Ranges
 from rigbooks.llm.word_tokens import WordTokenizer
@@ -77,7 +84,7 @@ def cut_pieces(
 
     rows = docs.select("doc_id", text_bytes().alias("text"))
     added = StructType.fromDDL("piece int, start long, length long, ids binary")
-    return rows.mapInArrow(cut, StructType([rows.schema.fields[0], *added.fields]))
+    return map_batches(rows, cut, StructType([rows.schema.fields[0], *added.fields]))
 
 
 class _Gaps:
@@ -142,12 +149,12 @@ def _step(state: DataFrame, ranges: Ranges, capacity: int) -> DataFrame:
     fraction = F.shiftrightunsigned(F.xxhash64("key", "size"), 32) / (1 << 32)
     return (
         state.select("kind", "size", "key", fraction)
-        .mapInArrow(locate, "kind long, size long, key long, range int")
+        .transform(map_batches, locate, "kind long, size long, key long, range int")
         .where(F.col("range") != RETIRED)
         .select("range", "kind", "size", "key")
         .repartitionById(ranges.count, "range")
         .sortWithinPartitions("range", "kind", F.desc("size"), "key")
-        .mapInArrow(sweep, from_arrow_schema(_STATE))
+        .transform(map_batches, sweep, from_arrow_schema(_STATE))
     )
 
 
@@ -158,30 +165,13 @@ def _useful_ranges(waiting: Mapping[int, int], capacity: int) -> int:
     return max(1, min(by_tokens, sum(waiting.values()) // _FEWEST_PIECES_PER_RANGE))
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add to rows with a ``length`` their ``sequence_id`` and gapless ``offset`` in that sequence.
-
-    Every row is placed once, repeated ones too, and rows of equal length in no particular order. A
-    row whose length is null, below 1 or above ``capacity`` gets nulls. Other columns are kept, but
-    those named like the two new ones are replaced. An empty table gives no rows.
-    """
+def _places(pieces: DataFrame, capacity: int) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` of each ``key``, given the ``size`` of its piece."""
     tasks = shuffle_width(pieces.sparkSession)
-    with staging(pieces.sparkSession) as stage:
-        # The keys are stored before anything uses them, so a retried task cannot change them.
-        keyed = stage(
-            pieces.drop("sequence_id", "offset").select(
-                F.struct("*").alias("row"),
-                F.col("length").cast("long").alias("size"),
-                F.monotonically_increasing_id().alias("key"),
-            )
-        )
-        unplaced = {"kind": _WAITING, "sequence_id": 0, "offset": 0}
-        state = (
-            keyed.where(F.col("size").between(1, capacity))
-            .withColumns({name: F.lit(value).cast("long") for name, value in unplaced.items()})
-            .select(*_STATE.names)
-        )
-        states = [state]
+    unplaced = {"kind": _WAITING, "sequence_id": 0, "offset": 0}
+    waiting = pieces.withColumns({name: F.lit(n).cast("long") for name, n in unplaced.items()})
+    states = [waiting.select(*_STATE.names)]
+    with folders.staging(pieces.sparkSession) as stage:
         while True:
             state = states[-1].where(F.col("kind") != _PLACED)
             counts: dict[int, dict[int, int]] = {_GAP: {}, _WAITING: {}}
@@ -192,9 +182,26 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             count = min(tasks, _useful_ranges(counts[_WAITING], capacity))
             ranges = Ranges(counts[_WAITING], counts[_GAP], capacity, count)
             states.append(stage(_step(state, ranges, capacity)))
-        places = reduce(DataFrame.union, states).where(F.col("kind") == _PLACED)
-        packed = keyed.join(places.hint("merge"), "key", "left")
-        return checkpoint(packed.select("row.*", "sequence_id", "offset"))
+        placed = reduce(DataFrame.union, states).where(F.col("kind") == _PLACED)
+        return folders.checkpoint(placed.select("key", "sequence_id", "offset"))
+
+
+def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """Add to rows with a ``length`` their ``sequence_id`` and gapless ``offset`` in that sequence.
+
+    Every row is placed once, repeated ones too, and rows of equal length in no particular order. A
+    row whose length is null, below 1 or above ``capacity`` gets nulls. Other columns are kept, but
+    those named like the two new ones are replaced. An empty table gives no rows.
+    """
+    keyed = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("row"),
+        F.col("length").cast("long").alias("size"),
+        F.monotonically_increasing_id().alias("key"),
+    )
+    # The keys are stored before anything uses them, so a retried task cannot change them.
+    keyed = folders.store(keyed, folders.new_folder(pieces.sparkSession, "pieces"))
+    places = _places(keyed.where(F.col("size").between(1, capacity)), capacity)
+    return keyed.join(places.hint("merge"), "key", "left").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 
 from rigbooks.cluster.distribution import look_up, salted_join, shuffle_width
 from rigbooks.cluster.folders import Stage, checkpoint, staging
-from rigbooks.llm.batches import Batches, map_texts, run_starts, whole_groups
+from rigbooks.llm.batches import Batches, map_batches, map_texts, run_starts, whole_groups
 from rigbooks.llm.components import connected_components, local_roots
 from rigbooks.llm.documents import ROW_KEY, row_key
 
@@ -130,7 +130,7 @@ def _links(cells: DataFrame, max_distance: int) -> DataFrame:
         cells.select(F.xxhash64(*_CELL).alias("cell"), "fingerprint")
         .repartition(shuffle_width(cells.sparkSession), "cell")
         .sortWithinPartitions("cell", "fingerprint")
-        .mapInArrow(search, "left long, right long")
+        .transform(map_batches, search, "left long, right long")
     )
 
 

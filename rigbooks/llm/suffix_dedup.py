@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ from rigbooks.llm.batches import (
     Batches,
     cut_by_size,
     flat_bytes,
+    map_batches,
     portions,
     run_starts,
     whole_groups,
@@ -60,7 +62,7 @@ def _crowded_grams(docs: DataFrame, window: int) -> np.ndarray:
             data, _ = flat_bytes(portion["text"])
             yield pa.record_batch({"gram": anchors.sampled_grams(data, window)})
 
-    grams = docs.select(text_bytes().alias("text")).mapInArrow(sample, "gram long")
+    grams = docs.select(text_bytes().alias("text")).transform(map_batches, sample, "gram long")
     counts = grams.groupBy("gram").agg(F.count("*").alias("samples"))
     with staged(counts.where(F.col("samples") >= _CROWDED_SAMPLES)) as frequent:
         fewest, room = _CROWDED_SAMPLES, _MAX_CROWDED
@@ -83,9 +85,8 @@ def _runs_worth_sorting(docs: DataFrame, window: int) -> DataFrame:
             owners = portion.select(ROW_KEY).take(text)
             yield pa.record_batch([*owners.columns, *run], [*ROW_KEY, *anchors.Runs._fields[1:]])
 
-    runs = docs.select(*row_key(), text_bytes().alias("text")).mapInArrow(
-        divide, f"{_ROW_KEY_TYPES}, start int, windows int, anchor long, recurs boolean"
-    )
+    types = f"{_ROW_KEY_TYPES}, start int, windows int, anchor long, recurs boolean"
+    runs = map_batches(docs.select(*row_key(), text_bytes().alias("text")), divide, types)
     # A crowded anchor need not be counted, so its runs are spread out instead.
     is_crowded = F.col("anchor") < 0
     together = F.when(is_crowded, F.xxhash64("id_hash", "start")).otherwise(F.col("anchor"))
@@ -210,21 +211,20 @@ def repeated_passages(
     texts = docs.select(*row_key(), text_bytes().alias("text"), hollow_row().alias("row"))
     texts = texts.repartition(width, *ROW_KEY)
     span_types = f"{_ROW_KEY_TYPES}, start int, end int"
+    excerpt_types = f"{span_types}, anchor long, excerpt binary"
     spans = (
         texts.join(_runs_worth_sorting(docs, min_bytes).hint("merge"), ROW_KEY)
-        .mapInArrow(
-            lambda batches: _cut_excerpts(batches, min_bytes),
-            f"{span_types}, anchor long, excerpt binary",
-        )
+        .transform(map_batches, partial(_cut_excerpts, window=min_bytes), excerpt_types)
         .repartition(width, "anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(lambda batches: _repeated_spans(batches, min_bytes), span_types)
+        .transform(map_batches, partial(_repeated_spans, window=min_bytes), span_types)
         .groupBy(*ROW_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     )
     added = StructType.fromDDL("spans array<struct<start: long, end: long>>, kept binary")
-    return texts.join(spans.hint("merge"), ROW_KEY, "left").mapInArrow(
-        lambda batches: _cut_out(batches, whole_characters),
+    return map_batches(
+        texts.join(spans.hint("merge"), ROW_KEY, "left"),
+        partial(_cut_out, whole_characters=whole_characters),
         StructType([texts.schema["row"], *added.fields]),
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rigbooks.cluster.distribution import spread
 from rigbooks.cluster.folders import checkpoint
-from rigbooks.llm.batches import Batches
+from rigbooks.llm.batches import Batches, map_batches
 from rigbooks.llm.raw_files import open_file
 
 BLOCK_TOKENS = 1 << 21
@@ -47,7 +47,7 @@ def _search_blocks(
     sized = sized.where(F.col("path").isNotNull() & (F.col("size") > 0)).distinct()
     firsts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_tokens))
     blocks = spread(sized.withColumn("first", F.explode(firsts)), _BLOCK)
-    return blocks.mapInArrow(search, "path string, size long, first long, ends array<long>")
+    return map_batches(blocks, search, "path string, size long, first long, ends array<long>")
 
 
 def count_tokens(

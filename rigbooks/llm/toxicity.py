@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigbooks.cluster.folders import checkpoint, staged
-from rigbooks.llm.batches import Batches, map_texts, portions
+from rigbooks.llm.batches import Batches, map_batches, map_texts, portions
 from rigbooks.llm.clause_grammar import PRIOR_WEIGHTS, WORD_CLASSES, Symbol, match_clauses
 from rigbooks.llm.documents import text_bytes
 from rigbooks.llm.simhash import shingle_hashes
@@ -187,7 +187,7 @@ def _most_specific(counts: Sequence[tuple[str, int, int]]) -> list[str]:
 
 
 def _learn_insults(examples: DataFrame, max_insults: int) -> list[str]:
-    partial_counts = examples.mapInArrow(_count_stems, "stem string, toxic long, clean long")
+    partial_counts = map_batches(examples, _count_stems, "stem string, toxic long, clean long")
     sums = (F.sum(name).alias(name) for name in ("toxic", "clean"))
     with staged(partial_counts.groupBy("stem").agg(*sums)) as counts:
         share = F.try_divide(F.sum("toxic"), F.sum("toxic") + F.sum("clean"))
@@ -218,6 +218,16 @@ def _fit(features: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.ndar
         fitted = fitted - step
 
 
+def _chosen_labels(labels: DataFrame, count: int) -> DataFrame:
+    """One label for each of the ``count`` ids with the lowest hashes."""
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
+    by_id = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    # Without this generous first cut, every task would offer its own lowest ``count`` ids.
+    likely = by_id.where(draw * by_id.agg(F.count("*")).scalar() < 2 * count + 100)
+    return likely.orderBy(draw).limit(count)
+
+
 def train(
     docs: DataFrame,
     labels: DataFrame,
@@ -231,9 +241,7 @@ def train(
     one example, and where labels disagree, toxic wins. Null ids, other labels and texts without
     words are ignored. Without examples the result has no insults and the grammar's prior weights.
     """
-    usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
-    chosen = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    chosen = _chosen_labels(labels, max_examples)
     labelled = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
     with staged(labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))) as distinct:
         examples = _without_near_copies(distinct)

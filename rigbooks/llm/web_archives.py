@@ -29,7 +29,7 @@ from rigbooks.cluster import folders
 from rigbooks.cluster.distribution import salted_join, spread
 from rigbooks.llm import archive_records
 from rigbooks.llm.archive_records import ArcRecord, open_archive, split_http
-from rigbooks.llm.batches import PORTION_BYTES, Batches
+from rigbooks.llm.batches import PORTION_BYTES, Batches, map_batches
 from rigbooks.llm.raw_files import new_file
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -71,7 +71,7 @@ def _map_files(files: DataFrame, read: Callable[[dict], Iterator[tuple]], types:
         if rows:
             yield pa.record_batch(list(zip(*rows)), schema=schema)
 
-    return spread(files, ["path"]).mapInArrow(read_all, types)
+    return spread(files, ["path"]).transform(map_batches, read_all, types)
 
 
 def _paths(files: DataFrame) -> DataFrame:

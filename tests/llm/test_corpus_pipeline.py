@@ -1,5 +1,10 @@
 """The stages from raw documents to packed sequences, together and each by itself."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -51,3 +56,17 @@ def test_a_stage_takes_odd_rows(spark, odd_docs, name, ids):
 def test_an_empty_table_passes_through_all_stages(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_job_runs_from_a_folder_where_the_workers_cannot_find_the_library(sample_dir, tmp_path):
+    program = f"""
+import runpy, sys
+from pyspark.sql import SparkSession
+SparkSession.builder.master("local[2]").config("spark.ui.enabled", False).getOrCreate()
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+runpy.run_module("rigbooks.llm", run_name="__main__")
+"""
+    command = [sys.executable, "-c", program, "byte_bpe_digests", sample_dir]
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True)
+    assert "decoded_sha256" in run.stdout, run.stderr

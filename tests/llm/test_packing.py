@@ -111,4 +111,4 @@ def test_a_row_that_cannot_be_placed_stays_without_a_place(spark):
 
 
 def test_no_documents_need_no_sequence(no_docs):
-    assert jobs.place_pieces(no_docs).collect() == []
+    assert packing.pack(jobs.token_pieces(no_docs)).collect() == []
