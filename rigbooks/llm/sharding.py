@@ -13,7 +13,7 @@ import math
 from collections.abc import Iterator, Sequence
 from itertools import cycle, islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigbooks.cluster.distribution import shuffle_width
@@ -22,8 +22,6 @@ from rigbooks.llm.documents import slot_table
 TABLE_SIZE = 65_537
 MAX_TABLE_SIZE = 1 << 21
 
-_PARTS_PER_TASK = 2
-
 
 def shard_names(count: int) -> list[str]:
     """Names for so many shards. A larger count begins with the same names."""
@@ -82,18 +80,21 @@ def write_shards(
 ) -> DataFrame:
     """Write the rows of :func:`assign_shards` to ``shard=<name>`` in a new folder, and read them.
 
-    A shard is dealt by ``doc_id`` over as many files as it takes to keep all tasks busy. Shards are
-    counted first, so one that a hot key has swollen gets more files.
+    The shards are counted and laid end to end, and every task writes an equal stretch. Within a
+    shard, rows fall by their ``doc_id``, so one that a hot key has swollen just gets more files.
     """
     spark = docs.sparkSession
     width = shuffle_width(spark)
     assigned = assign_shards(docs, shards, key, table_size)
     rows = assigned.select(F.struct("*").alias("row"), "shard")
-    share = F.col("count") / docs.agg(F.count("*")).scalar()
-    parts = rows.groupBy("shard").count()
-    parts = parts.select("shard", F.ceil(share * width * _PARTS_PER_TASK).alias("parts"))
-    dealt = rows.join(F.broadcast(parts), "shard").repartition(
-        width, "shard", F.pmod(F.hash("row.doc_id"), "parts")
+    # There are no more shards than slots, so one task can add them up and all can be sent them.
+    stretches = rows.groupBy("shard").agg(
+        F.count("*").alias("size"),
+        F.sum(F.count("*")).over(Window.orderBy("shard")).alias("end"),
+        F.sum(F.count("*")).over(Window.partitionBy()).alias("total"),
     )
+    place = F.col("end") - 1 - F.pmod(F.xxhash64("shard", "row.doc_id"), "size")
+    task = F.floor(place * width / F.col("total")).cast("int")
+    dealt = rows.join(F.broadcast(stretches), "shard").repartitionById(width, task)
     dealt.select("row.*").write.parquet(folder, partitionBy="shard", compression="zstd")
     return spark.read.schema(assigned.schema).parquet(folder)
