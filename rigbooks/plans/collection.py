@@ -31,7 +31,7 @@ def _parsed(spark: SparkSession, data_dir: str, *only_feeds: str) -> DataFrame:
     received = read_table(spark, data_dir, "feed_responses")
     if only_feeds:
         received = responses.of_feeds(received, *only_feeds)
-    return responses.parse_responses(responses.distinct_responses(received))
+    return responses.parse_responses(responses.distinct_stored_responses(received))
 
 
 def _parsed_once(

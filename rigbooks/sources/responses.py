@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.distribution import look_up
 from rigbooks.functions.numeric import finite, parse_number
 from rigbooks.functions.periods import utc_date
 
@@ -67,6 +68,20 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.drop("received_at").dropDuplicates(list(RESPONSE_KEY))
 
 
+def distinct_stored_responses(stored: DataFrame) -> DataFrame:
+    """Like :func:`distinct_responses`, for rows straight from Parquet, whose bodies are large.
+
+    Copies are found from the keys alone. The bodies are shuffled only if there are so many copies
+    that their keys cannot be broadcast.
+    """
+    origin = stored.metadataColumn("_metadata")
+    rows = stored.withColumn("row_id", F.xxhash64(origin["file_path"], origin["row_index"]))
+    kept_id = F.when(F.count("*") > 1, F.min("row_id")).alias("kept_id")
+    repeated = rows.groupBy(*RESPONSE_KEY).agg(kept_id).dropna(subset="kept_id")
+    marked = look_up(rows, repeated, RESPONSE_KEY, ["row_id"], "left")
+    return marked.where(F.coalesce("kept_id", "row_id") == F.col("row_id")).select(*stored.columns)
+
+
 def _sealed_body() -> Column:
     return F.concat(F.lit(_BEFORE), "body", F.lit(_AFTER))
 
