@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
@@ -31,14 +31,19 @@ def merge(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*by, "bin").agg(F.sum("count").alias("count"))
 
 
+def _quantile(share: float) -> Column:
+    """Walk up a sketch's sorted ``bins`` until they hold the given share of its ``count``."""
+
+    def step(walk: Column, item: Column) -> Column:
+        further = item.withField("lacking", walk["lacking"] - item["count"])
+        return F.when(walk["lacking"] > 0, further).otherwise(walk)
+
+    start = F.get("bins", 0).withField("lacking", F.col("count") * share)
+    return F.pow(F.lit(_GROWTH), F.aggregate("bins", start, step)["bin"]) * (1 - RELATIVE_ERROR)
+
+
 def quantiles(sketches: DataFrame, by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Each sketch's ``count``, and a named column for the quantile at each of ``shares``."""
-    group = Window.partitionBy(*by)
-    reached = F.sum("count").over(group.orderBy("bin")) / F.sum("count").over(group)
-    value = F.pow(F.lit(_GROWTH), "bin") * (1 - RELATIVE_ERROR)
-    found = [
-        F.min(F.when(F.col("reached") >= share, value)).alias(name)
-        for name, share in shares.items()
-    ]
-    total = F.sum("count").alias("count")
-    return sketches.withColumn("reached", reached).groupBy(*by).agg(total, *found)
+    bins = F.sort_array(F.collect_list(F.struct("bin", "count"))).alias("bins")
+    whole = sketches.groupBy(*by).agg(bins, F.sum("count").alias("count"))
+    return whole.select(*by, "count", *(_quantile(at).alias(name) for name, at in shares.items()))
