@@ -16,6 +16,9 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 _WORD_BYTES = 8
 
+# A key that yields no more rows than this is not worth splitting.
+_FEW_PAIRS = 10_000
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks to use where adaptive execution cannot choose it.
@@ -112,6 +115,8 @@ def multiplying_join(
     )
     pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
     loads = DataFrame.union(*sides).groupBy("hashed_key").agg(pairs.alias("load"))
+    if loads.where(F.col("load") > _FEW_PAIRS).isEmpty():
+        return left.join(right.hint("merge"), list(on))
     return _join_by_load(left, right, loads, on, row_id, "inner")
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # A decimal number with an optional sign and exponent.
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
+_MILLIONTH = "0.000001"
+
 
 def as_column(value: Column | str) -> Column:
     """Accept a column by name, as Spark's own functions do."""
@@ -88,11 +90,14 @@ def _summands(name: str) -> tuple[str, str, str]:
     value = f"`{name}`"
     fraction = f"nanvl({value} - rint({value}), 0d)"
     # From a few billion on, a double no longer tells millionths apart, but it still does cents.
-    is_in_cents = f"abs({value}) > 1e9 AND {value} = rint({value} * 1e2) / 1e2"
-    millionths = f"if({is_in_cents}, rint({fraction} * 1e2) * 1e4, rint({fraction} * 1e6))"
-    is_whole = f"{value} = rint({value} * 1e6) / 1e6 OR abs({value}) > 1e9"
-    finer = f"if({is_whole}, 0d, {fraction} - rint({fraction} * 1e6) / 1e6)"
-    return f"rint({value})", millionths, finer
+    is_large, millionths = f"abs({value}) > 4e9", f"rint({fraction} * 1e6)"
+    in_cents = f"{is_large} AND {value} = rint({value} * 1e2) / 1e2"
+    is_whole = f"{is_large} OR {value} = rint({value} * 1e6) / 1e6"
+    return (
+        f"rint({value})",
+        f"if({in_cents}, rint({fraction} * 1e2) * 1e4, {millionths})",
+        f"if({is_whole}, 0d, {fraction} - {millionths} / 1e6)",
+    )
 
 
 def exact_sum(name: str) -> Column:
@@ -100,28 +105,20 @@ def exact_sum(name: str) -> Column:
 
     A plain sum depends on the order of the rows in its last bit, which is enough to move a
     rounded mean by a cent. Here whole units and millionths are added up apart, as integers that
-    doubles hold exactly up to 9e15, and only digits beyond the sixth place are left to floating
-    point. That is about ten times faster than casting to ``decimal`` and cannot overflow.
-
-    A small sum is put together in millionths, and a large one by adding the fraction to its units.
-    Either way, the only rounding that matters is the last.
+    doubles hold exactly up to 9e15, and put together in ``decimal`` once per group. Only digits
+    beyond the sixth place are left to floating point. That is about ten times faster than casting
+    every value, and cannot overflow.
     """
     units, millionths, finer = (f"sum({part})" for part in _summands(name))
-    small = f"({units} * 1e6 + {millionths}) / 1e6"
-    large = f"{units} + ({millionths} - {millionths} % 1e6) / 1e6 + {millionths} % 1e6 / 1e6"
-    return F.expr(f"if(abs({units}) < 1e9, {small}, {large}) + {finer}")
+    exact = f"try_cast({units} AS bigint) + bigint({millionths}) * {_MILLIONTH}"
+    return F.expr(f"coalesce(double({exact}), {units}) + {finer}")
 
 
 def exact_sum_over(name: str, window: WindowSpec) -> Column:
     """The :func:`exact_sum` over a window."""
     units, millionths, finer = (F.sum(F.expr(part)).over(window) for part in _summands(name))
-
-    def put_together(units: Column, millionths: Column) -> Column:
-        large = units + (millionths - millionths % 1e6) / 1e6 + millionths % 1e6 / 1e6
-        return F.when(F.abs(units) < 1e9, (units * 1e6 + millionths) / 1e6).otherwise(large)
-
-    # Passed as arguments, the window sums are computed once however often they are used.
-    return F.zip_with(F.array(units), F.array(millionths), put_together)[0] + finer
+    exact = units.try_cast("bigint") + millionths.cast("bigint") * F.expr(_MILLIONTH)
+    return F.coalesce(exact.cast("double"), units) + finer
 
 
 def exact_total(name: str) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigbooks.cluster.distribution import across_calendar, look_up, salted_join
+from rigbooks.cluster.distribution import across_calendar, look_up, multiplying_join
 from rigbooks.functions.mining import WATTS_PER_MEGAWATT, block_reward, expected_blocks
 from rigbooks.functions.numeric import flag, percent, percent_above, rounded
 from rigbooks.functions.periods import calendar_labels
@@ -123,6 +123,6 @@ def run_fact(
     """The master rows of every collection run: its fleet's totals in the market it downloaded."""
     valued = look_up(runs.select("request_id", "fleet_id"), totals, FLEET, ["request_id"])
     reading = ["date", "network_hashrate_ths", "difficulty"]
-    market = salted_join(network, prices, ["request_id", "date"], reading)
+    market = multiplying_join(network, prices, ["request_id", "date"], reading)
     days = look_up(market, valued, ["request_id"], reading)
     return book_days(days, ["request_id", "fleet_id"], terms)
