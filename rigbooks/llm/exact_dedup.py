@@ -84,9 +84,15 @@ def _write_directory(
     return stored, len(slots).bit_length() - 1
 
 
+def _owner(tasks: int) -> Column:
+    """The task whose share of all hashes a bucket starts in. Further pages go to the next tasks."""
+    start = F.col("bucket") / F.pow(F.lit(2), F.length(F.bin("bucket")) - 1) - 1
+    return ((F.floor(start * tasks) + F.col("page")) % tasks).cast("int")
+
+
 def _chained(routed: DataFrame) -> DataFrame:
     """What an owner does: number the different texts of each hash, and group their copies."""
-    chain = ["bucket", "page", "key"]
+    chain = ["owner", "bucket", "page", "key"]
     copies = Window.partitionBy(*chain, "text").orderBy(F.desc_nulls_last("doc_id"))
     grouped = routed.withColumns(
         {
@@ -96,7 +102,8 @@ def _chained(routed: DataFrame) -> DataFrame:
         }
     )
     link = F.dense_rank().over(Window.partitionBy(*chain).orderBy("text"))
-    return grouped.withColumn("link", link).withColumn("text", F.when(F.col("kept"), F.col("text")))
+    linked = grouped.withColumn("link", link).drop("owner")
+    return linked.withColumn("text", F.when(F.col("kept"), F.col("text")))
 
 
 @dataclass(frozen=True)
@@ -126,7 +133,7 @@ class TextIndex:
         Unless ``bucket_bytes`` is given, buckets are sized so that each task owns a few. Neither
         that nor the 64-bit ``hash_of`` has any effect on the result.
         """
-        spark = docs.sparkSession
+        spark, tasks = docs.sparkSession, shuffle_width(docs.sparkSession)
         folder = folder or folders.new_folder(spark, "text-index")
         entries = docs.select(
             hash_of(text_bytes()).alias("key"),
@@ -141,8 +148,9 @@ class TextIndex:
             entries.withColumn("slot", _slot(F.col("key"), depth))
             .join(F.broadcast(directory), "slot")
             .withColumn("page", F.pmod(F.xxhash64("doc_id"), "pages"))
+            .withColumn("owner", _owner(tasks))
             .drop("slot")
-            .repartition(shuffle_width(spark), "bucket", "page")
+            .repartitionById(tasks, "owner")
         )
         _chained(routed).write.parquet(folders.child(folder, "buckets"), compression="zstd")
         return cls(spark, folder, hash_of)
