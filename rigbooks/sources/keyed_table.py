@@ -151,12 +151,11 @@ class KeyedTable:
         """The folders that the table no longer needs, and that may be removed at any time."""
         live, needless = set(self._live_pieces()), []
         latest = max((c.number for c in self._commits if c.kind != _COMPACTED), default=0)
-        # A full commit hides all before it, even if it is empty, and must stay while they do.
-        for place, commit in enumerate(c for c in self._commits if c.number < latest):
+        last_full = max((c.number for c in self._commits if c.kind == _FULL), default=0)
+        for commit in (c for c in self._commits if c.number < latest):
             pieces = set(commit.pieces.values())
-            hides_others = commit.kind == _FULL and any(
-                earlier.folder not in needless for earlier in self._commits[:place]
-            )
+            # Even without rows, the last full commit must stay as long as any before it does.
+            hides_others = self._commits[0].number < commit.number == last_full
             if pieces & live or hides_others:
                 needless += sorted(pieces - live - {commit.folder})
             else:

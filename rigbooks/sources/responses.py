@@ -30,6 +30,7 @@ _SEAL = uuid.uuid4().hex
 _BEFORE, _AFTER = f'{{"sealed":[{{"seal":"{_SEAL}"}},', f',{{"seal":"{_SEAL}"}}]}}'
 _BODY = "$.sealed[1]"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ANY_LENGTH = dict.fromkeys(["maxStringLen", "maxNumLen"], str(2**31 - 1))
 _REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 # The types as which the parts of a body are read.
@@ -93,7 +94,7 @@ def _read_as(kind: str, is_seal: Callable[[Column], Column]) -> Column:
         first, body, last = (F.get(parsed["sealed"], place) for place in range(3))
         return F.when(parsed["flaw"].isNull() & is_seal(first) & is_seal(last), body)
 
-    options = _STRICT | {"columnNameOfCorruptRecord": "flaw"}
+    options = _STRICT | _ANY_LENGTH | {"columnNameOfCorruptRecord": "flaw"}
     parsed = F.from_json(_sealed_body(), f"sealed array<{kind}>, flaw string", options)
     return F.transform(F.array(parsed), unseal)[0]
 
@@ -126,7 +127,8 @@ def _reason() -> Column:
     )
     seals = (F.try_variant_get("document", f"$.sealed[{at}].seal", "string") for at in (0, 2))
     is_unread = F.isnull("chart") & ~F.concat(*seals).eqNullSafe(_SEAL * 2)
-    # A variant holds 128 MiB at most. Plain text has no such limit, and tells the two causes apart.
+    # A variant holds 128 MiB at most, and no string of over 20 million characters. Plain text has
+    # no such limits, and tells the two causes apart.
     is_valid = F.isnotnull(_read_as("string", lambda item: item.contains(_SEAL)))
     return (
         F.when(~feed.isin(*PRICE_FEEDS, *NETWORK_FEEDS), "unknown_feed")

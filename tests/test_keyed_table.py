@@ -114,6 +114,15 @@ def test_a_run_removes_its_own_superseded_commits_and_lists_those_of_others(tabl
     assert tuples(by_tens(table).read()) == [(1, 7, "new"), (11, 0, "seed")]
 
 
+def test_expiry_never_brings_replaced_rows_back(table, rows):
+    by_tens(table).replace(rows((11, 0, "replaced")), "earlier run")
+    running = by_tens(table)
+    running.replace(rows(), "cleared")
+    for version in range(3):
+        running.upsert(rows((1, version, "new")), f"batch-{version}")
+    assert tuples(by_tens(table).read()) == [(1, 2, "new")]
+
+
 def test_a_table_written_without_partitions_is_not_mistaken_for_an_empty_one(table, rows):
     table().upsert(rows((1, 0, "flat")), "a")
     with pytest.raises(ValueError, match="without partitions"):
