@@ -19,11 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigbooks.cluster.distribution import as_lookup, first_rows, look_up
+from rigbooks.cluster.distribution import first_rows, look_up
 from rigbooks.cluster.folders import checkpoint, staged
 from rigbooks.llm import sketches
 from rigbooks.llm.batches import flat_bytes, map_texts
-from rigbooks.llm.documents import ROW_KEY, row_key
+from rigbooks.llm.documents import hollow_row, refilled
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
@@ -108,20 +108,30 @@ def _count(texts: pa.Array) -> list[np.ndarray]:
     ]
 
 
+def _counted(
+    docs: DataFrame, rules: Rules, keep: Sequence[Column | str], with_text: bool = False
+) -> DataFrame:
+    group = F.array(*(F.col(name).cast("string") for name in rules.by)).cast("array<string>")
+    counted = map_texts(
+        docs,
+        [*keep, group.alias("group")],
+        lambda texts: _count(texts) + [texts] * with_text,
+        ", ".join([f"{name} long" for name in COUNTS] + ["text binary"] * with_text),
+    )
+    is_short = F.col("n_words") < rules.min_words
+    is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    return counted.withColumn("base_failed", is_short | is_repetitive)
+
+
 def measure(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Each document's id, row key, ``group``, counts, and whether it ``base_failed``.
+    """Each document's id, ``group``, counts, and whether it ``base_failed``.
 
     Words are parted by ASCII white space. The counts are the words, the code points in them, the
     signs ``#*$%&|<>``, the lines that have a word, those of them that equal an earlier one, and the
     words in three-word windows that the text holds more than once. The base rules reject a text
     that has too few words or too many repeated ones.
     """
-    group = F.array(*(F.col(name).cast("string") for name in rules.by)).cast("array<string>")
-    types = ", ".join(f"{name} long" for name in COUNTS)
-    counted = map_texts(docs, ["doc_id", *row_key(), group.alias("group")], _count, types)
-    is_short = F.col("n_words") < rules.min_words
-    is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    return counted.withColumn("base_failed", is_short | is_repetitive)
+    return _counted(docs, rules, ["doc_id"])
 
 
 def signal_sketches(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -169,6 +179,21 @@ def thresholds(sketched: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return first_rows(usable, ["group_key"], [F.desc("detail")]).drop("detail")
 
 
+def _with_verdicts(rows: DataFrame, measured: DataFrame, rules: Rules) -> DataFrame:
+    """Join counted rows with the thresholds that follow from all ``measured`` documents."""
+    with staged(signal_sketches(measured, rules)) as sketched:
+        keyed = rows.withColumn("group_key", F.to_json("group"))
+        fenced = look_up(keyed, thresholds(sketched, rules), ["group_key"], ["doc_id"], "left")
+
+    def if_outside(signal: Signal) -> Column:
+        fences = F.col(f"min_{signal.name}"), F.col(f"max_{signal.name}")
+        return F.when(~signal.value().between(*fences), F.lit(signal.name))
+
+    outliers = F.array_compact(F.array(*map(if_outside, rules.signals)))
+    judged = fenced.select(*rows.columns, outliers.alias("outliers"))
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
+
+
 def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add to :func:`measure` the signals that are ``outliers``, and whether a document is ``kept``.
 
@@ -178,21 +203,13 @@ def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     empty table gives no rows.
     """
     measured = checkpoint(measure(docs, rules))
-    with staged(signal_sketches(measured, rules)) as sketched:
-        keyed = measured.withColumn("group_key", F.to_json("group"))
-        fenced = look_up(keyed, thresholds(sketched, rules), ["group_key"], ROW_KEY, "left")
-
-    def if_outside(signal: Signal) -> Column:
-        fences = F.col(f"min_{signal.name}"), F.col(f"max_{signal.name}")
-        return F.when(~signal.value().between(*fences), F.lit(signal.name))
-
-    outliers = F.array_compact(F.array(*map(if_outside, rules.signals)))
-    judged = fenced.select(*measured.columns, outliers.alias("outliers"))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
+    return _with_verdicts(measured, measured, rules)
 
 
 def drop_poor_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows that :func:`judge` keeps, with all their columns."""
-    rejected = judge(docs, rules).where(~F.col("kept")).select(*ROW_KEY).distinct()
-    keyed = docs.select(*row_key(), F.struct("*").alias("row"))
-    return keyed.join(as_lookup(rejected), ROW_KEY, "left_anti").select("row.*")
+    """The rows that :func:`judge` keeps, with all their columns.
+
+    The texts are counted a second time, which is cheaper than shuffling them to their verdicts.
+    """
+    rows = _counted(docs, rules, ["doc_id", hollow_row().alias("row")], with_text=True)
+    return refilled(_with_verdicts(rows, measure(docs, rules), rules).where("kept"), "row", "text")
