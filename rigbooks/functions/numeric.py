@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 # A decimal number with an optional sign and exponent.
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-_MILLIONTH = "0.000001"
-
 
 def as_column(value: Column | str) -> Column:
     """Accept a column by name, as Spark's own functions do."""
@@ -105,20 +103,22 @@ def exact_sum(name: str) -> Column:
 
     A plain sum depends on the order of the rows in its last bit, which is enough to move a
     rounded mean by a cent. Here whole units and millionths are added up apart, as integers that
-    doubles hold exactly up to 9e15, and put together in ``decimal`` once per group. Only digits
-    beyond the sixth place are left to floating point. That is about ten times faster than casting
-    every value, and cannot overflow.
+    doubles hold exactly up to 9e15, and only digits beyond the sixth place are left to floating
+    point. That is about ten times faster than casting to ``decimal`` and cannot overflow.
+
+    A small sum is put together in millionths, and a large one by adding the fraction to its units.
+    Either way, the only rounding that matters is the last.
     """
     units, millionths, finer = (f"sum({part})" for part in _summands(name))
-    exact = f"try_cast({units} AS bigint) + bigint({millionths}) * {_MILLIONTH}"
-    return F.expr(f"coalesce(double({exact}), {units}) + {finer}")
+    small = f"if(abs({units}) < 4e9, {units}, 0d)"
+    return F.expr(f"({small} * 1e6 + {millionths}) / 1e6 + ({units} - {small}) + {finer}")
 
 
 def exact_sum_over(name: str, window: WindowSpec) -> Column:
     """The :func:`exact_sum` over a window."""
     units, millionths, finer = (F.sum(F.expr(part)).over(window) for part in _summands(name))
-    exact = units.try_cast("bigint") + millionths.cast("bigint") * F.expr(_MILLIONTH)
-    return F.coalesce(exact.cast("double"), units) + finer
+    small = F.when(F.abs(units) < 4e9, units).otherwise(0.0)
+    return (small * 1e6 + millionths) / 1e6 + (units - small) + finer
 
 
 def exact_total(name: str) -> Column:
