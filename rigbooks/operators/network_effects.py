@@ -53,7 +53,7 @@ def difficulty_impact(
 
     The lag, ``difficulty_drag``, takes in halvings as well. A base of zero or null blanks its
     whole index. ``row_id`` passes through and decides between rows of the first day; without one,
-    the lowest difficulty does. The ledger's ``subtotals``, if at hand, save a scan for that day.
+    the lowest difficulty does. The ``subtotals`` by price band, if at hand, save a scan.
     """
     summed = ledger if subtotals is None else subtotals
     earliest = aggregates_over(summed).opening(row_id)
@@ -113,7 +113,7 @@ def halving_comparison(
 ) -> DataFrame:
     """The average day before an event, and from its day on. A side without rows is left out.
 
-    For the halving of 2024 or the first of a month, the ledger's subtotals will do as well.
+    For the halving of 2024 or the first of a month, the subtotals by month will do as well.
     """
     over = aggregates_over(ledger)
     flagged_share = F.try_divide(over.profitable_days(), over.count("is_profitable"))

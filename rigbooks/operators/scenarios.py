@@ -104,7 +104,7 @@ def breakeven_sensitivity(
     """The published grid of daily profit by coin price and tariff, rounded only at the end.
 
     Its break-even price is the cost per coin, with fees as charged at the grid's price. The
-    ledger's subtotals will do in place of its rows.
+    subtotals by month will do in place of the ledger.
     """
     over = aggregates_over(ledger)
     days = ledger.groupBy(*keys).agg(

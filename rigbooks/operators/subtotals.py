@@ -1,8 +1,8 @@
 """Subtotals of master rows, from which all summaries follow without another scan of the rows.
 
 A subtotal has a master row's columns, but holds their sums, with the number of values beside each
-sum and the extremes that the summaries report. Its ``date`` is its first. A master row is thus a
-subtotal of one day, and the summaries accept either.
+sum. The summaries accept rows and subtotals alike. There is one table of subtotals by month and one
+by price band, because one by both would be too long and wide to save any time.
 """
 
 from __future__ import annotations
@@ -18,7 +18,14 @@ from rigbooks.terms import FLEET, HALVING_2024
 
 BAND_WIDTH_USD = 5_000
 
+_SUMMED_BY_BAND = (
+    "gross_profit_usd",
+    "profit_margin_pct",
+    "breakeven_btc_price",
+    "roi_annualized_pct",
+)
 _SUMMED = (
+    *_SUMMED_BY_BAND,
     "btc_price_usd",
     "network_hashrate_ths",
     "block_reward_btc",
@@ -29,10 +36,6 @@ _SUMMED = (
     "pool_fee_usd",
     "opex_other_usd",
     "total_cost_usd",
-    "gross_profit_usd",
-    "profit_margin_pct",
-    "breakeven_btc_price",
-    "roi_annualized_pct",
     "revenue_per_kwh",
     "fleet_hashrate_ths",
 )
@@ -94,7 +97,7 @@ class OverRows:
 
 
 class OverSubtotals(OverRows):
-    """The same aggregates, over :func:`subtotals`."""
+    """The same aggregates, over the subtotals :func:`by_month` or :func:`by_price_band`."""
 
     def days(self) -> Column:
         return F.zeroifnull(F.sum(_ROWS))
@@ -127,29 +130,42 @@ def aggregates_over(rows: DataFrame) -> OverRows:
     return OverSubtotals() if _ROWS in rows.columns else OverRows()
 
 
-def subtotals(
-    ledger: DataFrame, keys: Sequence[str] = FLEET, row_id: Sequence[str] = ("entry_id",)
-) -> DataFrame:
-    """Sum master rows by key, month, band of the coin price and side of the 2024 halving."""
+def _sums(names: Sequence[str]) -> dict[str, Column]:
     over = OverRows()
     figures = {
         _ROWS: over.days(),
-        "date": F.min("date"),
-        "last_date": over.last_date(),
-        "opening": over.opening(row_id),
         "is_profitable": over.profitable_days(),
         "is_profitable_count": over.count("is_profitable"),
     }
-    for name in _SUMMED:
+    for name in names:
         figures |= {name: exact_sum(name), f"{name}_count": over.count(name)}
+    return figures
+
+
+def by_month(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
+    """Sum master rows by key, month and side of the 2024 halving. ``date`` is the first of each."""
+    figures = _sums(_SUMMED) | {
+        "date": F.min("date"),
+        "last_date": F.max("date"),
+        "btc_price_usd_high": F.max("btc_price_usd"),
+        "btc_price_usd_low": F.min("btc_price_usd"),
+    }
+    months = ledger.groupBy(*keys, F.trunc("date", "month"), F.col("date") < F.lit(HALVING_2024))
+    summed = months.agg(*(value.alias(name) for name, value in figures.items()))
+    return summed.select(*keys, *figures)
+
+
+def by_price_band(
+    ledger: DataFrame, keys: Sequence[str] = FLEET, row_id: Sequence[str] = ("entry_id",)
+) -> DataFrame:
+    """Sum master rows by key and band of the coin price, and keep their first and extreme days.
+
+    Finding those days makes Spark aggregate by sorting, so they go with the fewer sums.
+    """
+    over = OverRows()
+    figures = _sums(_SUMMED_BY_BAND) | {"opening": over.opening(row_id)}
     for name in _WITH_EXTREMES:
         figures[f"{name}_high"], figures[f"{name}_high_date"] = over.highest(name)
         figures[f"{name}_low"], figures[f"{name}_low_date"] = over.lowest(name)
-    cells = ledger.groupBy(
-        *keys,
-        over.price_band(BAND_WIDTH_USD).alias("price_band"),
-        F.trunc("date", "month"),
-        F.col("date") < F.lit(HALVING_2024),
-    )
-    summed = cells.agg(*(value.alias(name) for name, value in figures.items()))
-    return summed.select(*keys, "price_band", *figures)
+    bands = ledger.groupBy(*keys, over.price_band(BAND_WIDTH_USD).alias("price_band"))
+    return bands.agg(*(value.alias(name) for name, value in figures.items()))

@@ -98,13 +98,17 @@ def extreme_days(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
     )
 
 
-def kpi_summary(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
+def kpi_summary(
+    ledger: DataFrame, keys: Sequence[str] = FLEET, bands: DataFrame | None = None
+) -> DataFrame:
     """The headline figures: :func:`period_totals` and :func:`extreme_days` in one row.
 
     Breaking ties makes Spark aggregate by sorting. Kept apart, that sorts three columns rather
-    than ten, which is twice as fast in spite of the second scan.
+    than ten, which is twice as fast in spite of the second scan. Subtotals by month lack the
+    extreme days, and need those by price band as ``bands``.
     """
-    figures = side_by_side(period_totals(ledger, keys), extreme_days(ledger, keys), keys)
+    extremes = extreme_days(ledger if bands is None else bands, keys)
+    figures = side_by_side(period_totals(ledger, keys), extremes, keys)
     return figures.where(F.col("total_days") > 0)
 
 

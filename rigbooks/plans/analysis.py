@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigbooks.cluster.concurrency import run_together
-from rigbooks.cluster.folders import staged
+from rigbooks.cluster.folders import staging
 from rigbooks.functions.numeric import as_column, exact_total
-from rigbooks.operators import network_effects, reports, scenarios, summaries
-from rigbooks.operators.subtotals import subtotals
+from rigbooks.operators import network_effects, reports, scenarios, subtotals, summaries
 from rigbooks.plans import upkeep
 from rigbooks.sources.files import Outputs
 from rigbooks.sources.tables import read_ledger, read_master_files
@@ -37,7 +36,8 @@ class Analyses:
     Args:
         keys: The columns that tell fleets apart; none if the rows are all one fleet's.
         row_id: The columns that identify a master row, if there are any.
-        summed: The subtotals of the master rows, to be read in their place wherever possible.
+        months: The master rows' subtotals by month, to be read in their place where possible.
+        bands: Their subtotals by price band, likewise.
     """
 
     def __init__(
@@ -46,30 +46,33 @@ class Analyses:
         out_dir: str | None = None,
         keys: Sequence[str] = FLEET,
         row_id: Sequence[str] = ("entry_id",),
-        summed: DataFrame | None = None,
+        months: DataFrame | None = None,
+        bands: DataFrame | None = None,
     ) -> None:
         self.master = master
-        self.summed = master if summed is None else summed
+        self.months = master if months is None else months
+        self.bands = master if bands is None else bands
         self.out = Outputs(master.sparkSession, out_dir)
         self.keys = keys
         self.row_id = row_id
 
     def kpi_summary(self) -> DataFrame:
         """Publish the headline figures as JSON."""
-        return self.out.json("kpi_summary", summaries.kpi_summary(self.summed, self.keys))
+        figures = summaries.kpi_summary(self.months, self.keys, self.bands)
+        return self.out.json("kpi_summary", figures)
 
     def monthly_summary(self) -> DataFrame:
         """Publish the monthly summary as CSV, in month order."""
-        months = summaries.monthly_summary(self.summed, self.keys)
+        months = summaries.monthly_summary(self.months, self.keys)
         return self.out.csv("monthly_summary", months, [*self.keys, "year", "month"])
 
     def profitability_bands(self) -> DataFrame:
         """Publish the price bands as CSV, in price order."""
-        bands = summaries.profitability_bands(self.summed, self.keys)
+        bands = summaries.profitability_bands(self.bands, self.keys)
         return self.out.csv("profitability_bands", bands, [*self.keys, "price_band"])
 
     def _costs(self) -> DataFrame:
-        months = summaries.monthly_aggregates(self.summed, self.keys)
+        months = summaries.monthly_aggregates(self.months, self.keys)
         return summaries.cost_breakdown(months, self.keys)
 
     def cost_breakdown(self) -> DataFrame:
@@ -83,17 +86,17 @@ class Analyses:
 
     def difficulty_impact(self) -> DataFrame:
         """Publish the daily indices as CSV, in date order."""
-        days = network_effects.difficulty_impact(self.master, self.keys, self.row_id, self.summed)
+        days = network_effects.difficulty_impact(self.master, self.keys, self.row_id, self.bands)
         return self.out.csv("difficulty_impact", days, [*self.keys, "date", *self.row_id])
 
     def halving_comparison(self) -> DataFrame:
         """Publish the two sides of the halving as CSV."""
-        sides = network_effects.halving_comparison(self.summed, self.keys)
+        sides = network_effects.halving_comparison(self.months, self.keys)
         return self.out.csv("halving_comparison", sides)
 
     def breakeven_sensitivity(self) -> DataFrame:
         """Publish the grid of prices and tariffs as CSV."""
-        grid = scenarios.breakeven_sensitivity(self.summed, self.keys)
+        grid = scenarios.breakeven_sensitivity(self.months, self.keys)
         return self.out.csv("breakeven_sensitivity", grid)
 
     def reports(self, kpis: DataFrame, comparison: DataFrame, bands: DataFrame) -> DataFrame:
@@ -106,12 +109,17 @@ class Analyses:
     def everything(self) -> dict[str, DataFrame]:
         """Publish the eight tables and the reports, and return them by name as they were written.
 
-        The master rows are scanned once for their subtotals, from which all but the daily indices
+        The master rows are scanned twice for their subtotals, from which all but the daily indices
         follow. Those take two more scans: one to find the ranges of their sort, and one to write.
         """
         spark = self.out.spark
-        with staged(subtotals(self.master, self.keys, self.row_id)) as summed:
-            of = Analyses(self.master, self.out.folder, self.keys, self.row_id, summed)
+        with staging(spark) as stage:
+            months, bands = run_together(
+                spark,
+                lambda: stage(subtotals.by_month(self.master, self.keys)),
+                lambda: stage(subtotals.by_price_band(self.master, self.keys, self.row_id)),
+            )
+            of = Analyses(self.master, self.out.folder, self.keys, self.row_id, months, bands)
 
             def reported_tables() -> dict[str, DataFrame]:
                 steps = (of.kpi_summary, of.halving_comparison, of.profitability_bands)

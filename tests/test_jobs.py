@@ -149,7 +149,7 @@ def test_all_analyses_see_the_same_ledger_and_a_rerun_replaces_them(spark, tmp_p
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_the_whole_analysis_takes_three_scans_and_each_table_is_as_if_made_alone(
+def test_the_whole_analysis_takes_four_scans_and_each_table_is_as_if_made_alone(
     spark, request, tables
 ):
     data_dir, rows_read = request.getfixturevalue(tables), spark.sparkContext.accumulator(0)
@@ -161,7 +161,7 @@ def test_the_whole_analysis_takes_three_scans_and_each_table_is_as_if_made_alone
 
     ledger = read_ledger(spark, data_dir)
     published = analysis.Analyses(ledger.mapInArrow(count_rows, ledger.schema)).everything()
-    assert rows_read.value <= 3 * ledger.count()
+    assert rows_read.value <= 4 * ledger.count()
     for name in analysis.CONTROL_COLUMNS:
         assert_matches_sql(published[name], data_dir, getattr(analysis_sql, name.upper()))
     assert tuples(published["fleet_reports"]) == tuples(analysis.fleet_reports(spark, data_dir))
