@@ -13,6 +13,7 @@ from rigbooks.cluster.folders import checkpoint, is_local
 SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
 BROADCAST_LIMIT_SETTING = "spark.rigbooks.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+SAMPLES_PER_RANGE = 20
 
 _WORD_BYTES = 8
 
@@ -138,6 +139,24 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), F.xxhash64(*keys)) if keys else rows
 
 
+def sorted_by_sample(rows: DataFrame, sample: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort rows across and within partitions, without the extra pass in which Spark samples them.
+
+    ``sample`` holds the leading columns of ``order``, in about ``SAMPLES_PER_RANGE`` rows for each
+    partition to be filled, and so is bounded by :func:`shuffle_width`. It only balances the load.
+    """
+    width = shuffle_width(rows.sparkSession)
+    drawn = F.sort_array(F.collect_list(F.struct(*sample.columns)))
+    bounds = F.filter(drawn, lambda _, place: (place + 1) % SAMPLES_PER_RANGE == 0)
+    bounds, key = sample.agg(bounds).scalar(), F.struct(*sample.columns)
+    ranged, number = rows.withColumn("sort_range", F.lit(0)), F.col("sort_range")
+    for bit in reversed(range((width - 1).bit_length())):
+        further = number + (1 << bit)
+        is_reached = (further < width) & (F.get(bounds, further - 1) <= key)
+        ranged = ranged.withColumn("sort_range", F.when(is_reached, further).otherwise(number))
+    return ranged.repartitionById(width, number).drop("sort_range").sortWithinPartitions(*order)
+
+
 def side_by_side(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join an aggregate on its keys. Without keys, its only row is added to every row."""
     if keys:

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rigbooks.cluster.distribution import SAMPLES_PER_RANGE, shuffle_width, sorted_by_sample
 from rigbooks.functions.numeric import exact_sum
 from rigbooks.terms import FLEET, HALVING_2024
 
@@ -155,6 +156,23 @@ def by_month(ledger: DataFrame, keys: Sequence[str] = FLEET) -> DataFrame:
     return summed.select(*keys, *figures)
 
 
+def in_date_order(
+    rows: DataFrame, months: DataFrame, keys: Sequence[str] = FLEET, row_id: Sequence[str] = ()
+) -> DataFrame:
+    """Sort master rows by key and date, in ranges that follow from their subtotals by month.
+
+    Each subtotal gives days to the sample in proportion to its rows, so a hot key is split as well.
+    """
+    wanted = SAMPLES_PER_RANGE * shuffle_width(rows.sparkSession)
+    share = F.try_divide(_ROWS, months.agg(F.sum(_ROWS)).scalar())
+    chance = F.shiftrightunsigned(F.xxhash64(*keys, "date"), 32) / (1 << 32)
+    counted = months.withColumn("draws", F.floor(share * wanted + chance)).where("draws > 0")
+    drawn = counted.withColumn("draw", F.explode(F.sequence(F.lit(0), F.col("draws") - 1)))
+    into_month = (F.datediff("last_date", "date") + 1) * F.col("draw") / F.col("draws")
+    sample = drawn.select(*keys, F.date_add("date", into_month.cast("int")).alias("date"))
+    return sorted_by_sample(rows, sample, [*keys, "date", *row_id])
+
+
 def by_price_band(
     ledger: DataFrame, keys: Sequence[str] = FLEET, row_id: Sequence[str] = ("entry_id",)
 ) -> DataFrame:

@@ -87,7 +87,10 @@ class Analyses:
     def difficulty_impact(self) -> DataFrame:
         """Publish the daily indices as CSV, in date order."""
         days = network_effects.difficulty_impact(self.master, self.keys, self.row_id, self.bands)
-        return self.out.csv("difficulty_impact", days, [*self.keys, "date", *self.row_id])
+        if self.months is self.master:
+            return self.out.csv("difficulty_impact", days, [*self.keys, "date", *self.row_id])
+        days = subtotals.in_date_order(days, self.months, self.keys, self.row_id)
+        return self.out.csv("difficulty_impact", days)
 
     def halving_comparison(self) -> DataFrame:
         """Publish the two sides of the halving as CSV."""
@@ -110,7 +113,7 @@ class Analyses:
         """Publish the eight tables and the reports, and return them by name as they were written.
 
         The master rows are scanned twice for their subtotals, from which all but the daily indices
-        follow. Those take two more scans: one to find the ranges of their sort, and one to write.
+        follow. Those take a third scan, and get the ranges of their sort from the subtotals.
         """
         spark = self.out.spark
         with staging(spark) as stage:
