@@ -23,6 +23,7 @@ _PLACE_BITS = 20
 _LONGEST_RUN = 4096
 _SAMPLE_STEP = 128
 _CROWDED = np.uint64(1 << 63)
+_NONE_CROWDED = np.zeros(1, bool)
 # Odd multipliers that scatter the bits of a 64-bit word.
 _SCATTER, _SHIFT_IN = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -46,6 +47,11 @@ def _gram_bytes(window: int) -> int:
     return min(64, max(1, window // 4))
 
 
+def longer_grams(window: int) -> list[int]:
+    """The lengths of anchor to go on with where too many windows share one. The last is whole."""
+    return sorted({window - window // 12, window})
+
+
 def _scattered(words: np.ndarray) -> np.ndarray:
     words ^= words >> np.uint64(31)
     words *= _SCATTER
@@ -90,12 +96,13 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _anchor_moves(data: np.ndarray, window: int, crowded: np.ndarray) -> Iterator[np.ndarray]:
+def _anchor_moves(
+    data: np.ndarray, window: int, crowded: np.ndarray, gram: int
+) -> Iterator[np.ndarray]:
     """Block by block: the windows at which the anchor moves, its new place, and its hash.
 
     Of successive moves between equal q-grams, only the first and the last are given.
     """
-    gram = _gram_bytes(window)
     places = np.arange(_BLOCK + window, dtype=np.uint64)
     place_mask = np.uint64((1 << _PLACE_BITS) - 1)
     for start in range(0, len(data) - window + 1, _BLOCK):
@@ -109,9 +116,19 @@ def _anchor_moves(data: np.ndarray, window: int, crowded: np.ndarray) -> Iterato
         yield np.stack([start + moves, start + place, anchor])[:, is_first | np.roll(is_first, -1)]
 
 
-def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, crowded: np.ndarray) -> Runs:
-    """Divide all windows of the texts at ``offsets`` into runs of bounded length."""
-    blocks = [np.empty((3, 0), np.int64), *_anchor_moves(data, window, crowded)]
+def anchor_runs(
+    data: np.ndarray,
+    offsets: np.ndarray,
+    window: int,
+    crowded: np.ndarray = _NONE_CROWDED,
+    gram: int | None = None,
+) -> Runs:
+    """Divide all windows of the texts at ``offsets`` into runs of bounded length.
+
+    ``gram`` is the length of an anchor. Longer ones than the default give shorter runs.
+    """
+    gram = gram or _gram_bytes(window)
+    blocks = [np.empty((3, 0), np.int64), *_anchor_moves(data, window, crowded, gram)]
     moves, places, anchors = np.concatenate(blocks, axis=1)
     is_first = run_starts(anchors)
     recurs = places[is_first] != places[np.roll(is_first, -1)]

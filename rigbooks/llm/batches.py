@@ -60,10 +60,10 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def portions(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each holds a few megabytes of a binary column."""
+def portions(batches: Batches, column: str, size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that each holds about ``size`` bytes of a binary column."""
     for batch in batches:
-        for first, end in cut_by_size(pc.binary_length(batch[column]).to_numpy(), PORTION_BYTES):
+        for first, end in cut_by_size(pc.binary_length(batch[column]).to_numpy(), size):
             yield batch.slice(first, end - first)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rigbooks.sources.tables import table_path
 
 ROW_KEY = ["id_hash", "text_hash"]
+ROW_KEY_TYPES = "id_hash long, text_hash long"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:

@@ -7,29 +7,30 @@ different anchors cannot agree that far:
 1. Each text is divided into runs of windows with one anchor. A run whose anchor is nowhere else
    is done.
 2. The other runs are cut out as *excerpts* and sent to the task that owns their anchor. A task
-   sends an excerpt twice at most, because it knows any further copy to be repeated.
+   sends an excerpt twice at most, because it knows any further copy to be repeated. An anchor
+   with too many different ones is split first (:mod:`rigbooks.llm.excerpts`).
 3. The owner sorts the excerpts' suffixes by bucket-pointer refinement
    (:mod:`rigbooks.llm.suffix_buckets`). Those that still share a bucket start a repeated window.
 4. The repeated spans go back to their documents, and are merged and cut out.
 
-Hashes only decide where bytes are compared, so the result is exact. Whole texts are shuffled once.
+Hashes only decide where bytes are compared, so the result is exact. Whole texts are shuffled once,
+and a second time only for an anchor that has to be split.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 from rigbooks.cluster.distribution import shuffle_width
-from rigbooks.cluster.folders import staged
+from rigbooks.cluster.folders import new_folder, staged, store
 from rigbooks.llm import anchors
 from rigbooks.llm.batches import (
     Batches,
@@ -40,18 +41,19 @@ from rigbooks.llm.batches import (
     run_starts,
     whole_groups,
 )
-from rigbooks.llm.documents import ROW_KEY, hollow_row, refilled, row_key, text_bytes
+from rigbooks.llm.documents import ROW_KEY, ROW_KEY_TYPES, hollow_row, refilled, row_key, text_bytes
+from rigbooks.llm.excerpts import SPAN, SPAN_TYPES, CopyCounter, cut_excerpts
 from rigbooks.llm.suffix_buckets import shared_suffixes
 
 MIN_BYTES = 400
+# Sorting takes about 50 bytes of memory for each byte of an anchor's different excerpts.
+ANCHOR_BYTES = 4 << 20
 
 # The crowded q-grams only balance the load. This many make a broadcast filter of 16 MiB.
 _MAX_CROWDED = (1 << 20) - 1
 _CROWDED_SAMPLES = 3
-_REMEMBERED_BYTES = 32 << 20
 _SORTED_BYTES = 1 << 15
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_ROW_KEY_TYPES = "id_hash long, text_hash long"
 
 
 def _crowded_grams(docs: DataFrame, window: int) -> np.ndarray:
@@ -74,58 +76,41 @@ def _crowded_grams(docs: DataFrame, window: int) -> np.ndarray:
         return frequent.where(F.col("samples") >= fewest).toArrow()["gram"].to_numpy()
 
 
-def _runs_worth_sorting(docs: DataFrame, window: int) -> DataFrame:
-    """For each document, the ``runs`` of windows whose anchor is not unique."""
+def _contents(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A short hash of each stretch of bytes, by which to count the different ones."""
+    view, places = memoryview(data), zip(starts.tolist(), (starts + sizes).tolist())
+    hashes = (xxh3_64_intdigest(view[start:end]) for start, end in places)
+    return np.fromiter(hashes, np.uint64, len(starts)).astype(np.int32)
+
+
+def _runs_worth_sorting(docs: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    """The runs of windows whose anchor is not unique, and whether it ``may_be_busy``."""
     marks = anchors.crowded_filter(_crowded_grams(docs, window))
     crowded = docs.sparkSession.sparkContext.broadcast(marks)
 
     def divide(batches: Batches) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, "text"):
-            text, *run = anchors.anchor_runs(*flat_bytes(portion["text"]), window, crowded.value)
-            owners = portion.select(ROW_KEY).take(text)
-            yield pa.record_batch([*owners.columns, *run], [*ROW_KEY, *anchors.Runs._fields[1:]])
-
-    types = f"{_ROW_KEY_TYPES}, start int, windows int, anchor long, recurs boolean"
+            data, offsets = flat_bytes(portion["text"])
+            runs = anchors.anchor_runs(data, offsets, window, crowded.value)
+            content = _contents(data, offsets[runs.text] + runs.start, runs.windows + (window - 1))
+            yield pa.record_batch(
+                [*portion.select(ROW_KEY).take(runs.text).columns, *runs[1:], content],
+                [*ROW_KEY, *anchors.Runs._fields[1:], "content"],
+            )
+
+    types = f"{ROW_KEY_TYPES}, start int, windows int, anchor long, recurs boolean, content int"
     runs = map_batches(docs.select(*row_key(), text_bytes().alias("text")), divide, types)
     # A crowded anchor need not be counted, so its runs are spread out instead.
-    is_crowded = F.col("anchor") < 0
+    is_crowded, size = F.col("anchor") < 0, F.col("windows") + (window - 1)
     together = F.when(is_crowded, F.xxhash64("id_hash", "start")).otherwise(F.col("anchor"))
-    is_shared = F.count("*").over(Window.partitionBy(together)) > 1
     return (
-        runs.withColumn("is_shared", is_shared | is_crowded | F.col("recurs"))
-        .where("is_shared")
-        .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "windows", "anchor"))).alias("runs"))
+        runs.withColumns({"size": size, "load": F.sum(size).over(Window.partitionBy(together))})
+        .where((F.col("load") > F.col("size")) | is_crowded | F.col("recurs"))
+        .withColumn("may_be_busy", (F.col("load") > anchor_bytes) | is_crowded)
+        .drop("load", "recurs")
     )
 
 
-def _cut_excerpts(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
-    """One row per run. From its third copy on, an excerpt is null and its anchor is scattered.
-
-    Documents and runs come sorted, so a task that is run again sends each run to the same place.
-    """
-    sent: Counter[bytes] = Counter()
-    remembered = 0
-    for portion in portions(batches, "text"):
-        runs, owners = portion["runs"].flatten(), pc.list_parent_indices(portion["runs"])
-        start, windows, anchor = (field.to_numpy() for field in runs.flatten())
-        end = start + windows + np.int32(window - 1)
-        texts, excerpts = portion["text"].to_pylist(), []
-        for owner, first, last in zip(owners.to_pylist(), start.tolist(), end.tolist()):
-            if remembered > _REMEMBERED_BYTES:
-                sent, remembered = Counter(), 0
-            excerpt = texts[owner][first:last]
-            sent[excerpt] += 1
-            remembered += len(excerpt) * (sent[excerpt] == 1)
-            excerpts.append(excerpt if sent[excerpt] <= 2 else None)
-        keys, cut = portion.select(ROW_KEY).take(owners), pa.array(excerpts, pa.binary())
-        anchor = np.where(cut.is_null(), keys["id_hash"].to_numpy() ^ start, anchor)
-        yield pa.record_batch(
-            [*keys.columns, start, end, anchor, cut],
-            [*ROW_KEY, "start", "end", "anchor", "excerpt"],
-        )
-
-
 def _repeats_among(excerpts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every run of repeated windows: the index of its excerpt, and its start and end there."""
     data, offsets = flat_bytes(excerpts)
@@ -138,14 +123,21 @@ def _repeats_among(excerpts: pa.Array, window: int) -> tuple[np.ndarray, np.ndar
 
 def _repeated_spans(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of each anchor's excerpts, a few anchors at a time."""
-    columns = [*ROW_KEY, "start", "end"]
-    for batch in whole_groups(batches, "anchor"):
-        found = [batch.filter(batch["excerpt"].is_null()).select(columns)]
-        batch = batch.filter(batch["excerpt"].is_valid())
+    found: list[pa.RecordBatch] = []
+
+    def in_doubt() -> Iterator[pa.RecordBatch]:
+        copies = CopyCounter()
+        for batch in batches:
+            sent = batch["excerpt"].to_pylist()
+            is_needed = np.array([own is not None and copies.is_needed(own) for own in sent], bool)
+            found.append(batch.select(SPAN).filter(~is_needed))
+            yield batch.filter(is_needed)
+
+    for batch in whole_groups(in_doubt(), "anchor"):
         codes = batch["excerpt"].dictionary_encode().indices.to_numpy()
         _, firsts, copies = np.unique(codes, return_index=True, return_counts=True)
         # Suffixes of equal excerpts share all their buckets, so one stands for all in the sort.
-        found.append(batch.select(columns).filter(copies[codes] > 1))
+        found.append(batch.select(SPAN).filter(copies[codes] > 1))
         batch = batch.take(firsts)
         anchor = batch["anchor"].to_numpy()
         batch = batch.filter(np.isin(anchor, anchor[copies == 1]))
@@ -158,6 +150,8 @@ def _repeated_spans(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
             base = base.to_numpy()
             found.append(pa.record_batch([*keys, base + starts, base + ends], found[0].schema))
         yield pa.concat_batches(found)
+        found.clear()
+    yield from found
 
 
 def _merged(spans: list[dict], text: bytes, whole_characters: bool) -> list[tuple[int, int]]:
@@ -190,15 +184,23 @@ def _cut_out(batches: Batches, whole_characters: bool) -> Iterator[pa.RecordBatc
         )
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    return store(rows, new_folder(rows.sparkSession, "passages"))
+
+
 def repeated_passages(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, whole_characters: bool = False
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    whole_characters: bool = False,
+    anchor_bytes: int = ANCHOR_BYTES,
 ) -> DataFrame:
     """Find every byte that lies in a string of ``min_bytes`` bytes which also starts elsewhere.
 
     Returns per document its other columns in the struct ``row``, the maximal ``spans`` of such
     bytes (``end`` is exclusive), and the ``kept`` bytes. Every occurrence counts, overlapping ones
     and those within one text too, but no match crosses documents. ``whole_characters`` widens the
-    spans to character boundaries, so that valid UTF-8 stays valid.
+    spans to character boundaries, so that valid UTF-8 stays valid. ``anchor_bytes`` bounds what a
+    task sorts at once, and has no effect on the result.
 
     A null text is empty, and a text below ``min_bytes`` has no spans. Long texts are searched
     whole. Ids play no part, so they may be null or repeated; repeated rows are copies of each
@@ -210,14 +212,12 @@ def repeated_passages(
     # Both joins take all columns of this, which lets Spark shuffle it once for the two.
     texts = docs.select(*row_key(), text_bytes().alias("text"), hollow_row().alias("row"))
     texts = texts.repartition(width, *ROW_KEY)
-    span_types = f"{_ROW_KEY_TYPES}, start int, end int"
-    excerpt_types = f"{span_types}, anchor long, excerpt binary"
+    runs = _stored(_runs_worth_sorting(docs, min_bytes, anchor_bytes))
     spans = (
-        texts.join(_runs_worth_sorting(docs, min_bytes).hint("merge"), ROW_KEY)
-        .transform(map_batches, partial(_cut_excerpts, window=min_bytes), excerpt_types)
+        cut_excerpts(texts, runs, min_bytes, anchor_bytes, _stored)
         .repartition(width, "anchor")
         .sortWithinPartitions("anchor")
-        .transform(map_batches, partial(_repeated_spans, window=min_bytes), span_types)
+        .transform(map_batches, partial(_repeated_spans, window=min_bytes), SPAN_TYPES)
         .groupBy(*ROW_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     )

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rigbooks.llm import anchors, jobs, suffix_dedup
+from rigbooks.llm import anchors, excerpts, jobs, suffix_dedup
 from rigbooks.llm.batches import flat_bytes
 from rigbooks.llm.suffix_buckets import shared_suffixes
 from tests.llm import brute_force
@@ -33,8 +33,8 @@ def all_windows(texts, window):
     }
 
 
-def assert_as_by_brute_force(spark, texts, window):
-    cut = suffix_dedup.repeated_passages(documents(spark, texts), window).collect()
+def assert_as_by_brute_force(spark, texts, window, **options):
+    cut = suffix_dedup.repeated_passages(documents(spark, texts), window, **options).collect()
     found = sorted((row.doc_id, list(map(tuple, spans)), kept) for row, spans, kept in cut)
     expected = brute_force.repeated_spans([text.encode() for text in texts], window)
     assert [row[1:] for row in found] == expected
@@ -62,6 +62,18 @@ def test_runs_hold_every_window_once_and_equal_windows_share_an_anchor(texts, wi
     assert not windows
 
 
+@given(TEXTS, st.integers(1, 40))
+def test_equal_windows_share_their_longer_anchors_too(texts, window):
+    for gram in anchors.longer_grams(window):
+        windows, anchor_of = all_windows(texts, window), {}
+        runs = anchors.anchor_runs(*flat(texts), window, gram=gram)
+        for text, start, count, anchor, _ in zip(*runs):
+            own = {windows.pop((text, at)) for at in range(start, start + count)}
+            assert {anchor_of.setdefault(content, anchor) for content in own} == {anchor}
+        assert not windows
+    assert len(set(anchor_of.values())) == len(anchor_of)
+
+
 def test_a_line_that_all_texts_share_draws_no_windows_to_one_anchor():
     line = prose("common line", 50)
     data, offsets = flat([f"{prose(n, 45)}\n{line}\n{prose(-n, 45)}" for n in range(1, 3000)])
@@ -96,6 +108,31 @@ def test_a_passage_and_a_text_with_very_many_copies_match_brute_force(spark):
     assert_as_by_brute_force(spark, [*texts, *[prose("common text")] * 900], 400)
 
 
+def test_a_passage_in_many_contexts_overloads_no_anchor_even_if_the_sample_misses_it(
+    spark, monkeypatch
+):
+    sent, limit, passage = [], 5_000, prose("quoted passage", 90)
+
+    def watched(*arguments):
+        sent.append(excerpts.cut_excerpts(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(suffix_dedup, "cut_excerpts", watched)
+    monkeypatch.setattr(suffix_dedup, "_MAX_CROWDED", 0)
+    texts = [f"{prose(n % 110, 40)} {passage} {prose(-(n % 130), 40)}" for n in range(1, 200)]
+    assert_as_by_brute_force(spark, texts, 400, anchor_bytes=limit)
+    loads = Counter()
+    for anchor, excerpt in sent[0].select("anchor", "excerpt").dropna().distinct().collect():
+        loads[anchor] += len(excerpt)
+    assert max(loads.values()) <= limit
+
+
+def test_splitting_every_anchor_changes_nothing(spark):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("aaaab", k=rng.randrange(120))) for _ in range(60)]
+    assert_as_by_brute_force(spark, [*texts, texts[0], "z" * 9000, "xy" * 99], 25, anchor_bytes=0)
+
+
 def test_realistic_documents_match_brute_force_and_are_shuffled_once(
     spark, sample_dir, sample_texts
 ):
