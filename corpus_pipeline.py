@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigbooks.cluster import folders
+from rigbooks.cluster.session import session_builder
 from rigbooks.llm import exact_dedup, jobs, packing, quality, simhash, suffix_dedup
 from rigbooks.llm.documents import read_corpus_table
 
@@ -85,5 +86,5 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("out_dir", help="a new folder for the result of every stage")
     arguments = parser.parse_args()
-    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    session = session_builder("corpus pipeline").getOrCreate()
     run(session, arguments.data_dir, arguments.out_dir)

@@ -10,6 +10,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rigbooks.cluster.session import session_builder
 from rigbooks.plans import (
     analysis,
     collection,
@@ -82,11 +83,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MINING_MODULES) -> int:
     """Run one job and print the start of its result. Returns the exit status."""
     arguments = _parser(modules).parse_args(argv)
-    spark = (
-        SparkSession.builder.appName(f"rigbooks {arguments.job.__name__}")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
-        .getOrCreate()
-    )
+    spark = session_builder(f"rigbooks {arguments.job.__name__}").getOrCreate()
     try:
         result = _run(spark, arguments)
     except MissingInputError as error:
