@@ -37,3 +37,13 @@ def test_the_parts_are_sorted_and_even_though_one_fleet_has_half_the_rows(
 
 def test_an_empty_ledger_sorts_into_no_rows(spark, empty_dir, tmp_path):
     assert not any(published_parts(read_ledger(spark, empty_dir), ["fleet_id"], tmp_path))
+
+
+def test_many_ranges_and_null_dates_keep_the_order(spark, sample_dir):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 300)
+    some_null = F.when(F.col("entry_id") % 50 > 0, F.col("date"))
+    ledger = read_ledger(wide, sample_dir).withColumn("date", some_null)
+    rows, months = ledger.select("fleet_id", "date", "entry_id"), subtotals.by_month(ledger)
+    ordered = subtotals.in_date_order(rows, months, row_id=["entry_id"])
+    assert ordered.collect() == rows.orderBy(*rows.columns).collect()
