@@ -34,6 +34,7 @@ _MINING_MODULES = (*_BATCH_MODULES, prices, responses, ledger)
 _OPTIONS = {
     "phase": {"choices": collection.PHASES, "help": "the phase to run (default: both)"},
     "files_per_batch": {"type": int, "metavar": "N", "help": "files per batch (default: all)"},
+    "compressed": {"action": argparse.BooleanOptionalAction, "help": "gzip the CSV (default: yes)"},
 }
 
 

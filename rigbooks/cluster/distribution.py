@@ -166,19 +166,32 @@ def side_by_side(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> Da
 
 
 def across_calendar(
-    rows: DataFrame, periods: DataFrame, keys: Sequence[str], on: str = "date"
+    rows: DataFrame,
+    periods: DataFrame,
+    keys: Sequence[str],
+    on: str = "date",
+    in_order: bool = False,
 ) -> DataFrame:
     """Give each keyed row a time series: one row for every row of ``periods``.
 
     Each row is expanded by the distinct days or months, of which the calendar has only so many,
     and then looks its period up. The rows are dealt out in ranges of their keys beforehand, so
     the far larger result can be sorted by key and period without ever being shuffled.
+
+    ``in_order``, which needs rows with distinct keys, delivers it sorted so. The rows are sorted
+    before they are expanded, and a broadcast keeps their order, which leaves nothing to spill. Only
+    with too many periods to broadcast is the result itself sorted.
     """
-    periods = as_lookup(periods)
+    periods, is_small = _measured(periods)
     calendar = periods.agg(F.sort_array(F.collect_set(on))).scalar()
     if keys:
         rows = rows.repartitionByRange(shuffle_width(rows.sparkSession), *keys)
-    return rows.withColumn(on, calendar).withColumn(on, F.explode(on)).join(periods, on)
+        rows = rows.sortWithinPartitions(*keys) if in_order else rows
+    series = rows.withColumn(on, calendar).withColumn(on, F.explode(on))
+    if is_small:
+        return series.join(F.broadcast(periods), on)
+    series = series.join(periods.hint("merge"), on)
+    return series.orderBy(*keys, on) if in_order else series
 
 
 def top_rows(

@@ -104,12 +104,13 @@ def daily_fact(
     keys: Sequence[str] = FLEET,
     terms: Terms = STANDARD,
 ) -> DataFrame:
-    """The master rows of every fleet in one shared market.
+    """The master rows of every fleet in one shared market, in order of fleet and date.
 
     A day needs both a price row and a network row; nothing is carried forward, and a day with two
     network readings is booked twice. Every machine runs every day, whenever it was installed.
     """
-    days = across_calendar(fleet_totals(miners, keys), prices.join(network, "date"), keys)
+    market = prices.join(network, "date")
+    days = across_calendar(fleet_totals(miners, keys), market, keys, in_order=True)
     return book_days(days, keys, terms)
 
 

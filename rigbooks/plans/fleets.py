@@ -8,7 +8,6 @@ from rigbooks.operators import daily_model, inventory, machines, peers, valuatio
 from rigbooks.operators.market import market_days
 from rigbooks.sources.files import Outputs
 from rigbooks.sources.tables import read_table
-from rigbooks.terms import FLEET_DAY
 
 
 def _miners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +37,16 @@ def expand_fleet(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return Outputs(spark, out_dir).csv("planned_machines", planned)
 
 
-def daily_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish every fleet's daily profit and loss at the stored prices and network readings."""
+def daily_fact(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, compressed: bool = True
+) -> DataFrame:
+    """Publish every fleet's daily profit and loss at the stored prices and network readings.
+
+    The rows are in order of fleet and date. With one for every fleet and day they far outgrow
+    their input, so the CSV parts are written with gzip unless ``compressed`` is off.
+    """
     master = daily_model.daily_fact(_miners(spark, data_dir), *_histories(spark, data_dir))
-    return Outputs(spark, out_dir).csv("daily_fact", master, order=FLEET_DAY)
+    return Outputs(spark, out_dir).csv("daily_fact", master, compressed=compressed)
 
 
 def fleet_by_model(spark: SparkSession, data_dir: str) -> DataFrame:

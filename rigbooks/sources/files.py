@@ -24,6 +24,9 @@ _CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# The fastest level saves nearly as many bytes as the default one.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # With a null marker that no text holds, an empty field reads as null and "" as the empty string.
 _UNUSED_TEXT = "\uffff\ufffe"
 
@@ -47,7 +50,8 @@ def require_finished(spark: SparkSession, folder: str) -> None:
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read a published CSV table. A header or a field that does not fit the schema is an error.
 
-    Files with free text may hold quoted line breaks and are read whole; all others are split.
+    Files with free text may hold quoted line breaks and are read whole, as are compressed ones.
+    All others are split.
     """
     require_finished(spark, folder)
     texts = {field.name for field in schema if isinstance(field.dataType, StringType)}
@@ -75,10 +79,15 @@ class Outputs:
         """Where the named output lies."""
         return folders.child(self.folder, *names)
 
-    def csv(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-        """Write headed CSV. Taken by name, the parts hold the rows sorted by ``order``."""
+    def csv(
+        self, name: str, rows: DataFrame, order: Sequence[str] = (), compressed: bool = False
+    ) -> DataFrame:
+        """Write headed CSV, as ``.csv.gz`` if ``compressed``.
+
+        Taken by name, the parts hold the rows sorted by ``order``, or else in the order they have.
+        """
         writer = replacing(rows.orderBy(*order) if order else rows)
-        writer.options(**_CSV_DIALECT).csv(self.path(name))
+        writer.options(**_CSV_DIALECT, **(_GZIP if compressed else {})).csv(self.path(name))
         return read_csv(self.spark, self.path(name), rows.schema)
 
     def json(self, name: str, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results."""
 
+import gzip
 import itertools
 import math
 import os
@@ -130,9 +131,15 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def text_of(path):
+    """The text in a file, unpacked if its name says gzip."""
+    content = path.read_bytes()
+    return (gzip.decompress(content) if path.suffix == ".gz" else content).decode("utf-8")
+
+
 def lines_in(folder):
     """The lines of each part file in an output folder, in the order of the files' names."""
-    return [path.read_text("utf-8").splitlines() for path in sorted(Path(folder).glob("part-*"))]
+    return [text_of(path).splitlines() for path in sorted(Path(folder).glob("part-*"))]
 
 
 def master_line(**fields):

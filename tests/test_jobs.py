@@ -6,6 +6,7 @@ from unittest import mock
 
 import pytest
 
+from rigbooks.cluster.distribution import BROADCAST_LIMIT_SETTING
 from rigbooks.plans import (
     analysis,
     analysis_sql,
@@ -13,6 +14,7 @@ from rigbooks.plans import (
     collection_sql,
     dashboard,
     fleets,
+    fleets_sql,
     upkeep,
     upkeep_sql,
 )
@@ -29,6 +31,7 @@ from tests.support import (
     lines_in,
     master_line,
     run_sql,
+    settings,
     sorted_rows,
     tuples,
     write_tables,
@@ -135,6 +138,44 @@ def test_the_daily_fact_is_written_in_fleet_and_date_order(spark, awkward_dir, t
     assert fleet_days and fleet_days == sorted(fleet_days)
 
 
+@pytest.fixture
+def many_fleets_dir(tmp_path):
+    """Forty fleets and a market of 28 days, one of them with two readings, all out of order."""
+    rating = {"miner_id": "a", "power_watts": 3250.0, "elec_cost_kwh": 0.05}
+    miners = [{"fleet_id": n * 17 % 40, "hashrate_ths": 90.0 + n, **rating} for n in range(40)]
+    dates = [f"2024-02-{n * 11 % 28 + 1:02d}" for n in range(29)]
+    return write_tables(
+        tmp_path / "in",
+        miners=miners,
+        price_history=[{"date": date, "btc_price_usd": 5e4} for date in dates[:28]],
+        network_history=[{"date": date, "difficulty": 8e13 + n} for n, date in enumerate(dates)],
+    )
+
+
+def test_the_daily_fact_takes_under_half_the_bytes_of_the_plain_csv_it_replaces(
+    spark, many_fleets_dir, tmp_path
+):
+    def published(**options):
+        rows = fleets.daily_fact(spark, many_fleets_dir, tmp_path, **options)
+        assert_matches_sql(rows, many_fleets_dir, fleets_sql.DAILY_FACT)
+        assert {part[0] for part in lines_in(tmp_path / "daily_fact")} == {",".join(rows.columns)}
+        parts = list(tmp_path.glob("daily_fact/part-*"))
+        return {path.suffix for path in parts}, sum(path.stat().st_size for path in parts)
+
+    (plain, plain_bytes), (packed, packed_bytes) = published(compressed=False), published()
+    assert (plain, packed) == ({".csv"}, {".gz"}) and packed_bytes < plain_bytes / 2
+
+
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_many_fleets_stay_in_order_whether_or_not_the_market_is_broadcast(
+    spark, many_fleets_dir, tmp_path, broadcast_limit
+):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        fleets.daily_fact(spark, many_fleets_dir, tmp_path)
+    fleet_days = [(int(fields[0]), fields[1]) for fields in records_in(tmp_path / "daily_fact")]
+    assert len(fleet_days) == 40 * 29 and fleet_days == sorted(fleet_days)
+
+
 def test_all_analyses_see_the_same_ledger_and_a_rerun_replaces_them(spark, tmp_path):
     booked = entries({"date": "2024-01-01"}, {"date": "2024-02-01", "fleet_id": 2})
     data_dir, out = write_tables(tmp_path / "in", daily_ledger=booked[:1]), tmp_path / "out"

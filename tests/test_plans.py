@@ -1,6 +1,7 @@
 """The shapes of physical plans that the jobs rely on at scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
@@ -20,6 +21,7 @@ from rigbooks.plans import (
     what_if,
     what_if_sql,
 )
+from rigbooks.sources import files
 from rigbooks.sources.tables import read_ledger, read_table
 from tests.support import assert_matches_sql, settings, tuples
 
@@ -131,3 +133,10 @@ def test_the_daily_fact_is_sorted_without_shuffling_its_days(spark, awkward_dir,
     master = daily_model.daily_fact(*(read_table(spark, awkward_dir, name) for name in names))
     above_expansion = plan_of(master.orderBy("fleet_id", "date")).split("Generate")[0]
     assert not shuffles(above_expansion)
+
+
+def test_the_daily_fact_is_published_without_sorting_its_days(spark, awkward_dir, plan_of):
+    with mock.patch.object(files, "replacing", wraps=files.replacing) as writing:
+        fleets.daily_fact(spark, awkward_dir)
+    above_expansion, below = plan_of(writing.call_args.args[0]).split("Generate")
+    assert "Sort" in below and "Sort" not in above_expansion and not shuffles(above_expansion)
