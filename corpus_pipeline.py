@@ -41,11 +41,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages of 400 bytes or more that occur twice, and count ``n_chars`` anew.
+    """Cut out all long passages that occur twice, and count ``n_chars`` anew.
 
+    A passage is long if it has 400 bytes or more, or over 50 words, however they are spaced.
     A document with nothing left goes, as repeated rows of that length do. Shorter texts stay.
     """
-    cut = suffix_dedup.drop_repeated_passages(docs)
+    cut = suffix_dedup.drop_repeated_passages(docs, min_words=suffix_dedup.MIN_WORDS)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

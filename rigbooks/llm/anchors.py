@@ -59,8 +59,8 @@ def _scattered(words: np.ndarray) -> np.ndarray:
 
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
-    """A hash of the ``gram`` bytes at every position, built up by doubling."""
-    span = min(WORD_BYTES, gram)
+    """A hash of the ``gram`` symbols at every position, built up by doubling."""
+    span = min(WORD_BYTES // data.itemsize, gram)
     hashes = _scattered(packed_grams(data, span))
     while span < gram:
         step = min(span, gram - span)

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from rigbooks.cluster.distribution import as_lookup, look_up
 from rigbooks.cluster.folders import Stage
 from rigbooks.llm import anchors
-from rigbooks.llm.batches import Batches, flat_bytes, map_batches, portions
+from rigbooks.llm.batches import Batches, map_batches, portions
 from rigbooks.llm.documents import ROW_KEY, ROW_KEY_TYPES
+from rigbooks.llm.windows import Windows
 
 SPAN = [*ROW_KEY, "start", "end"]
 SPAN_TYPES = f"{ROW_KEY_TYPES}, start int, end int"
@@ -53,7 +54,7 @@ class CopyCounter:
 class _Cutter:
     """Makes a row per run. From its third copy on, an excerpt is null and its anchor scattered."""
 
-    def __init__(self, window: int) -> None:
+    def __init__(self, window: Windows) -> None:
         self._window, self._copies = window, CopyCounter()
 
     def cut(
@@ -65,9 +66,9 @@ class _Cutter:
         anchor: np.ndarray,
     ) -> pa.RecordBatch:
         """Cut runs out of their owners' ``text``, which begins at ``base`` in its document."""
-        texts, end = portion["text"].to_pylist(), start + windows + np.int32(self._window - 1)
+        end = start + windows + np.int32(self._window.length - 1)
         places = zip(owners.tolist(), start.tolist(), end.tolist())
-        whole = (texts[owner][first:last] for owner, first, last in places)
+        whole = self._window.excerpts(portion["text"], places)
         needed = [excerpt if self._copies.is_needed(excerpt) else None for excerpt in whole]
         sent = pa.array(needed, pa.binary())
         keys, base = portion.select(ROW_KEY).take(owners), portion["base"].to_numpy()[owners]
@@ -77,21 +78,21 @@ class _Cutter:
         )
 
 
-def _cut_runs(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
+def _cut_runs(batches: Batches, window: Windows) -> Iterator[pa.RecordBatch]:
     cutter = _Cutter(window)
     for portion in portions(batches, "text"):
         owners, runs = pc.list_parent_indices(portion["runs"]), portion["runs"].flatten()
         yield cutter.cut(portion, *(column.to_numpy() for column in (owners, *runs.flatten())))
 
 
-def _divide(batches: Batches, window: int, gram: int) -> Iterator[pa.RecordBatch]:
+def _divide(batches: Batches, window: Windows, gram: int) -> Iterator[pa.RecordBatch]:
     cutter = _Cutter(window)
     for portion in portions(batches, "text", _DIVIDED_BYTES):
-        runs = anchors.anchor_runs(*flat_bytes(portion["text"]), window, gram=gram)
+        runs = anchors.anchor_runs(*window.symbols(portion["text"]), window.length, gram=gram)
         yield cutter.cut(portion, runs.text, runs.start, runs.windows, runs.anchor)
 
 
-def _excerpts_of(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
+def _excerpts_of(texts: DataFrame, runs: DataFrame, window: Windows) -> DataFrame:
     """Documents and runs come sorted, so a task that is run again sends each to the same place."""
     listed = F.sort_array(F.collect_set(F.struct("start", "windows", "anchor"))).alias("runs")
     return (
@@ -114,15 +115,17 @@ def _parted(rows: DataFrame, busy: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where("is_busy IS NULL").drop("is_busy"), marked.where("is_busy").drop("is_busy")
 
 
-def _divided(excerpts: DataFrame, window: int, anchor_bytes: int, store: Stage) -> list[DataFrame]:
+def _divided(
+    excerpts: DataFrame, window: Windows, anchor_bytes: int, store: Stage
+) -> list[DataFrame]:
     """Divide the excerpts of busy anchors, and again those whose new anchor is busy too."""
     settled, excerpts = [], store(excerpts)
-    for gram in anchors.longer_grams(window):
+    for gram in anchors.longer_grams(window.length):
         settled.append(excerpts.where(F.col("excerpt").isNull()))
         texts = excerpts.select(*ROW_KEY, "start", "excerpt").toDF(*ROW_KEY, "base", "text")
         divide = partial(_divide, window=window, gram=gram)
         parts = store(map_batches(texts.dropna(), divide, _EXCERPT_TYPES))
-        if gram == window:
+        if gram == window.length:
             break
         sized = parts.withColumns({"content": F.xxhash64("excerpt"), "size": F.length("excerpt")})
         done, excerpts = _parted(parts, _busy_anchors(sized.dropna(), anchor_bytes))
@@ -131,7 +134,7 @@ def _divided(excerpts: DataFrame, window: int, anchor_bytes: int, store: Stage)
 
 
 def cut_excerpts(
-    texts: DataFrame, runs: DataFrame, window: int, anchor_bytes: int, store: Stage
+    texts: DataFrame, runs: DataFrame, window: Windows, anchor_bytes: int, store: Stage
 ) -> DataFrame:
     """Rows of ``SPAN``, ``anchor`` and ``excerpt`` that hold every window of the runs once.
 

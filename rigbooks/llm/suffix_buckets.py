@@ -10,7 +10,12 @@ WORD_BYTES = 8
 
 
 def packed_grams(data: np.ndarray, gram: int) -> np.ndarray:
-    """The up to eight bytes at every position as one number, which sorts as those bytes do."""
+    """The up to eight bytes at every position as one number, which sorts as those bytes do.
+
+    Of symbols that have eight bytes themselves, a number holds just one.
+    """
+    if data.itemsize == WORD_BYTES:
+        return data.astype(np.uint64)
     padded = np.concatenate([data, np.zeros(WORD_BYTES, np.uint8)])
     words = np.ndarray(max(0, len(data) - gram + 1), ">u8", padded, strides=1).astype(np.uint64)
     words >>= np.uint64(8 * (WORD_BYTES - gram))
@@ -28,7 +33,7 @@ def shared_suffixes(data: np.ndarray, offsets: np.ndarray, depth: int) -> np.nda
     suffix that reaches it.
     """
     room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-    known = min(WORD_BYTES, depth)
+    known = min(WORD_BYTES // data.itemsize, depth)
     suffixes = np.flatnonzero(room >= known)
     keys = packed_grams(data, known)[suffixes]
     while True:

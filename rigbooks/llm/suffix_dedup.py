@@ -13,6 +13,9 @@ different anchors cannot agree that far:
    (:mod:`rigbooks.llm.suffix_buckets`). Those that still share a bucket start a repeated window.
 4. The repeated spans go back to their documents, and are merged and cut out.
 
+Windows of ``min_words`` words take the same steps, with words in the place of bytes
+(:mod:`rigbooks.llm.windows`).
+
 Hashes only decide where bytes are compared, so the result is exact. Whole texts are shuffled once,
 and a second time only for an anchor that has to be split.
 """
@@ -20,7 +23,7 @@ and a second time only for an anchor that has to be split.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +47,11 @@ from rigbooks.llm.batches import (
 from rigbooks.llm.documents import ROW_KEY, ROW_KEY_TYPES, hollow_row, refilled, row_key, text_bytes
 from rigbooks.llm.excerpts import SPAN, SPAN_TYPES, CopyCounter, cut_excerpts
 from rigbooks.llm.suffix_buckets import shared_suffixes
+from rigbooks.llm.windows import ByteWindows, Spans, Windows, WordWindows, in_bytes
 
 MIN_BYTES = 400
+# A passage of over fifty words is long too, even if they are too short to fill ``MIN_BYTES``.
+MIN_WORDS = 51
 # Sorting takes about 50 bytes of memory for each byte of an anchor's different excerpts.
 ANCHOR_BYTES = 4 << 20
 
@@ -56,13 +62,13 @@ _SORTED_BYTES = 1 << 15
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def _crowded_grams(docs: DataFrame, window: int) -> np.ndarray:
+def _crowded_grams(docs: DataFrame, window: Windows) -> np.ndarray:
     """The hashes of the q-grams that a sample of all positions meets most often."""
 
     def sample(batches: Batches) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, "text"):
-            data, _ = flat_bytes(portion["text"])
-            yield pa.record_batch({"gram": anchors.sampled_grams(data, window)})
+            data, _ = window.symbols(portion["text"])
+            yield pa.record_batch({"gram": anchors.sampled_grams(data, window.length)})
 
     grams = docs.select(text_bytes().alias("text")).transform(map_batches, sample, "gram long")
     counts = grams.groupBy("gram").agg(F.count("*").alias("samples"))
@@ -77,22 +83,23 @@ def _crowded_grams(docs: DataFrame, window: int) -> np.ndarray:
 
 
 def _contents(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A short hash of each stretch of bytes, by which to count the different ones."""
+    """A short hash of each stretch of symbols, by which to count the different ones."""
     view, places = memoryview(data), zip(starts.tolist(), (starts + sizes).tolist())
     hashes = (xxh3_64_intdigest(view[start:end]) for start, end in places)
     return np.fromiter(hashes, np.uint64, len(starts)).astype(np.int32)
 
 
-def _runs_worth_sorting(docs: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def _runs_worth_sorting(docs: DataFrame, window: Windows, anchor_bytes: int) -> DataFrame:
     """The runs of windows whose anchor is not unique, and whether it ``may_be_busy``."""
     marks = anchors.crowded_filter(_crowded_grams(docs, window))
     crowded = docs.sparkSession.sparkContext.broadcast(marks)
 
     def divide(batches: Batches) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, "text"):
-            data, offsets = flat_bytes(portion["text"])
-            runs = anchors.anchor_runs(data, offsets, window, crowded.value)
-            content = _contents(data, offsets[runs.text] + runs.start, runs.windows + (window - 1))
+            data, offsets = window.symbols(portion["text"])
+            runs = anchors.anchor_runs(data, offsets, window.length, crowded.value)
+            sizes = runs.windows + (window.length - 1)
+            content = _contents(data, offsets[runs.text] + runs.start, sizes)
             yield pa.record_batch(
                 [*portion.select(ROW_KEY).take(runs.text).columns, *runs[1:], content],
                 [*ROW_KEY, *anchors.Runs._fields[1:], "content"],
@@ -100,8 +107,9 @@ def _runs_worth_sorting(docs: DataFrame, window: int, anchor_bytes: int) -> Data
 
     types = f"{ROW_KEY_TYPES}, start int, windows int, anchor long, recurs boolean, content int"
     runs = map_batches(docs.select(*row_key(), text_bytes().alias("text")), divide, types)
+    size = (F.col("windows") + (window.length - 1)) * window.symbol_bytes
     # A crowded anchor need not be counted, so its runs are spread out instead.
-    is_crowded, size = F.col("anchor") < 0, F.col("windows") + (window - 1)
+    is_crowded = F.col("anchor") < 0
     together = F.when(is_crowded, F.xxhash64("id_hash", "start")).otherwise(F.col("anchor"))
     return (
         runs.withColumns({"size": size, "load": F.sum(size).over(Window.partitionBy(together))})
@@ -111,17 +119,20 @@ def _runs_worth_sorting(docs: DataFrame, window: int, anchor_bytes: int) -> Data
     )
 
 
-def _repeats_among(excerpts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _repeats_among(
+    excerpts: pa.Array, window: Windows
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every run of repeated windows: the index of its excerpt, and its start and end there."""
-    data, offsets = flat_bytes(excerpts)
-    suffixes = np.sort(shared_suffixes(data, offsets, window))
+    data, offsets = window.exact_symbols(excerpts)
+    suffixes = np.sort(shared_suffixes(data, offsets, window.length))
     owners = np.searchsorted(offsets, suffixes, "right") - 1
     is_first = run_starts(suffixes - np.arange(len(suffixes)) + owners)
     places = (suffixes - offsets[owners]).astype(np.int32)
-    return owners[is_first], places[is_first], places[np.roll(is_first, -1)] + np.int32(window)
+    ends = places[np.roll(is_first, -1)] + np.int32(window.length)
+    return owners[is_first], places[is_first], ends
 
 
-def _repeated_spans(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
+def _repeated_spans(batches: Batches, window: Windows) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of each anchor's excerpts, a few anchors at a time."""
     found: list[pa.RecordBatch] = []
 
@@ -154,15 +165,10 @@ def _repeated_spans(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
     yield from found
 
 
-def _merged(spans: list[dict], text: bytes, whole_characters: bool) -> list[tuple[int, int]]:
-    """Join sorted spans that overlap or touch."""
-    merged: list[tuple[int, int]] = []
-    for span in spans:
-        start, end = span["start"], span["end"]
-        while whole_characters and start and text[start] & 0xC0 == 0x80:
-            start -= 1
-        while whole_characters and end < len(text) and text[end] & 0xC0 == 0x80:
-            end += 1
+def _merged(spans: Spans) -> Spans:
+    """Join spans that overlap or touch."""
+    merged: Spans = []
+    for start, end in sorted(spans):
         if merged and start <= merged[-1][1]:
             start, reached = merged.pop()
             end = max(end, reached)
@@ -170,17 +176,37 @@ def _merged(spans: list[dict], text: bytes, whole_characters: bool) -> list[tupl
     return merged
 
 
+def _widened(start: int, end: int, text: bytes) -> tuple[int, int]:
+    """Extend a span of bytes to whole characters."""
+    while start and text[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(text) and text[end] & 0xC0 == 0x80:
+        end += 1
+    return start, end
+
+
 def _cut_out(batches: Batches, whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches, "text"):
-        removed, kept = [], []
+        by_bytes, by_words, kept = [], [], []
         for text, found in zip(portion["text"].to_pylist(), portion["spans"].to_pylist()):
-            spans = _merged(found or [], text, whole_characters)
-            edges = [0, *(edge for span in spans for edge in span), len(text)]
-            removed.append(spans)
+            spans, word_spans = [], []
+            for span in found or []:
+                (word_spans if span["in_words"] else spans).append((span["start"], span["end"]))
+            if whole_characters:
+                spans = [_widened(*span, text) for span in spans]
+            spans, word_spans = _merged(spans), in_bytes(_merged(word_spans), text)
+            removed = _merged(spans + word_spans)
+            edges = [0, *(edge for span in removed for edge in span), len(text)]
+            by_bytes.append(spans)
+            by_words.append(word_spans)
             kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
         yield pa.record_batch(
-            [portion["row"], pa.array(removed, _SPANS), pa.array(kept, pa.binary())],
-            ["row", "spans", "kept"],
+            {
+                "row": portion["row"],
+                "spans": pa.array(by_bytes, _SPANS),
+                "kept": pa.array(kept, pa.binary()),
+                "word_spans": pa.array(by_words, _SPANS),
+            }
         )
 
 
@@ -188,11 +214,24 @@ def _stored(rows: DataFrame) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, "passages"))
 
 
+def _search(docs: DataFrame, texts: DataFrame, window: Windows, anchor_bytes: int) -> DataFrame:
+    """Rows of ``SPAN`` that cover all repeated windows, and whether they count ``in_words``."""
+    runs = _stored(_runs_worth_sorting(docs, window, anchor_bytes))
+    return (
+        cut_excerpts(texts, runs, window, anchor_bytes, _stored)
+        .repartition(shuffle_width(docs.sparkSession), "anchor")
+        .sortWithinPartitions("anchor")
+        .transform(map_batches, partial(_repeated_spans, window=window), SPAN_TYPES)
+        .withColumn("in_words", F.lit(isinstance(window, WordWindows)))
+    )
+
+
 def repeated_passages(
     docs: DataFrame,
     min_bytes: int = MIN_BYTES,
     whole_characters: bool = False,
     anchor_bytes: int = ANCHOR_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Find every byte that lies in a string of ``min_bytes`` bytes which also starts elsewhere.
 
@@ -202,37 +241,46 @@ def repeated_passages(
     spans to character boundaries, so that valid UTF-8 stays valid. ``anchor_bytes`` bounds what a
     task sorts at once, and has no effect on the result.
 
-    A null text is empty, and a text below ``min_bytes`` has no spans. Long texts are searched
+    ``min_words`` adds ``word_spans``: the bytes from the first word to the last of each maximal
+    stretch that repeated runs of so many words cover, however those are spaced. They are not
+    ``kept`` either. Words are parted by ASCII white space.
+
+    A null text is empty, and a text below ``min_bytes`` has no ``spans``. Long texts are searched
     whole. Ids play no part, so they may be null or repeated; repeated rows are copies of each
     other. Other columns may have any name. An empty table gives no rows.
     """
-    if not 1 <= min_bytes <= anchors.MAX_WINDOW:
-        raise ValueError(f"min_bytes must lie between 1 and {anchors.MAX_WINDOW}.")
-    width = shuffle_width(docs.sparkSession)
-    # Both joins take all columns of this, which lets Spark shuffle it once for the two.
+    windows: dict[str, Windows] = {"min_bytes": ByteWindows(min_bytes)}
+    if min_words is not None:
+        windows["min_words"] = WordWindows(min_words)
+    for name, window in windows.items():
+        if not 1 <= window.length <= anchors.MAX_WINDOW:
+            raise ValueError(f"{name} must lie between 1 and {anchors.MAX_WINDOW}.")
+    # All joins take all columns of this, which lets Spark shuffle it once for them.
     texts = docs.select(*row_key(), text_bytes().alias("text"), hollow_row().alias("row"))
-    texts = texts.repartition(width, *ROW_KEY)
-    runs = _stored(_runs_worth_sorting(docs, min_bytes, anchor_bytes))
+    texts = texts.repartition(shuffle_width(docs.sparkSession), *ROW_KEY)
+    found = (_search(docs, texts, window, anchor_bytes) for window in windows.values())
     spans = (
-        cut_excerpts(texts, runs, min_bytes, anchor_bytes, _stored)
-        .repartition(width, "anchor")
-        .sortWithinPartitions("anchor")
-        .transform(map_batches, partial(_repeated_spans, window=min_bytes), SPAN_TYPES)
+        reduce(DataFrame.union, found)
         .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+        .agg(F.collect_set(F.struct("start", "end", "in_words")).alias("spans"))
     )
-    added = StructType.fromDDL("spans array<struct<start: long, end: long>>, kept binary")
-    return map_batches(
+    listed = "array<struct<start: long, end: long>>"
+    added = StructType.fromDDL(f"spans {listed}, kept binary, word_spans {listed}")
+    cut = map_batches(
         texts.join(spans.hint("merge"), ROW_KEY, "left"),
         partial(_cut_out, whole_characters=whole_characters),
         StructType([texts.schema["row"], *added.fields]),
     )
+    return cut.drop("word_spans") if min_words is None else cut
 
 
-def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def drop_repeated_passages(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None
+) -> DataFrame:
     """Cut :func:`repeated_passages` out of the texts, with any character that they reach into.
 
     A document that loses all its text is dropped. One that had none stays as it is.
     """
-    cut = repeated_passages(docs, min_bytes, whole_characters=True)
-    return refilled(cut.where((F.length("kept") > 0) | (F.size("spans") == 0)), "row", "kept")
+    cut = repeated_passages(docs, min_bytes, whole_characters=True, min_words=min_words)
+    spans = F.col("spans") if min_words is None else F.concat("spans", "word_spans")
+    return refilled(cut.where((F.length("kept") > 0) | (F.size(spans) == 0)), "row", "kept")

@@ -50,6 +50,23 @@ def repeated_spans(texts, window):
     return results
 
 
+def repeated_word_spans(texts, window):
+    """For each text in bytes, the maximal spans that repeated windows of words cover."""
+    words = [list(re.finditer(rb"[^\x20\x09-\x0D]+", text)) for text in texts]
+    runs = [list(zip(*([word[0] for word in own[at:]] for at in range(window)))) for own in words]
+    counts = Counter(run for own in runs for run in own)
+    results = []
+    for own_words, own_runs in zip(words, runs):
+        covered = bytearray(len(own_words))
+        for at, run in enumerate(own_runs):
+            if counts[run] > 1:
+                covered[at : at + window] = b"\1" * window
+        groups = groupby(range(len(covered)), covered.__getitem__)
+        spans = [list(span) for gone, span in groups if gone]
+        results.append([(own_words[span[0]].start(), own_words[span[-1]].end()) for span in spans])
+    return results
+
+
 def quality_counts(text):
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]

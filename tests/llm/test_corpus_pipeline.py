@@ -34,6 +34,16 @@ def test_every_stage_removes_what_was_planted_for_it(spark, tmp_path, library_id
     assert tuples(packed.groupBy("doc_id").sum("length")) == totals
 
 
+def test_a_passage_of_over_fifty_words_is_cut_although_it_is_under_400_bytes(spark):
+    # Made up for the test: numbered words, short enough for 51 to stay under 400 bytes.
+    long, short = (" ".join(f"{c}{n}" for n in range(size)) for c, size in (("é", 51), ("b", 50)))
+    texts = [f"one {long} two", "three " + long.replace(" ", "\n"), long, f"x {short}", short]
+    assert len(long.encode()) < 400
+    kept = STAGES["suffix_array_dedup"](spark, documents(spark, texts), "unused")
+    left = {0: "one  two", 1: "three ", 3: texts[3], 4: short}
+    assert tuples(kept, "doc_id", "text", "n_chars") == [(n, t, len(t)) for n, t in left.items()]
+
+
 @pytest.mark.parametrize(
     "name, ids",
     [

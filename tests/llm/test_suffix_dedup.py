@@ -40,6 +40,19 @@ def assert_as_by_brute_force(spark, texts, window, **options):
     assert [row[1:] for row in found] == expected
 
 
+def assert_words_as_by_brute_force(spark, texts, window, words, **options):
+    docs, texts = documents(spark, texts), [(text or "").encode() for text in texts]
+    cut = suffix_dedup.repeated_passages(docs, window, min_words=words, **options).collect()
+    by_bytes = brute_force.repeated_spans(texts, window)
+    by_words = brute_force.repeated_word_spans(texts, words)
+    assert any(by_words) and sorted(row.doc_id for row, *_ in cut) == list(range(len(texts)))
+    for row, spans, kept, word_spans in cut:
+        assert list(map(tuple, spans)) == by_bytes[row.doc_id][0]
+        assert list(map(tuple, word_spans)) == by_words[row.doc_id]
+        gone = {at for span in spans + word_spans for at in range(*span)}
+        assert kept == bytes(byte for at, byte in enumerate(texts[row.doc_id]) if at not in gone)
+
+
 @given(TEXTS, st.integers(1, 40))
 def test_refinement_finds_the_shared_suffixes_in_order(texts, depth):
     texts = [*texts, *(text[3:] + b"c" for text in texts[:2])]
@@ -133,6 +146,18 @@ def test_splitting_every_anchor_changes_nothing(spark):
     assert_as_by_brute_force(spark, [*texts, texts[0], "z" * 9000, "xy" * 99], 25, anchor_bytes=0)
 
 
+@pytest.mark.parametrize("anchor_bytes", [suffix_dedup.ANCHOR_BYTES, 0])
+def test_words_in_any_spacing_match_brute_force(spark, anchor_bytes):
+    rng = random.Random(3)
+    words, gaps = ["a", "a", "a", "é\x1c", "雾\xa0b"], [" ", " ", "  ", "\r\n", "\t\v\f"]
+    texts = [
+        "".join(rng.choice(gaps) + rng.choice(words) for _ in range(rng.randrange(90)))
+        for _ in range(60)
+    ]
+    texts += [None, " ", "c " * 13, "d " * 14, "e f " * 5000, "g" * 500]
+    assert_words_as_by_brute_force(spark, texts, 400, 13, anchor_bytes=anchor_bytes)
+
+
 def test_realistic_documents_match_brute_force_and_are_shuffled_once(
     spark, sample_dir, sample_texts
 ):
