@@ -41,18 +41,28 @@ def byte_bpe_digests(
     )
 
 
-def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how much of every document lies in repeated passages, and digest what is left."""
-    cut = suffix_dedup.repeated_passages(read_corpus_table(spark, data_dir))
-    removed = F.aggregate(
-        "spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+def _bytes_in(spans: str) -> Column:
+    return F.aggregate(
+        spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
     )
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much of every document lies in repeated passages, and digest what is left.
+
+    Passages of 400 bytes or more count as removed. ``n_word_passage_bytes`` measures those of
+    over 50 words, whether or not they have that many bytes.
+    """
+    docs = read_corpus_table(spark, data_dir)
+    cut = suffix_dedup.repeated_passages(docs, min_words=suffix_dedup.MIN_WORDS, cut_words=False)
+    removed = _bytes_in("spans")
     return cut.select(
         "row.doc_id",
         (removed + F.length("kept")).alias("n_bytes"),
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _bytes_in("word_spans").alias("n_word_passage_bytes"),
     )
 
 

@@ -185,7 +185,7 @@ def _widened(start: int, end: int, text: bytes) -> tuple[int, int]:
     return start, end
 
 
-def _cut_out(batches: Batches, whole_characters: bool) -> Iterator[pa.RecordBatch]:
+def _cut_out(batches: Batches, whole_characters: bool, cut_words: bool) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches, "text"):
         by_bytes, by_words, kept = [], [], []
         for text, found in zip(portion["text"].to_pylist(), portion["spans"].to_pylist()):
@@ -195,7 +195,7 @@ def _cut_out(batches: Batches, whole_characters: bool) -> Iterator[pa.RecordBatc
             if whole_characters:
                 spans = [_widened(*span, text) for span in spans]
             spans, word_spans = _merged(spans), in_bytes(_merged(word_spans), text)
-            removed = _merged(spans + word_spans)
+            removed = _merged(spans + word_spans) if cut_words else spans
             edges = [0, *(edge for span in removed for edge in span), len(text)]
             by_bytes.append(spans)
             by_words.append(word_spans)
@@ -232,6 +232,7 @@ def repeated_passages(
     whole_characters: bool = False,
     anchor_bytes: int = ANCHOR_BYTES,
     min_words: int | None = None,
+    cut_words: bool = True,
 ) -> DataFrame:
     """Find every byte that lies in a string of ``min_bytes`` bytes which also starts elsewhere.
 
@@ -243,7 +244,7 @@ def repeated_passages(
 
     ``min_words`` adds ``word_spans``: the bytes from the first word to the last of each maximal
     stretch that repeated runs of so many words cover, however those are spaced. They are not
-    ``kept`` either. Words are parted by ASCII white space.
+    ``kept`` either, unless ``cut_words`` is off. Words are parted by ASCII white space.
 
     A null text is empty, and a text below ``min_bytes`` has no ``spans``. Long texts are searched
     whole. Ids play no part, so they may be null or repeated; repeated rows are copies of each
@@ -268,7 +269,7 @@ def repeated_passages(
     added = StructType.fromDDL(f"spans {listed}, kept binary, word_spans {listed}")
     cut = map_batches(
         texts.join(spans.hint("merge"), ROW_KEY, "left"),
-        partial(_cut_out, whole_characters=whole_characters),
+        partial(_cut_out, whole_characters=whole_characters, cut_words=cut_words),
         StructType([texts.schema["row"], *added.fields]),
     )
     return cut.drop("word_spans") if min_words is None else cut

@@ -165,13 +165,28 @@ def test_realistic_documents_match_brute_force_and_are_shuffled_once(
     report = jobs.repeated_passage_report(spark, sample_dir)
     assert tuples(report) == [
         (doc_id, len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for (doc_id, text), (spans, kept) in zip(
-            texts.items(), brute_force.repeated_spans(texts.values(), 400)
+        + (sum(end - start for start, end in word_spans),)
+        for (doc_id, text), (spans, kept), word_spans in zip(
+            texts.items(),
+            brute_force.repeated_spans(texts.values(), 400),
+            brute_force.repeated_word_spans(texts.values(), 51),
         )
     ]
     assert "ReusedExchange" in final_plan(report)
 
 
+def test_the_report_shows_a_passage_of_many_short_words_apart_from_removed_bytes(spark, tmp_path):
+    # Made up for the test: numbered words, short enough for 51 to stay under 400 bytes.
+    words = [f"w{n}" for n in range(51)]
+    passage = " ".join(words)
+    texts = [f"one {passage}", f"{passage} two", " ".join(words[:50])]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(jobs.repeated_passage_report(spark, str(tmp_path))) == [
+        (doc_id, len(text), 0, 0, hashlib.sha256(text.encode()).hexdigest(), found)
+        for doc_id, (text, found) in enumerate(zip(texts, [len(passage), len(passage), 0]))
+    ]
+
+
 def test_of_the_odd_rows_only_the_repeated_ones_go(odd_docs):
     kept = suffix_dedup.drop_repeated_passages(odd_docs)
     assert kept.columns == odd_docs.columns and len(ODD_ROWS[6][1]) > 400
